@@ -1,0 +1,30 @@
+"""Means kept as totals, to which later deliveries can be added in any order."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from moodtape.functions.stats import clamped
+
+COMBINE = {
+    "row_count": F.sum,
+    "value_count": F.sum,
+    "value_sum": F.sum,
+    "lowest": F.min,
+    "highest": F.max,
+}
+
+
+def totals(value: str) -> list[Column]:
+    """The aggregates of one delivery; ``COMBINE`` merges them with those of others."""
+    return [
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        F.sum(value).alias("value_sum"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    ]
+
+
+def mean() -> Column:
+    """The mean of the non-null values, or null. A constant value stays exactly constant."""
+    return clamped(F.try_divide("value_sum", "value_count"), "lowest", "highest")
