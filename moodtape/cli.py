@@ -1,0 +1,207 @@
+"""Run moodtape's jobs and queries. Tables are Parquet paths, and times are ISO text in UTC."""
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodtape import defaults, plans, workspace
+from moodtape.functions.hours import hour_range
+from moodtape.jobs import compaction, dashboard, end_to_end, hourly, ingest, late_hours
+from moodtape.jobs.post_table import merge_arrivals
+from moodtape.jobs.triggers import request_recomputes
+from moodtape.jobs.upvote_report import run_upvote_report
+from moodtape.models.sentiment import learned_scorer, train_and_test
+from moodtape.models.text_classifier import TextClassifier
+from moodtape.models.transformer import transformer_scorer
+from moodtape.operators.scoring import lexicon_scorer
+from moodtape.operators.tagging import CoinTagger
+from moodtape.session import build_session
+from moodtape.sources.objects import ObjectZone
+from moodtape.sources.tables import default_coins
+from moodtape.streaming.hourly_refresh import follow_landing_zone
+
+Arguments = argparse.Namespace
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``moodtape.plans`` that take a session and a data folder."""
+    found = {}
+    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+        for name, function in members:
+            is_own = function.__module__ == entry.name and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found
+
+
+def _coins(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.parquet(args.coins) if args.coins else default_coins(spark)
+
+
+def _rules(spark: SparkSession, args: Arguments) -> dict:
+    max_chars = None if args.whole_text else defaults.SCORED_CHARS
+    if args.lexicon:
+        scorer = lexicon_scorer(spark.read.parquet(args.lexicon), max_chars=max_chars)
+    elif args.model:
+        scorer = learned_scorer(TextClassifier.load(args.model), max_chars)
+    else:
+        scorer = transformer_scorer(args.transformer, max_chars=max_chars)
+    return {"tagger": CoinTagger(_coins(spark, args)), "scorer": scorer}
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Land polled submissions and quote payloads by source and hour."""
+    polls = map(spark.read.parquet, (args.submissions, args.quotes))
+    ingest.land_polls(*polls, args.landing_root, args.currency, args.load)
+
+
+def _land_posts(spark: SparkSession, args: Arguments) -> None:
+    """Land polled submissions in one folder per subreddit and hour."""
+    submissions = spark.read.parquet(args.submissions)
+    ingest.land_by_subreddit(submissions, args.landing_root, args.load).show(truncate=False)
+
+
+def _land_quotes(spark: SparkSession, args: Arguments) -> None:
+    """Land each poll's ticks as one JSON array."""
+    quotes = spark.read.parquet(args.quotes)
+    ingest.land_quote_batches(quotes, args.landing_root, args.currency, args.compression, args.load)
+
+
+def _triggers(spark: SparkSession, args: Arguments) -> None:
+    """Turn file notifications into requests to recompute hours."""
+    request_recomputes(spark.read.parquet(args.notifications), args.output_root)
+
+
+def _hourly(spark: SparkSession, args: Arguments) -> None:
+    """Compute the facts and snapshots of one hour or a range of hours."""
+    roots, hours = (args.landing_root, args.output_root), (args.first_hour, args.last_hour)
+    hourly.run_hour_range(spark, *roots, *hours, **_rules(spark, args))
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep the facts and snapshots current as files land."""
+    pace = {"max_files": args.max_files, "interval_seconds": None if args.drain else args.interval}
+    roots = args.landing_root, args.output_root
+    follow_landing_zone(spark, *roots, **pace, **_rules(spark, args)).awaitTermination()
+
+
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Recompute the facts of the hours in which two tables have new rows."""
+    feeds = map(spark.read.parquet, (args.posts, args.ticks))
+    refresh = late_hours.refresh_changed_hours(*feeds, args.output_root, **_rules(spark, args))
+    print(f"recomputed {len(refresh.hours)} hours")
+
+
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Do everything from polled answers to the coins' figures."""
+    polls = map(spark.read.parquet, (args.submissions, args.quotes))
+    places = args.landing_root, args.output_root, args.load
+    end_to_end.run_polls(*polls, *places, currency=args.currency, **_rules(spark, args)).show()
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Write the tables behind the dashboard."""
+    coins = _coins(spark, args)
+    dashboard.refresh_dashboard(spark, args.store, args.output_root, args.start, args.end, coins)
+
+
+def _upvote_report(spark: SparkSession, args: Arguments) -> None:
+    """Write the upvote reports of a folder of exported datasets."""
+    run_upvote_report(spark, args.exports, args.output_root)
+
+
+def _merge_posts(spark: SparkSession, args: Arguments) -> None:
+    """Merge newly arrived observations into the table of current posts."""
+    print(f"merged {merge_arrivals(spark.read.parquet(args.posts), args.output_root)} days")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Pack one-record files into a Parquet archive."""
+    hours = hour_range(args.start, args.end) if args.start else None
+    objects = ObjectZone(spark, args.landing_root).read(hours=hours)
+    compaction.compact_objects(workspace.materialize(objects), args.archive).show()
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a sentiment model on the labelled posts before a cut-off, and test it on the rest."""
+    train_and_test(spark.read.parquet(args.labeled_posts), args.cut_off, args.output_root)
+    spark.read.parquet(f"{args.output_root}/accuracy").show()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a data folder; show its first rows, or write all of them."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    time = datetime.fromisoformat
+    coins, rules, quoted, load, span = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    coins.add_argument("--coins", help="coin table; by default five major coins")
+    scorers = rules.add_mutually_exclusive_group(required=True)
+    scorers.add_argument("--lexicon", help="score with this table of word weights")
+    scorers.add_argument("--model", help="score with a model that 'train' saved")
+    scorers.add_argument("--transformer", help="score with the ONNX model in this folder")
+    rules.add_argument("--whole-text", action="store_true", help="score beyond 512 characters")
+    quoted.add_argument("--currency", default=defaults.CURRENCY)
+    load.add_argument("--load", help="name of this landing; a retry with it lands nothing twice")
+    span.add_argument("--start", type=time)
+    span.add_argument("--end", type=time)
+
+    parser = argparse.ArgumentParser(prog="moodtape", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, positionals: str, *options: argparse.ArgumentParser):
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, parents=options)
+        added.set_defaults(run=run)
+        for positional in positionals.split():
+            added.add_argument(positional)
+        return added
+
+    command(_ingest, "submissions quotes landing_root", quoted, load)
+    command(_land_posts, "submissions landing_root", load)
+    land_quotes = command(_land_quotes, "quotes landing_root", quoted, load)
+    land_quotes.add_argument("--compression", default="gzip")
+    command(_triggers, "notifications output_root")
+    run_hours = command(_hourly, "landing_root output_root", coins, rules)
+    run_hours.add_argument("first_hour", type=time)
+    run_hours.add_argument("last_hour", type=time, nargs="?")
+    follow = command(_follow, "landing_root output_root", coins, rules)
+    follow.add_argument("--max-files", type=int, default=defaults.DELIVERY_FILES)
+    follow.add_argument("--interval", type=int, default=defaults.DELIVERY_SECONDS)
+    follow.add_argument("--drain", action="store_true", help="end once all files are processed")
+    command(_catch_up, "posts ticks output_root", coins, rules)
+    command(_run, "submissions quotes landing_root output_root load", coins, rules, quoted)
+    command(_dashboard, "store output_root", coins, span)
+    command(_upvote_report, "exports output_root")
+    command(_merge_posts, "posts output_root")
+    command(_compact, "landing_root archive", span)
+    command(_train, "labeled_posts output_root").add_argument("cut_off", type=time)
+    query = command(_query, "")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new folder to write the result to")
+    commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.run is None:
+        for name, query in sorted(named_queries().items()):
+            print(f"{name}: {query.__doc__}")
+        return
+    try:
+        args.run(SparkSession.getActiveSession() or build_session("moodtape"), args)
+    finally:
+        workspace.release()

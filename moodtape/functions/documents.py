@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from moodtape.functions.columns import ColumnLike, column
 from moodtape.functions.text import matches
 
-_STANDARD_JSON = {"allowSingleQuotes": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
@@ -16,14 +16,21 @@ def _whole_document(text: Column, kind: T.DataType) -> Column:
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed inside an envelope
     that ends with its checksum, which the parser reaches only if nothing else is in the way.
+
+    It also carries on after a field that it cannot read, be it of another type or badly spelled.
+    A second parse that reads no field tells the two apart, for the few texts with such a flaw.
     """
     seal = F.crc32(text)
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = T.StructType().add("values", T.ArrayType(kind)).add("seal", T.LongType())
-    intact = F.filter(
-        F.array(F.from_json(sealed, envelope, _STANDARD_JSON)),
-        lambda parsed: (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1),
-    )
+    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    only_seal = T.StructType().add("seal", "long")
+    envelope = T.StructType().add("values", T.ArrayType(kind)).add("seal", "long").add("flaw", "string")
+    is_well_formed = F.from_json(sealed, only_seal, _STANDARD_JSON)["seal"] == seal
+
+    def is_intact(parsed: Column) -> Column:
+        is_one_value = (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1)
+        return is_one_value & (parsed["flaw"].isNull() | is_well_formed)
+
+    intact = F.filter(F.array(F.from_json(sealed, envelope, _STANDARD_JSON)), is_intact)
     return F.get(F.get(intact, 0)["values"], 0)
 
 

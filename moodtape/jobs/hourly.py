@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from moodtape import files, schemas
-from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED, RAW_PREFIX
+from moodtape import schemas
+from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours, hour_range
 from moodtape.functions.object_keys import is_under, key_hour
 from moodtape.operators.hourly import as_snapshots, end_of_hour, hourly_facts, last_arrivals
@@ -20,7 +20,13 @@ from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.facts import FactTable
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
-from moodtape.sources.objects import ObjectZone, good_records, parse_objects, rejected_objects
+from moodtape.sources.objects import (
+    ObjectZone,
+    good_records,
+    holds_objects,
+    parse_objects,
+    rejected_objects,
+)
 from moodtape.sources.snapshots import SnapshotStore
 from moodtape.workspace import materialize, run_together
 
@@ -84,7 +90,7 @@ def run_hours(
 
     Every coin gets one snapshot for each hour, stamped with the hour's end.
     """
-    if files.exists(spark, f"{input_root}/{RAW_PREFIX}"):
+    if holds_objects(spark, input_root):
         objects = ObjectZone(spark, input_root)
         feeds = objects.read(POLLED_POST_SOURCE, hours).unionByName(objects.read(PRICE_FEED, hours))
         # Opening one file per record is the slow part, so it is done only once.

@@ -57,6 +57,12 @@ def write_upvote_reports(exports: DataFrame, output_path: str, strict: bool = Fa
     return figures
 
 
+def read_summaries(spark: SparkSession, output_path: str) -> DataFrame:
+    """The written summaries of all datasets as one table."""
+    reader = spark.read.schema("metric string, value string, dataset string")
+    return reader.csv(f"{output_path}/summary", header=True).select("dataset", "metric", "value")
+
+
 def run_upvote_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Report on a folder of exported datasets, and fail afterwards if any had to be left out."""
     return write_upvote_reports(read_export_folder(spark, input_path), output_path, strict=True)

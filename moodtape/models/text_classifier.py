@@ -51,6 +51,10 @@ class TextClassifier:
     def load(cls, path: str) -> "TextClassifier":
         return cls(PipelineModel.load(path))
 
+    @property
+    def vocabulary(self) -> list[str]:
+        return self._model.stages[1].vocabulary if self._model else []
+
     def saved(self, path: str) -> "TextClassifier":
         """Save the model and return it as loaded again, as a later job would get it."""
         if self._model is None:

@@ -53,6 +53,22 @@ def deduplicated_hourly_sentiment(
     return summary.withColumnRenamed("observation_count", "post_count")
 
 
+def compare_scorers(
+    posts: DataFrame, tagger: CoinTagger, scorer: Scorer, candidate: Scorer
+) -> DataFrame:
+    """Each coin hour's sentiment under two scorers, to see what a switch would restate."""
+    current = scorer(tagger.tagged(with_ingest_hour(posts)))
+    both = candidate(current.withColumnRenamed("sentiment_score", "current_score"))
+    hours = both.groupBy("coin", "ingest_hour").agg(
+        F.count("*").alias("observation_count"),
+        F.count_if(F.col("current_score") != F.col("sentiment_score")).alias("changed_count"),
+        mean_score("current_score").alias("sentiment_score"),
+        mean_score().alias("candidate_score"),
+    )
+    labels = {"sentiment_label": mood(), "candidate_label": mood("candidate_score")}
+    return hours.withColumns(labels)
+
+
 def timed_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks with a valid time, with their ``ingest_hour`` and their own hour, ``ts_hour``."""
     return with_valid_time(with_ingest_hour(ticks), "ts").withColumn("ts_hour", hour_of("ts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.text import full_text, matches, words
-from moodtape.operators.discussion import ingest_day
+from moodtape.operators.discussion import ingest_day, with_true_label
 from moodtape.operators.observations import first_observations, latest_observations
 from moodtape.operators.ordering import top_rows
 from moodtape.operators.scoring import Scorer
@@ -18,9 +18,7 @@ def trending_terms(
     new_posts = tagger.tagged(first_observations(posts, *TAGGED_COLUMNS, "ingest_ts"))
     terms = F.array_distinct(words(full_text(), min_length=3))
     daily = (
-        new_posts.select("coin", ingest_day(), terms.alias("terms"))
-        .select("coin", "day", F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
+        new_posts.select("coin", ingest_day(), F.explode(terms).alias("term"))
         .groupBy("coin", "day", "term")
         .agg(F.count("*").alias("post_count"))
     )
@@ -57,6 +55,32 @@ def cashtags(posts: DataFrame, coins: DataFrame) -> DataFrame:
     return usage.join(owners, "tag", "left")
 
 
+def lexicon_candidates(
+    labeled: DataFrame, lexicon: DataFrame, min_posts: int = 10, min_lean: float = 0.5
+) -> DataFrame:
+    """Words that the word list lacks although the posts using them lean clearly one way.
+
+    ``lean`` runs from -1, used only in posts that readers found negative, to 1.
+    """
+    verdict = F.col("true_label")
+    usage = (
+        with_true_label(labeled)
+        .where(verdict != "neutral")
+        .select(verdict, F.explode(F.array_distinct(words("text"))).alias("word"))
+        .groupBy("word")
+        .agg(
+            F.count_if(verdict == "positive").alias("positive_posts"),
+            F.count_if(verdict == "negative").alias("negative_posts"),
+        )
+    )
+    positive, negative = F.col("positive_posts"), F.col("negative_posts")
+    return (
+        usage.withColumn("lean", (positive - negative) / (positive + negative))
+        .where((positive + negative >= min_posts) & (F.abs("lean") >= min_lean))
+        .join(lexicon, "word", "left_anti")
+    )
+
+
 def frequent_terms(posts: DataFrame, scorer: Scorer, one_in: int = 1000) -> DataFrame:
     """Per sentiment label, the words that make up at least one in ``one_in`` of its words.
 

@@ -67,6 +67,12 @@ def missed_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.cashtags(data.table("posts"), data.table("coins"))
 
 
+def missing_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slang that goes with readers' verdicts but is not in the word list, to improve that list."""
+    data = Inputs(spark, data_dir)
+    return terms.lexicon_candidates(data.table("labeled_posts"), data.table("lexicon"))
+
+
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words in positive, neutral and negative posts."""
     data = Inputs(spark, data_dir)

@@ -145,6 +145,19 @@ CASHTAG_USAGE = rf"""
     GROUP BY tag
 """
 
+LEXICON_CANDIDATES = r"""
+    SELECT word, count(DISTINCT id) FILTER (verdict = 'positive') AS positive_posts,
+        count(DISTINCT id) FILTER (verdict = 'negative') AS negative_posts,
+        (positive_posts - negative_posts) / (positive_posts + negative_posts) AS lean
+    FROM (
+        SELECT id, lower(sentiment) AS verdict,
+            unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word
+        FROM labeled_posts
+    ) ANTI JOIN lexicon USING (word)
+    GROUP BY word
+    HAVING positive_posts + negative_posts >= 10 AND abs(lean) >= 0.5
+"""
+
 FREQUENT_TERMS = rf"""
     SELECT sentiment_label, term, count(*) AS estimated_count,
         sum(count(*)) OVER (PARTITION BY sentiment_label)::BIGINT AS total_terms

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.hours import distinct_hours
 from moodtape.functions.numbers import as_number
+from moodtape.functions.text import full_text
 from moodtape.jobs import late_hours
 from moodtape.jobs.end_to_end import run_polls
 from moodtape.jobs.hourly import fact_table, publish, run_hours, run_objects, snapshot_store
 from moodtape.jobs.ingest import land_archive
 from moodtape.operators import hourly
+from moodtape.operators.scoring import lexicon_scorer
 from moodtape.plans.inputs import Inputs
 from moodtape.sources.landing import new_load
 from moodtape.workspace import new_folder, run_together
@@ -36,6 +38,14 @@ def deduped_sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFr
     return hourly.deduplicated_hourly_sentiment(data.table("posts"), data.tagger(), data.scorer())
 
 
+def whole_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sentiment beside what it would be if titles and whole texts were scored."""
+    data = Inputs(spark, data_dir)
+    posts = data.observations().withColumn("full_text", full_text())
+    whole = lexicon_scorer(data.table("lexicon"), "full_text", max_chars=None)
+    return hourly.compare_scorers(posts, data.tagger(), data.scorer(), whole)
+
+
 def hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's average price per hour."""
     return hourly.hourly_prices(Inputs(spark, data_dir).table("ticks"))

@@ -61,6 +61,23 @@ DEDUPLICATED_HOURLY_SENTIMENT = _sentiment(
     count_as="post_count",
 )
 
+_CURRENT_SCORES = f"""(
+    SELECT coin, ingest_hour, title, text, sentiment_score AS current_score
+    FROM {scored(tagged(OBSERVATIONS))}
+)"""
+
+WHOLE_POST_SENTIMENT = f"""
+    SELECT *, {mood("sentiment_score")} AS sentiment_label,
+        {mood("candidate_score")} AS candidate_label
+    FROM (
+        SELECT coin, ingest_hour, count(*) AS observation_count,
+            count(*) FILTER (current_score <> sentiment_score) AS changed_count,
+            round(avg(current_score), 9) AS sentiment_score, {MEAN_SCORE} AS candidate_score
+        FROM {scored(_CURRENT_SCORES, "concat(title, ' ', text)")}
+        GROUP BY coin, ingest_hour
+    )
+"""
+
 HOURLY_PRICES = _prices(TICKS)
 
 FACTS = _facts(OBSERVATIONS, TICKS)

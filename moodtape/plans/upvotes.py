@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.jobs.upvote_report import write_upvote_reports
+from moodtape.jobs.upvote_report import read_summaries, write_upvote_reports
 from moodtape.operators import upvotes
 from moodtape.operators.estimates import upvote_quantiles
 from moodtape.plans.inputs import Inputs
@@ -22,6 +22,13 @@ def upvote_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_upvote_reports(exports, new_folder(spark, "upvote-report"))
 
 
+def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every reportable dataset, as read back from its CSV file."""
+    output = new_folder(spark, "upvote-report")
+    write_upvote_reports(Inputs(spark, data_dir).table("export_files"), output)
+    return read_summaries(spark, output)
+
+
 def upvote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's four headline metrics for the whole live feed."""
     return upvotes.summary(upvotes.upvote_figures(Inputs(spark, data_dir).table("posts")))

@@ -76,15 +76,23 @@ DATASET_FIGURES = rf"""
     GROUP BY dataset, field
 """
 
+_METRICS = """
+    unnest(['average_upvotes', 'total_posts', 'posts_with_valid_upvotes', 'upvote_column_used'])
+        AS metric,
+    unnest([
+        printf('%.2f', average_upvotes), total_posts::VARCHAR, posts_with_valid_upvotes::VARCHAR,
+        upvote_column_used
+    ]) AS value
+"""
+
+DATASET_SUMMARIES = f"SELECT dataset, {_METRICS} FROM ({DATASET_FIGURES}) WHERE status = 'ok'"
+
 UPVOTE_SUMMARY = f"""
-    SELECT
-        unnest(['average_upvotes', 'total_posts', 'posts_with_valid_upvotes', 'upvote_column_used'])
-            AS metric,
-        unnest([
-            printf('%.2f', average_upvotes), total_posts::VARCHAR, posts_with_valid_upvotes::VARCHAR,
-            'upvotes'
-        ]) AS value
-    FROM (SELECT count(*) AS total_posts, {_VOTE_FIGURES} FROM (SELECT upvotes AS votes FROM posts))
+    SELECT {_METRICS}
+    FROM (
+        SELECT 'upvotes' AS upvote_column_used, count(*) AS total_posts, {_VOTE_FIGURES}
+        FROM (SELECT upvotes AS votes FROM posts)
+    )
 """
 
 SUBREDDIT_FIGURES = f"""

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
+from pathlib import PurePosixPath
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,14 @@ from moodtape.functions.text import is_blank
 from moodtape.schemas import RAW_OBJECT
 from moodtape.sources.layout import no_rows
 
+# A source is a feed, perhaps followed by a coin or a subreddit.
+_SOURCE_DEPTH = 2
+
+
+def holds_objects(spark: SparkSession, root: str) -> bool:
+    """Whether a landing root is laid out as an ``ObjectZone``."""
+    return files.exists(spark, f"{root}/{RAW_PREFIX}")
+
 
 class ObjectZone:
     """``<root>/raw/<source>/YYYY/MM/DD/HH/<file>``, in plain or gzip files."""
@@ -42,7 +51,8 @@ class ObjectZone:
         patterns = [self._source_glob(source)]
         if hours is not None:
             wanted = hours_glob(hours, PLAIN_FOLDERS)
-            patterns = [f"{patterns[0]}/{wanted}", f"{patterns[0]}/*/{wanted}"]
+            unnamed = max(0, _SOURCE_DEPTH - len(PurePosixPath(source).parts))
+            patterns = [f"{patterns[0]}/{'*/' * depth}{wanted}" for depth in range(unnamed + 1)]
         folders = [folder for pattern in patterns for folder in files.glob(self.spark, pattern)]
         if not folders:
             return no_rows(self.spark, RAW_OBJECT)

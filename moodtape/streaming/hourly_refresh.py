@@ -1,10 +1,12 @@
 """Keeping the fact table and the snapshot store current as files of either feed arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from moodtape.defaults import DELIVERY_SECONDS
+from moodtape import schemas
+from moodtape.defaults import DELIVERY_FILES, DELIVERY_SECONDS, POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.numbers import finite
 from moodtape.functions.stats import mood, rounded
@@ -14,6 +16,8 @@ from moodtape.operators.observations import with_ingest_hour
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.landing import LandingZone
+from moodtape.sources.objects import ObjectZone, good_records, holds_objects, parse_objects
 from moodtape.streaming import means, runtime
 from moodtape.workspace import cached
 
@@ -60,6 +64,30 @@ def start_hourly_refresh(
     return runtime.start(both, root, refresh, interval_seconds)
 
 
+def follow_landing_zone(
+    spark: SparkSession,
+    input_root: str,
+    root: str,
+    *,
+    tagger: CoinTagger,
+    scorer: Scorer,
+    max_files: int = DELIVERY_FILES,
+    interval_seconds: int | None = DELIVERY_SECONDS,
+) -> StreamingQuery:
+    """``start_hourly_refresh`` on the files of a ``LandingZone`` or an ``ObjectZone``."""
+
+    def feed(source: str, schema: StructType) -> DataFrame:
+        if not holds_objects(spark, input_root):
+            return LandingZone(spark, input_root).stream(source, schema, max_files)
+        objects = ObjectZone(spark, input_root).stream(source, max_files)
+        return good_records(parse_objects(objects, schema, source))
+
+    posts, ticks = feed(POLLED_POST_SOURCE, schemas.POST), feed(PRICE_FEED, schemas.TICK)
+    return start_hourly_refresh(
+        posts, ticks, root, tagger=tagger, scorer=scorer, interval_seconds=interval_seconds
+    )
+
+
 def _facts(totals: DataFrame) -> DataFrame:
     sentiment = (
         totals.where(F.col("feed") == "posts")

@@ -166,7 +166,7 @@ def _exports(draw: _Draw) -> list[tuple]:
     return [(f"{name}/{n}", name, body) for name in bodies for n, body in enumerate(bodies[name])]
 
 
-def awkward_tables(seed: int) -> dict[str, list]:
+def awkward_tables(seed: int = 1) -> dict[str, list]:
     draw = _Draw(seed)
     posts = [row for _ in range(600) for row in draw.landed("reddit/cryptocurrency", draw.post())]
     snapshots = [draw.snapshot() for _ in range(1100)]

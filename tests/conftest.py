@@ -81,7 +81,7 @@ def setting(spark):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -30,6 +30,7 @@ STATED = {
     hourly.sentiment_price_join: hourly_sql.FACTS,
     hourly.sentiment_by_coin_hour: hourly_sql.HOURLY_SENTIMENT,
     hourly.deduped_sentiment_by_coin_hour: hourly_sql.DEDUPLICATED_HOURLY_SENTIMENT,
+    hourly.whole_post_sentiment: hourly_sql.WHOLE_POST_SENTIMENT,
     hourly.hourly_price: hourly_sql.HOURLY_PRICES,
     hourly.event_time_sentiment_price: hourly_sql.EVENT_TIME_FACTS,
     hourly.join_coverage_audit: hourly_sql.JOIN_COVERAGE,
@@ -64,11 +65,13 @@ STATED = {
     discussion.evaluate_lexicon_scorer: discussion_sql.WORD_LIST_CONFUSION,
     discussion.trending_terms: discussion_sql.TRENDING_TERMS,
     discussion.missed_cashtags: discussion_sql.CASHTAG_USAGE,
+    discussion.missing_lexicon_words: discussion_sql.LEXICON_CANDIDATES,
     discussion.approx_frequent_terms: discussion_sql.FREQUENT_TERMS,
     discussion.subreddit_influence_rank: discussion_sql.SUBREDDIT_INFLUENCE,
     discussion.link_campaign_groups: discussion_sql.LINK_CAMPAIGNS,
     upvotes.scan_export_files: upvotes_sql.EXPORT_RECORDS,
     upvotes.upvote_report_job: upvotes_sql.DATASET_FIGURES,
+    upvotes.write_csv_report: upvotes_sql.DATASET_SUMMARIES,
     upvotes.upvote_summary: upvotes_sql.UPVOTE_SUMMARY,
     upvotes.upvote_stats_by_subreddit: upvotes_sql.SUBREDDIT_FIGURES,
     dashboard.dashboard_refresh_job: dashboard_sql.HEADLINE_FIGURES,
