@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape import defaults, plans, workspace
 from moodtape.functions.hours import hour_range
-from moodtape.jobs import compaction, dashboard, end_to_end, hourly, ingest, late_hours
+from moodtape.jobs import compaction, dashboard, end_to_end, hourly, ingest, late_hours, summaries
 from moodtape.jobs.post_table import merge_arrivals
 from moodtape.jobs.triggers import request_recomputes
 from moodtape.jobs.upvote_report import run_upvote_report
@@ -22,6 +22,7 @@ from moodtape.operators.scoring import lexicon_scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.session import build_session
 from moodtape.sources.objects import ObjectZone
+from moodtape.sources.snapshots import open_snapshots
 from moodtape.sources.tables import default_coins
 from moodtape.streaming.hourly_refresh import follow_landing_zone
 
@@ -111,6 +112,17 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     dashboard.refresh_dashboard(spark, args.store, args.output_root, args.start, args.end, coins)
 
 
+def _hourly_history(spark: SparkSession, args: Arguments) -> None:
+    """Reduce the snapshot store to one row per coin and hour."""
+    summaries.write_hourly_history(open_snapshots(spark, args.store), args.output_root)
+
+
+def _quality(spark: SparkSession, args: Arguments) -> None:
+    """Count the rows of both feeds that break each rule."""
+    feeds = map(spark.read.parquet, (args.posts, args.ticks))
+    summaries.write_feed_quality(*feeds, args.output_root)
+
+
 def _upvote_report(spark: SparkSession, args: Arguments) -> None:
     """Write the upvote reports of a folder of exported datasets."""
     run_upvote_report(spark, args.exports, args.output_root)
@@ -183,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_catch_up, "posts ticks output_root", coins, rules)
     command(_run, "submissions quotes landing_root output_root load", coins, rules, quoted)
     command(_dashboard, "store output_root", coins, span)
+    command(_hourly_history, "store output_root")
+    command(_quality, "posts ticks output_root")
     command(_upvote_report, "exports output_root")
     command(_merge_posts, "posts output_root")
     command(_compact, "landing_root archive", span)

@@ -10,7 +10,7 @@ def column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def once(expression: Column) -> Column:
+def once(expression: ColumnLike) -> Column:
     """An expensive expression, for ``withColumn``, that must be evaluated only once per row.
 
     Catalyst copies an ordinary column's expression into every later filter that uses it. It does

@@ -8,7 +8,7 @@ from moodtape.defaults import RAW_PREFIX
 from moodtape.functions.columns import ColumnLike, column
 from moodtape.functions.times import clock_text
 
-_HOUR_AND_FILE = r"((?!0000)\d{4}/\d\d/\d\d/\d\d)/[^/]*\z"
+_HOUR_AND_FILE = r"(?!0000)(\d{4})/(\d\d)/(\d\d)/(\d\d)/[^/]*\z"
 
 
 def hour_path(time: ColumnLike) -> Column:
@@ -16,12 +16,6 @@ def hour_path(time: ColumnLike) -> Column:
     return F.translate(F.substring(clock_text(time), 1, 13), "- ", "//")
 
 
-def parse_hour_path(path: ColumnLike) -> Column:
-    """The hour that ``YYYY/MM/DD/HH`` names, or null if the calendar has no such hour."""
-    iso = F.regexp_replace(path, r"\A(\d{4})/(\d\d)/(\d\d)/(\d\d)\z", "$1-$2-$3T$4")
-    return F.concat(iso, F.lit(":00:00Z")).try_cast("timestamp")
-
-
 def hour_folders(time: ColumnLike) -> dict[str, Column]:
     """Zero-padded ``year``, ``month``, ``day`` and ``hour`` columns, to partition a table by."""
     parts = F.split(hour_path(time), "/")
@@ -29,8 +23,11 @@ def hour_folders(time: ColumnLike) -> dict[str, Column]:
 
 
 def key_hour(key: ColumnLike) -> Column:
-    """The hour named by a key's last four folders, or null."""
-    return parse_hour_path(F.regexp_extract(key, rf"(?:\A|/){_HOUR_AND_FILE}", 1))
+    """The hour named by a key's last four folders; null if the calendar has no such hour."""
+    tail = F.substring_index(key, "/", -5)
+    # Any other tail leaves the groups empty, which is no time.
+    iso = F.regexp_replace(tail, rf"(?s)\A(?:{_HOUR_AND_FILE}|.*)", "$1-$2-$3T$4:00:00Z")
+    return iso.try_cast("timestamp")
 
 
 def key_source(key: ColumnLike) -> Column:

@@ -1,5 +1,7 @@
 """Aggregate expressions for scores and prices."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,19 +46,68 @@ def mean_price(price: ColumnLike) -> Column:
     return clamped(F.avg(price), F.min(price), F.max(price))
 
 
-def pearson(x: ColumnLike, y: ColumnLike, over: WindowSpec | None = None) -> Column:
-    """Pearson's correlation over the rows having both values; null if either side is constant.
+class Moments(NamedTuple):
+    """What Pearson's correlation needs to know about the rows that have both ``x`` and ``y``.
 
-    Constancy is decided from the extremes: merging partial moments leaves a constant column with
-    a tiny variance, and the built-in ``corr`` fails on an exact zero in ANSI mode.
+    The extremes decide whether a side is constant: merging partial moments leaves a constant column
+    with a tiny variance, and the built-in ``corr`` fails on an exact zero in ANSI mode.
     """
-    x, y = column(x), column(y)
-
-    def total(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
 
-    sides = [F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)]
-    x_varies, y_varies = (total(F.min(side)) < total(F.max(side)) for side in sides)
-    x_spread, y_spread = (total(F.stddev_pop(side)) for side in sides)
-    ratio = F.try_divide(total(F.covar_pop(x, y)), x_spread * y_spread)
-    return F.when(x_varies & y_varies, clamped(ratio, F.lit(-1.0), F.lit(1.0)))
+    pairs: Column
+    mean_x: Column
+    mean_y: Column
+    variance_x: Column
+    variance_y: Column
+    covariance: Column
+    min_x: Column
+    min_y: Column
+    max_x: Column
+    max_y: Column
+
+    @classmethod
+    def of(cls, x: ColumnLike, y: ColumnLike, over: WindowSpec | None = None) -> "Moments":
+        """Aggregates over a group, or over a window."""
+        x, y = column(x), column(y)
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        spread = [F.var_pop(x), F.var_pop(y), F.covar_pop(x, y)]
+        totals = [F.count(x), F.avg(x), F.avg(y), *spread, F.min(x), F.min(y), F.max(x), F.max(y)]
+        return cls(*(total if over is None else total.over(over) for total in totals))
+
+    @classmethod
+    def unpacked(cls, struct: str) -> "Moments":
+        return cls(*(F.col(f"{struct}.{name}") for name in cls._fields))
+
+    def packed(self) -> Column:
+        return F.struct(*(value.alias(name) for name, value in self._asdict().items()))
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of these rows together with others, of which there may be none."""
+        pairs = self.pairs + other.pairs
+        share = other.pairs / pairs
+        dx, dy = other.mean_x - self.mean_x, other.mean_y - self.mean_y
+
+        def towards(own: Column, others: Column) -> Column:
+            return F.coalesce(own + share * (others - own), own)
+
+        return Moments(
+            pairs,
+            towards(self.mean_x, other.mean_x),
+            towards(self.mean_y, other.mean_y),
+            towards(self.variance_x, other.variance_x + (1 - share) * dx * dx),
+            towards(self.variance_y, other.variance_y + (1 - share) * dy * dy),
+            towards(self.covariance, other.covariance + (1 - share) * dx * dy),
+            F.least(self.min_x, other.min_x),
+            F.least(self.min_y, other.min_y),
+            F.greatest(self.max_x, other.max_x),
+            F.greatest(self.max_y, other.max_y),
+        )
+
+    def correlation(self) -> Column:
+        ratio = F.try_divide(self.covariance, F.sqrt(self.variance_x) * F.sqrt(self.variance_y))
+        both_vary = (self.min_x < self.max_x) & (self.min_y < self.max_y)
+        return F.when(both_vary, clamped(ratio, F.lit(-1.0), F.lit(1.0)))
+
+
+def pearson(x: ColumnLike, y: ColumnLike) -> Column:
+    """Pearson's correlation over the rows having both values; null if either side is constant."""
+    return Moments.of(x, y).correlation()

@@ -21,7 +21,11 @@ def strip(text: ColumnLike) -> Column:
 
 def leading(text: ColumnLike, max_chars: int | None) -> Column:
     """The first ``max_chars`` code points, or the whole text for None."""
-    return column(text) if max_chars is None else F.substring(text, 1, max_chars)
+    text = column(text)
+    if max_chars is None:
+        return text
+    # Cutting walks the text, while its length in bytes is known at once.
+    return F.when(F.octet_length(text) > max_chars, F.substring(text, 1, max_chars)).otherwise(text)
 
 
 def matches(text: ColumnLike, pattern: str, group: int = 0) -> Column:

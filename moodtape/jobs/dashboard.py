@@ -37,6 +37,6 @@ def refresh_dashboard(
     }
 
     def write(name: str) -> DataFrame:
-        return store(panels[name](selection), f"{output_root}/{name}")
+        return store(panels[name](selection), output_root, name, replace=True)
 
     return dict(zip(panels, run_together(spark, *(partial(write, name) for name in panels))))

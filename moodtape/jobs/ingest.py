@@ -78,20 +78,16 @@ def land_by_subreddit(
         lambda: zone.quarantine(homeless.drop("source"), "posts", load),
         lambda: distinct_hours(submissions, "polled_at"),
     )
-    folders = zone.read(POST_FEED, schemas.POST, hours).groupBy("source", "ingest_hour").agg(
+    folder = ["source", hour_path("ingest_hour").alias("hour_path")]
+    landed = zone.read(POST_FEED, schemas.POST, hours)
+    contents = landed.groupBy(*folder).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("id").alias("post_count"),
         F.sum("upvotes").alias("upvote_sum"),
-        F.collect_set(F.struct("file_path", "file_size")).alias("files"),
-    )
-    return folders.select(
-        "source",
-        hour_path("ingest_hour").alias("hour_path"),
-        "record_count",
-        "post_count",
-        "upvote_sum",
-        F.aggregate("files.file_size", F.lit(0).cast("long"), lambda a, b: a + b).alias("size_bytes"),
     )
+    stored = landed.select("source", "ingest_hour", "file_path", "file_size").distinct()
+    sizes = stored.groupBy(*folder).agg(F.sum("file_size").alias("size_bytes"))
+    return contents.join(sizes, ["source", "hour_path"])
 
 
 def land_quote_batches(

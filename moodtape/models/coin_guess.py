@@ -21,7 +21,7 @@ def suggest_coins(
 
     The model sees neither the subreddit nor any word of a coin's name or aliases, so its accuracy
     on the later tagged posts says how far to trust it on the untagged ones. Writes ``model``,
-    ``predictions`` and ``accuracy`` under the output root.
+    ``predictions`` and ``accuracy`` into a new output root.
     """
     current = CoinTagger(coins).tag(latest_observations(posts, *TAGGED_COLUMNS, "ingest_ts"))
     is_example = F.col("coin").isNotNull() & (F.col("ingest_ts") < utc(cut_off))
@@ -35,10 +35,10 @@ def suggest_coins(
     judged = model.saved(f"{output_root}/model").predict(
         masked.where(~F.col("is_example")), clues, "predicted_coin"
     )
-    predictions = store(judged.drop("clues", "is_example"), f"{output_root}/predictions")
+    predictions = store(judged.drop("clues", "is_example"), output_root, "predictions")
     is_right = F.col("predicted_coin") == F.col("rule_coin")
     accuracy = predictions.agg(
         F.count("rule_coin").alias("test_rows"), F.avg(is_right.cast("int")).alias("accuracy")
     )
-    store(accuracy, f"{output_root}/accuracy")
+    store(accuracy, output_root, "accuracy")
     return predictions

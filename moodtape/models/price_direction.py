@@ -37,7 +37,7 @@ def _examples(history: DataFrame) -> DataFrame:
 def predict_direction(history: DataFrame, cut_off: datetime, output_root: str) -> DataFrame:
     """Fit a logistic regression on the hours before the cut-off, and predict the later ones.
 
-    Writes ``model``, ``predictions`` and ``accuracy`` under the output root. The last compares the
+    Writes ``model``, ``predictions`` and ``accuracy`` into a new output root. The last compares the
     model with always guessing the outcome that was commoner in training.
     """
     examples = materialize(_examples(history)).withColumns(
@@ -46,22 +46,23 @@ def predict_direction(history: DataFrame, cut_off: datetime, output_root: str) -
     is_early = F.col("hour") < utc(cut_off)
     training, judged = examples.where(is_early), examples.where(~is_early)
     share_up = training.agg(F.avg("label")).first()[0]
-    if share_up in (None, 0.0, 1.0):
-        chance = F.lit(0.5 if share_up is None else share_up)
+    if share_up is None:
+        chance = F.lit(0.5)
     else:
         model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(training)
-        model.write().overwrite().save(f"{output_root}/model")
+        model.save(f"{output_root}/model")
         judged, chance = model.transform(judged), vector_to_array(F.col("probability"))[1]
     predictions = store(
         judged.select("coin_key", "hour", "went_up", chance.alias("up_probability")).withColumn(
             "predicted_up", F.col("up_probability") >= 0.5
         ),
-        f"{output_root}/predictions",
+        output_root,
+        "predictions",
     )
     guesses = {
         "accuracy": F.col("predicted_up"),
         "baseline_accuracy": F.lit(share_up is None or share_up >= 0.5),
     }
     hits = (F.avg((F.col("went_up") == up).cast("int")).alias(name) for name, up in guesses.items())
-    store(predictions.agg(F.count("*").alias("test_rows"), *hits), f"{output_root}/accuracy")
+    store(predictions.agg(F.count("*").alias("test_rows"), *hits), output_root, "accuracy")
     return predictions

@@ -49,14 +49,15 @@ def train_and_test(
 ) -> DataFrame:
     """Train on the posts written before the cut-off, and predict the later ones.
 
-    Writes ``model``, ``predictions``, ``accuracy`` and ``confusion`` under the output root.
+    Writes ``model``, ``predictions``, ``accuracy`` and ``confusion`` into a new output root.
     """
     is_early = finite("created_utc") < utc(cut_off).timestamp()
     model = train_sentiment_model(labeled.where(is_early), f"{output_root}/model", max_chars)
     judged = model.predict(_eligible(labeled.where(~is_early)), _tokens(max_chars), "predicted_label")
     predictions = store(
         judged.select("id", "true_label", "predicted_label", "confidence"),
-        f"{output_root}/predictions",
+        output_root,
+        "predictions",
     )
     is_right = F.col("predicted_label") == F.col("true_label")
     accuracy = predictions.agg(
@@ -64,7 +65,7 @@ def train_and_test(
     )
     run_together(
         labeled.sparkSession,
-        lambda: store(accuracy, f"{output_root}/accuracy"),
-        lambda: store(confusion_table(predictions), f"{output_root}/confusion"),
+        lambda: store(accuracy, output_root, "accuracy"),
+        lambda: store(confusion_table(predictions), output_root, "confusion"),
     )
     return predictions

@@ -59,7 +59,7 @@ class TextClassifier:
         """Save the model and return it as loaded again, as a later job would get it."""
         if self._model is None:
             return self
-        self._model.write().overwrite().save(path)
+        self._model.save(path)
         return self.load(path)
 
     def predict(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:

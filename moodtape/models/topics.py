@@ -75,7 +75,7 @@ def _with_topics(
     model = LDA(
         k=topic_count, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
     ).fit(vectors)
-    PipelineModel([counter, model]).write().overwrite().save(model_path)
+    PipelineModel([counter, model]).save(model_path)
 
     described = sorted(model.describeTopics(top_words).collect())
     names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]

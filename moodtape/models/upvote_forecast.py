@@ -57,7 +57,7 @@ def _examples(posts: DataFrame) -> DataFrame:
 def forecast_upvotes(posts: DataFrame, cut_off: datetime, output_root: str) -> DataFrame:
     """Regress log votes on the posts last seen before the cut-off; predict those first seen after.
 
-    Writes ``model``, ``predictions`` and ``errors`` under the output root. The last holds the root
+    Writes ``model``, ``predictions`` and ``errors`` into a new output root. The last holds the root
     mean squared log error of the model, and of expecting no further votes.
     """
     examples = materialize(_examples(posts)).withColumns(
@@ -69,12 +69,13 @@ def forecast_upvotes(posts: DataFrame, cut_off: datetime, output_root: str) -> D
         forecast = F.col("first_upvotes").cast("double")
     else:
         model = LinearRegression(regParam=0.001, solver="normal").fit(training)
-        model.write().overwrite().save(f"{output_root}/model")
+        model.save(f"{output_root}/model")
         judged = model.transform(judged)
         forecast = F.expm1(clamped(F.col("prediction"), F.lit(0.0), F.lit(_LARGEST_LOG_VOTES)))
     predictions = store(
         judged.select("id", "first_upvotes", "final_upvotes", forecast.alias("predicted_upvotes")),
-        f"{output_root}/predictions",
+        output_root,
+        "predictions",
     )
 
     def error_of(guess: str) -> Column:
@@ -85,5 +86,5 @@ def forecast_upvotes(posts: DataFrame, cut_off: datetime, output_root: str) -> D
         error_of("predicted_upvotes").alias("model_error"),
         error_of("first_upvotes").alias("baseline_error"),
     )
-    store(errors, f"{output_root}/errors")
+    store(errors, output_root, "errors")
     return predictions

@@ -7,6 +7,7 @@ from moodtape.functions.columns import once
 from moodtape.functions.stats import rounded
 from moodtape.functions.text import NOT_SPACE, SPACE, matches
 from moodtape.operators.graphs import connected_components, page_rank
+from moodtape.operators.joins import join_lookup
 from moodtape.operators.observations import latest_observations
 from moodtape.operators.scoring import Scorer
 from moodtape.workspace import materialize
@@ -62,7 +63,7 @@ def link_campaigns(posts: DataFrame, scorer: Scorer) -> DataFrame:
         return F.sum(F.when(F.col("link") == F.col("anchor"), F.col(name)))
 
     groups = (
-        ties.join(components, "link", "left")
+        join_lookup(ties, components, ["link"], "left")
         .groupBy(F.coalesce("component", "link").alias("component"))
         .agg(
             F.min("first_id").alias("group_id"),

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.operators.joins import SaltedRows, join_lookup
 from moodtape.workspace import materialize
 
 _STEPS_PER_TABLE = 5
@@ -17,18 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges
     never grow in number, and a chain of any length takes a logarithmic number of passes.
     """
-    links = _oriented(edges)
-    while True:
+    links = materialize(_oriented(edges))
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-        if _are_stars(links):
-            centres = links.select(F.col("low").alias("high"), "low").distinct()
-            return links.unionByName(centres).toDF("node", "component")
+    centres = links.select(F.col("low").alias("high"), "low").distinct()
+    return links.unionByName(centres).toDF("node", "component")
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return links.where(F.col("high") != F.col("low"))
+    return links.where(F.col("high") != F.col("low")).distinct()
 
 
 def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    moved = links.join(_smallest_neighbours(links, "low"), "low", "left")
+    moved = join_lookup(links, _smallest_neighbours(links, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -45,7 +45,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     smallest = F.col("smallest")
     handed = F.when(F.col("low") == smallest, F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_smallest_neighbours(links, "high"), "high")
+    moved = join_lookup(links, _smallest_neighbours(links, "high"), ["high"])
     return moved.select(handed.alias("high"), smallest.alias("low")).distinct()
 
 
@@ -68,14 +68,11 @@ def page_rank(
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    routes = materialize(
-        edges.join(outgoing, "source").select(
-            F.col("source").alias("node"), "target", share.alias("share")
-        )
-    )
+    shares = join_lookup(edges, outgoing, ["source"]).select("source", "target", share)
+    routes = SaltedRows(materialize(shares.toDF("node", "target", "share")), ["node"])
 
     def pushed(wave: DataFrame) -> DataFrame:
-        arriving = wave.join(routes, "node").groupBy(F.col("target").alias("node"))
+        arriving = routes.join(wave).groupBy(F.col("target").alias("node"))
         return arriving.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
 
     wave = nodes.select("node", F.lit(1.0).alias("amount"))

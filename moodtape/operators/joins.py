@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,41 +26,44 @@ def join_lookup(
     """
     spark = rows.sparkSession
     folder = workspace.new_folder(spark, "lookup")
-    lookup = workspace.store(lookup, folder)
+    lookup = workspace.store(lookup, folder, "rows")
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if files.size_of(spark, folder) <= threshold:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return SaltedRows(rows, keys).join(lookup, how)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Shuffle join in which each hot key is spread over as many tasks as its size calls for.
+class SaltedRows:
+    """The large side of shuffle joins, with each hot key spread over as many tasks as it needs.
 
     The salt is a hash of the row, so a task that is run again sends every row the same way.
     """
-    keys = list(keys)
-    hot_keys = workspace.materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    spread = rows.join(F.broadcast(hot_keys), keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*keys, *scalars), salts)
-    )
-    repeated = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        hot_keys = workspace.materialize(
+            rows.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        self._hot_keys = None if hot_keys.isEmpty() else F.broadcast(hot_keys)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner- or left-join the rows to a table that has one row per key."""
+        if self._hot_keys is None:
+            return self._rows.join(lookup, self._keys, how)
+        salts = F.coalesce("_salts", F.lit(1))
+        scalars = [f.name for f in self._rows.schema if isinstance(f.dataType, T.AtomicType)]
+        spread = self._salted(self._rows, F.pmod(F.xxhash64(*self._keys, *scalars), salts))
+        repeated = self._salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(self._hot_keys, self._keys, "left")
+        return counted.withColumn("_salt", salt).drop("_salts")
 
 
 def join_as_of(

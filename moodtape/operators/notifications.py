@@ -21,15 +21,14 @@ def read_messages(batches: DataFrame) -> DataFrame:
     messages = batches.select(
         "batch_id", "received_at", F.posexplode("records").alias("message_position", "message")
     ).withColumn("parsed", once(json_object("message.body", schemas.NOTIFICATION_BODY)))
-    place = F.col("entry").try_cast(schemas.NOTIFICATION_ENTRY)["s3"]
     entries = messages.select(
         "*", F.posexplode_outer("parsed.Records").alias("record_position", "entry")
     ).withColumns(
         {
             "message_id": F.col("message.message_id"),
             "body": F.col("message.body"),
-            "bucket_name": place["bucket"]["name"],
-            "object_key": place["object"]["key"],
+            "bucket_name": F.try_variant_get("entry", "$.s3.bucket.name", "string"),
+            "object_key": F.try_variant_get("entry", "$.s3.object.key", "string"),
         }
     )
     reason = (

@@ -40,17 +40,16 @@ def read_quotes(payloads: DataFrame, currency: str = CURRENCY) -> DataFrame:
     """
 
     def quote(member: Column) -> Column:
-        prices = member["value"].try_cast(_MEMBERS)
-        text = F.to_json(F.try_element_at(prices, F.lit(currency)))
-        return F.struct(member["key"].alias("coin"), text.alias("text"))
+        price = F.try_variant_get(member["value"], f"$['{currency}']", "variant")
+        return F.struct(member["key"].alias("coin"), F.to_json(price).alias("price"))
 
     def tick(quoted: Column) -> Column:
-        price = parse_number(quoted["text"])
+        price = parse_number(quoted["price"])
         return F.struct(quoted["coin"].alias("coin"), price.alias("price_usd"))
 
     quotes = F.transform(F.map_entries(json_object("payload", _MEMBERS)), quote)
-    ticks = F.transform(F.filter("_quotes", lambda quoted: quoted["text"].isNotNull()), tick)
-    skipped = F.filter("_quotes", lambda quoted: quoted["text"].isNull())["coin"]
+    ticks = F.transform(F.filter("_quotes", lambda quoted: quoted["price"].isNotNull()), tick)
+    skipped = F.filter("_quotes", lambda quoted: quoted["price"].isNull())["coin"]
     return (
         payloads.withColumn("_quotes", once(quotes))
         .withColumns({"ticks": F.sort_array(ticks), "skipped": skipped})

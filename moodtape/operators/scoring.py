@@ -46,8 +46,13 @@ def lexicon_scorer(
             "sentiment_label": label.otherwise("neutral"),
             "sentiment_score": F.coalesce(balance, F.lit(0.0)),
         }
-        matched = signs.attach(posts, words(leading(text_column, max_chars)), "_signs")
-        return matched.withColumns(counts).withColumns(verdict).drop("_signs")
+        return (
+            signs.attach(posts, words(leading(text_column, max_chars)), "_signs")
+            .withColumn("_signs", once("_signs"))
+            .withColumns(counts)
+            .withColumns(verdict)
+            .drop("_signs")
+        )
 
     return score
 

@@ -1,5 +1,7 @@
 """Deciding which coins a post discusses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,18 @@ class CoinTagger:
     """
 
     def __init__(self, coins: DataFrame, inline_entries: int = INLINE_ENTRIES):
-        # An alias is found through one of its words, then confirmed as a whole. A subreddit is
-        # looked up as one more word, kept apart from the real ones by a leading space.
         def clue(word: Column, phrase: Column) -> Column:
             entry = F.struct("priority", "coin", phrase.alias("phrase"))
             return F.struct(word.alias("word"), entry.alias("entry"))
 
-        aliases = F.filter(F.coalesce("aliases", F.array()), lambda alias: alias != "")
-        clues = F.array_append(
-            F.transform(aliases, lambda alias: clue(F.array_max(F.split(alias, " ")), _pad(alias))),
-            clue(F.concat(F.lit(" "), "coin"), F.lit("")),
-        )
+        # An alias of several words is found through one of them, then confirmed as a whole.
+        def alias_clue(alias: Column) -> Column:
+            phrase = F.when(alias.contains(" "), _pad(alias)).otherwise("")
+            return clue(F.array_max(F.split(alias, " ")), phrase)
+
+        aliases = F.filter(F.coalesce("aliases", F.array()), _can_match)
+        name_clue = clue(_subreddit_word(F.col("coin")), F.lit(""))
+        clues = F.array_append(F.transform(aliases, alias_clue), name_clue)
         named = coins.where(F.col("coin").isNotNull())
         self._clues = WordLookup(named.select(F.inline(clues)), inline_entries)
 
@@ -47,9 +50,11 @@ class CoinTagger:
             posts, "coins", lambda found: F.array_distinct(F.sort_array(found)["coin"])
         )
 
-    def _summarize_matches(self, posts: DataFrame, name: str, summary) -> DataFrame:
+    def _summarize_matches(
+        self, posts: DataFrame, name: str, summary: Callable[[Column], Column]
+    ) -> DataFrame:
         searched = posts.withColumn("_search", _pad(F.lower(full_text())))
-        pieces = F.array_append(F.split("_search", " "), F.concat(F.lit(" "), F.lower("subreddit")))
+        pieces = F.split(F.concat_ws("", "_search", _subreddit_word(F.lower("subreddit"))), " ")
         found = F.filter(
             F.array_distinct("_clues"), lambda clue: F.col("_search").contains(clue["phrase"])
         )
@@ -60,6 +65,15 @@ class CoinTagger:
         )
 
 
+def _can_match(alias: Column) -> Column:
+    return (alias != "") & (alias == F.lower(alias))
+
+
+def _subreddit_word(name: Column) -> Column:
+    """A subreddit as one more word to look up. Its capital keeps it apart from the real ones."""
+    return F.concat(F.lit("R/"), F.replace(name, F.lit(" "), F.lit("S")))
+
+
 def _pad(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 

@@ -56,11 +56,12 @@ def cashtags(posts: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def lexicon_candidates(
-    labeled: DataFrame, lexicon: DataFrame, min_posts: int = 10, min_lean: float = 0.5
+    labeled: DataFrame, lexicon: DataFrame, min_lean: float = 0.5, min_sigmas: float = 4.0
 ) -> DataFrame:
     """Words that the word list lacks although the posts using them lean clearly one way.
 
-    ``lean`` runs from -1, used only in posts that readers found negative, to 1.
+    ``lean`` runs from -1, used only in posts that readers found negative, to 1. It must lie
+    ``min_sigmas`` standard errors from zero, as many rare words lean by chance.
     """
     verdict = F.col("true_label")
     usage = (
@@ -74,9 +75,10 @@ def lexicon_candidates(
         )
     )
     positive, negative = F.col("positive_posts"), F.col("negative_posts")
+    is_significant = (positive - negative) ** 2 >= min_sigmas**2 * (positive + negative)
     return (
         usage.withColumn("lean", (positive - negative) / (positive + negative))
-        .where((positive + negative >= min_posts) & (F.abs("lean") >= min_lean))
+        .where((F.abs("lean") >= min_lean) & is_significant)
         .join(lexicon, "word", "left_anti")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.functions.numbers import relative_change
-from moodtape.functions.stats import mean_score, mood, pearson, rounded
+from moodtape.functions.stats import Moments, mean_score, mood, pearson, rounded
 from moodtape.functions.times import HOUR, hour_of, period_number, period_start, seconds_between
 from moodtape.operators.dashboard import SNAPSHOT_ORDER, last_snapshot
 from moodtape.operators.ordering import BLOCK_SECONDS
@@ -115,14 +115,33 @@ def lead_lag(history: DataFrame, max_lag_hours: int = 24) -> DataFrame:
 
 
 def rolling_correlation(history: DataFrame, window_hours: int = 168) -> DataFrame:
-    """The correlation of price level and score over the clock hours up to each hour."""
-    trailing = by_clock().rangeBetween(1 - window_hours, 0)
+    """The correlation of price level and score over the clock hours up to each hour.
+
+    Spark recomputes a sliding frame for every row. With time cut into periods as long as the
+    window, each window is the end of one period and the start of the next, and frames that only
+    grow give both. So every row is repeated one window later, where it serves as that end.
+    """
     complete = clock_hours(history).dropna(subset=["price_usd", "sentiment_score"])
-    return complete.select(
+    rows = (
+        complete.withColumn("shift", F.explode(F.lit([0, window_hours])))
+        .withColumn("place", F.col("hour_number") + F.col("shift"))
+        .withColumn("period", F.floor(F.col("place") / window_hours))
+    )
+    period = Window.partitionBy("coin_key", "period")
+    is_own = F.col("shift") == 0
+
+    def part(belongs: Column, frame: WindowSpec) -> Moments:
+        return Moments.of(F.when(belongs, F.col("price_usd")), "sentiment_score", over=frame)
+
+    start = part(is_own, period.orderBy("place"))
+    end = part(~is_own, period.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1))
+    parts = rows.withColumns({"start": start.packed(), "end": end.packed()}).where(is_own)
+    whole = Moments.unpacked("start").merged(Moments.unpacked("end"))
+    return parts.select(
         "coin_key",
         "hour",
-        F.count("*").over(trailing).cast("int").alias("pair_count"),
-        pearson("price_usd", "sentiment_score", over=trailing).alias("correlation"),
+        whole.pairs.cast("int").alias("pair_count"),
+        whole.correlation().alias("correlation"),
     )
 
 

@@ -1,6 +1,7 @@
 """Looking up the words of every row in a dictionary table."""
 
 import json
+import zlib
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from moodtape.operators.joins import join_lookup
 
 INLINE_ENTRIES = 10_000
 
+_WORDS_PER_SHELF = 4
+
 
 class WordLookup:
     """A dictionary, given as ``(word, entry)`` rows. A word may have several entries.
@@ -34,17 +37,26 @@ class WordLookup:
             rows, found = self._joined(rows), F.col("_found")
         else:
             found = self._inline
-        return rows.withColumn(name, once(F.coalesce(found, F.array()))).drop("_words", "_found")
+        return rows.withColumn(name, F.coalesce(found, F.array())).drop("_words", "_found")
 
     def _as_expression(self, entries: list[dict]) -> Column:
         by_word = defaultdict(list)
         for item in entries:
             by_word[item["word"]].append(item["entry"])
-        table = F.from_json(F.lit(json.dumps(by_word)), T.MapType(T.StringType(), self._kind))
+        # Spark searches a map from its start, so the words are dealt out to many short ones.
+        shelves = [{} for _ in range(len(by_word) // _WORDS_PER_SHELF + 1)]
+        for word, own in by_word.items():
+            shelves[zlib.crc32(word.encode()) % len(shelves)][word] = own
+        shelf_kind = T.MapType(T.StringType(), self._kind)
+        table = F.from_json(F.lit(json.dumps(shelves)), T.ArrayType(shelf_kind))
+
+        def entries_of(word: Column) -> Column:
+            return table[(F.crc32(word) % len(shelves)).cast("int")][word]
+
         # One SQL text, since building the list from Python costs a JVM call for each word.
         listed = ", ".join(map(_sql_text, by_word)) or "NULL"
         known = F.expr(f"filter(_words, word -> word IN ({listed}))")
-        return F.flatten(F.transform(known, lambda word: table[word]))
+        return F.flatten(F.transform(known, entries_of))
 
     def _joined(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
@@ -69,7 +81,7 @@ def without_words(rows: DataFrame, words: Column, unwanted: DataFrame, name: str
     listed = WordLookup(unwanted.select("word", F.col("word").alias("entry")))
     found = listed.attach(rows.withColumn(name, words), F.col(name), "_unwanted")
     kept = F.filter(name, lambda word: ~F.array_contains("_unwanted", word))
-    return found.withColumn(name, kept).drop("_unwanted")
+    return found.withColumn("_unwanted", once("_unwanted")).withColumn(name, kept).drop("_unwanted")
 
 
 def _sql_text(text: str) -> str:

@@ -22,7 +22,7 @@ def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFra
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by coin, subreddit and day, with subtotals for drilling down."""
     data = Inputs(spark, data_dir)
-    return discussion.sentiment_rollup(data.observations(), data.tagger(), data.scorer())
+    return discussion.sentiment_rollup(data.spread("posts"), data.tagger(), data.scorer())
 
 
 def coin_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def top_posts_per_coin_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_lexicon_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word list against readers' verdicts, as a confusion table with precision and recall."""
     data = Inputs(spark, data_dir)
-    return discussion.evaluate_scorer(data.table("labeled_posts"), data.scorer())
+    return discussion.evaluate_scorer(data.spread("labeled_posts"), data.scorer())
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def missed_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slang that goes with readers' verdicts but is not in the word list, to improve that list."""
     data = Inputs(spark, data_dir)
-    return terms.lexicon_candidates(data.table("labeled_posts"), data.table("lexicon"))
+    return terms.lexicon_candidates(data.spread("labeled_posts"), data.table("lexicon"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words in positive, neutral and negative posts."""
     data = Inputs(spark, data_dir)
-    return terms.frequent_terms(data.observations(), data.scorer())
+    return terms.frequent_terms(data.spread("posts"), data.scorer())
 
 
 def subreddit_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,11 @@ def link_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different posts lie behind each coin's observations, from stored daily sketches."""
     data = Inputs(spark, data_dir)
-    sketches = estimates.daily_post_sketches(data.observations(), data.tagger())
-    return estimates.distinct_posts(store(sketches, new_folder(spark, "sketches")))
+    sketches = estimates.daily_post_sketches(data.spread("posts"), data.tagger())
+    return estimates.distinct_posts(store(sketches, new_folder(spark, "sketches"), "daily"))
 
 
 def sampled_sentiment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily sentiment from a sample, for when scoring every post costs too much."""
     data = Inputs(spark, data_dir)
-    return estimates.sampled_sentiment(data.observations(), data.tagger(), data.scorer())
+    return estimates.sampled_sentiment(data.spread("posts"), data.tagger(), data.scorer())

@@ -155,7 +155,8 @@ LEXICON_CANDIDATES = r"""
         FROM labeled_posts
     ) ANTI JOIN lexicon USING (word)
     GROUP BY word
-    HAVING positive_posts + negative_posts >= 10 AND abs(lean) >= 0.5
+    HAVING isfinite(lean) AND abs(lean) >= 0.5
+        AND abs(positive_posts - negative_posts) >= 4 * sqrt(positive_posts + negative_posts)
 """
 
 FREQUENT_TERMS = rf"""

@@ -23,13 +23,13 @@ from moodtape.workspace import new_folder, run_together
 def sentiment_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's hourly sentiment beside its average price, straight from the tables."""
     data = Inputs(spark, data_dir)
-    return hourly.hourly_facts(data.observations(), data.table("ticks"), data.tagger(), data.scorer())
+    return hourly.hourly_facts(data.spread("posts"), data.table("ticks"), data.tagger(), data.scorer())
 
 
 def sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's sentiment per landing hour, with positive and negative counts."""
     data = Inputs(spark, data_dir)
-    return hourly.hourly_sentiment(data.observations(), data.tagger(), data.scorer())
+    return hourly.hourly_sentiment(data.spread("posts"), data.tagger(), data.scorer())
 
 
 def deduped_sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def deduped_sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFr
 def whole_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sentiment beside what it would be if titles and whole texts were scored."""
     data = Inputs(spark, data_dir)
-    posts = data.observations().withColumn("full_text", full_text())
+    posts = data.spread("posts").withColumn("full_text", full_text())
     whole = lexicon_scorer(data.table("lexicon"), "full_text", max_chars=None)
     return hourly.compare_scorers(posts, data.tagger(), data.scorer(), whole)
 
@@ -61,7 +61,7 @@ def event_time_sentiment_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coin hours give no fact because either posts or prices are missing."""
     data = Inputs(spark, data_dir)
-    return hourly.join_coverage(data.observations(), data.table("ticks"), data.tagger())
+    return hourly.join_coverage(data.spread("posts"), data.table("ticks"), data.tagger())
 
 
 def hourly_sentiment_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def raw_files_to_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job on unparsed files, which quarantines corrupt bodies and misplaced keys."""
     data = Inputs(spark, data_dir)
     output = new_folder(spark, "hourly")
-    run_objects(data.table("raw_objects"), output, tagger=data.tagger(), scorer=data.scorer())
+    run_objects(data.spread("raw_objects"), output, tagger=data.tagger(), scorer=data.scorer())
     return fact_table(spark, output).read().select(*schemas.FACT.names)
 
 
@@ -96,7 +96,7 @@ def publish_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, tagger, scorer = run_together(
         spark, lambda: store.put(data.table("snapshots")), data.tagger, data.scorer
     )
-    put = publish(data.observations(), data.table("ticks"), output, tagger=tagger, scorer=scorer)
+    put = publish(data.spread("posts"), data.table("ticks"), output, tagger=tagger, scorer=scorer)
     rows = store.outcomes(put)
     numbers = {name: as_number(rows, name) for name in ("price_usd", "sentiment_score")}
     published = rows.withColumns({**numbers, "published": F.col("outcome") != "kept"})
@@ -109,7 +109,7 @@ def rerun_late_hours(
     """Build the facts as of a cut-off, catch up on later arrivals, and show what was restated."""
     data = Inputs(spark, data_dir)
     output = new_folder(spark, "hourly")
-    feeds = data.observations(), data.table("ticks")
+    feeds = data.spread("posts"), data.table("ticks")
     rules = {"tagger": data.tagger(), "scorer": data.scorer()}
     late_hours.refresh_changed_hours(*feeds, output, until=cut_off, **rules)
     refresh = late_hours.refresh_changed_hours(*feeds, output, **rules)
@@ -121,7 +121,7 @@ def poll_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     figures = run_polls(
         data.table("submissions"),
-        data.table("quote_payloads"),
+        data.spread("quote_payloads"),
         new_folder(spark, "landing"),
         new_folder(spark, "hourly"),
         new_load(),

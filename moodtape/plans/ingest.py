@@ -11,7 +11,6 @@ from moodtape.operators import notifications, polls
 from moodtape.plans.inputs import Inputs
 from moodtape.sources import objects
 from moodtape.sources.landing import LandingZone
-from moodtape.sources.layout import on_all_cores
 from moodtape.workspace import new_folder
 
 
@@ -22,14 +21,14 @@ def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tick for each coin in each quote payload, routed to its coin's source."""
-    return polls.tick_records(polls.read_quotes(Inputs(spark, data_dir).table("quote_payloads")))
+    return polls.tick_records(polls.read_quotes(Inputs(spark, data_dir).spread("quote_payloads")))
 
 
 def ingest_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polled posts and quotes by source and hour, and return the records read back."""
     data = Inputs(spark, data_dir)
     zone = LandingZone(spark, new_folder(spark, "landing"))
-    ingest.land_polls(data.table("submissions"), data.table("quote_payloads"), zone.root)
+    ingest.land_polls(data.table("submissions"), data.spread("quote_payloads"), zone.root)
     landed = zone.read(POST_FEED, schemas.POST).unionByName(
         zone.read(PRICE_FEED, schemas.TICK), allowMissingColumns=True
     )
@@ -45,31 +44,27 @@ def land_posts_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each poll's ticks together as one JSON array."""
-    payloads = Inputs(spark, data_dir).table("quote_payloads")
+    payloads = Inputs(spark, data_dir).spread("quote_payloads")
     return ingest.land_quote_batches(payloads, new_folder(spark, "landing"))
 
 
 def scan_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed post files, with source and hour from their keys."""
-    parsed = objects.parse_objects(Inputs(spark, data_dir).table("raw_objects"), schemas.POST, POST_FEED)
+    parsed = objects.parse_objects(Inputs(spark, data_dir).spread("raw_objects"), schemas.POST, POST_FEED)
     object_quarantine(spark, new_folder(spark, "scan")).merge(objects.rejected_objects(parsed))
     return objects.good_records(parsed).drop("arrived_at")
 
 
 def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks of all landed price files, with a row for each malformed file."""
-    landed = Inputs(spark, data_dir).table("raw_objects")
+    landed = Inputs(spark, data_dir).spread("raw_objects")
     parsed = objects.parse_objects(landed, schemas.TICK, PRICE_FEED, QUOTE_BATCH_SOURCE)
     return objects.ticks_with_corrupt_rows(parsed)
 
 
-def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(Inputs(spark, data_dir).table("notifications"))
-
-
 def flatten_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each file that the queue's messages announce."""
-    messages = notifications.read_messages(_batches(spark, data_dir))
+    messages = notifications.read_messages(Inputs(spark, data_dir).spread("notifications"))
     quarantine = triggers.message_quarantine(spark, new_folder(spark, "triggers"))
     quarantine.merge(notifications.rejected_messages(messages))
     return notifications.announced_files(messages).drop("received_at")
@@ -77,10 +72,12 @@ def flatten_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recompute request for each batch of notifications and hour that it touches."""
-    return triggers.request_recomputes(_batches(spark, data_dir), new_folder(spark, "triggers"))
+    batches = Inputs(spark, data_dir).spread("notifications")
+    return triggers.request_recomputes(batches, new_folder(spark, "triggers"))
 
 
 def notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post files whose announcement was lost or repeated, and announcements of no file."""
-    announced = notifications.announced_files(notifications.read_messages(_batches(spark, data_dir)))
-    return notifications.reconcile(Inputs(spark, data_dir).table("posts"), announced)
+    data = Inputs(spark, data_dir)
+    messages = notifications.read_messages(data.spread("notifications"))
+    return notifications.reconcile(data.table("posts"), notifications.announced_files(messages))

@@ -24,9 +24,9 @@ class Inputs:
     def as_stored(self, name: str) -> DataFrame:
         return read_as_stored(self.spark, self.data_dir, name)
 
-    def observations(self) -> DataFrame:
-        """The posts table, for queries that work through the text of every row."""
-        return on_all_cores(self.table("posts"))
+    def spread(self, name: str) -> DataFrame:
+        """A table for queries that work through the text of every row."""
+        return on_all_cores(self.table(name))
 
     def history(self) -> DataFrame:
         return normalize_snapshots(self.as_stored("snapshots"))

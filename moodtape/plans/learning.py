@@ -29,7 +29,7 @@ def learned_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     path = f"{new_folder(spark, 'sentiment-model')}/model"
     scorer = sentiment.learned_scorer(sentiment.train_sentiment_model(data.table("labeled_posts"), path))
-    scored = scorer(data.tagger().tagged(with_ingest_hour(data.observations())))
+    scored = scorer(data.tagger().tagged(with_ingest_hour(data.spread("posts"))))
     hours = scored.groupBy("coin", "ingest_hour").agg(
         F.count("*").alias("observation_count"),
         F.count_if(is_blank("text")).alias("blank_count"),

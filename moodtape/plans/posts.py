@@ -14,13 +14,13 @@ _VERDICT = ["sentiment_label", "sentiment_score"]
 def tag_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one coin that each observation discusses, by subreddit and aliases in priority order."""
     data = Inputs(spark, data_dir)
-    return data.tagger().tag(data.observations()).select("object_key", "id", "coin")
+    return data.tagger().tag(data.spread("posts")).select("object_key", "id", "coin")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's label and signed score from the word list."""
     data = Inputs(spark, data_dir)
-    scored = data.observations().transform(data.scorer())
+    scored = data.spread("posts").transform(data.scorer())
     return scored.select("object_key", "id", "positive_words", "negative_words", *_VERDICT)
 
 
@@ -28,7 +28,7 @@ def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation scored by a Python classifier, here one made of the word list's weights."""
     data = Inputs(spark, data_dir)
     scorer = model_scorer(word_weight_classifier(data.table("lexicon")))
-    return scorer(data.observations()).select("object_key", *_VERDICT)
+    return scorer(data.spread("posts")).select("object_key", *_VERDICT)
 
 
 def conform_post_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each post, showing edits, removals and their effect on its score."""
     data = Inputs(spark, data_dir)
-    return observations.edit_history(data.observations(), data.scorer())
+    return observations.edit_history(data.spread("posts"), data.scorer())
 
 
 def post_engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.jobs.compaction import compact_objects
 from moodtape.jobs.post_table import current_posts, merge_arrivals
 from moodtape.jobs.retention import RetainedFeed
-from moodtape.operators.quality import feed_quality
-from moodtape.operators.timeseries import hourly_history
+from moodtape.jobs.summaries import write_feed_quality, write_hourly_history
 from moodtape.plans.inputs import Inputs
-from moodtape.workspace import new_folder, run_together, store
+from moodtape.workspace import new_folder, run_together
 
 
 def merge_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +40,12 @@ def expire_raw_data(
 
 def compact_snapshots_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot history stored as one row per coin and hour, so reruns no longer weigh more."""
-    history = Inputs(spark, data_dir).history()
-    return store(hourly_history(history), new_folder(spark, "hourly-history"))
+    snapshots = Inputs(spark, data_dir).as_stored("snapshots")
+    return write_hourly_history(snapshots, new_folder(spark, "summaries"))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both feeds and store, per landing hour, how many rows break each rule."""
     data = Inputs(spark, data_dir)
-    report = feed_quality(data.as_stored("posts"), data.as_stored("ticks"))
-    return store(report, new_folder(spark, "feed-quality"))
+    feeds = data.as_stored("posts"), data.as_stored("ticks")
+    return write_feed_quality(*feeds, new_folder(spark, "summaries"))

@@ -13,19 +13,19 @@ from moodtape.workspace import new_folder
 
 def scan_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of exported files of unknown format, read as multi-line JSON or else as CSV."""
-    return export_records(Inputs(spark, data_dir).table("export_files"))
+    return export_records(Inputs(spark, data_dir).spread("export_files"))
 
 
 def upvote_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the CSV reports of every exported dataset, and return each one's figures and status."""
-    exports = Inputs(spark, data_dir).table("export_files")
+    exports = Inputs(spark, data_dir).spread("export_files")
     return write_upvote_reports(exports, new_folder(spark, "upvote-report"))
 
 
 def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every reportable dataset, as read back from its CSV file."""
     output = new_folder(spark, "upvote-report")
-    write_upvote_reports(Inputs(spark, data_dir).table("export_files"), output)
+    write_upvote_reports(Inputs(spark, data_dir).spread("export_files"), output)
     return read_summaries(spark, output)
 
 

@@ -27,9 +27,8 @@ POST = record(
 )
 TICK = record(coin=TEXT, price_usd=DOUBLE, timestamp=TEXT)
 RAW_OBJECT = record(object_key=TEXT, arrived_at=TIME, body=TEXT)
-# Entries are typed one by one, so that one of another shape does not take the others with it.
+# Entries are read one by one, so that one of another shape does not take the others with it.
 NOTIFICATION_BODY = record(Records=T.ArrayType(T.VariantType()))
-NOTIFICATION_ENTRY = record(s3=record(bucket=record(name=TEXT), object=record(key=TEXT)))
 HOUR_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT, hour=TEXT)
 MEASURES = record(
     price_usd=DOUBLE, price_sample_count=LONG, sentiment_label=TEXT, sentiment_score=DOUBLE

@@ -65,6 +65,13 @@ class KeyedTable:
         rows = self._scan(loads) if len(loads) == 1 else self._one_per_key(self._scan(loads))
         return rows if with_loads else rows.drop("first_load", "last_load")
 
+    def read_load(self, number: int) -> DataFrame:
+        """The winning rows that a load of the current base brought, before any later merge."""
+        loads = [load for load in self._loads() if load.number == number]
+        if not loads:
+            raise FileNotFoundError(f"the table at {self.root} has no load {number}")
+        return self._scan(loads).where(F.col("last_load") == number).drop("first_load", "last_load")
+
     def merge(self, rows: DataFrame, number: int | None = None) -> int:
         """Merge rows as the next load, and return its number.
 
@@ -84,8 +91,8 @@ class KeyedTable:
         if len(loads) >= self._max_loads:
             rows, loads = self._scan(loads).unionByName(rows), []
         merged = self._one_per_key(rows).sortWithinPartitions(*self._keys)
-        target = _Load(loads[0].base if loads else number, number)
-        self._schema = store(merged, self._folder(target)).schema
+        base = f"{self.root}/{loads[0].base if loads else number}"
+        self._schema = store(merged, base, str(number), replace=True).schema
         return number
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:

@@ -7,20 +7,29 @@ from pyspark.sql import types as T
 # Spark does not cut a scan into pieces smaller than this, its default cost of opening a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# One task is through this much input before a shuffle would have paid off.
+_FASTER_THAN_A_SHUFFLE_BYTES = 100_000
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are too few bytes to give every core a split."""
-    spark = rows.sparkSession
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's own figure for the size of the files behind ``rows``; huge where it has none."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
-    return sum(sizes) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    return sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too few bytes to give every other core a split."""
+    return _input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES / 2
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is untouched."""
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Deal a small input out to all cores ahead of costly work on each row; leave a large one."""
+    is_worth_it = is_small(rows) and _input_bytes(rows) > _FASTER_THAN_A_SHUFFLE_BYTES
+    return rows.repartition(_cores(rows)) if is_worth_it else rows
 
 
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
@@ -29,7 +38,7 @@ def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     At scale this is a rebalance, which splits a hot key over as many tasks as its size needs.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+        return rows.repartition(_cores(rows), *keys)
     return rows.hint("rebalance", *keys)
 
 

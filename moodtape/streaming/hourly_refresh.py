@@ -1,6 +1,6 @@
 """Keeping the fact table and the snapshot store current as files of either feed arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.numbers import finite
 from moodtape.functions.stats import mood, rounded
 from moodtape.jobs.hourly import write_results
-from moodtape.operators.hourly import as_snapshots, join_facts, timed_ticks
+from moodtape.operators.hourly import as_snapshots, timed_ticks
 from moodtape.operators.observations import with_ingest_hour
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
@@ -19,7 +19,7 @@ from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
 from moodtape.sources.objects import ObjectZone, good_records, holds_objects, parse_objects
 from moodtape.streaming import means, runtime
-from moodtape.workspace import cached
+from moodtape.workspace import temporary
 
 _KEYS = ["ingest_hour", "coin", "feed", "ts_hour"]
 
@@ -54,10 +54,9 @@ def start_hourly_refresh(
         added = delivered.groupBy(*_KEYS).agg(
             *means.totals("value"), F.max("arrived_at").alias("last_arrival")
         )
-        with cached(added):
-            totals.merge(added, delivery)
-            hours = distinct_hours(added)
-        with cached(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
+        totals.merge(added, delivery)
+        hours = distinct_hours(totals.read_load(delivery))
+        with temporary(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
             write_results(facts, as_snapshots(facts, "last_arrival"), hours, root)
 
     both = scores.unionByName(prices, allowMissingColumns=True)
@@ -89,13 +88,20 @@ def follow_landing_zone(
 
 
 def _facts(totals: DataFrame) -> DataFrame:
-    sentiment = (
-        totals.where(F.col("feed") == "posts")
-        .select("coin", "ingest_hour", rounded(means.mean()).alias("sentiment_score"))
-        .withColumn("sentiment_label", mood())
-    )
-    prices = totals.where(F.col("feed") == "ticks").withColumns(
-        {"price_usd": means.mean(), "price_sample_count": F.col("row_count")}
+    """The facts of whole hours of totals, which have only a few rows for each coin."""
+    is_posts = F.col("feed") == "posts"
+    mean_of_posts = F.when(is_posts, F.struct(rounded(means.mean()).alias("score")))
+    last_arrival = F.max("last_arrival").over(Window.partitionBy("ingest_hour"))
+    return (
+        totals.withColumn("last_arrival", last_arrival)
+        .withColumn("posts", F.max(mean_of_posts).over(Window.partitionBy("ingest_hour", "coin")))
+        .where(~is_posts & F.col("posts").isNotNull())
+        .withColumns(
+            {
+                "price_usd": means.mean(),
+                "price_sample_count": F.col("row_count"),
+                "sentiment_label": mood("posts.score"),
+                "sentiment_score": F.col("posts.score"),
+            }
+        )
     )
-    arrivals = totals.groupBy("ingest_hour").agg(F.max("last_arrival").alias("last_arrival"))
-    return join_facts(sentiment, prices).join(arrivals, "ingest_hour")

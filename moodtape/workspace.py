@@ -41,15 +41,26 @@ def release() -> None:
         _made_in_this_run.pop().remove()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return the table as read back."""
-    rows.write.mode("overwrite").parquet(path)
+def store(rows: DataFrame, folder: str, name: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` in a folder, and return it as read back."""
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The result has no lineage, and Spark knows its true size."""
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return store(rows, new_folder(rows.sparkSession, "step"), "rows")
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-lived stream leaves nothing behind."""
+    folder = files.OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "step")
+    try:
+        yield store(rows, folder.path, "rows")
+    finally:
+        folder.remove()
 
 
 @contextmanager

@@ -10,10 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from moodtape.operators import correlations, timeseries
+from moodtape.operators import correlations, joins, timeseries
 from moodtape.operators.dashboard import normalize_snapshots
 from moodtape.operators.graphs import connected_components, page_rank
-from moodtape.operators.joins import join_as_of, salted_join
 from moodtape.operators.ordering import Ordering, median_of_ranks, top_rows, value_ranks
 from moodtape.plans.inputs import Inputs
 from tests.rows import assert_rows, at, rows_of, snapshot, table
@@ -58,13 +57,25 @@ def test_medians_are_exact_when_a_key_spans_many_partitions(spark, setting):
     assert_rows(medians, [(key, statistics.median(own)) for key, own in values.items()])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, setting, how):
+@pytest.fixture
+def salting(setting, monkeypatch):
+    """Treat small tables like large ones: nothing is broadcast, and a few rows make a key hot."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+
+
+@pytest.fixture(params=["broadcast", "salting"])
+def either_join(request):
+    if request.param == "salting":
+        request.getfixturevalue("salting")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, setting, salting, how):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(900).select(F.expr("nullif(greatest(id, 599), 700)").alias("key"), "id")
     lookup = spark.range(590, 800).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = salted_join(rows, lookup, ["key"], how, rows_per_salt=20)
+    joined = joins.join_lookup(rows, lookup, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     tasks = {task for key, task in rows_of(joined, "key", F.spark_partition_id()) if key == 599}
     assert len(tasks) > 4
@@ -82,7 +93,7 @@ def test_an_as_of_join_finds_the_last_recent_event(spark, events, probes, block_
         recent = [e[1:] for e in events if e[0] == key and 0 <= (time - e[1]).total_seconds() <= 7]
         return max(recent, default=None) if key else None
 
-    joined = join_as_of(
+    joined = joins.join_as_of(
         table(spark, "key string, asked timestamp", probes),
         table(spark, "key string, time timestamp, tie int", events),
         "key",
@@ -94,7 +105,7 @@ def test_an_as_of_join_finds_the_last_recent_event(spark, events, probes, block_
     assert_rows(joined, [(*probe, last_event(*probe)) for probe in probes])
 
 
-def test_components_of_long_chains_stars_and_tangles(spark):
+def test_components_of_long_chains_stars_and_tangles(spark, either_join):
     draw = random.Random(2)
     edges = list(itertools.pairwise(range(200)))
     edges += itertools.pairwise(draw.sample(range(1000, 1200), 200))
@@ -109,7 +120,7 @@ def test_components_of_long_chains_stars_and_tangles(spark):
 
 
 @pytest.mark.parametrize("steps", [1, 12])
-def test_page_rank_equals_power_iteration(spark, steps):
+def test_page_rank_equals_power_iteration(spark, either_join, steps):
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (2, 0): 2, (2, 3): 5, (4, 0): 1}
     ranks = [1 / 6] * 6
     for _ in range(steps):

@@ -50,6 +50,8 @@ def test_one_hour_of_all_sources_is_compacted(spark, run, tmp_path):
         "land-quotes @quote_payloads ~/out --compression none --load first",
         "triggers @notifications ~/out",
         "merge-posts @posts ~/out",
+        "hourly-history @snapshots ~/out",
+        "quality @posts @ticks ~/out",
     ],
 )
 def test_the_smaller_commands_write_their_output(run, tmp_path, line):

@@ -12,6 +12,7 @@ from moodtape.models.coin_guess import suggest_coins
 from moodtape.models.price_direction import predict_direction
 from moodtape.models.text_classifier import TextClassifier
 from moodtape.models.upvote_forecast import forecast_upvotes
+from moodtape.operators.dashboard import normalize_snapshots
 from moodtape.plans import hourly, learning
 from moodtape.plans.inputs import Inputs
 from moodtape.plans.inputs_sql import (
@@ -24,7 +25,7 @@ from moodtape.plans.inputs_sql import (
     tagged,
 )
 from moodtape.sources.tables import default_coins
-from tests.rows import LEXICON, assert_rows, at, post, rows_of, run_sql, table
+from tests.rows import LEXICON, assert_rows, at, post, rows_of, run_sql, snapshot, table
 
 # The leading columns of each query, which do not depend on its model.
 ROWS_RETURNED = {
@@ -166,6 +167,21 @@ def test_without_training_rows_the_models_fall_back(spark, awkward_dir, tmp_path
     assert set(rows_of(votes, F.col("predicted_upvotes") - F.col("first_upvotes"))) == {(0.0,)}
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_single_training_example_is_enough(spark, tmp_path, step):
+    hours = [snapshot(f"{10 + n}:00", 50 + step * n, 0.1) for n in range(3)]
+    history = normalize_snapshots(table(spark, "snapshots", hours))
+    directions = predict_direction(history, at("11:00"), f"{tmp_path}/a")
+    assert rows_of(directions, "up_probability") == [(float(step > 0),)]
+
+    sightings = [("10:00", "a", 1), ("10:30", "a", 1 + step), ("11:00", "b", 4), ("12:00", "b", 9)]
+    posts = table(spark, "posts", [post(time, id, upvotes=n) for time, id, n in sightings])
+    votes = forecast_upvotes(posts, at("11:00"), f"{tmp_path}/b")
+    assert_rows(votes.select("predicted_upvotes"), [(1 + step,)])
+    coins = suggest_coins(posts, default_coins(spark), at("11:00"), f"{tmp_path}/c")
+    assert rows_of(coins) == [("b", "bitcoin", "bitcoin", 1.0)]
+
+
 def test_planted_themes_are_found(spark, tmp_path):
     themes = {
         "Bitcoin": ["miner", "rig", "halving", "hashrate"],
