@@ -30,7 +30,12 @@ def literal(path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted; none is not an error."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined on the JVM's side, since fetching the paths one by one costs three calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -42,6 +42,12 @@ def full_text() -> Column:
     return F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))
 
 
+def digest(*texts: ColumnLike) -> Column:
+    """The SHA-256 digest of several texts, in which a null differs from an empty one."""
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(" ", *lengths, *texts), 256))
+
+
 def _from_second(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 

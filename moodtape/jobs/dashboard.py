@@ -19,16 +19,22 @@ def refresh_dashboard(
     end: datetime | None = None,
     coins: DataFrame | None = None,
     now: datetime | None = None,
+    limit: int | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the figures and panel tables of all coins for a time range, and return them by name.
 
-    The store is read once, so all tables show the same state of it.
+    The store is read once, so all tables show the same state of it. With a ``limit`` they show only
+    so many of each coin's newest snapshots in the range.
     """
-    history = dashboard.normalize_snapshots(open_snapshots(spark, store_path))
-    selection = materialize(dashboard.within(history, start, end).drop("coin_display"))
+    history = dashboard.history_between(open_snapshots(spark, store_path), start, end)
+    if limit is not None:
+        history = dashboard.newest_snapshots(history, limit)
+    selection = materialize(history.drop("coin_display", "rank"))
+    if coins is None:
+        coins = default_coins(spark)
     panels = {
         "figures": dashboard.headline,
-        "menu": partial(dashboard.coin_menu, coins=default_coins(spark) if coins is None else coins),
+        "menu": partial(dashboard.coin_menu, coins=coins),
         "time_range": partial(dashboard.time_bounds, now=now or datetime.now(timezone.utc)),
         "series": dashboard.chart_series,
         "distribution": dashboard.label_distribution,

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from moodtape import schemas
 from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED
+from moodtape.functions.columns import once
 from moodtape.functions.hours import distinct_hours, hour_range
 from moodtape.functions.object_keys import is_under, key_hour
 from moodtape.operators.hourly import as_snapshots, end_of_hour, hourly_facts, last_arrivals
@@ -28,7 +29,7 @@ from moodtape.sources.objects import (
     rejected_objects,
 )
 from moodtape.sources.snapshots import SnapshotStore
-from moodtape.workspace import materialize, run_together
+from moodtape.workspace import cached, materialize, run_together
 
 # Read as variants, a time field that is present but null differs from one that is absent.
 _TIME_FIELDS = {"timestamp": T.VariantType(), "created_utc": T.VariantType()}
@@ -92,9 +93,8 @@ def run_hours(
     """
     if holds_objects(spark, input_root):
         objects = ObjectZone(spark, input_root)
-        feeds = objects.read(POLLED_POST_SOURCE, hours).unionByName(objects.read(PRICE_FEED, hours))
-        # Opening one file per record is the slow part, so it is done only once.
-        run_objects(materialize(feeds), output_root, hours, tagger=tagger, scorer=scorer)
+        feeds = objects.read(POLLED_POST_SOURCE, hours), objects.read(PRICE_FEED, hours)
+        _run_unparsed(*feeds, hours, output_root, tagger, scorer)
     else:
         zone = LandingZone(spark, input_root)
         posts, ticks = run_together(
@@ -117,18 +117,34 @@ def run_objects(
 
     Unless they are given, the hours are those in which either feed has an object.
     """
-    spark = objects.sparkSession
     if hours is None:
         in_feeds = is_under("object_key", POLLED_POST_SOURCE) | is_under("object_key", PRICE_FEED)
-        hours = distinct_hours(objects.where(in_feeds).withColumn("ingest_hour", key_hour("object_key")))
-    posts = parse_objects(objects, _LANDED_POST, POLLED_POST_SOURCE)
-    ticks = parse_objects(objects, schemas.TICK, PRICE_FEED)
-    rejected = rejected_objects(posts).unionByName(rejected_objects(ticks))
-    run_together(
-        spark,
-        lambda: _run(good_records(posts), good_records(ticks), hours, output_root, tagger, scorer),
-        lambda: object_quarantine(spark, output_root).merge(rejected),
-    )
+        placed = objects.where(in_feeds).select(once(key_hour("object_key")).alias("ingest_hour"))
+        hours = distinct_hours(placed)
+    _run_unparsed(objects, objects, hours, output_root, tagger, scorer)
+
+
+def _run_unparsed(
+    post_objects: DataFrame,
+    tick_objects: DataFrame,
+    hours: Sequence[datetime],
+    output_root: str,
+    tagger: CoinTagger,
+    scorer: Scorer,
+) -> None:
+    """Opening and parsing a file per record is the slow part, so facts and quarantine share it."""
+    spark = post_objects.sparkSession
+    with (
+        cached(parse_objects(post_objects, _LANDED_POST, POLLED_POST_SOURCE)) as posts,
+        cached(parse_objects(tick_objects, schemas.TICK, PRICE_FEED)) as ticks,
+    ):
+        records = good_records(posts), good_records(ticks)
+        rejected = rejected_objects(posts).unionByName(rejected_objects(ticks))
+        run_together(
+            spark,
+            lambda: _run(*records, hours, output_root, tagger, scorer),
+            lambda: object_quarantine(spark, output_root).merge(rejected),
+        )
 
 
 def _run(

@@ -21,7 +21,7 @@ from moodtape.functions.object_keys import hour_path
 from moodtape.functions.times import iso_text
 from moodtape.operators.polls import post_records, read_quotes, rejected_quotes, tick_records
 from moodtape.sources.landing import LandingZone, new_load
-from moodtape.workspace import run_together
+from moodtape.workspace import cached, materialize, run_together
 
 
 def land_polls(
@@ -35,14 +35,14 @@ def land_polls(
     zone = LandingZone(submissions.sparkSession, landing_root)
     load = load or new_load()
     loads = {POLLED_POST_SOURCE: f"{load}.posts", PRICE_FEED: f"{load}.ticks"}
-    quotes = read_quotes(payloads, currency)
-    ticks = tick_records(quotes).select("source", "polled_at", *schemas.TICK.names)
-    run_together(
-        zone.spark,
-        lambda: zone.land(post_records(submissions), "polled_at", loads[POLLED_POST_SOURCE]),
-        lambda: zone.land(ticks, "polled_at", loads[PRICE_FEED]),
-        lambda: zone.quarantine(rejected_quotes(quotes), "quotes", load),
-    )
+    with cached(read_quotes(payloads, currency)) as quotes:
+        ticks = tick_records(quotes).select("source", "polled_at", *schemas.TICK.names)
+        run_together(
+            zone.spark,
+            lambda: zone.land(post_records(submissions), "polled_at", loads[POLLED_POST_SOURCE]),
+            lambda: zone.land(ticks, "polled_at", loads[PRICE_FEED]),
+            lambda: zone.quarantine(rejected_quotes(quotes), "quotes", load),
+        )
     return loads
 
 
@@ -100,13 +100,14 @@ def land_quote_batches(
     """Land each poll's ticks as one JSON array, check that they read back, and list the polls."""
     zone = LandingZone(payloads.sparkSession, landing_root)
     load = f"{load or new_load()}.batches"
-    quotes = read_quotes(payloads, currency)
+    quotes = materialize(read_quotes(payloads, currency))
     polls = quotes.where(F.size("ticks") > 0).withColumn("timestamp", iso_text("polled_at"))
     array = F.to_json(
         F.transform("ticks", lambda tick: tick.withField("timestamp", F.col("timestamp"))),
         {"ignoreNullFields": "false"},
     )
-    lines = polls.select(F.lit(QUOTE_BATCH_SOURCE).alias("source"), "polled_at", array.alias("line"))
+    source = F.lit(QUOTE_BATCH_SOURCE).alias("source")
+    lines = polls.select(source, "polled_at", array.alias("line"))
     *_, hours = run_together(
         zone.spark,
         lambda: zone.land(lines, "polled_at", load, compression, file_format="text"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions.times import DAY, period_number
-from moodtape.operators.observations import OBSERVATION_ORDER
+from moodtape.operators.observations import OBSERVATION_ORDER, latest_observations
 from moodtape.sources.keyed import KeyedTable
 from moodtape.workspace import new_folder, run_together
 
@@ -28,15 +28,15 @@ def unidentified_posts(spark: SparkSession, root: str) -> KeyedTable:
 
 def current_posts(spark: SparkSession, root: str) -> DataFrame:
     """Each post as it was last observed, with when and how often it was seen."""
-    last_seen = F.col("ingest_ts").alias("last_seen")
-    return _table(spark, root).read().select("id", *STATE, "first_seen", last_seen, "observation_count")
+    stored = _table(spark, root).read().withColumnRenamed("ingest_ts", "last_seen")
+    return stored.select("id", *STATE, "first_seen", "last_seen", "observation_count")
 
 
 def merge_arrivals(posts: DataFrame, root: str) -> int:
     """Merge what has arrived since the last merge, one day after another; returns how many days.
 
     A load is numbered by its latest arrival, so the table itself records how far it has come and a
-    restart counts nothing twice. The feed is read once, however many days are due.
+    restart counts nothing twice. The texts are read once, however many days are due.
     """
     spark = posts.sparkSession
     table = _table(spark, root)
@@ -44,27 +44,31 @@ def merge_arrivals(posts: DataFrame, root: str) -> int:
     if merged_until is not None:
         posts = posts.where(F.col("arrived_at") > F.timestamp_micros(F.lit(merged_until)))
     dated = posts.withColumn("day", period_number("arrived_at", DAY))
-    latest = F.max_by(F.struct(*OBSERVATION_ORDER, *STATE), F.struct(*OBSERVATION_ORDER))
-    summaries = (
-        dated.where(F.col("id").isNotNull())
-        .groupBy("day", "id")
-        .agg(
-            latest.alias("latest"),
-            F.min("ingest_ts").alias("first_seen"),
-            F.count_distinct("object_key").alias("observation_count"),
-        )
-        .select("day", "id", "latest.*", "first_seen", "observation_count")
-    )
+    summaries = _daily_summaries(dated)
     staging = new_folder(spark, "arrivals")
     due, *_ = run_together(
         spark,
         lambda: dated.groupBy("day").agg(F.unix_micros(F.max("arrived_at"))).collect(),
-        lambda: summaries.write.partitionBy("day").mode("overwrite").parquet(staging),
+        lambda: summaries.write.partitionBy("day").mode("append").parquet(staging),
         lambda: unidentified_posts(spark, root).merge(posts.where(F.col("id").isNull())),
     )
     staged = spark.read.schema(summaries.schema).parquet(staging)
     for day, last_arrival in sorted(due):
-        table.merge(staged.where(F.col("day") == day).drop("day"), last_arrival)
+        table.merge(staged.where(F.col("day") == day).drop("day"), last_arrival, unique=True)
     if merged_until is None and not due:
         table.merge(staged.drop("day"))
     return len(due)
+
+
+def _daily_summaries(dated: DataFrame) -> DataFrame:
+    """One row per post and day. Files are counted apart, so that not every text is shuffled."""
+    latest = latest_observations(dated, *OBSERVATION_ORDER, *STATE, within=["day"])
+    sightings = (
+        dated.where(F.col("id").isNotNull())
+        .groupBy("id", "day")
+        .agg(
+            F.min("ingest_ts").alias("first_seen"),
+            F.count_distinct("object_key").alias("observation_count"),
+        )
+    )
+    return latest.join(sightings, ["id", "day"])

@@ -9,7 +9,7 @@ from moodtape import files
 from moodtape.defaults import RETENTION_DAYS
 from moodtape.functions.hours import utc
 from moodtape.functions.times import date_of, hour_of
-from moodtape.sources.layout import clustered, replacing_partitions
+from moodtape.sources.layout import replacing_partitions
 from moodtape.workspace import materialize
 
 
@@ -57,4 +57,5 @@ class RetainedFeed:
         )
 
     def _replace_days(self, rows: DataFrame) -> None:
-        replacing_partitions(clustered(rows, "ingest_day"), "ingest_day").parquet(self.folder.path)
+        # A retained feed spans few days, so its files stay large without a shuffle.
+        replacing_partitions(rows, "ingest_day").parquet(self.folder.path)

@@ -9,7 +9,7 @@ from moodtape.operators.notifications import (
     rejected_messages,
 )
 from moodtape.sources.keyed import KeyedTable
-from moodtape.workspace import run_together
+from moodtape.workspace import cached, materialize, run_together
 
 
 def message_quarantine(spark: SparkSession, output_root: str) -> KeyedTable:
@@ -17,17 +17,24 @@ def message_quarantine(spark: SparkSession, output_root: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_root}/quarantined_messages", place)
 
 
+def flatten_batches(batches: DataFrame, output_root: str) -> DataFrame:
+    """One row for each file that the batches announce. Unusable messages are quarantined."""
+    messages = materialize(read_messages(batches))
+    message_quarantine(batches.sparkSession, output_root).merge(rejected_messages(messages))
+    return announced_files(messages)
+
+
 def request_recomputes(batches: DataFrame, output_root: str) -> DataFrame:
     """Record one request per batch and changed hour, and return all requests so far.
 
     Both the requests and the quarantine are keyed, so a batch that comes again adds nothing.
     """
     spark = batches.sparkSession
-    messages = read_messages(batches)
     requests = KeyedTable(spark, f"{output_root}/requests", ["batch_id", "ingest_hour"])
-    run_together(
-        spark,
-        lambda: requests.merge(recompute_requests(announced_files(messages))),
-        lambda: message_quarantine(spark, output_root).merge(rejected_messages(messages)),
-    )
+    with cached(read_messages(batches)) as messages:
+        run_together(
+            spark,
+            lambda: requests.merge(recompute_requests(announced_files(messages)), unique=True),
+            lambda: message_quarantine(spark, output_root).merge(rejected_messages(messages)),
+        )
     return requests.read()

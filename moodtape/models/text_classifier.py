@@ -31,7 +31,7 @@ class TextClassifier:
         """Fit on examples. The kind ``complement`` suits classes of very different sizes."""
         rows = _with_tokens(examples, tokens).select("_tokens", F.col(label).alias("_label"))
         with cached(rows):
-            if rows.count() == 0:
+            if rows.isEmpty():
                 return cls(None)
             stages = [
                 StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),

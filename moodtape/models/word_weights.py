@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +21,19 @@ def word_weight_classifier(lexicon: DataFrame) -> Callable[[], Classifier]:
         raise ValueError(f"a task cannot hold over {MAX_WORDS} words: use lexicon_scorer instead")
     weights = dict(rows)
 
-    def judge(text: str) -> tuple[str, float]:
-        runs = ("".join(run) for is_word, run in groupby(text, str.isalpha) if is_word)
-        total = math.fsum(weights.get(word.lower(), 0.0) for word in runs)
-        label = "POSITIVE" if total > 0 else "NEGATIVE" if total < 0 else "NEUTRAL"
-        return label, 1 / (1 + math.exp(-abs(total)))
+    def load() -> Classifier:
+        separators: dict[int, str] = {}
 
-    return lambda: lambda texts: [judge(text) for text in texts]
+        def judge(text: str) -> tuple[str, float]:
+            words = text.translate(separators).lower().split()
+            total = math.fsum(weights[word] for word in words if word in weights)
+            label = "POSITIVE" if total > 0 else "NEGATIVE" if total < 0 else "NEUTRAL"
+            return label, 1 / (1 + math.exp(-abs(total)))
+
+        def classify(texts: list[str]) -> list[tuple[str, float]]:
+            separators.update({ord(c): c if c.isalpha() else " " for c in set("".join(texts))})
+            return [judge(text) for text in texts]
+
+        return classify
+
+    return load

@@ -4,7 +4,7 @@ A *history* is the output of ``normalize_snapshots``. Its *snapshot order* is by
 times settled by the stored key.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,33 +65,48 @@ def normalize_snapshots(store: DataFrame) -> DataFrame:
     )
 
 
-def within(history: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The snapshots in a range, both ends included. Reversed ends are swapped; None is open."""
+def history_between(store: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The store's history in a range, both ends included. Reversed ends are swapped; None is open.
+
+    A test on the parsed time cannot reach the files. But a valid time starts with a date that is
+    within a day of the UTC one, so a slightly wider test on the stored text skips most of them.
+    """
     if start and end:
         start, end = sorted([utc(start), utc(end)])
+    stamp, is_near, is_inside = F.col("current_ts"), F.lit(True), F.lit(True)
     if start:
-        history = history.where(F.col("ts") >= utc(start))
+        is_near &= stamp >= _date_text(start, days_later=-1)
+        is_inside &= F.col("ts") >= utc(start)
     if end:
-        history = history.where(F.col("ts") <= utc(end))
-    return history
+        is_near &= stamp <= f"{_date_text(end, days_later=1)}~"
+        is_inside &= F.col("ts") <= utc(end)
+    if "timestamp" not in store.columns and dict(store.dtypes).get("current_ts") == "string":
+        store = store.where(is_near)
+    return normalize_snapshots(store).where(is_inside)
+
+
+def _date_text(moment: datetime, days_later: int) -> str:
+    day = utc(moment).toordinal() + days_later
+    return date.fromordinal(min(max(day, 1), date.max.toordinal())).isoformat()
 
 
 def select_range(
-    history: DataFrame,
+    store: DataFrame,
     coin_key: str,
     start: datetime | None = None,
     end: datetime | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """One coin's snapshots in a range, numbered in order. ``limit`` keeps the newest of them."""
-    selected = within(history.where(F.col("coin_key") == coin_key), start, end)
+    selected = history_between(store, start, end).where(F.col("coin_key") == coin_key)
     if limit is not None:
-        selected = _newest(selected, limit)
+        selected = newest_snapshots(selected, limit)
     numbered = Ordering.by_time(["coin_key"], SNAPSHOT_ORDER).position(selected)
     return numbered.select("position", "coin", "current_ts", "ts", *schemas.MEASURES.names)
 
 
-def _newest(history: DataFrame, count: int) -> DataFrame:
+def newest_snapshots(history: DataFrame, count: int) -> DataFrame:
+    """Each coin's last ``count`` snapshots, with ``rank`` 1 for the newest."""
     return top_rows(history, ["coin_key"], [F.desc(name) for name in SNAPSHOT_ORDER], count)
 
 
@@ -218,7 +233,7 @@ def thinned_series(history: DataFrame, period_seconds: int = 6 * HOUR) -> DataFr
 def recent_rows(history: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """Each coin's last ``count`` snapshots, numbered from the oldest of them."""
     oldest_first = Window.partitionBy("coin_key").orderBy(F.desc("rank"))
-    return _newest(history, count).select(
+    return newest_snapshots(history, count).select(
         "coin_key",
         F.row_number().over(oldest_first).alias("position"),
         "coin",

@@ -12,6 +12,7 @@ from moodtape.operators.joins import join_lookup
 from moodtape.operators.ordering import top_rows
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
+from moodtape.workspace import materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in about 8 kB.
 _SKETCH_BITS = 14
@@ -82,8 +83,10 @@ def sampled_sentiment(
 ) -> DataFrame:
     """Each coin's daily mean score, estimated by scoring only ``size`` of its observations."""
     keys = ["coin", "day"]
-    files = tagger.tagged(posts).groupBy("coin", ingest_day(), "object_key").agg(
-        F.count("*").alias("copies")
+    files = materialize(
+        tagger.tagged(posts)
+        .groupBy("coin", ingest_day(), "object_key")
+        .agg(F.count("*").alias("copies"))
     )
     totals = files.groupBy(*keys).agg(F.sum("copies").alias("observation_count"))
     sample = draw_sample(files, keys, size, seed).join(totals, keys)

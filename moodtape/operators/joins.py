@@ -9,13 +9,23 @@ from pyspark.sql import types as T
 
 from moodtape import files, workspace
 from moodtape.functions.times import MINUTE, period_number, seconds_between
+from moodtape.sources.layout import broadcast_limit, fits_one_task
 
 ROWS_PER_SALT = 1_000_000
 
-# Only the largest keys are listed; any other holds under 1/10,000 of the rows and joins unsalted.
 _MAX_HOT_KEYS = 10_000
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
+    """The keys that have more than so many rows, with their ``count``.
+
+    Only the 10,000 largest are listed, so that the list always fits into memory. Any other key
+    holds under 1/10,000 of the rows and needs no special treatment.
+    """
+    counts = rows.groupBy(*keys).count().where(F.col("count") > more_than)
+    return counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -24,11 +34,12 @@ def join_lookup(
     The lookup is written out first, so its size is known before the large side is touched. Within
     the session's broadcast threshold it is broadcast; beyond it, hot keys are salted.
     """
+    if fits_one_task(rows):
+        return rows.join(lookup, list(keys), how)
     spark = rows.sparkSession
     folder = workspace.new_folder(spark, "lookup")
     lookup = workspace.store(lookup, folder, "rows")
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if files.size_of(spark, folder) <= threshold:
+    if files.size_of(spark, folder) <= broadcast_limit(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return SaltedRows(rows, keys).join(lookup, how)
 
@@ -42,14 +53,7 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        hot_keys = workspace.materialize(
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(_MAX_HOT_KEYS)
-        )
-        self._hot_keys = None if hot_keys.isEmpty() else F.broadcast(hot_keys)
+        self._hot_keys = None if fits_one_task(rows) else self._salts_of_hot_keys()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner- or left-join the rows to a table that has one row per key."""
@@ -61,6 +65,12 @@ class SaltedRows:
         repeated = self._salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _salts_of_hot_keys(self) -> DataFrame | None:
+        hot = hot_keys(self._rows, self._keys, ROWS_PER_SALT)
+        salts = F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")
+        listed = workspace.materialize(hot.select(*self._keys, salts))
+        return None if listed.isEmpty() else F.broadcast(listed)
+
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         counted = side.join(self._hot_keys, self._keys, "left")
         return counted.withColumn("_salt", salt).drop("_salts")

@@ -16,7 +16,7 @@ def read_messages(batches: DataFrame) -> DataFrame:
     """One row for each entry of each message, and one for a message that has none.
 
     ``reason`` says why a row cannot trigger work. It is null for a good entry, and for a readable
-    message without entries, such as a test event.
+    message without entries, such as a test event. Only rows with a reason keep their ``body``.
     """
     messages = batches.select(
         "batch_id", "received_at", F.posexplode("records").alias("message_position", "message")
@@ -26,7 +26,6 @@ def read_messages(batches: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "message_id": F.col("message.message_id"),
-            "body": F.col("message.body"),
             "bucket_name": F.try_variant_get("entry", "$.s3.bucket.name", "string"),
             "object_key": F.try_variant_get("entry", "$.s3.object.key", "string"),
         }
@@ -40,6 +39,7 @@ def read_messages(batches: DataFrame) -> DataFrame:
     return (
         entries.withColumn("ingest_hour", once(key_hour("object_key")))
         .withColumn("reason", reason)
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("message.body")))
         .drop("message", "parsed", "entry")
     )
 
@@ -56,7 +56,8 @@ def announced_files(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("reason").isNotNull()).select(*_PLACE, "object_key", "reason", "body")
+    rejected = messages.where(F.col("reason").isNotNull())
+    return rejected.select(*_PLACE, "object_key", "reason", "body")
 
 
 def recompute_requests(announced: DataFrame) -> DataFrame:

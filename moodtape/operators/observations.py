@@ -1,12 +1,14 @@
 """From observations to posts. Every poll lands a post again, so an id has many rows."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.defaults import POSTS_PER_POLL
 from moodtape.functions.columns import once
+from moodtape.functions.text import digest
 from moodtape.functions.times import (
     HOUR,
     as_time,
@@ -15,7 +17,7 @@ from moodtape.functions.times import (
     parse_time,
     seconds_between,
 )
-from moodtape.operators.ordering import Ordering, top_rows
+from moodtape.operators.ordering import Ordering, along_each_key, top_rows
 from moodtape.operators.scoring import Scorer
 from moodtape.schemas import SchemaError, first_present
 
@@ -99,18 +101,21 @@ def edit_history(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
     Wordings are compared by their SHA-256 digests, so no text is shuffled.
     """
-    sightings = scorer(posts.where(F.col("id").isNotNull())).select(
+    return along_each_key(posts, "id", OBSERVATION_ORDER, partial(_versions, scorer=scorer))
+
+
+def _versions(posts: DataFrame, by_post: Ordering, scorer: Scorer) -> DataFrame:
+    sightings = scorer(posts).select(
         "id",
         *OBSERVATION_ORDER,
-        F.unhex(F.sha2(F.to_json(F.struct("title", "text")), 256)).alias("wording"),
+        digest("title", "text").alias("wording"),
         F.col("text").eqNullSafe(REMOVED_TEXT).alias("removed"),
         "sentiment_score",
     )
-    by_post = Ordering.by_time(["id"], OBSERVATION_ORDER)
-    numbered = by_post.run_number(sightings.distinct(), "wording", "version")
+    numbered = by_post.run_number(by_post.distinct(sightings), "wording", "version")
 
     # A row is also filed under the version before its own, to tell it when it ended.
-    filed = numbered.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    filed = numbered.withColumn("is_own", F.explode(F.lit([True, False])))
     version = (F.col("version") - (~F.col("is_own")).cast("int")).cast("int")
 
     def own(name: str) -> Column:
@@ -131,9 +136,12 @@ def edit_history(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
 def engagement_growth(posts: DataFrame) -> DataFrame:
     """How the upvotes of each post developed, for posts seen at least twice with valid votes."""
-    counted = posts.where(F.col("id").isNotNull() & (F.col("upvotes") >= 0))
-    sightings = counted.select("id", *OBSERVATION_ORDER, "upvotes").distinct()
-    steps = Ordering.by_time(["id"], OBSERVATION_ORDER).previous(sightings, ["upvotes"])
+    sightings = posts.where(F.col("upvotes") >= 0).select("id", *OBSERVATION_ORDER, "upvotes")
+    return along_each_key(sightings, "id", OBSERVATION_ORDER, _growth)
+
+
+def _growth(sightings: DataFrame, by_post: Ordering) -> DataFrame:
+    steps = by_post.previous(by_post.distinct(sightings), ["upvotes"])
     sighting = F.struct(*OBSERVATION_ORDER, "upvotes")
     totals = steps.groupBy("id").agg(
         F.count("*").alias("observation_count"),

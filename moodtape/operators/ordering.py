@@ -6,7 +6,7 @@ The window runs inside each block, and a second, small window over one or two ro
 carries the result across the block borders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnLike
 from moodtape.functions.times import MINUTE, period_number
+from moodtape.operators.joins import hot_keys
 from moodtape.workspace import materialize
 
 BLOCK_SECONDS = 5 * MINUTE
 
+# A key with more rows than this is crowded.
+ROWS_PER_WINDOW = 50_000
+
 _TOP_SALTS = 256
 
 
@@ -27,11 +31,14 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Ordering:
-    """A total order of each key's rows, with a ``block`` that never falls along that order."""
+    """A total order of each key's rows, with a ``block`` that never falls along that order.
+
+    Without a block, each key is a single window. That is only for keys known to be small.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Column | None
 
     @classmethod
     def by_time(
@@ -40,18 +47,26 @@ class Ordering:
         """An order whose first column is a time; the others break ties."""
         return cls(keys, order, period_number(order[0], block_seconds))
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without their copies. Small keys are shuffled once, for this and all windows."""
+        return (rows.repartition(*self.keys) if self.block is None else rows).distinct()
+
     def position(self, rows: DataFrame, name: str = "position") -> DataFrame:
         """Number each key's rows from 1."""
         return self.running_total(rows, F.lit(1), name).drop("key_total")
 
     def running_total(self, rows: DataFrame, amount: ColumnLike, name: str) -> DataFrame:
         """Add the sum of ``amount`` up to each row, and over its whole key as ``key_total``."""
+        if self.block is None:
+            running = rows.withColumn(name, F.sum(amount).over(_so_far(self._along_key())))
+            whole_key = Window.partitionBy(*self.keys)
+            return running.withColumn("key_total", F.sum(amount).over(whole_key))
         rows = self._in_blocks(rows)
         blocks = rows.groupBy("_block").agg(F.sum(amount).alias("_amount"))
         offsets = blocks.select(
             "_block",
             (F.sum("_amount").over(_so_far(self._across())) - F.col("_amount")).alias("_offset"),
-            F.sum("_amount").over(self._whole_key()).alias("key_total"),
+            F.sum("_amount").over(self._all_blocks()).alias("key_total"),
         )
         local = rows.withColumn(name, F.sum(amount).over(_so_far(self._within())))
         return _shifted(local, offsets, name)
@@ -59,6 +74,8 @@ class Ordering:
     def previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the struct ``previous``: the columns of the row before, null for a key's first."""
         earlier = F.lag(F.struct(*columns))
+        if self.block is None:
+            return rows.withColumn("previous", earlier.over(self._along_key()))
         local = self._in_blocks(rows).withColumns(
             {
                 "previous": earlier.over(self._within()),
@@ -67,7 +84,7 @@ class Ordering:
             }
         )
         borders = local.where(F.col("_opens") | F.col("_closes")).withColumn(
-            "previous", earlier.over(Window.partitionBy(*self.keys).orderBy(*self.order))
+            "previous", earlier.over(self._along_key())
         )
         joined_up = local.where(~F.col("_opens")).unionByName(borders.where("_opens"))
         return joined_up.drop("_block", "_opens", "_closes")
@@ -75,22 +92,27 @@ class Ordering:
     def run_number(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Number each key's unbroken runs of an equal ``value`` from 1. Null equals null."""
         boxed = F.struct(value)
-        changed = ~boxed.eqNullSafe(F.lag(boxed).over(self._within()))
-        local = (
-            self._in_blocks(rows)
-            .withColumn(name, changed.cast("long"))
-            .withColumn(name, F.sum(name).over(_so_far(self._within())))
-        )
+
+        def numbered(unnumbered: DataFrame, window: WindowSpec) -> DataFrame:
+            starts_run = ~boxed.eqNullSafe(F.lag(boxed).over(window))
+            marked = unnumbered.withColumn(name, starts_run.cast("long"))
+            return marked.withColumn(name, F.sum(name).over(_so_far(window)))
+
+        if self.block is None:
+            return numbered(rows, self._along_key())
+        local = numbered(self._in_blocks(rows), self._within())
         blocks = local.groupBy("_block").agg(
             F.max(name).alias("_runs"),
             F.min_by(boxed, name).alias("_first"),
             F.max_by(boxed, name).alias("_last"),
         )
         continues = F.col("_first").eqNullSafe(F.lag("_last").over(self._across()))
-        offsets = blocks.withColumn("_new", F.col("_runs") - continues.cast("long")).select(
-            "_block", (F.sum("_new").over(_so_far(self._across())) - F.col("_runs")).alias("_offset")
-        )
-        return _shifted(local, offsets, name)
+        counted = blocks.withColumn("_new", F.col("_runs") - continues.cast("long"))
+        offset = F.sum("_new").over(_so_far(self._across())) - F.col("_runs")
+        return _shifted(local, counted.select("_block", offset.alias("_offset")), name)
+
+    def _along_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         # As fields of a struct, null keys join like any other value.
@@ -99,11 +121,31 @@ class Ordering:
     def _within(self) -> WindowSpec:
         return Window.partitionBy("_block").orderBy(*self.order)
 
-    def _whole_key(self) -> WindowSpec:
+    def _all_blocks(self) -> WindowSpec:
         return Window.partitionBy(*(f"_block.{key}" for key in self.keys))
 
     def _across(self) -> WindowSpec:
-        return self._whole_key().orderBy("_block._number")
+        return self._all_blocks().orderBy("_block._number")
+
+
+def along_each_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    work: Callable[[DataFrame, Ordering], DataFrame],
+) -> DataFrame:
+    """The result of ``work`` on the rows that have a key, where most keys have few rows.
+
+    Blocks cost two more shuffles, so only the crowded keys are cut into them; all others get one
+    plain window each. ``order`` starts with a time.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    crowded = [row[key] for row in hot_keys(keyed, [key], ROWS_PER_WINDOW).collect()]
+    is_crowded = F.col(key).isin(crowded)
+    result = work(keyed.where(~is_crowded), Ordering([key], order, block=None))
+    if crowded:
+        result = result.unionByName(work(keyed.where(is_crowded), Ordering.by_time([key], order)))
+    return result
 
 
 def _shifted(local: DataFrame, offsets: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from moodtape.operators.observations import first_observations, latest_observati
 from moodtape.operators.ordering import top_rows
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import TAGGED_COLUMNS, CoinTagger
+from moodtape.workspace import materialize
 
 
 def trending_terms(
@@ -89,7 +90,7 @@ def frequent_terms(posts: DataFrame, scorer: Scorer, one_in: int = 1000) -> Data
     The counts are exact: summing in the map tasks leaves little more than the vocabulary to
     shuffle, so a sketch would save nothing.
     """
-    counts = (
+    counts = materialize(
         scorer(posts)
         .select("sentiment_label", F.explode(words("text")).alias("term"))
         .groupBy("sentiment_label", "term")

@@ -28,7 +28,7 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log of puts to a copy of the snapshot store; the last write wins."""
     data = Inputs(spark, data_dir)
     store = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    store.put(data.table("snapshots"))
+    store.create(data.table("snapshots"))
     return store.outcomes(store.put(data.table("snapshot_writes")))
 
 
@@ -41,7 +41,8 @@ def select_coin_range(
     limit: int | None = None,
 ) -> DataFrame:
     """One coin's snapshots within a time range, as the dashboard's filter selects them."""
-    return dashboard.select_range(Inputs(spark, data_dir).history(), coin_key, start, end, limit)
+    store = Inputs(spark, data_dir).as_stored("snapshots")
+    return dashboard.select_range(store, coin_key, start, end, limit)
 
 
 def coin_menu(spark: SparkSession, data_dir: str) -> DataFrame:

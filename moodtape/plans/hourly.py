@@ -94,7 +94,7 @@ def publish_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "hourly")
     store = snapshot_store(spark, output)
     _, tagger, scorer = run_together(
-        spark, lambda: store.put(data.table("snapshots")), data.tagger, data.scorer
+        spark, lambda: store.create(data.table("snapshots")), data.tagger, data.scorer
     )
     put = publish(data.spread("posts"), data.table("ticks"), output, tagger=tagger, scorer=scorer)
     rows = store.outcomes(put)

@@ -50,7 +50,8 @@ def land_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed post files, with source and hour from their keys."""
-    parsed = objects.parse_objects(Inputs(spark, data_dir).spread("raw_objects"), schemas.POST, POST_FEED)
+    landed = Inputs(spark, data_dir).spread("raw_objects")
+    parsed = objects.parse_objects(landed, schemas.POST, POST_FEED)
     object_quarantine(spark, new_folder(spark, "scan")).merge(objects.rejected_objects(parsed))
     return objects.good_records(parsed).drop("arrived_at")
 
@@ -64,10 +65,8 @@ def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each file that the queue's messages announce."""
-    messages = notifications.read_messages(Inputs(spark, data_dir).spread("notifications"))
-    quarantine = triggers.message_quarantine(spark, new_folder(spark, "triggers"))
-    quarantine.merge(notifications.rejected_messages(messages))
-    return notifications.announced_files(messages).drop("received_at")
+    batches = Inputs(spark, data_dir).spread("notifications")
+    return triggers.flatten_batches(batches, new_folder(spark, "triggers")).drop("received_at")
 
 
 def arrival_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, kept current through late files and restarts as both feeds arrive."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
     job = partial(start_hourly_refresh, root=root, tagger=data.tagger(), scorer=data.scorer())
-    replay(job, [data.spread("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
+    replay(job, [data.table("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
     return fact_table(spark, root).read().select(*schemas.FACT.names)
 
 
@@ -35,7 +35,7 @@ def stream_changed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live ledger of the hours that notifications have touched, and how recently."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
     job = partial(arrivals.start_hour_ledger, root=root)
-    replay(job, [data.spread("notifications")], F.unix_micros("received_at"))
+    replay(job, [data.table("notifications")], F.unix_micros("received_at"))
     return arrivals.changed_hours(spark, root)
 
 
@@ -60,7 +60,7 @@ def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
     rules = {"tagger": data.tagger(), "scorer": data.scorer()}
     job = partial(windows.start_sliding_sentiment, root=root, **rules)
-    replay(job, [data.spread("posts")], F.unix_micros("arrived_at"))
+    replay(job, [data.table("posts")], F.unix_micros("arrived_at"))
     return windows.sliding_sentiment(spark, root)
 
 
@@ -69,7 +69,7 @@ def stream_sentiment_price_windows(spark: SparkSession, data_dir: str) -> DataFr
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
     rules = {"tagger": data.tagger(), "scorer": data.scorer()}
     job = partial(windows.start_joined_windows, root=root, **rules)
-    replay(job, [data.spread("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
+    replay(job, [data.table("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
     return windows.joined_windows(spark, root)
 
 
@@ -77,7 +77,7 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, kept current while corrections stream into the store."""
     data = Inputs(spark, data_dir)
     figures = dashboard.LiveFigures(spark, new_folder(spark, "stream"))
-    figures.put(data.table("snapshots"))
+    figures.create(data.table("snapshots"))
     replay(figures.start, [data.table("snapshot_writes")], F.col("write_id"))
     return figures.read()
 

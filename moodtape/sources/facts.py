@@ -9,6 +9,7 @@ from moodtape import files, schemas
 from moodtape.functions.hours import PARTITION_FOLDERS, distinct_hours, hours_glob
 from moodtape.functions.object_keys import hour_folders
 from moodtape.sources.layout import no_rows, replacing_partitions
+from moodtape.workspace import run_together
 
 _STORED = schemas.record(schemas.FACT, schemas.HOUR_FOLDERS)
 
@@ -43,9 +44,12 @@ class FactTable:
             .withColumns(hour_folders("ingest_hour"))
             .sortWithinPartitions(*partitions, "coin")
         )
-        replacing_partitions(placed, *partitions).parquet(self.root)
-        emptied = stored - set(distinct_hours(facts)) if stored else set()
-        for hour in emptied:
+        _, filled = run_together(
+            self.spark,
+            lambda: replacing_partitions(placed, *partitions).parquet(self.root),
+            lambda: distinct_hours(facts) if stored else [],
+        )
+        for hour in stored.difference(filled):
             folder = f"{self.root}/{PARTITION_FOLDERS.format(hour)}"
             no_rows(self.spark, schemas.FACT).write.mode("overwrite").parquet(folder)
 

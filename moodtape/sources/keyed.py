@@ -12,19 +12,29 @@ from moodtape.workspace import store
 
 MAX_LOADS = 32
 
+# A base is left alone while it is this many times as large as everything merged after it.
+_BASE_RATIO = 8
+
 
 class _Load(NamedTuple):
-    base: int
+    bases: tuple[int, ...]
     number: int
 
+    @property
+    def folder(self) -> str:
+        return f"{'_'.join(map(str, self.bases))}/{self.number}"
+
 
 class KeyedTable:
     """A table with one row per key, stored as numbered loads that are merged when it is read.
 
     A merge only adds a folder, which counts once Spark has marked it ``_SUCCESS``. So it costs as
-    much as the new rows, and a stop at any point leaves the table as it was. After ``max_loads``
-    merges the next one writes the whole table as a new base: folders are ``<base>/<load>``, and
-    those of older bases are no longer read. There must be one writer at a time.
+    much as the new rows, and a stop at any point leaves the table as it was. There must be one
+    writer at a time.
+
+    After ``max_loads`` merges the next one packs the small loads into one, a *base*. It takes in
+    older bases only if they are not much larger, so a stream does not keep rewriting a big table.
+    Folders are ``<numbers of the bases in use>/<load>``.
 
     Columns named in ``combine`` are aggregated over a key's rows by the given function. All others
     come from its winning row: the greatest by the ``precedence`` columns, then the latest merged.
@@ -66,35 +76,50 @@ class KeyedTable:
         return rows if with_loads else rows.drop("first_load", "last_load")
 
     def read_load(self, number: int) -> DataFrame:
-        """The winning rows that a load of the current base brought, before any later merge."""
+        """The winning rows that a load brought, as long as it is not packed into a later base."""
         loads = [load for load in self._loads() if load.number == number]
         if not loads:
             raise FileNotFoundError(f"the table at {self.root} has no load {number}")
         return self._scan(loads).where(F.col("last_load") == number).drop("first_load", "last_load")
 
-    def merge(self, rows: DataFrame, number: int | None = None) -> int:
+    def merge(self, rows: DataFrame, number: int | None = None, *, unique: bool = False) -> int:
         """Merge rows as the next load, and return its number.
 
         A caller may number its loads itself, in rising order. A number that the table has reached
-        is skipped, which makes it safe to repeat a merge that adds to sums.
+        is skipped, which makes it safe to repeat a merge that adds to sums. ``unique`` vouches that
+        no key comes twice in ``rows``, and so spares them a shuffle.
         """
         loads = self._loads()
         if number is None:
             number = loads[-1].number + 1 if loads else 0
         elif loads and number <= loads[-1].number:
             return number
+
         stamp = F.lit(number).cast("long")
         rows = rows.withColumns({"first_load": stamp, "last_load": stamp})
+        bases = (number,)
         if loads:
-            stored = self._stored_schema(loads)
-            rows = rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in stored])
-        if len(loads) >= self._max_loads:
-            rows, loads = self._scan(loads).unionByName(rows), []
-        merged = self._one_per_key(rows).sortWithinPartitions(*self._keys)
-        base = f"{self.root}/{loads[0].base if loads else number}"
-        self._schema = store(merged, base, str(number), replace=True).schema
+            rows, bases = _conformed(rows, self._stored_schema(loads)), loads[-1].bases
+        if sum(load.bases == bases for load in loads) >= self._max_loads:
+            kept = self._bases_to_keep(loads)
+            rows, unique = self._scan(loads[kept:]).unionByName(rows), False
+            bases = (*bases[:kept], number)
+
+        merged = (rows if unique else self._one_per_key(rows)).sortWithinPartitions(*self._keys)
+        self._schema = store(merged, self.root, _Load(bases, number).folder, replace=True).schema
         return number
 
+    def unused_folders(self) -> list[str]:
+        """The loads that a later base has taken in. The table itself never removes anything."""
+        loads = self._loads()
+        in_use = {load.folder for load in loads}
+        return [
+            f"{self.root}/{load.folder}"
+            for bases in self._stored_bases()
+            for load in self._finished(bases)
+            if load.folder not in in_use and load.number < loads[-1].number
+        ]
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         replaced = [name for name in rows.columns if name not in (*self._keys, *self._combine)]
         totals = [function(name).alias(name) for name, function in self._combine.items()]
@@ -106,26 +131,48 @@ class KeyedTable:
             [f"_winner.{name}" if name in replaced else name for name in rows.columns]
         )
 
+    def _bases_to_keep(self, loads: Sequence[_Load]) -> int:
+        sizes = [files.size_of(self.spark, f"{self.root}/{load.folder}") for load in loads]
+        kept = len(loads[-1].bases)
+        while kept and sizes[kept - 1] <= _BASE_RATIO * sum(sizes[kept:]):
+            kept -= 1
+        return kept
+
     def _loads(self) -> list[_Load]:
-        """The finished loads of the newest base that has any, oldest first."""
-        bases = [int(name) for name in files.names_in(self.spark, self.root) if _is_number(name)]
-        for base in sorted(bases, reverse=True):
-            marks = files.glob(self.spark, f"{files.literal(self.root)}/{base}/*/_SUCCESS")
-            if marks:
-                return sorted(_Load(base, int(mark.split("/")[-2])) for mark in marks)
+        """The loads that make up the table, oldest first: its bases, then the merges since."""
+        for bases in self._stored_bases():
+            if newest := self._finished(bases):
+                older = [_Load(bases[:count], bases[count - 1]) for count in range(1, len(bases))]
+                return older + newest
         return []
 
-    def _folder(self, load: _Load) -> str:
-        return f"{self.root}/{load.base}/{load.number}"
+    def _stored_bases(self) -> list[tuple[int, ...]]:
+        """The names of the table's top folders, newest first."""
+        names = [name.split("_") for name in files.names_in(self.spark, self.root)]
+        numbered = [tuple(map(int, parts)) for parts in names if all(map(_is_number, parts))]
+        return sorted(numbered, key=lambda bases: bases[-1], reverse=True)
+
+    def _finished(self, bases: tuple[int, ...]) -> list[_Load]:
+        pattern = f"{files.literal(self.root)}/{'_'.join(map(str, bases))}/*/_SUCCESS"
+        marks = files.glob(self.spark, pattern)
+        return sorted(_Load(bases, int(mark.split("/")[-2])) for mark in marks)
+
+    def _paths(self, loads: Sequence[_Load]) -> list[str]:
+        return [files.literal(f"{self.root}/{load.folder}") for load in loads]
 
     def _stored_schema(self, loads: Sequence[_Load]) -> T.StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(files.literal(self._folder(loads[0]))).schema
+            self._schema = self.spark.read.parquet(*self._paths(loads[-1:])).schema
         return self._schema
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        folders = [files.literal(self._folder(load)) for load in loads]
-        return self.spark.read.schema(self._stored_schema(loads)).parquet(*folders)
+        return self.spark.read.schema(self._stored_schema(loads)).parquet(*self._paths(loads))
+
+
+def _conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    return rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def _is_number(name: str) -> bool:

@@ -21,6 +21,16 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are so small that no key of theirs can be too hot."""
+    return _input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too few bytes to give every other core a split."""
     return _input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES / 2
@@ -44,9 +54,8 @@ def clustered(rows: DataFrame, *keys: str) -> DataFrame:
 
 def replacing_partitions(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces the partitions present in ``rows`` and leaves all others alone."""
-    return rows.write.partitionBy(*partitions).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    )
+    writer = rows.write.partitionBy(*partitions).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic")
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -103,7 +103,7 @@ def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> Da
     """The objects of the given sources with ``ingest_hour``, ``records`` and ``reason``.
 
     A body holds one record or an array of them, and a blank one holds none. ``reason`` says why an
-    object is unusable, and is null otherwise.
+    object is unusable, and is null otherwise. Only an unusable object keeps its ``body``.
     """
     reason = F.when(F.col("ingest_hour").isNull(), "no_real_hour").when(
         F.col("records").isNull() & ~is_blank("body"), "corrupt_body"
@@ -113,6 +113,7 @@ def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> Da
         .withColumn("ingest_hour", once(key_hour("object_key")))
         .withColumn("records", once(json_records("body", schema)))
         .withColumn("reason", reason)
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
     )
 
 

@@ -23,12 +23,15 @@ class SnapshotStore:
     def exists(self) -> bool:
         return self._table.last_load() is not None
 
+    def create(self, snapshots: DataFrame) -> None:
+        """Start the store as a copy of another one's rows, which have no key twice."""
+        if self.exists():
+            raise FileExistsError(f"there is a snapshot store at {self._table.root} already")
+        self._table.merge(_as_stored(snapshots), unique=True)
+
     def put(self, snapshots: DataFrame) -> int:
-        """Upsert snapshots and return the number of this put. The first put creates the store."""
-        schemas.require_columns(snapshots, REQUIRED_COLUMNS, "the snapshots")
-        optional = ["price_sample_count", "write_id"]
-        absent = {name: F.lit(None).cast("long") for name in optional if name not in snapshots.columns}
-        return self._table.merge(snapshots.withColumns(absent).select(*COLUMNS, "write_id"))
+        """Upsert snapshots and return the number of this put. The store need not exist yet."""
+        return self._table.merge(_as_stored(snapshots))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*COLUMNS)
@@ -45,6 +48,13 @@ class SnapshotStore:
         )
 
 
+def _as_stored(snapshots: DataFrame) -> DataFrame:
+    schemas.require_columns(snapshots, REQUIRED_COLUMNS, "the snapshots")
+    absent = {"price_sample_count", "write_id"} - set(snapshots.columns)
+    filled = snapshots.withColumns({name: F.lit(None).cast("long") for name in absent})
+    return filled.select(*COLUMNS, "write_id")
+
+
 def open_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a ``SnapshotStore`` or of a plain Parquet table. Fails if there are none."""
     if not path.strip():

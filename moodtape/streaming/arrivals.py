@@ -37,7 +37,8 @@ def start_scoring(
                 lambda: runtime.append_delivery(rejected, f"{root}/quarantine", delivery),
             )
 
-    return runtime.start(parse_objects(objects, schemas.POST, POST_FEED), root, append, interval_seconds)
+    post_files = parse_objects(objects, schemas.POST, POST_FEED)
+    return runtime.start(post_files, root, append, interval_seconds)
 
 
 def scored_records(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +105,7 @@ def start_hour_ledger(
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        ledger.merge(counts, delivery)
+        ledger.merge(counts, delivery, unique=True)
 
     def update(messages: DataFrame, delivery: int) -> None:
         with cached(messages):

@@ -1,6 +1,6 @@
 """Streams over snapshots: the dashboard's headline figures, and alerts on turns of mood."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,10 @@ from moodtape.streaming import runtime
 from moodtape.workspace import cached, run_together
 
 
+def _stored_day() -> Column:
+    return F.substring("current_ts", 1, 10).alias("day")
+
+
 class LiveFigures:
     """A snapshot store under ``root``, with per-coin figures that follow every write to it.
 
@@ -32,27 +36,34 @@ class LiveFigures:
         """Apply a stream of puts. The greatest ``write_id`` wins, in whatever order they come."""
         return runtime.start(writes, self.root, lambda rows, _: self.put(rows), interval_seconds)
 
+    def create(self, snapshots: DataFrame) -> None:
+        """Start from a copy of another store's rows. After a stop, call it again."""
+        if not self.store.exists():
+            self.store.create(snapshots)
+        self._recompute(self.store.read())
+
     def put(self, snapshots: DataFrame) -> None:
         """Upsert snapshots and bring the figures up to date. Doing so twice changes nothing."""
-        day = F.substring("current_ts", 1, 10).alias("day")
         with cached(snapshots):
             _, written = run_together(
                 snapshots.sparkSession,
                 lambda: self.store.put(snapshots),
-                lambda: normalize_snapshots(snapshots).select(day).distinct().collect(),
+                lambda: normalize_snapshots(snapshots).select(_stored_day()).distinct().collect(),
             )
         days = sorted(row.day for row in written) or [""]
         # The range reaches the store's files, which the test on a substring does not.
-        touched = F.col("current_ts").between(days[0], f"{days[-1]}~") & day.isin(days)
-        history = normalize_snapshots(self.store.read().where(touched))
-        self._days.merge(
-            history.groupBy(day, "coin_key").agg(
-                F.count("*").alias("snapshot_count"),
-                F.max(F.struct(*SNAPSHOT_ORDER, "price_usd", "sentiment_label")).alias("latest"),
-                F.sum("sentiment_score").alias("score_sum"),
-                F.count("sentiment_score").alias("score_count"),
-            )
+        touched = F.col("current_ts").between(days[0], f"{days[-1]}~") & _stored_day().isin(days)
+        self._recompute(self.store.read().where(touched))
+
+    def _recompute(self, whole_days: DataFrame) -> None:
+        days = normalize_snapshots(whole_days).groupBy(_stored_day(), "coin_key")
+        figures = days.agg(
+            F.count("*").alias("snapshot_count"),
+            F.max(F.struct(*SNAPSHOT_ORDER, "price_usd", "sentiment_label")).alias("latest"),
+            F.sum("sentiment_score").alias("score_sum"),
+            F.count("sentiment_score").alias("score_count"),
         )
+        self._days.merge(figures, unique=True)
 
     def read(self) -> DataFrame:
         """Per coin: its number of snapshots, its latest one, and its mean score."""

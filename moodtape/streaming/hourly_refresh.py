@@ -54,7 +54,7 @@ def start_hourly_refresh(
         added = delivered.groupBy(*_KEYS).agg(
             *means.totals("value"), F.max("arrived_at").alias("last_arrival")
         )
-        totals.merge(added, delivery)
+        totals.merge(added, delivery, unique=True)
         hours = distinct_hours(totals.read_load(delivery))
         with temporary(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
             write_results(facts, as_snapshots(facts, "last_arrival"), hours, root)

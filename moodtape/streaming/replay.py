@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape import files
+from moodtape.sources.layout import on_all_cores
 from moodtape.streaming.runtime import parquet_stream
 from moodtape.workspace import new_folder, run_together
 
@@ -33,8 +34,8 @@ def replay(
     delivery = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
     def prepare(number: int) -> DataFrame:
-        parts = feeds[number].withColumn("delivery", delivery).write.partitionBy("delivery")
-        parts.parquet(f"{folder}/waiting-{number}")
+        parts = on_all_cores(feeds[number]).withColumn("delivery", delivery)
+        parts.write.partitionBy("delivery").parquet(f"{folder}/waiting-{number}")
         inbox = f"{folder}/inbox-{number}"
         files.make_folder(spark, inbox)
         if not cuts:

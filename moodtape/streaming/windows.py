@@ -51,7 +51,12 @@ def start_sliding_sentiment(
         mood().alias("sentiment_label"),
     )
     table = _sliding_table(posts.sparkSession, root)
-    return runtime.start(changed, root, lambda rows, _: table.merge(rows), interval_seconds, "update")
+
+    def update(rows: DataFrame, _delivery: int) -> None:
+        # Left unnumbered, so that a repeat is not skipped: reading the rows is what saves the state.
+        table.merge(rows, unique=True)
+
+    return runtime.start(changed, root, update, interval_seconds, "update")
 
 
 def sliding_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +86,7 @@ def start_quote_prices(
             rejected = rejected_quotes(quotes)
             run_together(
                 quotes.sparkSession,
-                lambda: table.merge(added, delivery),
+                lambda: table.merge(added, delivery, unique=True),
                 lambda: runtime.append_delivery(rejected, f"{root}/quarantine", delivery),
             )
 
@@ -134,8 +139,9 @@ def start_joined_windows(
         with cached(readings):
             new = runtime.first_sightings(readings.where(is_tick), f"{root}/ticks", "ts", delivery)
             window_start = period_start("ts", window_seconds).alias("window_start")
-            windows = readings.where(~is_tick).unionByName(new).groupBy("coin", window_start, "feed")
-            table.merge(windows.agg(*means.totals("value")), delivery)
+            counted = readings.where(~is_tick).unionByName(new)
+            added = counted.groupBy("coin", window_start, "feed").agg(*means.totals("value"))
+            table.merge(added, delivery, unique=True)
 
     both = scores.unionByName(prices, allowMissingColumns=True)
     return runtime.start(both, root, update, interval_seconds)

@@ -14,18 +14,20 @@ from moodtape.operators import correlations, joins, timeseries
 from moodtape.operators.dashboard import normalize_snapshots
 from moodtape.operators.graphs import connected_components, page_rank
 from moodtape.operators.ordering import Ordering, median_of_ranks, top_rows, value_ranks
+from moodtape.plans import posts, posts_sql
 from moodtape.plans.inputs import Inputs
-from tests.rows import assert_rows, at, rows_of, snapshot, table
+from tests.rows import assert_matches_sql, assert_rows, at, rows_of, snapshot, table
 
 KEYS = st.sampled_from(["hot", "hot", "cold", None])
 EVENTS = st.lists(st.tuples(KEYS, st.integers(0, 30), st.sampled_from([1, 2, None])), min_size=25)
 
 
-@given(EVENTS)
-def test_blocked_windows_equal_a_pass_over_each_key(spark, events):
+@pytest.mark.parametrize("in_blocks", [True, False])
+@given(events=EVENTS)
+def test_windows_equal_a_pass_over_each_key(spark, in_blocks, events):
     events = [(key, time, tie, value) for tie, (key, time, value) in enumerate(events)]
     rows = table(spark, "key string, time int, tie int, value int", events)
-    ordering = Ordering(["key"], ["time", "tie"], F.floor(F.col("time") / 4))
+    ordering = Ordering(["key"], ["time", "tie"], F.floor(F.col("time") / 4) if in_blocks else None)
     positions, previous, runs = [], [], []
     for key in {event[0] for event in events}:
         own = sorted((event for event in events if event[0] == key), key=lambda event: event[1:3])
@@ -38,6 +40,21 @@ def test_blocked_windows_equal_a_pass_over_each_key(spark, events):
     assert_rows(ordering.run_number(rows, "value", "run").select(*rows.columns, "run"), runs)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (posts.post_edit_history, posts_sql.POST_VERSIONS),
+        (posts.post_engagement_growth, posts_sql.UPVOTE_GROWTH),
+    ],
+    ids=["versions", "growth"],
+)
+def test_crowded_posts_are_cut_into_blocks_with_the_same_result(
+    spark, awkward_dir, monkeypatch, query, sql
+):
+    monkeypatch.setattr("moodtape.operators.ordering.ROWS_PER_WINDOW", 5)
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_a_long_top_list_is_trimmed_in_slices(spark, setting):
     setting("spark.sql.optimizer.windowGroupLimitThreshold", 2)
     rows = spark.range(500).withColumn("key", F.col("id") < 498)

@@ -68,12 +68,18 @@ def test_ranges_pairs_and_totals_need_no_cross_join(spark, data, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, data.data_dir)))
 
 
+@pytest.mark.parametrize("query", [posts.post_edit_history, posts.post_engagement_growth])
+def test_ordinary_posts_are_shuffled_only_once(spark, data, query):
+    assert plan_of(query(spark, data.data_dir)).count("Exchange") == 1
+
+
 def test_filters_reach_the_files(spark, data, rules, tmp_path):
     def pushed(rows, kind="PushedFilters") -> str:
         return re.search(rf"{kind}: \[(.*?)\], ", plan_of(rows))[1]
 
     assert "upvotes,0" in pushed(upvotes.approx_upvote_quantiles(spark, data.data_dir))
     assert "price_usd,0.0" in pushed(prices.price_candles(spark, data.data_dir))
+    assert "current_ts,2025-12-14" in pushed(dashboard.select_coin_range(spark, data.data_dir))
 
     store = SnapshotStore(spark, f"{tmp_path}/snapshots")
     store.put(data.table("snapshots"))

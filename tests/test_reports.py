@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,8 +68,7 @@ def test_a_store_may_have_its_own_time_column_and_no_sample_count(store):
 
 def test_a_range_is_swapped_and_limited_after_filtering(store):
     def prices(coin, **limit):
-        history = dashboard.normalize_snapshots(store)
-        selection = dashboard.select_range(history, coin, at("21:00"), at("19:00"), **limit)
+        selection = dashboard.select_range(store, coin, at("21:00"), at("19:00"), **limit)
         return rows_of(selection, "position", "price_usd")
 
     assert prices("bitcoin") == [(1, 110.0), (2, 120.0), (3, 130.0)]
@@ -78,6 +78,23 @@ def test_a_range_is_swapped_and_limited_after_filtering(store):
         prices("bitcoin", limit=0)
 
 
+def test_a_range_holds_times_whose_stored_date_is_another_day(spark):
+    stamps = ["2025-11-24T13:00:00-11:00", "2025-11-26 12:59:59+13:00", "2025-11-26T00:00:00"]
+    store = table(spark, "snapshots", [snapshot("00:00", current_ts=stamp) for stamp in stamps])
+    one_day = dashboard.history_between(store, at("00:00"), at("23:59:59"))
+    assert rows_of(one_day, "ts") == [(at("00:00"),), (at("23:59:59"),)]
+    assert dashboard.history_between(store, datetime.min, datetime.max).count() == 3
+    own_time = store.withColumn("timestamp", F.lit(at("2020-01-01 00:00")))
+    assert dashboard.history_between(own_time, None, at("2021-01-01 00:00")).count() == 3
+
+
+def test_a_limited_refresh_shows_each_coins_newest_snapshots(spark, store, tmp_path):
+    SnapshotStore(spark, f"{tmp_path}/store").create(store)
+    panels = refresh_dashboard(spark, f"{tmp_path}/store", f"{tmp_path}/panels", limit=3)
+    found = rows_of(panels["figures"], "coin_key", "snapshot_count", "latest_ts")
+    assert found == [("a_coin", 2, at("21:00")), ("bitcoin", 3, at("22:00"))]
+
+
 def test_without_a_valid_time_the_last_week_is_offered(store):
     history = dashboard.normalize_snapshots(store.where("current_ts = 'junk'"))
     offered = dashboard.time_bounds(history, now=at("12:00"))

@@ -44,6 +44,40 @@ def test_a_numbered_load_is_added_once_also_across_a_new_base(spark, tmp_path):
     assert files.names_in(spark, str(tmp_path)) == ["3", "8"]
 
 
+def test_small_loads_are_packed_without_rewriting_a_large_base(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), ["id"], combine={"total": F.sum}, max_loads=2)
+
+    def merge(size: int) -> None:
+        ids = spark.range(size, numPartitions=1)
+        reopened().merge(ids.withColumns({"noise": F.xxhash64("id"), "total": F.lit(1)}))
+
+    def totals():
+        return rows_of(reopened().read().groupBy("total").count())
+
+    def unused():
+        return {folder.removeprefix(f"{tmp_path}/") for folder in reopened().unused_folders()}
+
+    for size in (200_000, 5_000, 3, 2, 1):
+        merge(size)
+    assert files.names_in(spark, str(tmp_path)) == ["0", "0_2", "0_2_4"]
+    assert unused() == {"0/1", "0_2/3"}
+    assert totals() == [(1, 195_000), (2, 4_997), (3, 1), (4, 1), (5, 1)]
+
+    for size in (200_000, 0):
+        merge(size)
+    assert unused() == {"0/0", "0/1", "0_2/2", "0_2/3", "0_2_4/4", "0_2_4/5"}
+    assert totals() == [(2, 195_000), (3, 4_997), (4, 1), (5, 1), (6, 1)]
+
+
+def test_a_store_is_created_only_once(spark, tmp_path):
+    store, rows = SnapshotStore(spark, str(tmp_path)), table(spark, "snapshots", [snapshot("20:00")])
+    store.create(rows)
+    with pytest.raises(FileExistsError, match="snapshot store"):
+        store.create(rows)
+    assert rows_of(store.read()) == rows_of(rows)
+
+
 def test_the_greatest_write_wins_in_any_order_and_replaces_the_whole_row(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.put(table(spark, "snapshots", [snapshot("20:00", 1, 0.5), snapshot("21:00", 2, 0.5)]))
