@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnLike = Column | str
 
@@ -10,6 +11,10 @@ def column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def null(kind: DataType | str) -> Column:
+    return F.lit(None).cast(kind)
+
+
 def once(expression: ColumnLike) -> Column:
     """An expensive expression, for ``withColumn``, that must be evaluated only once per row.
 

@@ -3,10 +3,13 @@
 Its output root holds the tables ``facts``, ``snapshots`` and ``quarantine``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtape import schemas
@@ -36,6 +39,23 @@ _TIME_FIELDS = {"timestamp": T.VariantType(), "created_utc": T.VariantType()}
 _LANDED_POST = schemas.record(
     title=schemas.TEXT, text=schemas.TEXT, subreddit=schemas.TEXT, **_TIME_FIELDS
 )
+_LANDED_RECORD = schemas.record(_LANDED_POST, coin=schemas.TEXT, price_usd=schemas.DOUBLE)
+
+
+class ParsedFeeds(NamedTuple):
+    posts: DataFrame
+    ticks: DataFrame
+    rejected: DataFrame
+
+
+@contextmanager
+def parsed_feeds(objects: DataFrame) -> Iterator[ParsedFeeds]:
+    """The records and the unusable objects of both feeds, from opening and parsing each once."""
+    with cached(parse_objects(objects, _LANDED_RECORD, POLLED_POST_SOURCE, PRICE_FEED)) as parsed:
+        is_tick = is_under("object_key", PRICE_FEED)
+        posts, ticks = good_records(parsed.where(~is_tick)), good_records(parsed.where(is_tick))
+        ticks = ticks.withColumn("timestamp", F.col("timestamp").try_cast("string"))
+        yield ParsedFeeds(posts.drop("coin"), ticks, rejected_objects(parsed))
 
 
 def fact_table(spark: SparkSession, output_root: str) -> FactTable:
@@ -92,9 +112,9 @@ def run_hours(
     Every coin gets one snapshot for each hour, stamped with the hour's end.
     """
     if holds_objects(spark, input_root):
-        objects = ObjectZone(spark, input_root)
-        feeds = objects.read(POLLED_POST_SOURCE, hours), objects.read(PRICE_FEED, hours)
-        _run_unparsed(*feeds, hours, output_root, tagger, scorer)
+        uploads = ObjectZone(spark, input_root)
+        objects = uploads.read(POLLED_POST_SOURCE, hours).union(uploads.read(PRICE_FEED, hours))
+        run_objects(objects, output_root, hours, tagger=tagger, scorer=scorer)
     else:
         zone = LandingZone(spark, input_root)
         posts, ticks = run_together(
@@ -121,29 +141,12 @@ def run_objects(
         in_feeds = is_under("object_key", POLLED_POST_SOURCE) | is_under("object_key", PRICE_FEED)
         placed = objects.where(in_feeds).select(once(key_hour("object_key")).alias("ingest_hour"))
         hours = distinct_hours(placed)
-    _run_unparsed(objects, objects, hours, output_root, tagger, scorer)
-
-
-def _run_unparsed(
-    post_objects: DataFrame,
-    tick_objects: DataFrame,
-    hours: Sequence[datetime],
-    output_root: str,
-    tagger: CoinTagger,
-    scorer: Scorer,
-) -> None:
-    """Opening and parsing a file per record is the slow part, so facts and quarantine share it."""
-    spark = post_objects.sparkSession
-    with (
-        cached(parse_objects(post_objects, _LANDED_POST, POLLED_POST_SOURCE)) as posts,
-        cached(parse_objects(tick_objects, schemas.TICK, PRICE_FEED)) as ticks,
-    ):
-        records = good_records(posts), good_records(ticks)
-        rejected = rejected_objects(posts).unionByName(rejected_objects(ticks))
+    spark = objects.sparkSession
+    with parsed_feeds(objects) as feeds:
         run_together(
             spark,
-            lambda: _run(*records, hours, output_root, tagger, scorer),
-            lambda: object_quarantine(spark, output_root).merge(rejected),
+            lambda: _run(feeds.posts, feeds.ticks, hours, output_root, tagger, scorer),
+            lambda: object_quarantine(spark, output_root).merge(feeds.rejected),
         )
 
 

@@ -6,16 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape import files, schemas
-from moodtape.functions.hours import EPOCH, in_hours, utc
+from moodtape import schemas
+from moodtape.functions.hours import EPOCH, in_hours
 from moodtape.jobs.hourly import fact_table
 from moodtape.operators.hourly import hourly_facts, last_arrivals
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
+from moodtape.sources.progress import Progress, arrived_between
 from moodtape.workspace import materialize, run_together
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 class Refresh(NamedTuple):
     """The hours that a run recomputed, and the facts that they held before it."""
@@ -24,10 +23,9 @@ class Refresh(NamedTuple):
     replaced: DataFrame
 
 
-def processed_until(spark: SparkSession, output_root: str) -> datetime | None:
-    """The time before which all arrivals are in the fact table, or None before the first run."""
-    marks = [name for name in files.names_in(spark, f"{output_root}/progress") if name[0] != "."]
-    return max((EPOCH + int(name) * _MICROSECOND for name in marks), default=None)
+def _progress(spark: SparkSession, output_root: str) -> Progress:
+    """The latest arrival that is in the fact table, in microseconds since the epoch."""
+    return Progress(spark, f"{output_root}/progress")
 
 
 def refresh_changed_hours(
@@ -45,14 +43,12 @@ def refresh_changed_hours(
     stops early is simply done again.
     """
     spark = posts.sparkSession
-    table = fact_table(spark, output_root)
-    if until is not None:
-        posts, ticks = (feed.where(F.col("arrived_at") < utc(until)) for feed in (posts, ticks))
-    since = processed_until(spark, output_root)
-    is_new = F.lit(True) if since is None else F.col("arrived_at") >= since
-    arrivals = last_arrivals(posts.where(is_new), ticks.where(is_new))
-    changed = dict(arrivals.select(F.unix_micros("ingest_hour"), F.unix_micros("last_arrival")).collect())
-    hours = sorted(EPOCH + micros * _MICROSECOND for micros in changed)
+    table, progress = fact_table(spark, output_root), _progress(spark, output_root)
+    posts, ticks = (arrived_between(feed, None, until) for feed in (posts, ticks))
+    since = progress.reached()
+    arrivals = last_arrivals(arrived_between(posts, since), arrived_between(ticks, since))
+    changed = dict(arrivals.select(*map(F.unix_micros, arrivals.columns)).collect())
+    hours = sorted(EPOCH + timedelta(microseconds=micros) for micros in changed)
     if not hours:
         return Refresh([], table.read(hours))
 
@@ -63,7 +59,7 @@ def refresh_changed_hours(
         lambda: materialize(table.read(hours)),
     )
     table.replace_hours(facts, hours)
-    files.touch(spark, f"{output_root}/progress/{max(changed.values()) + 1}")
+    progress.record(max(changed.values()))
     return Refresh(hours, replaced)
 
 

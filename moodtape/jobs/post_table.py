@@ -1,11 +1,14 @@
 """A table with the current state of every post, kept up from the repeated observations."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.functions.times import DAY, period_number
 from moodtape.operators.observations import OBSERVATION_ORDER, latest_observations
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.progress import arrived_between
 from moodtape.workspace import new_folder, run_together
 
 STATE = ["title", "text", "subreddit", "upvotes", "num_comments"]
@@ -32,17 +35,17 @@ def current_posts(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("id", *STATE, "first_seen", "last_seen", "observation_count")
 
 
-def merge_arrivals(posts: DataFrame, root: str) -> int:
+def merge_arrivals(posts: DataFrame, root: str, until: datetime | None = None) -> int:
     """Merge what has arrived since the last merge, one day after another; returns how many days.
 
     A load is numbered by its latest arrival, so the table itself records how far it has come and a
-    restart counts nothing twice. The texts are read once, however many days are due.
+    restart counts nothing twice. The texts are read once, however many days are due. Arrivals from
+    ``until`` on are left for a later run.
     """
     spark = posts.sparkSession
     table = _table(spark, root)
     merged_until = table.last_load()
-    if merged_until is not None:
-        posts = posts.where(F.col("arrived_at") > F.timestamp_micros(F.lit(merged_until)))
+    posts = arrived_between(posts, merged_until, until)
     dated = posts.withColumn("day", period_number("arrived_at", DAY))
     summaries = _daily_summaries(dated)
     staging = new_folder(spark, "arrivals")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from moodtape.operators.dashboard import normalize_snapshots
+from moodtape.operators.estimates import daily_post_sketches
 from moodtape.operators.quality import feed_quality
+from moodtape.operators.tagging import CoinTagger
 from moodtape.operators.timeseries import hourly_history
 from moodtape.workspace import store
 
@@ -17,3 +19,8 @@ def write_hourly_history(snapshots: DataFrame, output_root: str) -> DataFrame:
 def write_feed_quality(posts: DataFrame, ticks: DataFrame, output_root: str) -> DataFrame:
     """Write ``feed_quality``: per feed and landing hour, the rows that break each rule."""
     return store(feed_quality(posts, ticks), output_root, "feed_quality", replace=True)
+
+
+def write_post_sketches(posts: DataFrame, tagger: CoinTagger, output_root: str) -> DataFrame:
+    """Write ``post_sketches``, from which ``estimates.distinct_posts_between`` answers any days."""
+    return store(daily_post_sketches(posts, tagger), output_root, "post_sketches", replace=True)

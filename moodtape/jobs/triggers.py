@@ -1,17 +1,33 @@
-"""Turning file notifications into requests to recompute hours."""
+"""Turning file notifications into requests to recompute hours, and serving those requests."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodtape.functions.hours import distinct_hours
+from moodtape.jobs.hourly import run_hours
 from moodtape.operators.notifications import (
     announced_files,
     read_messages,
     recompute_requests,
     rejected_messages,
 )
+from moodtape.operators.scoring import Scorer
+from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.progress import Progress
 from moodtape.workspace import cached, materialize, run_together
 
 
+def _requests(spark: SparkSession, output_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_root}/requests", ["batch_id", "ingest_hour"])
+
+
+def recorded_requests(spark: SparkSession, output_root: str) -> DataFrame:
+    return _requests(spark, output_root).read()
+
+
 def message_quarantine(spark: SparkSession, output_root: str) -> KeyedTable:
     place = ["batch_id", "message_position", "record_position"]
     return KeyedTable(spark, f"{output_root}/quarantined_messages", place)
@@ -30,7 +46,7 @@ def request_recomputes(batches: DataFrame, output_root: str) -> DataFrame:
     Both the requests and the quarantine are keyed, so a batch that comes again adds nothing.
     """
     spark = batches.sparkSession
-    requests = KeyedTable(spark, f"{output_root}/requests", ["batch_id", "ingest_hour"])
+    requests = _requests(spark, output_root)
     with cached(read_messages(batches)) as messages:
         run_together(
             spark,
@@ -38,3 +54,29 @@ def request_recomputes(batches: DataFrame, output_root: str) -> DataFrame:
             lambda: message_quarantine(spark, output_root).merge(rejected_messages(messages)),
         )
     return requests.read()
+
+
+def serve_requests(
+    spark: SparkSession,
+    request_root: str,
+    landing_root: str,
+    output_root: str,
+    *,
+    tagger: CoinTagger,
+    scorer: Scorer,
+) -> list[datetime]:
+    """Run the hourly job once on all hours that have open requests, and return those hours.
+
+    A request that is recorded while the job runs stays open, so no file is missed because its hour
+    was already being worked on. Requests are closed last: a run that stops is simply done again.
+    """
+    requests, served = _requests(spark, request_root), Progress(spark, f"{output_root}/served")
+    newest, done = requests.last_load(), served.reached()
+    if newest is None or newest == done:
+        return []
+    is_open = F.col("first_load").between(0 if done is None else done + 1, newest)
+    hours = distinct_hours(requests.read(with_loads=True).where(is_open))
+    if hours:
+        run_hours(spark, landing_root, output_root, hours, tagger=tagger, scorer=scorer)
+    served.record(newest)
+    return hours

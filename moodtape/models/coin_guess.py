@@ -25,16 +25,14 @@ def suggest_coins(
     """
     current = CoinTagger(coins).tag(latest_observations(posts, *TAGGED_COLUMNS, "ingest_ts"))
     is_example = F.col("coin").isNotNull() & (F.col("ingest_ts") < utc(cut_off))
-    masked = materialize(
-        without_words(current, F.array_distinct(words(full_text())), coin_words(coins), "clues").select(
-            "id", F.col("coin").alias("rule_coin"), "clues", is_example.alias("is_example")
-        )
-    )
+    vocabulary = F.array_distinct(words(full_text()))
+    worded = without_words(current, vocabulary, coin_words(coins), "clues")
+    rule_coin = F.col("coin").alias("rule_coin")
+    masked = materialize(worded.select("id", rule_coin, "clues", is_example.alias("is_example")))
     clues = F.col("clues")
     model = TextClassifier.train(masked.where("is_example"), clues, "rule_coin", kind="complement")
-    judged = model.saved(f"{output_root}/model").predict(
-        masked.where(~F.col("is_example")), clues, "predicted_coin"
-    )
+    model.save(f"{output_root}/model")
+    judged = model.predict(masked.where(~F.col("is_example")), clues, "predicted_coin")
     predictions = store(judged.drop("clues", "is_example"), output_root, "predictions")
     is_right = F.col("predicted_coin") == F.col("rule_coin")
     accuracy = predictions.agg(

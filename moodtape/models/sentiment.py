@@ -30,7 +30,9 @@ def train_sentiment_model(
     labeled: DataFrame, model_path: str, max_chars: int | None = SCORED_CHARS
 ) -> TextClassifier:
     """Train on the posts that have a text and one of the three verdicts, and save the model."""
-    return TextClassifier.train(_eligible(labeled), _tokens(max_chars), "true_label").saved(model_path)
+    model = TextClassifier.train(_eligible(labeled), _tokens(max_chars), "true_label")
+    model.save(model_path)
+    return model
 
 
 def learned_scorer(model: TextClassifier, max_chars: int | None = SCORED_CHARS) -> Scorer:
@@ -53,7 +55,11 @@ def train_and_test(
     """
     is_early = finite("created_utc") < utc(cut_off).timestamp()
     model = train_sentiment_model(labeled.where(is_early), f"{output_root}/model", max_chars)
-    judged = model.predict(_eligible(labeled.where(~is_early)), _tokens(max_chars), "predicted_label")
+    if model.is_trained:
+        # What is tested is the model as a later job would get it.
+        model = TextClassifier.load(f"{output_root}/model")
+    later = _eligible(labeled.where(~is_early))
+    judged = model.predict(later, _tokens(max_chars), "predicted_label")
     predictions = store(
         judged.select("id", "true_label", "predicted_label", "confidence"),
         output_root,

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import null
 from moodtape.workspace import cached
 
 # This bounds the size of the model, which every task holds.
@@ -55,18 +56,19 @@ class TextClassifier:
     def vocabulary(self) -> list[str]:
         return self._model.stages[1].vocabulary if self._model else []
 
-    def saved(self, path: str) -> "TextClassifier":
-        """Save the model and return it as loaded again, as a later job would get it."""
-        if self._model is None:
-            return self
-        self._model.save(path)
-        return self.load(path)
+    @property
+    def is_trained(self) -> bool:
+        return self._model is not None
+
+    def save(self, path: str) -> None:
+        """Save the model, if there is one, to a folder that does not exist yet."""
+        if self._model is not None:
+            self._model.save(path)
 
     def predict(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
         """Add the most probable label as ``name``, and its probability as ``confidence``."""
         if self._model is None:
-            nothing = F.lit(None)
-            return rows.withColumns({name: nothing.cast("string"), "confidence": nothing.cast("double")})
+            return rows.withColumns({name: null("string"), "confidence": null("double")})
         indexer, counter, bayes = self._model.stages
         judged = bayes.transform(counter.transform(_with_tokens(rows, tokens)))
         best = F.array_position("_chances", F.array_max("_chances")).cast("int")

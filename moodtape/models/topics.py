@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import null
 from moodtape.functions.stats import mean_score
 from moodtape.functions.text import full_text, words
 from moodtape.operators.discussion import ingest_day
@@ -16,6 +17,7 @@ from moodtape.operators.tagging import TAGGED_COLUMNS, CoinTagger, coin_words
 from moodtape.operators.word_lookup import without_words
 from moodtape.workspace import materialize
 
+TOPIC_COUNT = 10
 VOCABULARY_SIZE = 2**15
 
 # A word in more than this share of the posts is filler rather than a theme.
@@ -29,7 +31,7 @@ def discussion_topics(
     coins: DataFrame,
     lexicon: DataFrame,
     model_path: str,
-    topic_count: int = 10,
+    topic_count: int = TOPIC_COUNT,
     top_words: int = 8,
     seed: int = 0,
 ) -> DataFrame:
@@ -66,8 +68,7 @@ def _with_topics(
     ).fit(documents)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        nothing = F.lit(None)
-        return documents.withColumns({"topic": nothing.cast("int"), "top_words": nothing.cast("string")})
+        return documents.withColumns({"topic": null("int"), "top_words": null("string")})
 
     vectors = materialize(counter.transform(documents).drop("terms"))
     # Together the mini-batches are at least as large as the corpus.

@@ -1,46 +1,92 @@
 """Scoring with a pretrained transformer that has been exported to ONNX.
 
-The model folder holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``,
-which is what the usual exporters write. Executors need ``onnxruntime`` and ``tokenizers``.
+Executors need ``onnxruntime`` and ``tokenizers``.
 """
 
 import json
 from collections.abc import Callable
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from moodtape import files
 from moodtape.defaults import SCORED_CHARS
 from moodtape.operators.scoring import Classifier, Scorer, model_scorer
 
+# The files that the usual exporters write.
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
-def transformer_classifier(model_dir: str, texts_per_run: int = 32) -> Callable[[], Classifier]:
-    """The loader of the model in ``model_dir``, a path as the executors see it.
+# Every Python worker holds the model, so a larger one should be quantized first.
+MAX_MODEL_BYTES = 1_000_000_000
 
-    That is a shared mount, or a folder shipped with ``spark-submit --archives model.tgz#model``.
-    """
+_MAX_TOKENS = 512
 
-    def load() -> Classifier:
+# The inputs that a model may ask for, and what the tokenizer calls them.
+_ENCODING_FIELDS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
+
+
+class ExportedModel(NamedTuple):
+    """The contents of ``MODEL_FILES``. The configuration must name the labels in ``id2label``."""
+
+    graph: bytes
+    tokenizer: bytes
+    config: bytes
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "ExportedModel":
+        """The model in a folder on any Hadoop file system."""
+        paths = [f"{folder}/{name}" for name in MODEL_FILES]
+        _require_small(sum(files.size_of(spark, path) for path in paths))
+        reader = spark.read.format("binaryFile")
+        return cls(*(bytes(reader.load(files.literal(path)).first().content) for path in paths))
+
+
+def _require_small(size: int) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"the model has {size} bytes, and at most {MAX_MODEL_BYTES} are shipped")
+
+
+def transformer_scorer(
+    spark: SparkSession,
+    model: ExportedModel,
+    text_column: str = "text",
+    max_chars: int | None = SCORED_CHARS,
+) -> Scorer:
+    """A scorer for any job. The model is sent to each executor once."""
+    _require_small(sum(map(len, model)))
+    shipped, load = spark.sparkContext.broadcast(tuple(model)), transformer_loader()
+    return model_scorer(lambda: load(*shipped.value), text_column, max_chars, batch_size=1024)
+
+
+def transformer_loader(texts_per_run: int = 32) -> Callable[[bytes, bytes, bytes], Classifier]:
+    """A function from an ``ExportedModel``'s fields to a classifier, to be called in a task."""
+
+    def load(graph: bytes, tokenizer_json: bytes, config_json: bytes) -> Classifier:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = Path(model_dir)
-        config = json.loads((folder / "config.json").read_text(encoding="utf-8"))
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        config = json.loads(config_json)
+        tokenizer = Tokenizer.from_buffer(tokenizer_json)
         if tokenizer.truncation is None:
-            tokenizer.enable_truncation(min(config.get("max_position_embeddings", 512), 512))
-        tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
+            positions = config.get("max_position_embeddings", _MAX_TOKENS)
+            tokenizer.enable_truncation(min(positions, _MAX_TOKENS))
+        tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
         # Spark already runs one task on every core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        session = onnxruntime.InferenceSession(graph, options)
+        inputs = {port.name: _ENCODING_FIELDS[port.name] for port in session.get_inputs()}
 
         def probabilities(texts: list[str]) -> np.ndarray:
             encoded = tokenizer.encode_batch(texts)
             tensors = {
-                wanted.name: np.array([getattr(one, fields[wanted.name]) for one in encoded], np.int64)
-                for wanted in session.get_inputs()
+                name: np.array([getattr(one, field) for one in encoded], np.int64)
+                for name, field in inputs.items()
             }
             logits = session.run(None, tensors)[0].astype(float)
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -59,10 +105,3 @@ def transformer_classifier(model_dir: str, texts_per_run: int = 32) -> Callable[
         return classify
 
     return load
-
-
-def transformer_scorer(
-    model_dir: str, text_column: str = "text", max_chars: int | None = SCORED_CHARS
-) -> Scorer:
-    """A scorer for any job, backed by the transformer in ``model_dir``."""
-    return model_scorer(transformer_classifier(model_dir), text_column, max_chars, batch_size=1024)

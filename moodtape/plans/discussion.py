@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.jobs.summaries import write_post_sketches
 from moodtape.operators import communities, discussion, estimates, terms
 from moodtape.plans.inputs import Inputs
-from moodtape.workspace import new_folder, store
+from moodtape.workspace import new_folder
 
 
 def prescored_sentiment_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +93,9 @@ def link_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different posts lie behind each coin's observations, from stored daily sketches."""
-    data = Inputs(spark, data_dir)
-    sketches = estimates.daily_post_sketches(data.spread("posts"), data.tagger())
-    return estimates.distinct_posts(store(sketches, new_folder(spark, "sketches"), "daily"))
+    data, output = Inputs(spark, data_dir), new_folder(spark, "summaries")
+    sketches = write_post_sketches(data.spread("posts"), data.tagger(), output)
+    return estimates.distinct_posts(sketches)
 
 
 def sampled_sentiment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def train_sentiment_classifier(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 12, 1)
 ) -> DataFrame:
     """Train a sentiment model on hand-labelled posts, and test it on later ones."""
-    labeled = Inputs(spark, data_dir).table("labeled_posts")
+    labeled = Inputs(spark, data_dir).spread("labeled_posts")
     return sentiment.train_and_test(labeled, cut_off, new_folder(spark, "sentiment-model"))
 
 
@@ -28,8 +28,9 @@ def learned_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per coin and hour, scored by a model trained on all labelled posts."""
     data = Inputs(spark, data_dir)
     path = f"{new_folder(spark, 'sentiment-model')}/model"
-    scorer = sentiment.learned_scorer(sentiment.train_sentiment_model(data.table("labeled_posts"), path))
-    scored = scorer(data.tagger().tagged(with_ingest_hour(data.spread("posts"))))
+    model = sentiment.train_sentiment_model(data.spread("labeled_posts"), path)
+    tagged = data.tagger().tagged(with_ingest_hour(data.spread("posts")))
+    scored = tagged.transform(sentiment.learned_scorer(model))
     hours = scored.groupBy("coin", "ingest_hour").agg(
         F.count("*").alias("observation_count"),
         F.count_if(is_blank("text")).alias("blank_count"),
@@ -63,6 +64,7 @@ def infer_coin_for_untagged(
 
 
 def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes that posts discuss, with their top words, volume and sentiment per coin and day."""
+    """The themes of the posts, with their top words, volume and sentiment per coin and day."""
     data, path = Inputs(spark, data_dir), f"{new_folder(spark, 'topic-model')}/model"
-    return topics.discussion_topics(data.table("posts"), data.table("coins"), data.table("lexicon"), path)
+    posts, coins, lexicon = data.table("posts"), data.table("coins"), data.table("lexicon")
+    return topics.discussion_topics(posts, coins, lexicon, path)

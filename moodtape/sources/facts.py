@@ -1,5 +1,6 @@
 """The Parquet table of hourly facts."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from moodtape.workspace import run_together
 
 _STORED = schemas.record(schemas.FACT, schemas.HOUR_FOLDERS)
 
+log = logging.getLogger(__name__)
+
 
 class FactTable:
     """Facts partitioned by the year, month, day and hour of ``ingest_hour``, and sorted by coin.
@@ -52,6 +55,7 @@ class FactTable:
         for hour in stored.difference(filled):
             folder = f"{self.root}/{PARTITION_FOLDERS.format(hour)}"
             no_rows(self.spark, schemas.FACT).write.mode("overwrite").parquet(folder)
+        log.info("replaced the facts of %d hours in %s", len(hours), self.root)
 
     def _stored_hours(self, hours: Sequence[datetime]) -> set[datetime]:
         by_folder = {PARTITION_FOLDERS.format(hour): hour for hour in hours}

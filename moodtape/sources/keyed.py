@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ MAX_LOADS = 32
 # A base is left alone while it is this many times as large as everything merged after it.
 _BASE_RATIO = 8
 
+log = logging.getLogger(__name__)
+
 
 class _Load(NamedTuple):
     bases: tuple[int, ...]
@@ -107,6 +110,7 @@ class KeyedTable:
 
         merged = (rows if unique else self._one_per_key(rows)).sortWithinPartitions(*self._keys)
         self._schema = store(merged, self.root, _Load(bases, number).folder, replace=True).schema
+        log.info("merged load %d into %s", number, self.root)
         return number
 
     def unused_folders(self) -> list[str]:

@@ -1,5 +1,6 @@
 """The landing zone as Spark writes it: JSON Lines files in folders by source and UTC hour."""
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from moodtape import files, schemas
 from moodtape.defaults import DELIVERY_FILES
-from moodtape.functions.hours import PARTITION_FOLDERS, hours_glob
+from moodtape.functions.hours import PARTITION_FOLDERS, distinct_hours, hours_glob
 from moodtape.functions.object_keys import hour_folders
 from moodtape.functions.times import DAY, HOUR
 from moodtape.sources.layout import clustered, no_rows, replacing_partitions
@@ -23,18 +24,22 @@ _FOLDERS = schemas.record(
 _FILE = schemas.record(
     file_path=schemas.TEXT, file_size=schemas.LONG, file_modification_time=schemas.TIME
 )
+_LINE = schemas.record(value=schemas.TEXT)
 _LONGEST_FOLDER_NAME = 240
 
+log = logging.getLogger(__name__)
+
 
 def new_load() -> str:
     return uuid.uuid4().hex
 
 
 class LandingZone:
-    """``<root>/source=…/year=…/month=…/day=…/hour=…/load=…/`` with many records to a file.
+    """Files of many records, partitioned by source, year, month, day, hour and load.
 
     Each landing is a *load* with a name and folders of its own, so it cannot touch what has landed
-    before. Landing a finished load again does nothing, and an interrupted one is redone.
+    before. Landing a finished load again does nothing. An interrupted one is completed: its whole
+    folders stay as they are, since a stream may have read their files already.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,14 +58,21 @@ class LandingZone:
 
         With the format ``text`` the one remaining column holds finished lines of JSON.
         """
-        finished = f"{self.root}/_finished/{_checked(load)}"
+        started, finished = (f"{self.root}/_{s}/{_checked(load)}" for s in ("started", "finished"))
         if files.exists(self.spark, finished):
+            log.info("load %s has landed in %s before", load, self.root)
             return
         folders = {"source": _folder_name(F.col("source")), **hour_folders(landed_at)}
-        placed = clustered(records.withColumns(folders).drop(landed_at), *folders)
-        writer = replacing_partitions(placed.withColumn("load", F.lit(load)), *_FOLDERS.names)
+        placed = records.withColumns(folders).drop(landed_at)
+        if files.exists(self.spark, started):
+            log.warning("load %s was interrupted, and is now being completed", load)
+            placed = self._still_to_land(placed, load, distinct_hours(records, landed_at))
+        files.touch(self.spark, started)
+        rows = clustered(placed, *folders).withColumn("load", F.lit(load))
+        writer = replacing_partitions(rows, *_FOLDERS.names)
         writer.save(self.root, file_format, compression=compression, ignoreNullFields=False)
         files.touch(self.spark, finished)
+        log.info("landed load %s in %s", load, self.root)
 
     def quarantine(self, rejected: DataFrame, kind: str, load: str) -> None:
         """Keep what a load could not land, beside the zone's sources."""
@@ -90,11 +102,26 @@ class LandingZone:
 
     def hours_of(self, source: str, load: str, among: Sequence[datetime]) -> list[datetime]:
         """Those of the given hours in which a load has files of the source."""
-        hours = ",".join(PARTITION_FOLDERS.format(hour) for hour in among)
-        pattern = f"{self._source_glob(source)}/{{{hours}}}/load={_checked(load)}"
-        found = {"/".join(path.split("/")[-5:-1]) for path in files.glob(self.spark, pattern)}
+        folders = self._folders_of_load(self._source_glob(source), load, among)
+        found = {"/".join(path.split("/")[-5:-1]) for path in folders}
         return [hour for hour in among if PARTITION_FOLDERS.format(hour) in found]
 
+    def _still_to_land(self, placed: DataFrame, load: str, hours: Sequence[datetime]) -> DataFrame:
+        """The records whose folder does not yet hold as many lines as it is due."""
+        folders = self._folders_of_load(f"{files.literal(self.root)}/source=*", load, hours)
+        if not folders:
+            return placed
+        reader = self.spark.read.schema(schemas.record(_LINE, _FOLDERS))
+        lines = reader.option("basePath", self.root).text(list(map(files.literal, folders)))
+        place = ["source", *schemas.HOUR_FOLDERS.names]
+        # At most one row for each of the folders just listed.
+        complete = lines.groupBy(*place).count().intersect(placed.groupBy(*place).count())
+        return placed.join(F.broadcast(complete), place, "left_anti")
+
+    def _folders_of_load(self, sources: str, load: str, hours: Sequence[datetime]) -> list[str]:
+        named = ",".join(PARTITION_FOLDERS.format(hour) for hour in hours)
+        return files.glob(self.spark, f"{sources}/{{{named}}}/load={_checked(load)}")
+
     def _folders(self, source: str, hours: Sequence[datetime] | None) -> list[str]:
         if not files.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no landing zone at {self.root}")

@@ -37,10 +37,11 @@ class LiveFigures:
         return runtime.start(writes, self.root, lambda rows, _: self.put(rows), interval_seconds)
 
     def create(self, snapshots: DataFrame) -> None:
-        """Start from a copy of another store's rows. After a stop, call it again."""
+        """Start from a copy of another store's rows, unless that has been done already."""
         if not self.store.exists():
             self.store.create(snapshots)
-        self._recompute(self.store.read())
+        if self._days.last_load() is None:
+            self._recompute(self.store.read())
 
     def put(self, snapshots: DataFrame) -> None:
         """Upsert snapshots and bring the figures up to date. Doing so twice changes nothing."""

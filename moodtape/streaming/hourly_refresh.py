@@ -1,23 +1,29 @@
-"""Keeping the fact table and the snapshot store current as files of either feed arrive."""
+"""Keeping the fact table and the snapshot store current as files of either feed arrive.
+
+The root is laid out like the hourly job's output. An hour is rebuilt from running totals over all
+its rows so far, so a post is scored only once and no file is too late. Snapshots are stamped with
+the hour's latest arrival, not the clock, so a delivery that is repeated puts the same ones.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from moodtape import schemas
 from moodtape.defaults import DELIVERY_FILES, DELIVERY_SECONDS, POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.numbers import finite
 from moodtape.functions.stats import mood, rounded
-from moodtape.jobs.hourly import write_results
+from moodtape.jobs.hourly import object_quarantine, parsed_feeds, write_results
 from moodtape.operators.hourly import as_snapshots, timed_ticks
 from moodtape.operators.observations import with_ingest_hour
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
-from moodtape.sources.objects import ObjectZone, good_records, holds_objects, parse_objects
+from moodtape.sources.objects import ObjectZone, holds_objects
 from moodtape.streaming import means, runtime
 from moodtape.workspace import temporary
 
@@ -33,34 +39,9 @@ def start_hourly_refresh(
     scorer: Scorer,
     interval_seconds: int | None = DELIVERY_SECONDS,
 ) -> StreamingQuery:
-    """After each delivery, replace the facts of the hours it touched and put their snapshots.
-
-    ``root`` is laid out like the hourly job's output. An hour is rebuilt from running totals over
-    all its rows so far, so a post is scored only once and no file is too late. Snapshots are
-    stamped with the hour's latest arrival, not the clock, so a repeat puts the same ones.
-    """
-    spark = posts.sparkSession
-    combine = {**means.COMBINE, "last_arrival": F.max}
-    totals = KeyedTable(spark, f"{root}/totals", _KEYS, combine=combine)
-
-    def readings(rows: DataFrame, feed: str, value: str, *keys: str) -> DataFrame:
-        labels = F.lit(feed).alias("feed"), finite(value).alias("value")
-        return rows.select("ingest_hour", "coin", "arrived_at", *keys, *labels)
-
-    scores = readings(scorer(tagger.tagged(with_ingest_hour(posts))), "posts", "sentiment_score")
-    prices = readings(timed_ticks(ticks), "ticks", "price_usd", "ts_hour")
-
-    def refresh(delivered: DataFrame, delivery: int) -> None:
-        added = delivered.groupBy(*_KEYS).agg(
-            *means.totals("value"), F.max("arrived_at").alias("last_arrival")
-        )
-        totals.merge(added, delivery, unique=True)
-        hours = distinct_hours(totals.read_load(delivery))
-        with temporary(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
-            write_results(facts, as_snapshots(facts, "last_arrival"), hours, root)
-
-    both = scores.unionByName(prices, allowMissingColumns=True)
-    return runtime.start(both, root, refresh, interval_seconds)
+    """After each delivery, replace the facts of the hours it touched and put their snapshots."""
+    readings = _readings(posts, ticks, tagger, scorer)
+    return runtime.start(readings, root, _refresher(posts.sparkSession, root), interval_seconds)
 
 
 def follow_landing_zone(
@@ -73,18 +54,53 @@ def follow_landing_zone(
     max_files: int = DELIVERY_FILES,
     interval_seconds: int | None = DELIVERY_SECONDS,
 ) -> StreamingQuery:
-    """``start_hourly_refresh`` on the files of a ``LandingZone`` or an ``ObjectZone``."""
+    """Refresh hours from a ``LandingZone``, or from an ``ObjectZone`` with its corrupt files."""
+    if not holds_objects(spark, input_root):
+        zone = LandingZone(spark, input_root)
+        posts = zone.stream(POLLED_POST_SOURCE, schemas.POST, max_files)
+        ticks = zone.stream(PRICE_FEED, schemas.TICK, max_files)
+        return start_hourly_refresh(
+            posts, ticks, root, tagger=tagger, scorer=scorer, interval_seconds=interval_seconds
+        )
 
-    def feed(source: str, schema: StructType) -> DataFrame:
-        if not holds_objects(spark, input_root):
-            return LandingZone(spark, input_root).stream(source, schema, max_files)
-        objects = ObjectZone(spark, input_root).stream(source, max_files)
-        return good_records(parse_objects(objects, schema, source))
+    refresh, quarantine = _refresher(spark, root), object_quarantine(spark, root)
 
-    posts, ticks = feed(POLLED_POST_SOURCE, schemas.POST), feed(PRICE_FEED, schemas.TICK)
-    return start_hourly_refresh(
-        posts, ticks, root, tagger=tagger, scorer=scorer, interval_seconds=interval_seconds
-    )
+    def parse_and_refresh(objects: DataFrame, delivery: int) -> None:
+        with parsed_feeds(objects) as feeds:
+            quarantine.merge(feeds.rejected)
+            refresh(_readings(feeds.posts, feeds.ticks, tagger, scorer), delivery)
+
+    uploads = ObjectZone(spark, input_root)
+    of_posts, of_ticks = (uploads.stream(s, max_files) for s in (POLLED_POST_SOURCE, PRICE_FEED))
+    return runtime.start(of_posts.unionByName(of_ticks), root, parse_and_refresh, interval_seconds)
+
+
+def _readings(posts: DataFrame, ticks: DataFrame, tagger: CoinTagger, scorer: Scorer) -> DataFrame:
+    """Both feeds as one, in which ``value`` is a post's score or a tick's price."""
+
+    def of(rows: DataFrame, feed: str, value: str, *keys: str) -> DataFrame:
+        labels = F.lit(feed).alias("feed"), finite(value).alias("value")
+        return rows.select("ingest_hour", "coin", "arrived_at", *keys, *labels)
+
+    scores = of(scorer(tagger.tagged(with_ingest_hour(posts))), "posts", "sentiment_score")
+    prices = of(timed_ticks(ticks), "ticks", "price_usd", "ts_hour")
+    return scores.unionByName(prices, allowMissingColumns=True)
+
+
+def _refresher(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    combine = {**means.COMBINE, "last_arrival": F.max}
+    totals = KeyedTable(spark, f"{root}/totals", _KEYS, combine=combine)
+
+    def refresh(readings: DataFrame, delivery: int) -> None:
+        added = readings.groupBy(*_KEYS).agg(
+            *means.totals("value"), F.max("arrived_at").alias("last_arrival")
+        )
+        totals.merge(added, delivery, unique=True)
+        hours = distinct_hours(totals.read_load(delivery))
+        with temporary(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
+            write_results(facts, as_snapshots(facts, "last_arrival"), hours, root)
+
+    return refresh
 
 
 def _facts(totals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark runs a delivery again if it stops before the checkpoint is written. Every
 written under the delivery's number, or by key, so that a repeat changes nothing.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -18,11 +19,13 @@ from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.times import date_of
 from moodtape.sources.layout import no_rows, replacing_partitions
 
+log = logging.getLogger(__name__)
+
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = DELIVERY_FILES
 ) -> DataFrame:
-    """The rows of the Parquet files that appear under a folder. None takes all new files at once."""
+    """The rows of the Parquet files that appear under a folder. None takes all files at once."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -49,6 +52,7 @@ def start(
 
 def append_delivery(rows: DataFrame, table: str, delivery: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/delivery={delivery}")
+    log.info("appended delivery %d to %s", delivery, table)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:

@@ -1,10 +1,16 @@
+import shutil
+
 import pytest
 
-from moodtape.cli import main, named_queries
+from moodtape.cli import COMMANDS, main
 from moodtape.jobs.compaction import read_archive
-from tests.rows import assert_rows, rows_of
+from moodtape.plans import hourly_sql, ingest_sql, streams_sql, upkeep_sql
+from moodtape.plans.catalog import named_queries
+from tests.rows import assert_matches_sql, assert_rows, rows_of
 from tests.test_hourly_job import POSTS, TICKS, stored_facts, upload_records
 
+RULES = "--coins @coins --lexicon @lexicon"
+
 
 @pytest.fixture
 def run(spark, data_root, tmp_path):
@@ -17,12 +23,22 @@ def run(spark, data_root, tmp_path):
     return run_line
 
 
+@pytest.fixture
+def assert_exported(spark, run, data_root, tmp_path):
+    """Compare a table under ``~/out``, as ``show`` exports it, with SQL."""
+
+    def compare(stored: str, sql: str) -> None:
+        run(f"show {stored} ~/out --output ~/export")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/export"), sql, f"{data_root}/sf0.001")
+
+    return compare
+
+
 def test_batch_stream_and_single_run_agree_from_polls_to_dashboard(spark, run, tmp_path):
-    rules = "--coins @coins --lexicon @lexicon"
     run("ingest @submissions @quote_payloads ~/zone")
-    run(f"hourly ~/zone ~/batch 2026-01-01T00 2026-01-02T23 {rules}")
-    run(f"follow ~/zone ~/stream --drain {rules}")
-    run(f"run @submissions @quote_payloads ~/other ~/single first {rules}")
+    run(f"hourly ~/zone ~/batch 2026-01-01T00 2026-01-02T23 {RULES}")
+    run(f"follow ~/zone ~/stream --drain {RULES}")
+    run(f"run @submissions @quote_payloads ~/other ~/single first {RULES}")
     facts = rows_of(stored_facts(spark, tmp_path / "batch"))
     assert_rows(stored_facts(spark, tmp_path / "stream"), facts)
     assert_rows(stored_facts(spark, tmp_path / "single"), facts)
@@ -49,7 +65,14 @@ def test_one_hour_of_all_sources_is_compacted(spark, run, tmp_path):
         "land-posts @submissions ~/out",
         "land-quotes @quote_payloads ~/out --compression none --load first",
         "triggers @notifications ~/out",
-        "merge-posts @posts ~/out",
+        "merge-posts @posts ~/out --until 2026-01-01",
+        "put-snapshots @snapshot_writes ~/out",
+        "sketch-posts @posts ~/out",
+        "retain @posts @ticks ~/out --now 2026-01-02 --days 1",
+        "predict-direction @snapshots ~/out 2025-12-21",
+        "predict-upvotes @posts ~/out 2026-01-01",
+        "suggest-coins @posts ~/out 2026-01-01",
+        "topics @posts @lexicon ~/out --count 3",
         "hourly-history @snapshots ~/out",
         "quality @posts @ticks ~/out",
     ],
@@ -59,6 +82,57 @@ def test_the_smaller_commands_write_their_output(run, tmp_path, line):
     assert any(tmp_path.glob("out/**/part-*"))
 
 
+@pytest.mark.parametrize(
+    ("line", "stored", "sql"),
+    [
+        ("triggers @notifications ~/out", "requests", ingest_sql.RECOMPUTE_REQUESTS),
+        ("merge-posts @posts ~/out", "current-posts", upkeep_sql.CURRENT_POSTS),
+        (f"publish @posts @ticks ~/out {RULES}", "facts", hourly_sql.PARTITIONED_FACTS),
+    ],
+    ids=["requests", "current-posts", "facts"],
+)
+def test_a_jobs_table_is_exported_as_plain_parquet(run, assert_exported, line, stored, sql):
+    run(line)
+    assert_exported(stored, sql)
+
+
+STREAMS = {
+    "new-posts": ("posts", "", streams_sql.FIRST_ARRIVALS),
+    "changed-hours": ("notifications", "", streams_sql.HOUR_LEDGER),
+    "quote-prices": ("quote_payloads", "", streams_sql.QUOTED_HOURLY_PRICES),
+    "sliding-sentiment": ("posts", RULES, streams_sql.SLIDING_SENTIMENT),
+    "joined-windows": ("posts ticks", RULES, streams_sql.JOINED_WINDOWS),
+    "figures": ("snapshot_writes", "--start-from @snapshots", streams_sql.CORRECTED_FIGURES),
+    "alerts": ("snapshots", "", streams_sql.FLIP_ALERTS),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_drains_its_inboxes(run, assert_exported, data_root, tmp_path, name):
+    inboxes, options, sql = STREAMS[name]
+    for inbox in inboxes.split():
+        (tmp_path / inbox).mkdir()
+        shutil.copy(f"{data_root}/sf0.001/{inbox}.parquet", tmp_path / inbox)
+    folders = " ".join(f"~/{inbox}" for inbox in inboxes.split())
+    run(f"stream-{name} {folders} ~/out --drain {options}")
+    assert_exported(name, sql)
+
+
+def test_uploaded_post_files_are_scored_as_a_stream(spark, run, tmp_path):
+    upload_records(tmp_path / "zone", POSTS + TICKS)
+    run("stream-scored-records ~/zone ~/out --drain --max-files 6 --lexicon @lexicon")
+    run("show scored-records ~/out --output ~/export")
+    exported = spark.read.parquet(f"{tmp_path}/export")
+    assert_rows(exported.select("object_key"), [(row["object_key"],) for row in POSTS])
+
+
+def test_every_command_explains_itself(capsys):
+    for command in COMMANDS:
+        with pytest.raises(SystemExit, match="0"):
+            main([command.name, "--help"])
+        assert command.purpose.split()[0] in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, data_root, tmp_path, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.jobs import end_to_end, late_hours
+from moodtape.jobs import end_to_end, late_hours, triggers
 from moodtape.jobs.hourly import (
     fact_table,
     object_quarantine,
@@ -198,6 +198,31 @@ def test_only_hours_with_new_arrivals_are_recomputed(spark, feeds, rules, tmp_pa
     assert refresh(feeds[1].union(late)).hours == []
 
 
+def test_each_request_has_its_hour_run_once(spark, landing, rules, tmp_path):
+    requests, output = f"{tmp_path}/requests", f"{tmp_path}/out"
+
+    def announce(batch_id: int, rows: list[dict]) -> None:
+        places = [{"bucket": {"name": "zone"}, "object": {"key": r["object_key"]}} for r in rows]
+        messages = [{"body": json.dumps({"Records": [{"s3": place}]})} for place in places]
+        batch = table(spark, "notifications", [(batch_id, at("23:00"), messages)])
+        triggers.request_recomputes(batch, requests)
+
+    def serve(root=landing):
+        return triggers.serve_requests(spark, requests, root, output, **rules)
+
+    assert serve() == []
+    announce(1, POSTS[:2])
+    announce(2, POSTS[2:4])
+    with pytest.raises(FileNotFoundError):
+        serve(f"{tmp_path}/nowhere")
+    assert serve() == [at("21:00")]
+    announce(1, POSTS[:2])
+    announce(3, POSTS[8:9])
+    assert serve() == [at("22:00")]
+    assert serve() == []
+    assert_rows(stored_facts(spark, output), FACTS)
+
+
 def test_the_whole_application_survives_a_stop_after_every_stage(
     spark, data_root, tmp_path, monkeypatch
 ):

@@ -73,6 +73,18 @@ def test_a_load_that_stopped_before_its_mark_is_redone(spark, polls, tmp_path, m
     assert LandingZone(spark, str(tmp_path)).read("reddit", schemas.POST).count() == 2
 
 
+def test_a_retry_rewrites_only_the_folders_that_are_not_whole(spark, polls, tmp_path):
+    submissions, payloads = polls
+    doubled = submissions.union(submissions.where("id = 'b'"))
+    ingest.land_polls(submissions, payloads, str(tmp_path), load="monday")
+    (tmp_path / "_finished" / "monday.posts").unlink()
+    whole = set(tmp_path.glob("*/*/*/*/hour=21/*/*"))
+    ingest.land_polls(doubled, payloads, str(tmp_path), load="monday")
+    assert set(tmp_path.glob("*/*/*/*/hour=21/*/*")) == whole
+    landed = LandingZone(spark, str(tmp_path)).read("reddit", schemas.POST)
+    assert rows_of(landed, "id") == [("a",), ("b",), ("b",)]
+
+
 def test_the_report_on_subreddit_folders_equals_a_count_of_the_input(spark, awkward_dir):
     folders = defaultdict(list)
     for row in awkward_tables()["submissions"]:

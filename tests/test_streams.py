@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from moodtape.jobs.hourly import snapshot_store
+from moodtape import files
+from moodtape.jobs.hourly import object_quarantine, snapshot_store
 from moodtape.jobs.ingest import land_archive
 from moodtape.plans import streams
 from moodtape.streaming import runtime, windows
 from moodtape.streaming.hourly_refresh import follow_landing_zone
 from moodtape.streaming.replay import replay
 from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, table, tick
-from tests.test_hourly_job import FACTS, POSTS, TICKS, stored_facts, upload_records
+from tests.test_hourly_job import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
 from tests.test_queries import STATED
 
 STREAMS = [query for query in STATED if query.__module__ == streams.__name__]
@@ -88,6 +89,39 @@ def test_a_late_file_in_the_landing_zone_refreshes_only_its_hour(spark, rules, t
     assert added[2:] == restated[3:]
 
 
+def test_a_landing_that_is_retried_reaches_the_stream_once(spark, rules, tmp_path, monkeypatch):
+    zone, output = f"{tmp_path}/zone", f"{tmp_path}/out"
+    feeds = table(spark, "posts", POSTS), table(spark, "ticks", TICKS)
+    touch = files.touch
+
+    def stop_before_finishing(session, mark):
+        if "/_finished/" in mark:
+            raise InterruptedError
+        touch(session, mark)
+
+    def follow():
+        follow_landing_zone(spark, zone, output, interval_seconds=None, **rules).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop_before_finishing)
+        land_archive(*(feed.where(feed.ingest_ts < at("22:00")) for feed in feeds), zone, "monday")
+    follow()
+    land_archive(*feeds, zone, "monday")
+    follow()
+    assert_rows(stored_facts(spark, output), FACTS)
+
+
+def test_following_a_zone_quarantines_its_corrupt_objects(spark, rules, tmp_path):
+    zone, output = tmp_path / "zone", f"{tmp_path}/out"
+    upload_records(zone, POSTS + TICKS)
+    # An error page in place of a tick, made up for the test.
+    key = "raw/coingecko/bitcoin/2025/11/25/21/page.json"
+    upload(zone, key, "<html>busy</html>")
+    follow_landing_zone(spark, str(zone), output, interval_seconds=None, **rules).awaitTermination()
+    assert_rows(stored_facts(spark, output), FACTS)
+    assert_rows(object_quarantine(spark, output).read(), [(key, "corrupt_body", "<html>busy</html>")])
+
+
 def test_sliding_windows_can_be_closed_to_bound_their_state(spark, rules, tmp_path):
     rows = [post("10:00"), post("20:00"), post("10:05", arrived_at=at("23:00"))]
     options = {"length": "15 minutes", "close_after": "2 hours"}

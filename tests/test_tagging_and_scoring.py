@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from moodtape.models.transformer import transformer_classifier
+from moodtape.models import transformer
 from moodtape.operators.observations import conform_posts, newest_posts
 from moodtape.operators.scoring import lexicon_scorer, model_scorer
 from moodtape.operators.tagging import CoinTagger
@@ -80,12 +80,13 @@ def test_a_supplied_model_sees_each_cut_text_once_and_no_blank_one(spark):
     assert_rows(scorer(table(spark, "title string", cases).coalesce(1)), cases)
 
 
-def test_a_transformer_gets_padded_tokens_and_answers_in_the_order_asked(tmp_path, monkeypatch):
+def test_a_transformer_gets_padded_tokens_and_answers_in_order(spark, tmp_path, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     vocabulary = {"[PAD]": 0, "[UNK]": 1, "up": 2, "down": 3}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").write_text("read by the made-up runtime below")
     (tmp_path / "config.json").write_text(json.dumps({"id2label": {0: "NEGATIVE", 1: "POSITIVE"}}))
 
     # A made-up runtime whose logits are the numbers of "down" and of "up".
@@ -98,11 +99,16 @@ def test_a_transformer_gets_padded_tokens_and_answers_in_the_order_asked(tmp_pat
     runtime = SimpleNamespace(SessionOptions=SimpleNamespace, InferenceSession=lambda *_: session)
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
 
-    classify = transformer_classifier(str(tmp_path), texts_per_run=2)()
+    model = transformer.ExportedModel.read(spark, str(tmp_path))
+    classify = transformer.transformer_loader(texts_per_run=2)(*model)
     labels, confidences = zip(*classify(["up and up", "down", "it went up"]))
     assert labels == ("POSITIVE", "NEGATIVE", "POSITIVE")
     assert confidences == pytest.approx([0.880797, 0.731059, 0.731059], abs=1e-6)
 
+    monkeypatch.setattr(transformer, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="at most 100 are shipped"):
+        transformer.ExportedModel.read(spark, str(tmp_path))
+
 
 def test_posts_keep_the_scores_that_they_bring(spark):
     columns = "created_utc string, sentiment string, sentiment_label string, sentiment_score float"
