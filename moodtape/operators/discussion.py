@@ -33,7 +33,7 @@ def prescored_sentiment(posts: DataFrame, tagger: CoinTagger) -> DataFrame:
 
 
 def weighted_sentiment(posts: DataFrame, tagger: CoinTagger, scorer: Scorer) -> DataFrame:
-    """Daily sentiment in which a post weighs 1 plus its upvotes and comments, and the plain mean."""
+    """Daily sentiment in which a post weighs 1 plus its upvotes and comments, beside the mean."""
     current = latest_observations(posts, *TAGGED_COLUMNS, "ingest_ts", "upvotes", "num_comments")
     weight = 1 + F.greatest("upvotes", F.lit(0)) + F.greatest("num_comments", F.lit(0))
     return scorer(tagger.tagged(current)).groupBy("coin", ingest_day()).agg(
@@ -83,6 +83,22 @@ def share_of_voice(posts: DataFrame, tagger: CoinTagger) -> DataFrame:
     return counts.withColumn("share", F.col("mention_count") / of_the_day)
 
 
+def tag_overrides(posts: DataFrame, coins: DataFrame) -> DataFrame:
+    """The posts of a coin's own subreddit that are credited to a coin of higher priority.
+
+    ``share`` is their part of all that subreddit's posts: sentiment that ``home_coin`` never gets.
+    """
+    tagged = CoinTagger(coins).tagged(latest_observations(posts, *TAGGED_COLUMNS))
+    at_home = F.sum("post_count").over(Window.partitionBy("home_coin"))
+    return (
+        tagged.groupBy(F.lower("subreddit").alias("home_coin"), "coin")
+        .agg(F.count("*").alias("post_count"))
+        .join(coins.select(F.col("coin").alias("home_coin")), "home_coin", "left_semi")
+        .withColumn("share", F.col("post_count") / at_home)
+        .where(F.col("coin") != F.col("home_coin"))
+    )
+
+
 def co_mentions(posts: DataFrame, tagger: CoinTagger) -> DataFrame:
     """The coins that posts mention together, with their lift over chance.
 
@@ -160,7 +176,7 @@ def top_posts(posts: DataFrame, tagger: CoinTagger, scorer: Scorer, count: int =
 
 
 def with_true_label(labeled: DataFrame) -> DataFrame:
-    """The posts whose reader's verdict is one of the three labels, lower-cased as ``true_label``."""
+    """The posts whose verdict is one of the three labels, lower-cased as ``true_label``."""
     judged = labeled.withColumn("true_label", F.lower("sentiment"))
     return judged.where(F.col("true_label").isin(SENTIMENT_LABELS))
 

@@ -1,12 +1,25 @@
-"""Rules that the records of the two feeds should keep, and how often they are broken."""
+"""How sound, how punctual and how complete the two feeds are."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.defaults import POLL_SECONDS, POSTS_PER_POLL
 from moodtape.functions.numbers import finite
 from moodtape.functions.text import is_blank
-from moodtape.functions.times import hour_of, parse_time
+from moodtape.functions.times import (
+    HOUR,
+    MINUTE,
+    hour_of,
+    parse_time,
+    period_number,
+    seconds_between,
+)
+from moodtape.operators.observations import latest_observations, with_valid_time
+
+WAIT_MINUTES = (0, 1, 5, 15, 60, 6 * 60, 24 * 60, 48 * 60)
 
 
 def _fails(requirement: Column) -> Column:
@@ -47,3 +60,48 @@ def feed_quality(posts: DataFrame, ticks: DataFrame) -> DataFrame:
         invalid_price=_fails(finite("price_usd") > 0),
     )
     return of_posts.unionByName(of_ticks)
+
+
+def arrival_delays(
+    posts: DataFrame, ticks: DataFrame, wait_minutes: Sequence[int] = WAIT_MINUTES
+) -> DataFrame:
+    """Per feed, what a job would miss that runs so many minutes after the end of each hour."""
+    of_posts, of_ticks = (
+        rows.select(F.lit(feed).alias("feed"), hour_of("ingest_ts").alias("hour"), "arrived_at")
+        for feed, rows in (("posts", posts), ("ticks", ticks))
+    )
+    delay = seconds_between("hour", "arrived_at") - HOUR
+    waits = sorted(set(wait_minutes))
+    missed = F.array(*(F.count_if(delay >= wait * MINUTE) for wait in waits))
+    by_wait = F.map_from_arrays(F.lit(waits), F.col("missed"))
+    return (
+        of_posts.union(of_ticks)
+        .groupBy("feed", "hour")
+        .agg(F.count("*").alias("rows"), missed.alias("missed"))
+        .select("feed", "rows", F.explode(by_wait).alias("wait_minutes", "missed"))
+        .groupBy("feed", "wait_minutes")
+        .agg(
+            F.sum("missed").alias("missed_rows"),
+            F.sum("rows").alias("total_rows"),
+            F.count_if(F.col("missed") > 0).alias("incomplete_hours"),
+            F.count("*").alias("total_hours"),
+        )
+    )
+
+
+def poll_capacity(
+    posts: DataFrame, posts_per_poll: int = POSTS_PER_POLL, poll_seconds: int = POLL_SECONDS
+) -> DataFrame:
+    """Per subreddit, how close the posts written between two polls come to what a poll fetches.
+
+    A poll takes only the newest posts, so an interval that is full has probably lost some.
+    """
+    dated = with_valid_time(latest_observations(posts, "subreddit", "timestamp"), "created_at")
+    subreddit, written = F.lower("subreddit").alias("subreddit"), F.col("count")
+    intervals = dated.groupBy(subreddit, period_number("created_at", poll_seconds)).count()
+    return intervals.groupBy("subreddit").agg(
+        F.sum(written).alias("post_count"),
+        F.count("*").alias("active_intervals"),
+        F.count_if(written >= posts_per_poll).alias("full_intervals"),
+        F.max(written).alias("peak_posts"),
+    )

@@ -32,6 +32,12 @@ def coin_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     return discussion.share_of_voice(data.table("posts"), data.tagger())
 
 
+def subreddit_tag_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts of each coin's own subreddit the priority rule gives to another coin."""
+    data = Inputs(spark, data_dir)
+    return discussion.tag_overrides(data.table("posts"), data.table("coins"))
+
+
 def coin_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coins are discussed together, and how much more often than by chance."""
     data = Inputs(spark, data_dir)

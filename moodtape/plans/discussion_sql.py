@@ -56,6 +56,17 @@ SHARE_OF_VOICE = f"""
     GROUP BY ingest_day, named
 """
 
+TAG_OVERRIDES = f"""
+    SELECT home_coin, coin, count(*) AS post_count, count(*) / any_value(at_home) AS share
+    FROM (
+        SELECT coin, lower(subreddit) AS home_coin,
+            count(*) OVER (PARTITION BY lower(subreddit)) AS at_home
+        FROM {mentioning(LATEST_POSTS)}
+    )
+    WHERE home_coin IN (SELECT coin FROM coins) AND coin <> home_coin
+    GROUP BY home_coin, coin
+"""
+
 CO_MENTIONS = f"""
     WITH mentions AS (
         SELECT *, count(*) OVER (PARTITION BY coin) AS posts

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import correlations, timeseries
+from moodtape.operators import correlations, signals, timeseries
 from moodtape.plans.inputs import Inputs
 
 
@@ -54,3 +54,18 @@ def coin_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_moving_coin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of coins whose prices move together, directly or through other coins."""
     return correlations.co_moving_groups(Inputs(spark, data_dir).history())
+
+
+def market_mood_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many coins are in a good or a bad mood, with their mean score and return."""
+    return signals.market_mood(Inputs(spark, data_dir).history())
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each coin only after positive hours would have earned, after fees."""
+    return signals.backtest(Inputs(spark, data_dir).history())
+
+
+def sentiment_beyond_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each coin's mood predicts its next return once its last return is allowed for."""
+    return signals.added_signal(Inputs(spark, data_dir).history())

@@ -164,3 +164,54 @@ CO_MOVING_GROUPS = f"""
     FROM reached
     GROUP BY coin_key
 """
+
+MARKET_MOOD = f"""
+    WITH {_HOURS_AND_RETURNS}
+    SELECT hour, count(*) AS coin_count,
+        count(*) FILTER (hours.sentiment_score >= 0.2) AS positive_coins,
+        count(*) FILTER (hours.sentiment_score <= -0.2) AS negative_coins,
+        round(avg(hours.sentiment_score), 9) AS sentiment_score, avg(hourly_return) AS mean_return
+    FROM hours LEFT JOIN changes USING (coin_key, hour)
+    GROUP BY hour
+"""
+
+BACKTEST = f"""
+    WITH {_HOURS_AND_RETURNS}, positions AS (
+        SELECT coin_key, hours.hour, hourly_return, (hours.sentiment_score >= 0.2) IS TRUE AS held,
+            held <> lag(held, 1, false) OVER (PARTITION BY coin_key ORDER BY hours.hour) AS traded
+        FROM hours JOIN changes USING (coin_key)
+        WHERE changes.hour = hours.hour + INTERVAL 1 HOUR
+    ), accounts AS (
+        SELECT *, product((1 + held::INT * hourly_return) * (1 - traded::INT * 0.001))
+            OVER (PARTITION BY coin_key ORDER BY hour) AS worth
+        FROM positions
+    )
+    SELECT coin_key, count(*) AS hour_count, count(*) FILTER (held) AS held_hours,
+        count(*) FILTER (traded) AS trade_count, last(worth ORDER BY hour) - 1 AS strategy_return,
+        product(1 + hourly_return) - 1 AS holding_return,
+        max(1 - worth / greatest(peak, 1)) AS max_drawdown
+    FROM (SELECT *, max(worth) OVER (PARTITION BY coin_key ORDER BY hour) AS peak FROM accounts)
+    GROUP BY coin_key
+"""
+
+PARTIAL_CORRELATION = f"""
+    WITH {_HOURS_AND_RETURNS}, residuals AS (
+        SELECT coin_key, x, y, z, x - regr_slope(x, z) OVER own * z AS rest_of_x,
+            y - regr_slope(y, z) OVER own * z AS rest_of_y
+        FROM (
+            SELECT coin_key, changes.sentiment_score AS x, later.hourly_return AS y,
+                changes.hourly_return AS z
+            FROM changes JOIN changes later USING (coin_key)
+            WHERE later.hour = changes.hour + INTERVAL 1 HOUR AND x IS NOT NULL
+        )
+        WINDOW own AS (PARTITION BY coin_key)
+    )
+    SELECT coin_key, count(*) AS hour_count, {pearson("x", "y")} AS correlation,
+        CASE
+            WHEN correlation IS NOT NULL AND min(z) < max(z) THEN corr(rest_of_x, rest_of_y)
+        END AS partial_correlation,
+        partial_correlation * sqrt((count(*) - 3) / (1 - pow(partial_correlation, 2))) AS t_value
+    FROM residuals
+    GROUP BY coin_key
+    HAVING count(*) >= 12
+"""

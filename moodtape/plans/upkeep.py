@@ -8,6 +8,7 @@ from moodtape.jobs.compaction import compact_objects
 from moodtape.jobs.post_table import current_posts, merge_arrivals
 from moodtape.jobs.retention import RetainedFeed
 from moodtape.jobs.summaries import write_feed_quality, write_hourly_history
+from moodtape.operators import quality
 from moodtape.plans.inputs import Inputs
 from moodtape.workspace import new_folder, run_together
 
@@ -20,7 +21,7 @@ def merge_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the landing zone's tiny files into a verified archive, and describe each source's hours."""
+    """Pack the landing zone's tiny files into a verified archive, and describe its hours."""
     objects = Inputs(spark, data_dir).table("raw_objects")
     return compact_objects(objects, f"{new_folder(spark, 'compaction')}/archive")
 
@@ -49,3 +50,14 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     feeds = data.as_stored("posts"), data.as_stored("ticks")
     return write_feed_quality(*feeds, new_folder(spark, "summaries"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows are still missing so long after an hour ends, to choose when to run it."""
+    data = Inputs(spark, data_dir)
+    return quality.arrival_delays(data.table("posts"), data.table("ticks"))
+
+
+def poll_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subreddits write posts faster than a poll of 20 every five minutes can fetch."""
+    return quality.poll_capacity(Inputs(spark, data_dir).table("posts"))

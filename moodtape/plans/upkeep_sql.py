@@ -47,3 +47,26 @@ FEED_QUALITY = f"""
     ))
     GROUP BY ALL
 """
+
+ARRIVAL_DELAYS = f"""
+    SELECT feed, wait_minutes, count(*) FILTER (missed) AS missed_rows, count(*) AS total_rows,
+        count(DISTINCT ingest_hour) FILTER (missed) AS incomplete_hours,
+        count(DISTINCT ingest_hour) AS total_hours
+    FROM (
+        SELECT *, arrived_at >= ingest_hour + to_minutes(60 + wait_minutes) AS missed
+        FROM {_FEEDS}, unnest([0, 1, 5, 15, 60, 360, 1440, 2880]) waits (wait_minutes)
+    )
+    GROUP BY feed, wait_minutes
+"""
+
+POLL_CAPACITY = f"""
+    SELECT subreddit, sum(written)::BIGINT AS post_count, count(*) AS active_intervals,
+        count(*) FILTER (written >= 20) AS full_intervals, max(written) AS peak_posts
+    FROM (
+        SELECT lower(subreddit) AS subreddit, count(*) AS written
+        FROM {LATEST_POSTS}
+        WHERE ts IS NOT NULL
+        GROUP BY lower(subreddit), time_bucket(INTERVAL 5 MINUTES, ts)
+    )
+    GROUP BY subreddit
+"""

@@ -60,6 +60,7 @@ STATED = {
     discussion.sentiment_rollup: discussion_sql.SENTIMENT_ROLLUP,
     discussion.coin_share_of_voice: discussion_sql.SHARE_OF_VOICE,
     discussion.coin_co_mentions: discussion_sql.CO_MENTIONS,
+    discussion.subreddit_tag_overrides: discussion_sql.TAG_OVERRIDES,
     discussion.mention_spikes: discussion_sql.MENTION_SPIKES,
     discussion.top_posts_per_coin_day: discussion_sql.TOP_POSTS,
     discussion.evaluate_lexicon_scorer: discussion_sql.WORD_LIST_CONFUSION,
@@ -99,10 +100,15 @@ STATED = {
     timeseries.price_sentiment_rank_corr: timeseries_sql.RANK_CORRELATION,
     timeseries.coin_return_correlations: timeseries_sql.PAIR_CORRELATIONS,
     timeseries.co_moving_coin_groups: timeseries_sql.CO_MOVING_GROUPS,
+    timeseries.market_mood_index: timeseries_sql.MARKET_MOOD,
+    timeseries.sentiment_backtest: timeseries_sql.BACKTEST,
+    timeseries.sentiment_beyond_momentum: timeseries_sql.PARTIAL_CORRELATION,
     upkeep.merge_latest_posts: upkeep_sql.CURRENT_POSTS,
     upkeep.expire_raw_data: upkeep_sql.EXPIRY_REPORT,
     upkeep.compact_snapshots_hourly: upkeep_sql.HOURLY_SNAPSHOTS,
     upkeep.feed_quality_report: upkeep_sql.FEED_QUALITY,
+    upkeep.arrival_delays: upkeep_sql.ARRIVAL_DELAYS,
+    upkeep.poll_capacity: upkeep_sql.POLL_CAPACITY,
     streams.stream_hourly_refresh: hourly_sql.FACTS,
     streams.stream_file_arrivals: streams_sql.SCORED_FILE_RECORDS,
     streams.stream_changed_hours: streams_sql.HOUR_LEDGER,
