@@ -1,4 +1,4 @@
-"""Commands that train a model on earlier rows, save it, and judge it on later ones."""
+"""Commands that train a model on earlier rows, save it, and test it on later ones."""
 
 from argparse import Namespace
 

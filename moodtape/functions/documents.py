@@ -1,16 +1,24 @@
 """Strict parsing of JSON documents and CSV lines that are held in a text column."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtape.functions.columns import ColumnLike, column
 from moodtape.functions.text import matches
+from moodtape.schemas import LONG, TEXT, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
+def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """The value if it passes the test, else null. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def _whole_document(text: Column, kind: T.DataType) -> Column:
     """``text`` parsed as ``kind`` if all of it is one JSON value, else null.
 
@@ -22,16 +30,16 @@ def _whole_document(text: Column, kind: T.DataType) -> Column:
     """
     seal = F.crc32(text)
     sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    only_seal = T.StructType().add("seal", "long")
-    envelope = T.StructType().add("values", T.ArrayType(kind)).add("seal", "long").add("flaw", "string")
+    only_seal = record(seal=LONG)
+    envelope = record(values=T.ArrayType(kind), seal=LONG, flaw=TEXT)
     is_well_formed = F.from_json(sealed, only_seal, _STANDARD_JSON)["seal"] == seal
 
     def is_intact(parsed: Column) -> Column:
         is_one_value = (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1)
         return is_one_value & (parsed["flaw"].isNull() | is_well_formed)
 
-    intact = F.filter(F.array(F.from_json(sealed, envelope, _STANDARD_JSON)), is_intact)
-    return F.get(F.get(intact, 0)["values"], 0)
+    intact = _only_if(F.from_json(sealed, envelope, _STANDARD_JSON), is_intact)
+    return F.get(intact["values"], 0)
 
 
 def _opens_object(text: Column) -> Column:
@@ -47,12 +55,12 @@ def json_records(text: ColumnLike, kind: T.StructType | T.MapType) -> Column:
     """An array of the records in one JSON object or one array of objects; null for other text."""
     text = column(text)
     as_array = F.when(_opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    all_objects = F.filter(
-        F.array(_whole_document(as_array, T.ArrayType(kind))),
-        lambda records: F.forall(records, lambda item: item.isNotNull())
-        & ((F.size(records) == 1) | ~_opens_object(text)),
-    )
-    return F.get(all_objects, 0)
+
+    def are_records(items: Column) -> Column:
+        was_one_value = (F.size(items) == 1) | ~_opens_object(text)
+        return F.forall(items, lambda item: item.isNotNull()) & was_one_value
+
+    return _only_if(_whole_document(as_array, T.ArrayType(kind)), are_records)
 
 
 def csv_fields(line: ColumnLike) -> Column:

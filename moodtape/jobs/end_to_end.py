@@ -34,6 +34,8 @@ def run_polls(
     polled = distinct_hours(
         submissions.select("polled_at").union(payloads.select("polled_at")), "polled_at"
     )
-    changed = {hour for source, name in loads.items() for hour in zone.hours_of(source, name, polled)}
+    changed = set()
+    for source, name in loads.items():
+        changed.update(zone.hours_of(source, name, polled))
     run_hours(spark, landing_root, output_root, sorted(changed), tagger=tagger, scorer=scorer)
     return coin_figures(normalize_snapshots(snapshot_store(spark, output_root).read()), key="coin")

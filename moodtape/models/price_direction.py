@@ -1,4 +1,4 @@
-"""Predicting from a coin's recent sentiment and returns whether its price rises in the next hour."""
+"""Predicting from a coin's recent sentiment and returns whether its price is about to rise."""
 
 from datetime import datetime
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.columns import null
 from moodtape.functions.stats import mean_score
-from moodtape.functions.text import full_text, words
+from moodtape.functions.text import NOT_SPACE, full_text, words
 from moodtape.operators.discussion import ingest_day
 from moodtape.operators.observations import latest_observations
 from moodtape.operators.scoring import lexicon_scorer
@@ -17,7 +17,9 @@ from moodtape.operators.tagging import TAGGED_COLUMNS, CoinTagger, coin_words
 from moodtape.operators.word_lookup import without_words
 from moodtape.workspace import materialize
 
-TOPIC_COUNT = 10
+# More than there are likely to be: a spare topic stays nearly empty, while too few merge themes.
+TOPIC_COUNT = 20
+
 VOCABULARY_SIZE = 2**15
 
 # A word in more than this share of the posts is filler rather than a theme.
@@ -37,14 +39,15 @@ def discussion_topics(
 ) -> DataFrame:
     """Each theme's top words, with its number of posts and their sentiment per coin and day.
 
-    Every post counts once, for its strongest theme, and untagged posts have a null coin. Coin names
-    and sentiment words are hidden from the model, so a theme is neither a coin nor a mood. Posts
-    with no telling word have a null topic.
+    Every post counts once, for its strongest theme, and untagged posts have a null coin. Links,
+    coin names and sentiment words are hidden from the model, so a theme is neither a coin nor a
+    mood. Posts with no telling word have a null topic.
     """
     current = latest_observations(posts, *TAGGED_COLUMNS, "ingest_ts")
     scored = lexicon_scorer(lexicon)(CoinTagger(coins).tag(current))
     hidden = coin_words(coins).union(lexicon.select("word"))
-    worded = without_words(scored, words(full_text(), min_length=3), hidden, "words")
+    prose = F.regexp_replace(full_text(), f"https?://{NOT_SPACE}*", "")
+    worded = without_words(scored, words(prose, min_length=3), hidden, "words")
     telling = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
     documents = materialize(
         telling.transform(worded).select("coin", ingest_day(), "sentiment_score", "terms")
@@ -70,7 +73,7 @@ def _with_topics(
     if not vocabulary:
         return documents.withColumns({"topic": null("int"), "top_words": null("string")})
 
-    vectors = materialize(counter.transform(documents).drop("terms"))
+    vectors = counter.transform(documents).drop("terms")
     # Together the mini-batches are at least as large as the corpus.
     batch_share = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / post_count))
     model = LDA(

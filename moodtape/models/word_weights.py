@@ -24,7 +24,7 @@ def word_weight_classifier(lexicon: DataFrame) -> Callable[[], Classifier]:
     def load() -> Classifier:
         separators: dict[int, str] = {}
 
-        def judge(text: str) -> tuple[str, float]:
+        def verdict(text: str) -> tuple[str, float]:
             words = text.translate(separators).lower().split()
             total = math.fsum(weights[word] for word in words if word in weights)
             label = "POSITIVE" if total > 0 else "NEGATIVE" if total < 0 else "NEUTRAL"
@@ -32,7 +32,7 @@ def word_weight_classifier(lexicon: DataFrame) -> Callable[[], Classifier]:
 
         def classify(texts: list[str]) -> list[tuple[str, float]]:
             separators.update({ord(c): c if c.isalpha() else " " for c in set("".join(texts))})
-            return [judge(text) for text in texts]
+            return [verdict(text) for text in texts]
 
         return classify
 

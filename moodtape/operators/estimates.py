@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.stats import rounded
@@ -49,7 +49,8 @@ def upvote_quantiles(
     posts: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each subreddit's valid upvotes, from summaries merged across tasks."""
-    quantiles = F.percentile_approx("upvotes", [p / 100 for p in percentiles], round(1 / rank_error))
+    shares = [percentile / 100 for percentile in percentiles]
+    quantiles = F.percentile_approx("upvotes", shares, round(1 / rank_error))
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), F.col("quantiles"))
     return (
         posts.where(F.col("upvotes") >= 0)
@@ -68,12 +69,15 @@ def draw_sample(files: DataFrame, keys: Sequence[str], size: int, seed: int) ->
     on partitioning. A file's waits are generated shortest first, from the gaps between exponential
     order statistics; it thus needs only ``size`` of them, however many copies it has.
     """
-    entries = files.withColumn("turn", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "object_key", "turn"), 11)
-    gap = -F.log((bits + 1) / 2**53) / (F.col("copies") - F.col("turn") + 1)
-    waits = entries.withColumn(
-        "wait", F.sum(gap).over(Window.partitionBy(*keys, "object_key").orderBy("turn"))
-    )
+
+    def gap(turn: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "object_key", turn), 11)
+        return -F.log((bits + 1) / 2**53) / (F.col("copies") - turn + 1)
+
+    turns = F.sequence(F.lit(1), F.least("copies", F.lit(size)))
+    so_far = F.sequence(F.lit(1), "turn")
+    wait = F.aggregate(so_far, F.lit(0.0), lambda waited, turn: waited + gap(turn))
+    waits = files.withColumn("turn", F.explode(turns)).withColumn("wait", wait)
     winners = top_rows(waits, keys, ["wait", "object_key", "turn"], size)
     return winners.groupBy(*keys, "object_key").agg(F.count("*").alias("drawn"))
 

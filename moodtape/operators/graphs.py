@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_oriented(edges))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
@@ -69,7 +69,10 @@ def page_rank(
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
     shares = join_lookup(edges, outgoing, ["source"]).select("source", "target", share)
-    routes = SaltedRows(materialize(shares.toDF("node", "target", "share")), ["node"])
+    stored = materialize(shares.toDF("node", "target", "share"))
+    # Each wave is both kept and pushed on. Spark would add this filter to the second use only, and
+    # then no longer see that the two can share one shuffle.
+    routes = SaltedRows(stored.where(F.col("target").isNotNull()), ["node"])
 
     def pushed(wave: DataFrame) -> DataFrame:
         arriving = routes.join(wave).groupBy(F.col("target").alias("node"))

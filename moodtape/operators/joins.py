@@ -32,7 +32,8 @@ def join_lookup(
     """Inner- or left-join ``rows`` to a derived table that has one row per key.
 
     The lookup is written out first, so its size is known before the large side is touched. Within
-    the session's broadcast threshold it is broadcast; beyond it, hot keys are salted.
+    the session's broadcast threshold it is broadcast; beyond it, hot keys are salted. Rows that are
+    themselves within that threshold need neither.
     """
     if fits_one_task(rows):
         return rows.join(lookup, list(keys), how)

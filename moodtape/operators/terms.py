@@ -24,8 +24,9 @@ def trending_terms(
         .agg(F.count("*").alias("post_count"))
     )
     day_before = Window.partitionBy("coin", "term").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    previous_count = F.coalesce(F.sum("post_count").over(day_before), F.lit(0))
     candidates = (
-        daily.withColumn("previous_count", F.coalesce(F.sum("post_count").over(day_before), F.lit(0)))
+        daily.withColumn("previous_count", previous_count)
         .where(F.col("post_count") >= min_posts)
         .withColumn("growth", (F.col("post_count") + 1) / (F.col("previous_count") + 1))
     )

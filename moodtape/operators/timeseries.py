@@ -22,7 +22,7 @@ _HALF_LIVES_PER_ERA = 256
 
 
 def hourly_history(history: DataFrame) -> DataFrame:
-    """Each coin's last snapshot of every hour, so that an often rerun hour weighs like any other."""
+    """Each coin's last snapshot of every hour, so that an often rerun hour weighs no more."""
     hours = history.groupBy("coin_key", hour_of("ts").alias("hour")).agg(
         last_snapshot("ts", *schemas.MEASURES.names).alias("last"), F.count("*").alias("run_count")
     )
@@ -146,7 +146,7 @@ def rolling_correlation(history: DataFrame, window_hours: int = 168) -> DataFram
 
 
 def regimes(history: DataFrame) -> DataFrame:
-    """Each coin's unbroken stretches of clock hours with one mood, and what the price did in them."""
+    """Each coin's unbroken stretches of clock hours with one mood, and their price changes."""
     scored = clock_hours(history).dropna(subset=["sentiment_score"]).withColumn("mood", mood())
     # Along consecutive hours of one mood, the hour and the row number rise together.
     same_mood = Window.partitionBy("coin_key", "mood").orderBy("hour_number")
@@ -203,6 +203,8 @@ def smoothed_scores(history: DataFrame, half_life_seconds: int = 6 * HOUR) -> Da
         history.where(score.isNotNull())
         .select("coin_key", *SNAPSHOT_ORDER, score)
         .withColumn("block", period_start("ts", min(BLOCK_SECONDS, half_life_seconds)))
+        # The join below implies this filter. Stated here, both its sides share one shuffle.
+        .where(F.col("block").isNotNull())
         .withColumn("grown", share * score / kept("block", "ts"))
         .withColumn("alone", F.sum("grown").over(block_so_far) * kept("block", "ts"))
     )

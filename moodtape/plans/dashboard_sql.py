@@ -92,6 +92,7 @@ RECENT_SNAPSHOTS = f"""
         row_number() OVER (PARTITION BY coin_key ORDER BY {SNAPSHOT_ORDER})::INT AS position,
         coin, ts, {_MEASURES}
     FROM (
-        FROM {HISTORY} QUALIFY row_number() OVER (PARTITION BY coin_key ORDER BY {NEWEST_FIRST}) <= 500
+        FROM {HISTORY}
+        QUALIFY row_number() OVER (PARTITION BY coin_key ORDER BY {NEWEST_FIRST}) <= 500
     )
 """

@@ -124,7 +124,8 @@ TRENDING_TERMS = rf"""
     WITH daily AS (
         SELECT coin, ingest_day AS day, term, count(DISTINCT id) AS post_count
         FROM (
-            SELECT *, unnest(regexp_extract_all(lower(concat(title, ' ', text)), '\p{{L}}+')) AS term
+            SELECT *,
+                unnest(regexp_extract_all(lower(concat(title, ' ', text)), '\p{{L}}+')) AS term
             FROM {tagged(FIRST_POSTS)}
         )
         WHERE length(term) >= 3
@@ -234,10 +235,11 @@ LINK_CAMPAIGNS = f"""
         FROM reached JOIN neighbours ON reached.other = neighbours.link
     ), members AS (
         SELECT *, row_number() OVER (PARTITION BY id) = 1 AS is_first
-        FROM uses JOIN (SELECT link, min(other) AS component FROM reached GROUP BY link) USING (link)
+        FROM uses
+        JOIN (SELECT link, min(other) AS component FROM reached GROUP BY link) USING (link)
     )
-    SELECT min(id) AS group_id, count(DISTINCT id) AS post_count, count(DISTINCT link) AS link_count,
-        count(DISTINCT subreddit) AS subreddit_count,
+    SELECT min(id) AS group_id, count(DISTINCT id) AS post_count,
+        count(DISTINCT link) AS link_count, count(DISTINCT subreddit) AS subreddit_count,
         round(avg(sentiment_score) FILTER (is_first), 9) AS sentiment_score
     FROM members
     GROUP BY component

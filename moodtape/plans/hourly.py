@@ -23,7 +23,8 @@ from moodtape.workspace import new_folder, run_together
 def sentiment_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's hourly sentiment beside its average price, straight from the tables."""
     data = Inputs(spark, data_dir)
-    return hourly.hourly_facts(data.spread("posts"), data.table("ticks"), data.tagger(), data.scorer())
+    posts, ticks = data.spread("posts"), data.table("ticks")
+    return hourly.hourly_facts(posts, ticks, data.tagger(), data.scorer())
 
 
 def sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFrame:

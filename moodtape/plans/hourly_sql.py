@@ -113,7 +113,8 @@ JOIN_COVERAGE = f"""
             WHEN tick_count = 0 THEN 'no_price' WHEN observation_count = 0 THEN 'no_posts'
             ELSE 'matched'
         END AS status,
-        CASE status WHEN 'matched' THEN count(DISTINCT date_trunc('hour', ts)) ELSE 0 END AS fact_rows
+        CASE status WHEN 'matched' THEN count(DISTINCT date_trunc('hour', ts)) ELSE 0 END
+            AS fact_rows
     FROM (
         SELECT coin, ingest_hour, ts FROM {TICKS} WHERE coin IS NOT NULL AND ts IS NOT NULL
         UNION ALL

@@ -47,7 +47,8 @@ QUOTE_BATCHES = f"""
 """
 
 _PLACED_OBJECTS = f"""(
-    SELECT object_key, body, {key_hour("object_key")} AS ingest_hour, {json_objects("body")} AS records
+    SELECT object_key, body, {key_hour("object_key")} AS ingest_hour,
+        {json_objects("body")} AS records
     FROM raw_objects
     WHERE ingest_hour IS NOT NULL
 )"""
@@ -71,7 +72,8 @@ POST_FILE_RECORDS = f"""
 
 PRICE_FILE_RECORDS = f"""
     WITH files AS (
-        SELECT * FROM {_PLACED_OBJECTS} WHERE regexp_matches(object_key, '^raw/(crypto/)?coingecko/')
+        SELECT * FROM {_PLACED_OBJECTS}
+        WHERE regexp_matches(object_key, '^raw/(crypto/)?coingecko/')
     )
     SELECT object_key, ingest_hour, record ->> 'coin' AS coin,
         {number("json_extract(record, '$.price_usd')::VARCHAR")} AS price_usd,

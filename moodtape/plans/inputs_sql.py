@@ -66,7 +66,8 @@ def json_objects(body: str) -> str:
         WHEN NOT json_valid({body}) THEN NULL
         WHEN json_type({body}) = 'OBJECT' THEN [{body}::JSON]
         WHEN json_type({body}) = 'ARRAY'
-            AND list_has_all(['OBJECT'], json_type({body}, '$[*]')) THEN json_extract({body}, '$[*]')
+            AND list_has_all(['OBJECT'], json_type({body}, '$[*]'))
+            THEN json_extract({body}, '$[*]')
     END"""
 
 
@@ -76,8 +77,9 @@ def mentioning(rows: str) -> str:
         SELECT * EXCLUDE (tracked, search), mentioned[1] AS coin FROM (
             SELECT *, [
                 c.coin FOR c IN tracked
-                IF c.coin = lower(subreddit)
-                    OR len([a FOR a IN c.aliases IF a <> '' AND contains(search, ' ' || a || ' ')]) > 0
+                IF c.coin = lower(subreddit) OR len([
+                    a FOR a IN c.aliases IF a <> '' AND contains(search, ' ' || a || ' ')
+                ]) > 0
             ] AS mentioned
             FROM (SELECT *, lower(concat(' ', title, ' ', text, ' ')) AS search FROM {rows}),
                 (SELECT list(coins ORDER BY priority, coin) AS tracked FROM coins)
@@ -117,7 +119,8 @@ def _landed(table: str) -> str:
     return f"""(
         SELECT *, date_trunc('hour', ingest_ts) AS ingest_hour, ingest_ts::DATE AS ingest_day
         FROM (
-            SELECT * REPLACE ({clock("ingest_ts")} AS ingest_ts, {clock("arrived_at")} AS arrived_at),
+            SELECT * REPLACE ({clock("ingest_ts")} AS ingest_ts,
+                {clock("arrived_at")} AS arrived_at),
                 {valid_time("timestamp")} AS ts
             FROM {table}
         )

@@ -35,11 +35,12 @@ def conform_post_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live and archived posts, which name their time, votes and label differently, as one table."""
     data = Inputs(spark, data_dir)
     shared = ["id", "subreddit", "created_at", "ts_hour", "upvotes", *_VERDICT]
-    live, archived = (
-        observations.conform_posts(data.as_stored(name)).select(F.lit(name).alias("origin"), *shared)
-        for name in ("posts", "labeled_posts")
-    )
-    return live.unionByName(archived)
+
+    def conformed(table: str) -> DataFrame:
+        rows = observations.conform_posts(data.as_stored(table))
+        return rows.select(F.lit(table).alias("origin"), *shared)
+
+    return conformed("posts").unionByName(conformed("labeled_posts"))
 
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ UPVOTE_GROWTH = f"""
             / nullif((epoch_us(max(ingest_ts)) - epoch_us(min(ingest_ts))) / 3600e6, 0)
             AS upvotes_per_hour
     FROM (
-        SELECT *, upvotes - lag(upvotes) OVER {_BY_POST} AS jump FROM {_SIGHTINGS} WHERE upvotes >= 0
+        SELECT *, upvotes - lag(upvotes) OVER {_BY_POST} AS jump
+        FROM {_SIGHTINGS} WHERE upvotes >= 0
     )
     GROUP BY id
     HAVING count(*) >= 2

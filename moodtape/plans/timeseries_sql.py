@@ -80,7 +80,8 @@ MOOD_REGIMES = f"""
             THEN last(price_usd ORDER BY hour) / first(price_usd ORDER BY hour) - 1
         END AS price_change
     FROM (
-        SELECT *, max(hour) FILTER (is_start) OVER (PARTITION BY coin_key ORDER BY hour) AS start_hour
+        SELECT *,
+            max(hour) FILTER (is_start) OVER (PARTITION BY coin_key ORDER BY hour) AS start_hour
         FROM starts
     )
     GROUP BY coin_key, start_hour, mood
@@ -93,7 +94,8 @@ RETURN_REGRESSION = f"""
             WHEN min(x) = max(x) THEN NULL WHEN min(y) = max(y) THEN 0 ELSE regr_slope(y, x)
         END AS slope,
         CASE
-            WHEN min(x) = max(x) THEN NULL WHEN min(y) = max(y) THEN min(y) ELSE regr_intercept(y, x)
+            WHEN min(x) = max(x) THEN NULL WHEN min(y) = max(y) THEN min(y)
+            ELSE regr_intercept(y, x)
         END AS intercept,
         pow({pearson("x", "y")}, 2) AS r_squared
     FROM (

@@ -3,7 +3,8 @@
 from moodtape.plans.inputs_sql import HOURLY_HISTORY, LATEST_POSTS, OBSERVATIONS, TICKS, blank
 
 CURRENT_POSTS = f"""
-    SELECT id, title, text, subreddit, upvotes, num_comments, first_seen, last_seen, observation_count
+    SELECT id, title, text, subreddit, upvotes, num_comments, first_seen, last_seen,
+        observation_count
     FROM {LATEST_POSTS} JOIN (
         SELECT id, min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen,
             count(DISTINCT object_key) AS observation_count
@@ -42,8 +43,8 @@ FEED_QUALITY = f"""
                 AS invalid_price
         FROM {_FEEDS}
     ) UNPIVOT (broken FOR rule IN (
-        invalid_time, late_file, repeated_row, missing_id, blank_text, invalid_upvotes, missing_coin,
-        invalid_price
+        invalid_time, late_file, repeated_row, missing_id, blank_text, invalid_upvotes,
+        missing_coin, invalid_price
     ))
     GROUP BY ALL
 """

@@ -13,7 +13,8 @@ _EXPORTED_FIELDS = rf"""(
         ] AS cells
         FROM (
             SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
-            FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS lines FROM files WHERE NOT is_json)
+            FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS lines FROM files)
+            WHERE NOT is_json
         )
         WHERE line <> '' OR place = 1
     )
@@ -22,7 +23,9 @@ _EXPORTED_FIELDS = rf"""(
     FROM files WHERE is_json
     UNION ALL
     SELECT dataset, file_path, 'csv', false,
-        to_json(map(header.cells, [nullif(line.cells[i + 1], '') FOR i IN range(len(header.cells))]))
+        to_json(
+            map(header.cells, [nullif(line.cells[i + 1], '') FOR i IN range(len(header.cells))])
+        )
     FROM cells header JOIN cells line USING (dataset, file_path)
     WHERE header.place = 1 AND line.place > 1
 )"""
@@ -71,7 +74,8 @@ DATASET_FIGURES = rf"""
         END AS status,
         field AS upvote_column_used, count(file_path) AS total_posts, {_VOTE_FIGURES}
     FROM (
-        SELECT *, {number("(fields ->> field)")} AS votes FROM chosen LEFT JOIN records USING (dataset)
+        SELECT *, {number("(fields ->> field)")} AS votes
+        FROM chosen LEFT JOIN records USING (dataset)
     )
     GROUP BY dataset, field
 """

@@ -78,7 +78,8 @@ def export_records(exports: DataFrame, file_format: str | None = None) -> DataFr
     if file_format is None:
         is_json = json_records("body", T.StructType().add("id", T.StringType())).isNotNull()
         detected = F.when(F.bool_or(is_json), "json").otherwise("csv").alias("format")
-        records = join_lookup(records, exports.groupBy("dataset").agg(detected), ["dataset", "format"])
+        formats = exports.groupBy("dataset").agg(detected)
+        records = join_lookup(records, formats, ["dataset", "format"])
     elif file_format in FORMATS:
         records = records.where(F.col("format") == file_format)
     else:

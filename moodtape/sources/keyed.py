@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtape import files
+from moodtape.sources.layout import fits_one_task, input_bytes
 from moodtape.workspace import store
 
 MAX_LOADS = 32
 
 # A base is left alone while it is this many times as large as everything merged after it.
-_BASE_RATIO = 8
+_BASE_RATIO = 5
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,9 @@ class KeyedTable:
         loads = self._loads()
         if not loads:
             raise FileNotFoundError(f"there is no keyed table at {self.root}")
-        rows = self._scan(loads) if len(loads) == 1 else self._one_per_key(self._scan(loads))
+        rows = self._scan(loads[:1])
+        if len(loads) > 1:
+            rows = self._overlaid(rows, self._scan(loads[1:]))
         return rows if with_loads else rows.drop("first_load", "last_load")
 
     def read_load(self, number: int) -> DataFrame:
@@ -124,6 +127,16 @@ class KeyedTable:
             if load.folder not in in_use and load.number < loads[-1].number
         ]
 
+    def _overlaid(self, base: DataFrame, newer: DataFrame) -> DataFrame:
+        """Both as one table. Where few keys have changed, the rest of the base is not shuffled."""
+        if not fits_one_task(newer) or input_bytes(base) < _BASE_RATIO * input_bytes(newer):
+            return self._one_per_key(base.unionByName(newer))
+        # As fields of a struct, null keys match like any other value.
+        key = F.struct(*self._keys)
+        changed, is_changed = F.broadcast(newer.select(key.alias("_key"))), key == F.col("_key")
+        contested = base.join(changed, is_changed, "left_semi").unionByName(newer)
+        return base.join(changed, is_changed, "left_anti").unionByName(self._one_per_key(contested))
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         replaced = [name for name in rows.columns if name not in (*self._keys, *self._combine)]
         totals = [function(name).alias(name) for name, function in self._combine.items()]

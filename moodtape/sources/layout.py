@@ -1,9 +1,10 @@
 """Choosing how rows are spread over tasks, for inputs from kilobytes to terabytes."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodtape.functions.columns import null
+
 # Spark does not cut a scan into pieces smaller than this, its default cost of opening a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -11,7 +12,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _FASTER_THAN_A_SHUFFLE_BYTES = 100_000
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """Spark's own figure for the size of the files behind ``rows``; huge where it has none."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
@@ -27,18 +28,18 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so small that no key of theirs can be too hot."""
-    return _input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether the files behind ``rows`` are within the session's broadcast threshold."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too few bytes to give every other core a split."""
-    return _input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES / 2
+    return input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES / 2
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row; leave a large one."""
-    is_worth_it = is_small(rows) and _input_bytes(rows) > _FASTER_THAN_A_SHUFFLE_BYTES
+    is_worth_it = is_small(rows) and input_bytes(rows) > _FASTER_THAN_A_SHUFFLE_BYTES
     return rows.repartition(_cores(rows)) if is_worth_it else rows
 
 
@@ -59,4 +60,4 @@ def replacing_partitions(rows: DataFrame, *partitions: str) -> DataFrameWriter:
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.range(0).select([null(field.dataType).alias(field.name) for field in schema])

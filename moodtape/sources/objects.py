@@ -73,7 +73,7 @@ class ObjectZone:
 
 
 def read_whole_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """``path`` below ``root``, ``modified_at`` and ``body`` of the non-empty files in the folders."""
+    """``path`` below ``root``, ``modified_at`` and ``body`` of the folders' non-empty files."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     stored = reader.load([files.literal(folder) for folder in folders])
     return _as_text(stored, files.qualified(spark, root).rstrip("/"))

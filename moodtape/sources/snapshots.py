@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.functions.columns import null
 from moodtape.operators.dashboard import REQUIRED_COLUMNS
 from moodtape.sources.keyed import KeyedTable
 
@@ -51,7 +52,7 @@ class SnapshotStore:
 def _as_stored(snapshots: DataFrame) -> DataFrame:
     schemas.require_columns(snapshots, REQUIRED_COLUMNS, "the snapshots")
     absent = {"price_sample_count", "write_id"} - set(snapshots.columns)
-    filled = snapshots.withColumns({name: F.lit(None).cast("long") for name in absent})
+    filled = snapshots.withColumns({name: null("long") for name in absent})
     return filled.select(*COLUMNS, "write_id")
 
 

@@ -53,7 +53,7 @@ def start_sliding_sentiment(
     table = _sliding_table(posts.sparkSession, root)
 
     def update(rows: DataFrame, _delivery: int) -> None:
-        # Left unnumbered, so that a repeat is not skipped: reading the rows is what saves the state.
+        # Unnumbered, so that a repeat is not skipped: reading the rows is what saves the state.
         table.merge(rows, unique=True)
 
     return runtime.start(changed, root, update, interval_seconds, "update")

@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a long-lived stream leaves nothing behind."""
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
     folder = files.OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "step")
     try:
         yield store(rows, folder.path, "rows")

@@ -1,4 +1,4 @@
-"""Small tables drawn from awkward values. All of it, corrupt text included, is made up for tests."""
+"""Small tables of awkward values. All of it, corrupt text included, is made up for tests."""
 
 import json
 import math
@@ -25,17 +25,23 @@ PIECES = [
     *["http://a.example", "https://b.example/1,", "https://c.example", "HTTP://d.example"],
     "x" * 500,
 ]
-GAPS = [" ", " ", " ", " ", "\n", " ", "  ", "\t"]
-BLANKS = [None, "", " \t\n", " 　", "[removed]"]
+GAPS = [" ", " ", " ", " ", "\n", "\u00a0", "  ", "\t"]
+BLANKS = [None, "", " \t\n", "\u00a0\u3000", "[removed]"]
 SUBREDDITS = ["Bitcoin", "bitcoin", "dogecoin", "silent", " Alpha", "a/b=%ü*", "btc", "", None]
+TICKED_COINS = ["bitcoin", "bitcoin", "Bitcoin", "ethereum", "dogecoin", "", None]
+ODD_IDS = [None, "", "😀", "\uffff"]
 BAD_TIMES = [None, "", "soon", "2025-02-30T00:00:00", "2025-12-31", "2025-12-31T24:00:00"]
 BAD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1e999", " 1", "1d", "0x1p3"]
 BAD_BODIES = [
     *["", " \n", "<html>", "null", "3", '"text"', "[]", "{}", "[1]", "[{},null]", "[[{}]]"],
-    *['{"id":"a"} x', '{"id":"a"}\n{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '[{"id":"a"}'],
+    *['{"id":"a"} x', '{"id":"a"}\n{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}"],
+    '[{"id":"a"}',
 ]
 BAD_FOLDERS = ["manual", "2026/02/30/01", "2026/01/01/24", "2026/1/1/1", "12026/01/01/01"]
-COIN_SPELLINGS = ["bitcoin", " Bitcoin\t", " BITCOIN", "ethereum", "ab_c-d2x", "peg", "silent", " "]
+COIN_SPELLINGS = [
+    *["bitcoin", " Bitcoin\t", "\u00a0BITCOIN"],
+    *["ethereum", "ab_c-d2x", "peg", "silent", " "],
+]
 
 
 class _Draw(random.Random):
@@ -47,7 +53,8 @@ class _Draw(random.Random):
         return self.sometimes("".join(piece + self.choice(GAPS) for piece in pieces)[:-1], BLANKS)
 
     def moment(self) -> datetime:
-        hour = at("2025-12-30 11:00") + timedelta(hours=self.choice([0, 1, 2, 7, 24, 25, 36, 37, 38]))
+        hours = self.choice([0, 1, 2, 7, 24, 25, 36, 37, 38])
+        hour = at("2025-12-30 11:00") + timedelta(hours=hours)
         return hour + timedelta(seconds=self.choice([0, 0.25, 900, 1800, 1800.5, 3599.999999]))
 
     def time_text(self, moment: datetime) -> str | None:
@@ -67,8 +74,9 @@ class _Draw(random.Random):
         return [place | record] * self.choice([1, 1, 1, 3])
 
     def post(self) -> dict:
+        ids = ["hot", f"p{self.randrange(150)}", self.sometimes(f"q{self.random()}", ODD_IDS)]
         return {
-            "id": self.choice(["hot", f"p{self.randrange(150)}", self.sometimes(f"q{self.random()}", [None, "", "😀", "￿"])]),
+            "id": self.choice(ids),
             "title": self.sometimes(self.choice(["btc", "doge"]), [None, "", self.text()]),
             "text": self.text(),
             "subreddit": self.choice(SUBREDDITS),
@@ -80,7 +88,7 @@ class _Draw(random.Random):
     def tick(self) -> dict:
         price = self.choice([10.0, 10.5, 11.0, 1e-7, 250.0, 12.0])
         return {
-            "coin": self.choice(["bitcoin", "bitcoin", "Bitcoin", "ethereum", "dogecoin", "", None]),
+            "coin": self.choice(TICKED_COINS),
             "price_usd": self.sometimes(price, [None, 0.0, -1.0, math.nan, math.inf]),
             "timestamp": self.time_text(self.moment()),
         }
@@ -98,7 +106,8 @@ class _Draw(random.Random):
     def raw_object(self) -> tuple:
         source = self.choice(
             ["reddit/cryptocurrency"] * 3
-            + ["reddit/other", "coingecko/bitcoin", "coingecko", "crypto/coingecko", "elsewhere", ""]
+            + ["reddit/other", "coingecko/bitcoin", "coingecko", "crypto/coingecko"]
+            + ["elsewhere", ""]
         )
         body = self.body(self.post if "reddit" in source else self.tick)
         return self.key(source, self.moment()), self.moment(), body
@@ -125,7 +134,8 @@ class _Draw(random.Random):
         def message():
             text = json.dumps({"Records": [entry() for _ in range(self.randrange(3))]})
             body = self.sometimes(text, [*BAD_BODIES, None, f"[{text}]", '{"Records": 1}'])
-            return self.sometimes({"message_id": self.choice([None, "m1", "m2"]), "body": body}, [None])
+            message_id = self.choice([None, "m1", "m2"])
+            return self.sometimes({"message_id": message_id, "body": body}, [None])
 
         return self.sometimes([message() for _ in range(self.randrange(8))], [None])
 
@@ -134,9 +144,10 @@ class _Draw(random.Random):
         moment = at("2025-12-19 00:00") + timedelta(hours=hour, seconds=self.choice([0, 1, 3599.5]))
         price = 0.1 if coin == "peg" else 1000 * (2 + math.sin(hour)) + self.choice([0.125, 2.675])
         score = self.choice([0.2, -0.2, 0.0, -0.001, 0.125, 1.0, round(self.uniform(-1, 1), 3)])
+        moment = self.sometimes(moment, [moment - timedelta(days=400)])
         return {
             "coin": coin,
-            "current_ts": self.time_text(self.sometimes(moment, [moment - timedelta(days=400)])) or "",
+            "current_ts": self.time_text(moment) or "",
             "price_usd": self.sometimes(f"{price:.9E}", [*BAD_NUMBERS, *["0"] * (coin != "peg")]),
             "price_sample_count": self.choice([None, 0, 12]),
             "sentiment_label": self.choice([None, "", "positive", "POSITIVE", "éTÉ two"]),
@@ -169,6 +180,7 @@ def _exports(draw: _Draw) -> list[tuple]:
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     draw = _Draw(seed)
     posts = [row for _ in range(600) for row in draw.landed("reddit/cryptocurrency", draw.post())]
+    post_keys = [row["object_key"] for row in posts]
     snapshots = [draw.snapshot() for _ in range(1100)]
     writes = [{"write_id": n, **draw.snapshot()} for n in range(300)]
     verdicts = ["positive", "NEGATIVE", "neutral", "unsure", None]
@@ -184,9 +196,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "raw_objects": [draw.raw_object() for _ in range(500)],
         "submissions": [submission() for _ in range(150)] * 2,
         "quote_payloads": [(n, draw.moment(), draw.payload()) for n in range(150)],
-        "notifications": [
-            (n, draw.moment(), draw.messages([row["object_key"] for row in posts])) for n in range(150)
-        ],
+        "notifications": [(n, draw.moment(), draw.messages(post_keys)) for n in range(150)],
         "snapshots": list({(row["coin"], row["current_ts"]): row for row in snapshots}.values()),
         "snapshot_writes": draw.sample(writes + writes[:20], len(writes) + 20),
         "export_files": _exports(draw),

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from moodtape import workspace
+from moodtape.operators import joins
 from moodtape.operators.scoring import lexicon_scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.session import build_session
@@ -79,6 +80,19 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def broadcasting(monkeypatch):
+    """Treat small tables like large ones whose lookups are still small enough to broadcast."""
+    monkeypatch.setattr(joins, "fits_one_task", lambda rows: False)
+
+
+@pytest.fixture
+def salting(setting, monkeypatch):
+    """Treat small tables like large ones: nothing is broadcast, and a few rows make a key hot."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

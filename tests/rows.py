@@ -13,10 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodtape import schemas
 
-LEXICON = [
-    {"word": word, "weight": weight}
-    for word, weight in [("good", 1.0), ("great", 2.0), ("bad", -1.0), ("naïve", -0.5), ("flat", 0.0)]
-]
+WEIGHTS = {"good": 1.0, "great": 2.0, "bad": -1.0, "naïve": -0.5, "flat": 0.0}
+LEXICON = [{"word": word, "weight": weight} for word, weight in WEIGHTS.items()]
 
 _file_numbers = itertools.count()
 
@@ -50,7 +48,8 @@ def tick(time: str, price: float | None, coin: str | None = "bitcoin", **fields)
 def snapshot(time: str, price=None, score=None, coin: str = "bitcoin", **fields) -> dict:
     numbers = {"price_usd": price, "sentiment_score": score}
     texts = {name: None if value is None else str(value) for name, value in numbers.items()}
-    return {"coin": coin, "current_ts": at(time).replace(tzinfo=None).isoformat(), **texts, **fields}
+    stamp = at(time).replace(tzinfo=None).isoformat()
+    return {"coin": coin, "current_ts": stamp, **texts, **fields}
 
 
 def arrow_table(schema: T.StructType, rows: Iterable[dict | tuple]) -> pa.Table:
@@ -103,6 +102,10 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     assert len(found) == len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:

@@ -74,17 +74,10 @@ def test_medians_are_exact_when_a_key_spans_many_partitions(spark, setting):
     assert_rows(medians, [(key, statistics.median(own)) for key, own in values.items()])
 
 
-@pytest.fixture
-def salting(setting, monkeypatch):
-    """Treat small tables like large ones: nothing is broadcast, and a few rows make a key hot."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
-
-
-@pytest.fixture(params=["broadcast", "salting"])
+@pytest.fixture(params=["plain", "broadcasting", "salting"])
 def either_join(request):
-    if request.param == "salting":
-        request.getfixturevalue("salting")
+    if request.param != "plain":
+        request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -148,7 +141,8 @@ def test_page_rank_equals_power_iteration(spark, either_join, steps):
             for target, weight in out.items():
                 inflow[target] += rank * weight / sum(out.values())
         ranks = [0.15 / 6 + 0.85 * amount for amount in inflow]
-    edges = table(spark, "source long, target long, weight long", [(*e, w) for e, w in weights.items()])
+    rows = [(*ends, weight) for ends, weight in weights.items()]
+    edges = table(spark, "source long, target long, weight long", rows)
     assert_rows(page_rank(spark.range(6).toDF("node"), edges, steps), enumerate(ranks))
 
 

@@ -1,4 +1,4 @@
-"""Column expressions against Python's own answers. The malformed texts are made up for the tests."""
+"""Column expressions against Python's own answers. Malformed texts are made up for the tests."""
 
 import csv
 import io
@@ -74,7 +74,7 @@ def test_keys_give_their_source_and_hour(spark):
 
 
 def test_white_space_and_letters_are_unicode(spark):
-    check(spark, text.strip, "string", {" \ta b\n　": "a b", " ": "", "a\nb": "a\nb"})
+    check(spark, text.strip, "string", {" \ta b\n\u3000": "a b", " ": "", "a\nb": "a\nb"})
     check(spark, text.is_blank, "string", {None: True, "  \n": True, " .": False})
     check(spark, text.words, "string", {"Naïve2x_𝐀b😀c": ("naïve", "x", "𝐀b", "c"), None: None})
     check(spark, text.title_cased, "string", {"ab c-d2x": "Ab C-D2X", "éa": "Éa", "": ""})
@@ -83,7 +83,8 @@ def test_white_space_and_letters_are_unicode(spark):
 
 def test_only_finite_decimals_are_numbers(spark):
     others = dict.fromkeys([None, "", "NaN", "inf", "1e999", "1d", " 1", "0x10", "1,000"])
-    check(spark, numbers.parse_number, "string", {"-1.5E-3": -0.0015, "+.5": 0.5, "7": 7.0} | others)
+    decimals = {"-1.5E-3": -0.0015, "+.5": 0.5, "7": 7.0}
+    check(spark, numbers.parse_number, "string", decimals | others)
 
 
 @given(st.lists(st.floats(-1e12, 1e12) | st.integers(-9999, 9999).map(lambda n: n / 1000)))

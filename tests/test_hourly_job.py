@@ -81,8 +81,9 @@ def upload(root: Path, key: str, body: str | bytes) -> None:
 
 
 def upload_records(root: Path, rows: list[dict]) -> None:
+    fields = schemas.POST.names + schemas.TICK.names
     for row in rows:
-        record = {name: row[name] for name in schemas.POST.names + schemas.TICK.names if name in row}
+        record = {name: row[name] for name in fields if name in row}
         upload(root, row["object_key"], json.dumps(record))
 
 
@@ -240,7 +241,8 @@ def test_the_whole_application_survives_a_stop_after_every_stage(
 
         return stopping
 
-    for owner, name in [(LandingZone, "land"), (FactTable, "replace_hours"), (SnapshotStore, "put")]:
+    stages = [(LandingZone, "land"), (FactTable, "replace_hours"), (SnapshotStore, "put")]
+    for owner, name in stages:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(owner, name, then_stop(getattr(owner, name)))
             run()

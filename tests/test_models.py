@@ -101,10 +101,12 @@ def test_a_saved_model_scores_later_posts_and_knows_negation(spark, tmp_path):
 
 
 def test_learned_sentiment_agrees_with_the_word_list(spark, data):
-    learned, listed = (
-        [row[2] for row in rows_of(query(spark, data.data_dir), "coin", "ingest_hour", "sentiment_score")]
-        for query in (learning.learned_hourly_sentiment, hourly.sentiment_by_coin_hour)
-    )
+    def scores(query) -> list[float]:
+        hours = rows_of(query(spark, data.data_dir), "coin", "ingest_hour", "sentiment_score")
+        return [score for *_, score in hours]
+
+    learned = scores(learning.learned_hourly_sentiment)
+    listed = scores(hourly.sentiment_by_coin_hour)
     assert statistics.correlation(learned, listed) >= 0.6
 
 
@@ -189,8 +191,12 @@ def test_planted_themes_are_found(spark, tmp_path):
         "dogecoin": ["meme", "sticker", "mascot", "contest"],
     }
     draw = random.Random(6)
+
+    def text(words: list[str]) -> str:
+        return " ".join(["the good", *draw.sample(words, 3) * 2])
+
     rows = [
-        post("21:00", f"{name}{n}", " ".join(["the good", *draw.sample(words, 3) * 2]), subreddit=name)
+        post("21:00", f"{name}{n}", text(words), subreddit=name)
         for name, words in themes.items()
         for n in range(60)
     ]
@@ -203,6 +209,23 @@ def test_planted_themes_are_found(spark, tmp_path):
     }
 
 
+def test_the_themes_of_the_sample_posts_are_kept_apart(spark, data_root):
+    themes = [
+        {"joke", "meme", "parade", "song"},
+        {"passcode", "vault", "signer", "backup"},
+        {"delegation", "staking", "validator", "epoch"},
+        {"fee", "gas", "mempool", "batch"},
+        {"contract", "upgrade", "fork", "testnet"},
+        {"chart", "candle", "leverage", "resistance"},
+        {"hashrate", "rig", "halving", "miner"},
+        {"court", "hearing", "ruling", "tax", "audit"},
+    ]
+    found = learning.discussion_topics(spark, f"{data_root}/sf0.1").dropna(subset=["topic"])
+    named = [set(words.split()) for (words,) in set(rows_of(found, "top_words"))]
+    shown = [[theme for theme in themes if theme & words] for words in named]
+    assert all([theme] in shown for theme in themes)
+
+
 def test_every_post_counts_under_one_theme(spark, awkward_dir, empty_dir):
     totals = learning.discussion_topics(spark, awkward_dir).groupBy("coin", "day").sum("post_count")
     sql = f"SELECT coin, ingest_day, count(*) FROM {mentioning(LATEST_POSTS)} GROUP BY ALL"

@@ -9,10 +9,7 @@ from moodtape.plans import dashboard, discussion, hourly, posts, prices, timeser
 from moodtape.plans.inputs import Inputs
 from moodtape.sources import layout
 from moodtape.sources.snapshots import SnapshotStore
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.rows import plan_of
 
 
 @pytest.fixture
@@ -49,7 +46,8 @@ def test_filters_on_a_tag_or_score_do_not_compute_it_again(spark, data):
     ],
 )
 def test_top_lists_are_trimmed_before_their_shuffle(spark, data, query):
-    assert re.search(r"Exchange .*\n\W*WindowGroupLimit .*Partial", plan_of(query(spark, data.data_dir)))
+    plan = plan_of(query(spark, data.data_dir))
+    assert re.search(r"Exchange .*\n\W*WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -73,6 +71,14 @@ def test_ordinary_posts_are_shuffled_only_once(spark, data, query):
     assert plan_of(query(spark, data.data_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "tables"), [(timeseries.smoothed_sentiment, 1), (prices.price_at_post_time, 2)]
+)
+def test_rows_that_are_used_twice_are_scanned_once(spark, data, setting, query, tables):
+    setting("spark.sql.adaptive.enabled", False)
+    assert plan_of(query(spark, data.data_dir)).count("FileScan") == tables
+
+
 def test_filters_reach_the_files(spark, data, rules, tmp_path):
     def pushed(rows, kind="PushedFilters") -> str:
         return re.search(rf"{kind}: \[(.*?)\], ", plan_of(rows))[1]

@@ -134,6 +134,22 @@ def test_on_awkward_rows(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
 
 
+@pytest.mark.parametrize("strategy", ["broadcasting", "salting"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        prices.price_tick_outliers,
+        timeseries.price_sentiment_rank_corr,
+        discussion.link_campaign_groups,
+        upvotes.scan_export_files,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_with_the_joins_that_large_tables_get(spark, awkward_dir, request, query, strategy):
+    request.getfixturevalue(strategy)
+    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+
+
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     if query is dashboard.dashboard_refresh_job:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from moodtape import files, workspace
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.snapshots import SnapshotStore
-from tests.rows import rows_of, snapshot, table
+from tests.rows import assert_rows, plan_of, rows_of, snapshot, table
 
 
 def test_a_stop_during_a_merge_loses_nothing(spark, tmp_path):
@@ -70,8 +70,21 @@ def test_small_loads_are_packed_without_rewriting_a_large_base(spark, tmp_path):
     assert totals() == [(2, 195_000), (3, 4_997), (4, 1), (5, 1), (6, 1)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_few_changes_are_laid_over_a_large_base(spark, tmp_path, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    base = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id"), F.xxhash64("id"))
+    keyed.merge(base.toDF("id", "value"), unique=True)
+    changes = {None: 1, 7: None, -1: 3}
+    keyed.merge(table(spark, "id long, value long", changes.items()))
+    assert_rows(keyed.read(), (dict(rows_of(base)) | changes).items())
+    assert ("Broadcast" in plan_of(keyed.read())) == (broadcast_bytes != "-1")
+
+
 def test_a_store_is_created_only_once(spark, tmp_path):
-    store, rows = SnapshotStore(spark, str(tmp_path)), table(spark, "snapshots", [snapshot("20:00")])
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = table(spark, "snapshots", [snapshot("20:00")])
     store.create(rows)
     with pytest.raises(FileExistsError, match="snapshot store"):
         store.create(rows)
@@ -85,7 +98,8 @@ def test_the_greatest_write_wins_in_any_order_and_replaces_the_whole_row(spark,
     older = table(spark, "snapshot_writes", [snapshot("21:00", 4, 0.1, write_id=8)])
     for writes in (newer, older, newer):
         store.put(writes)
-        assert rows_of(store.read(), "price_usd", "sentiment_score") == [("1", "0.5"), ("n/a", None)]
+        stored = rows_of(store.read(), "price_usd", "sentiment_score")
+        assert stored == [("1", "0.5"), ("n/a", None)]
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_released(spark):

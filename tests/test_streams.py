@@ -119,7 +119,8 @@ def test_following_a_zone_quarantines_its_corrupt_objects(spark, rules, tmp_path
     upload(zone, key, "<html>busy</html>")
     follow_landing_zone(spark, str(zone), output, interval_seconds=None, **rules).awaitTermination()
     assert_rows(stored_facts(spark, output), FACTS)
-    assert_rows(object_quarantine(spark, output).read(), [(key, "corrupt_body", "<html>busy</html>")])
+    quarantined = object_quarantine(spark, output).read()
+    assert_rows(quarantined, [(key, "corrupt_body", "<html>busy</html>")])
 
 
 def test_sliding_windows_can_be_closed_to_bound_their_state(spark, rules, tmp_path):
@@ -128,4 +129,5 @@ def test_sliding_windows_can_be_closed_to_bound_their_state(spark, rules, tmp_pa
     job = partial(windows.start_sliding_sentiment, root=str(tmp_path), **options, **rules)
     replay(job, [table(spark, "posts", rows)], F.unix_micros("arrived_at"))
     found = windows.sliding_sentiment(spark, str(tmp_path))
-    assert rows_of(found, "window_start", "observation_count") == [(at("10:00"), 1), (at("20:00"), 1)]
+    counts = rows_of(found, "window_start", "observation_count")
+    assert counts == [(at("10:00"), 1), (at("20:00"), 1)]

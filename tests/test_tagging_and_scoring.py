@@ -39,7 +39,8 @@ def test_large_dictionaries_are_joined_with_the_same_result(
     spark, awkward_dir, setting, broadcast_bytes
 ):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    posts, coins, lexicon = (read_table(spark, awkward_dir, n) for n in ("posts", "coins", "lexicon"))
+    names = "posts", "coins", "lexicon"
+    posts, coins, lexicon = (read_table(spark, awkward_dir, name) for name in names)
 
     def enriched(**limit):
         return rows_of(lexicon_scorer(lexicon, **limit)(CoinTagger(coins, **limit).mentions(posts)))

@@ -29,10 +29,11 @@ def test_the_compaction_report_equals_a_count_of_the_input(spark, awkward_dir):
     groups = defaultdict(dict)
     for key, _, body in awkward_tables()["raw_objects"]:
         groups[place_of(key)][key] = len(body.encode())
-    assert_rows(
-        compact_raw_files(spark, awkward_dir),
-        [(*place, len(own), sum(own.values()), min(own), max(own), 1) for place, own in groups.items()],
-    )
+    expected = [
+        (*place, len(sizes), sum(sizes.values()), min(sizes), max(sizes), 1)
+        for place, sizes in groups.items()
+    ]
+    assert_rows(compact_raw_files(spark, awkward_dir), expected)
 
 
 def test_compaction_in_overlapping_runs_keeps_every_object_once(spark, awkward_dir, tmp_path):
