@@ -1,13 +1,14 @@
 """Commands that run a named query, or read what the jobs have stored."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.cli.arguments import OUTPUT_ROOT, argument, command
 from moodtape.jobs import hourly, post_table, triggers
-from moodtape.plans.catalog import named_queries
+from moodtape.plans.catalog import Query, named_queries, parameters_of
 from moodtape.sources.keyed import KeyedTable
 from moodtape.streaming import arrivals, dashboard, windows
 
@@ -40,21 +41,35 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=40)
 
 
+def _parsed_settings(query: Query, settings: Sequence[str]) -> dict:
+    kinds, parsed = parameters_of(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in kinds:
+            raise SystemExit(f"{query.__name__} has no parameter {name!r}")
+        parse = datetime.fromisoformat if kinds[name] is datetime else kinds[name]
+        parsed[name] = parse(text)
+    return parsed
+
+
 @command(needs_spark=False)
 def _list(_spark: None, _args: Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
-        print(f"{name}: {query.__doc__}")
+        settable = "".join(f" [{parameter}=]" for parameter in parameters_of(query))
+        print(f"{name}{settable}: {query.__doc__}")
 
 
 @command(
     argument("name", "one of those that 'list' prints", choices=named_queries(), metavar="name"),
     argument("data_dir", "folder of the input tables"),
+    argument("settings", "parameters that 'list' shows", nargs="*", metavar="parameter=value"),
     OUTPUT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder; show its first rows, or write all of them."""
-    _emit(named_queries()[args.name](spark, args.data_dir), args)
+    query = named_queries()[args.name]
+    _emit(query(spark, args.data_dir, **_parsed_settings(query, args.settings)), args)
 
 
 @command(

@@ -20,11 +20,17 @@ _EPOCH_ON_THE_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def parse_time(text: ColumnLike) -> Column:
     """The instant of a full ISO date and time, in UTC unless it has an offset; else null."""
     text = column(text)
-    return (
-        F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
-        .try_cast("timestamp")
+    with_zone = F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text).when(
+        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
+    return F.coalesce(with_zone.try_cast("timestamp"), _with_large_offset(text))
+
+
+def _with_large_offset(text: Column) -> Column:
+    """Offsets may go up to 23:59, while Spark's cast stops at 18:00."""
+    clock = F.regexp_extract(text, rf"({_DATE_AND_TIME})[+-](1[89]|2[0-3]):[0-5]\d\z", 1)
+    as_if_utc = F.concat(clock, F.lit("Z")).try_cast("timestamp")
+    return as_if_utc - F.substring(text, -6, 6).try_cast("interval hour to minute")
 
 
 def from_epoch(seconds: ColumnLike) -> Column:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape import files
 from moodtape.defaults import VOTE_FIELDS
 from moodtape.operators import upvotes
 from moodtape.sources.exports import read_both_ways, read_export_folder
@@ -60,7 +61,9 @@ def write_upvote_reports(exports: DataFrame, output_path: str, strict: bool = Fa
 def read_summaries(spark: SparkSession, output_path: str) -> DataFrame:
     """The written summaries of all datasets as one table."""
     reader = spark.read.schema("metric string, value string, dataset string")
-    return reader.csv(f"{output_path}/summary", header=True).select("dataset", "metric", "value")
+    summaries = reader.csv(files.literal(f"{output_path}/summary"), header=True)
+    # As the name of a partition, an empty text reads back as null.
+    return summaries.fillna({"dataset": ""}).select("dataset", "metric", "value")
 
 
 def run_upvote_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtape.functions.numbers import relative_change
 from moodtape.functions.stats import mean_score, mood, pearson
 from moodtape.operators.timeseries import by_clock, hourly_returns, hours_later
 
@@ -16,8 +17,9 @@ _NEGLIGIBLE = 1e-9
 
 
 def _hours_with_outcome(history: DataFrame) -> DataFrame:
-    """The hours that are followed by a return, which they get as ``next_return``."""
-    hours = hourly_returns(history).withColumn("next_return", hours_later("hourly_return", 1))
+    """The hours that are followed by a return, with ``next_price`` and ``next_return``."""
+    hours = hourly_returns(history).withColumn("next_price", hours_later("price_usd", 1))
+    hours = hours.withColumn("next_return", relative_change("price_usd", "next_price"))
     return hours.where(F.col("next_return").isNotNull())
 
 
@@ -40,7 +42,8 @@ def backtest(history: DataFrame, fee: float = TRADING_FEE) -> DataFrame:
     both. ``max_drawdown`` is the largest share that the strategy lost from an earlier peak.
     """
     so_far = by_clock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    growth, held, traded = F.log1p("next_return"), F.col("held"), F.col("traded")
+    held, traded = F.col("held"), F.col("traded")
+    growth = F.log("next_price") - F.log("price_usd")
     gain = F.when(held, growth).otherwise(0.0) + F.when(traded, math.log1p(-fee)).otherwise(0.0)
     return (
         _hours_with_outcome(history)

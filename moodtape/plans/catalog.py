@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +45,9 @@ def named_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def parameters_of(query: Query) -> dict[str, type]:
+    """The types of the optional parameters that follow ``spark`` and ``data_dir``."""
+    own = list(inspect.signature(query).parameters.values())[2:]
+    return {one.name: (get_args(one.annotation) or [one.annotation])[0] for one in own}

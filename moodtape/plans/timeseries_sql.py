@@ -179,18 +179,19 @@ MARKET_MOOD = f"""
 
 BACKTEST = f"""
     WITH {_HOURS_AND_RETURNS}, positions AS (
-        SELECT coin_key, hours.hour, hourly_return, (hours.sentiment_score >= 0.2) IS TRUE AS held,
+        SELECT coin_key, hours.hour, changes.price_usd / hours.price_usd AS factor,
+            (hours.sentiment_score >= 0.2) IS TRUE AS held,
             held <> lag(held, 1, false) OVER (PARTITION BY coin_key ORDER BY hours.hour) AS traded
         FROM hours JOIN changes USING (coin_key)
         WHERE changes.hour = hours.hour + INTERVAL 1 HOUR
     ), accounts AS (
-        SELECT *, product((1 + held::INT * hourly_return) * (1 - traded::INT * 0.001))
+        SELECT *, product(if(held, factor, 1) * (1 - traded::INT * 0.001))
             OVER (PARTITION BY coin_key ORDER BY hour) AS worth
         FROM positions
     )
     SELECT coin_key, count(*) AS hour_count, count(*) FILTER (held) AS held_hours,
         count(*) FILTER (traded) AS trade_count, last(worth ORDER BY hour) - 1 AS strategy_return,
-        product(1 + hourly_return) - 1 AS holding_return,
+        product(factor) - 1 AS holding_return,
         max(1 - worth / greatest(peak, 1)) AS max_drawdown
     FROM (SELECT *, max(worth) OVER (PARTITION BY coin_key ORDER BY hour) AS peak FROM accounts)
     GROUP BY coin_key

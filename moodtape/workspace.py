@@ -68,6 +68,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes read them."""
     rows.persist()
     try:
+        # Writes that start together would otherwise each compute the rows, on different executors.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -98,8 +98,8 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     found = result if isinstance(result, list) else rows_of(result)
     expected = sorted(map(_plain, expected), key=_order)
     differing = [pair for pair in zip(found, expected) if not _agree(*pair)]
-    assert differing[:3] == []
-    assert len(found) == len(expected)
+    assert not differing, f"the first pairs of found and expected rows that differ: {differing[:3]}"
+    assert len(found) == len(expected), f"found {len(found)} rows, not {len(expected)}"
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -138,3 +139,17 @@ def test_queries_are_listed_and_run_by_name(spark, run, data_root, tmp_path, cap
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     run(f"query upvote_summary {data_root}/sf0.001 --output ~/out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = [f"| `{name}` | {query.__doc__}" for name, query in named_queries().items()]
+    assert [row for row in rows if row not in documented] == []
+
+
+def test_a_query_takes_its_own_parameters(spark, run, data_root, tmp_path):
+    query = f"query select_coin_range {data_root}/sf0.001"
+    run(f"{query} coin_key=ethereum start=2025-01-01 end=2026-01-01 limit=2 --output ~/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "coin") == [("ethereum",)] * 2
+    with pytest.raises(SystemExit, match="no parameter 'colour'"):
+        run(f"{query} colour=blue")

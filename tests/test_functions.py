@@ -29,10 +29,13 @@ def check(spark, expression, kind: str, cases: dict) -> None:
 def test_only_full_real_iso_times_are_valid(spark):
     invalid = [None, "", "2025-11-25", "2025-11-25T21:00", "2025-02-29T00:00:00", "1764104400"]
     invalid += ["2025-11-25T24:00:00", " 2025-11-25T21:00:00", "2025-11-25T21:00:00.1234567"]
+    invalid += ["2025-11-25T21:00:00+24:00", "2025-02-29T21:00:00+20:00"]
     cases = {
         "2025-11-25T21:00:00": at("21:00"),
         "2025-11-25 21:00:00.5Z": at("21:00:00.500"),
         "2025-11-26T02:30:00+05:30": at("21:00"),
+        "2025-11-26T20:59:00+23:59": at("21:00"),
+        "2025-11-25T02:30:00-18:30": at("21:00"),
         "2025-03-09T02:30:00": at("2025-03-09 02:30"),
     }
     check(spark, times.parse_time, "string", cases | dict.fromkeys(invalid))

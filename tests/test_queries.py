@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from moodtape.plans import (
@@ -120,18 +122,32 @@ STATED = {
     streams.stream_sentiment_flip_alerts: streams_sql.FLIP_ALERTS,
 }
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> dict[tuple, Future]:
+    """The outcomes of the selected cases. Small jobs leave cores idle, so several run at once."""
+    folders = {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
-@each_query
-def test_on_the_sample_tables(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
+    def compare(query, tables: str) -> None:
+        assert_matches_sql(query(spark, folders[tables]), STATED[query], folders[tables])
 
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
 
-@each_query
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_sql_states(comparisons, query, tables):
+    if query is dashboard.dashboard_refresh_job and tables == "empty":
+        with pytest.raises(ValueError, match="is empty"):
+            comparisons[query, tables].result()
+    else:
+        comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("strategy", ["broadcasting", "salting"])
@@ -148,12 +164,3 @@ def test_on_awkward_rows(spark, awkward_dir, query):
 def test_with_the_joins_that_large_tables_get(spark, awkward_dir, request, query, strategy):
     request.getfixturevalue(strategy)
     assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    if query is dashboard.dashboard_refresh_job:
-        with pytest.raises(ValueError, match="is empty"):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), STATED[query], empty_dir)
