@@ -2,13 +2,16 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
 from moodtape import workspace
 from moodtape.cli import jobs, models, results, streams
 from moodtape.cli.arguments import Command
+from moodtape.jobs.upvote_report import UpvoteReportError
+from moodtape.schemas import SchemaError
 from moodtape.session import build_session
 
 COMMANDS = [
@@ -18,6 +21,9 @@ COMMANDS = [
     if isinstance(member, Command)
 ]
 
+# Their message says all there is to say, so they are shown without a traceback.
+_INPUT_ERRORS = (FileNotFoundError, SchemaError, UpvoteReportError)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodtape", description=__doc__)
@@ -30,14 +36,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _session(name: str) -> Iterator[SparkSession]:
+    """The caller's session, or one that lasts for the command. Intermediate tables go with it."""
+    callers = SparkSession.getActiveSession()
+    spark = callers or build_session(f"moodtape {name}")
+    try:
+        yield spark
+    finally:
+        workspace.release()
+        if callers is None:
+            spark.stop()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodtape").setLevel(logging.INFO)
-    spark = None
-    if args.command.needs_spark:
-        spark = SparkSession.getActiveSession() or build_session(f"moodtape {args.command.name}")
+    session = _session(args.command.name) if args.command.needs_spark else nullcontext()
     try:
-        args.command.run(spark, args)
-    finally:
-        workspace.release()
+        with session as spark:
+            args.command.run(spark, args)
+    except _INPUT_ERRORS as error:
+        raise SystemExit(f"moodtape {args.command.name}: {error}") from error

@@ -1,5 +1,6 @@
 """Refreshing the tables behind the dashboard."""
 
+import logging
 from datetime import datetime, timezone
 from functools import partial
 
@@ -10,6 +11,8 @@ from moodtape.sources.snapshots import open_snapshots
 from moodtape.sources.tables import default_coins
 from moodtape.workspace import materialize, run_together, store
 
+log = logging.getLogger(__name__)
+
 
 def refresh_dashboard(
     spark: SparkSession,
@@ -45,4 +48,6 @@ def refresh_dashboard(
     def write(name: str) -> DataFrame:
         return store(panels[name](selection), output_root, name, replace=True)
 
-    return dict(zip(panels, run_together(spark, *(partial(write, name) for name in panels))))
+    written = run_together(spark, *(partial(write, name) for name in panels))
+    log.info("wrote %s to %s", ", ".join(panels), output_root)
+    return dict(zip(panels, written))

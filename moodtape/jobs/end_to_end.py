@@ -36,6 +36,6 @@ def run_polls(
     )
     changed = set()
     for source, name in loads.items():
-        changed.update(zone.hours_of(source, name, polled))
+        changed.update(zone.hours_of(source, polled, name))
     run_hours(spark, landing_root, output_root, sorted(changed), tagger=tagger, scorer=scorer)
     return coin_figures(normalize_snapshots(snapshot_store(spark, output_root).read()), key="coin")

@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 from moodtape import schemas
 from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED
-from moodtape.functions.columns import once
 from moodtape.functions.hours import distinct_hours, hour_range
-from moodtape.functions.object_keys import is_under, key_hour
+from moodtape.functions.object_keys import is_under
 from moodtape.operators.hourly import as_snapshots, end_of_hour, hourly_facts, last_arrivals
 from moodtape.operators.observations import NO_TIME_COLUMN
 from moodtape.operators.scoring import Scorer
@@ -45,6 +44,7 @@ _LANDED_RECORD = schemas.record(_LANDED_POST, coin=schemas.TEXT, price_usd=schem
 class ParsedFeeds(NamedTuple):
     posts: DataFrame
     ticks: DataFrame
+    post_files: DataFrame
     rejected: DataFrame
 
 
@@ -53,9 +53,13 @@ def parsed_feeds(objects: DataFrame) -> Iterator[ParsedFeeds]:
     """The records and the unusable objects of both feeds, from opening and parsing each once."""
     with cached(parse_objects(objects, _LANDED_RECORD, POLLED_POST_SOURCE, PRICE_FEED)) as parsed:
         is_tick = is_under("object_key", PRICE_FEED)
-        posts, ticks = good_records(parsed.where(~is_tick)), good_records(parsed.where(is_tick))
-        ticks = ticks.withColumn("timestamp", F.col("timestamp").try_cast("string"))
-        yield ParsedFeeds(posts.drop("coin"), ticks, rejected_objects(parsed))
+        post_files, time_text = parsed.where(~is_tick), F.col("timestamp").try_cast("string")
+        yield ParsedFeeds(
+            posts=good_records(post_files).drop("coin"),
+            ticks=good_records(parsed.where(is_tick)).withColumn("timestamp", time_text),
+            post_files=post_files,
+            rejected=rejected_objects(parsed),
+        )
 
 
 def fact_table(spark: SparkSession, output_root: str) -> FactTable:
@@ -109,14 +113,16 @@ def run_hours(
 ) -> None:
     """Recompute the hours from a ``LandingZone`` or an ``ObjectZone``, whichever the root holds.
 
-    Every coin gets one snapshot for each hour, stamped with the hour's end.
+    Every coin gets one snapshot for each hour, stamped with the hour's end. An hour without post
+    files is left as it is, so that a rerun cannot wipe facts whose raw data has expired.
     """
     if holds_objects(spark, input_root):
         uploads = ObjectZone(spark, input_root)
         objects = uploads.read(POLLED_POST_SOURCE, hours).union(uploads.read(PRICE_FEED, hours))
-        run_objects(objects, output_root, hours, tagger=tagger, scorer=scorer)
+        run_objects(objects, output_root, tagger=tagger, scorer=scorer)
     else:
         zone = LandingZone(spark, input_root)
+        hours = zone.hours_of(POLLED_POST_SOURCE, hours)
         posts, ticks = run_together(
             spark,
             lambda: zone.read(POLLED_POST_SOURCE, _LANDED_POST, hours),
@@ -126,23 +132,15 @@ def run_hours(
 
 
 def run_objects(
-    objects: DataFrame,
-    output_root: str,
-    hours: Sequence[datetime] | None = None,
-    *,
-    tagger: CoinTagger,
-    scorer: Scorer,
+    objects: DataFrame, output_root: str, *, tagger: CoinTagger, scorer: Scorer
 ) -> None:
-    """Recompute hours from all their raw objects, and quarantine those that cannot be used.
+    """Recompute the hours that have post files, and quarantine the objects that cannot be used.
 
-    Unless they are given, the hours are those in which either feed has an object.
+    ``objects`` must hold all the raw objects of those hours.
     """
-    if hours is None:
-        in_feeds = is_under("object_key", POLLED_POST_SOURCE) | is_under("object_key", PRICE_FEED)
-        placed = objects.where(in_feeds).select(once(key_hour("object_key")).alias("ingest_hour"))
-        hours = distinct_hours(placed)
     spark = objects.sparkSession
     with parsed_feeds(objects) as feeds:
+        hours = distinct_hours(feeds.post_files)
         run_together(
             spark,
             lambda: _run(feeds.posts, feeds.ticks, hours, output_root, tagger, scorer),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from moodtape import files, schemas
 from moodtape.defaults import DELIVERY_FILES
-from moodtape.functions.hours import PARTITION_FOLDERS, distinct_hours, hours_glob
+from moodtape.functions.hours import PARTITION_FOLDERS, distinct_hours, hours_glob, utc
 from moodtape.functions.object_keys import hour_folders
 from moodtape.functions.times import DAY, HOUR
 from moodtape.sources.layout import clustered, no_rows, replacing_partitions
@@ -100,15 +100,17 @@ class LandingZone:
         reader = reader.options(basePath=self.root, maxFilesPerTrigger=max_files)
         return _located(reader.json(self._source_glob(source)), schema)
 
-    def hours_of(self, source: str, load: str, among: Sequence[datetime]) -> list[datetime]:
-        """Those of the given hours in which a load has files of the source."""
-        folders = self._folders_of_load(self._source_glob(source), load, among)
+    def hours_of(
+        self, source: str, among: Sequence[datetime], load: str | None = None
+    ) -> list[datetime]:
+        """Those of the given hours in which the source has files, of one load or of any."""
+        folders = self._load_folders(self._source_glob(source), among, load)
         found = {"/".join(path.split("/")[-5:-1]) for path in folders}
-        return [hour for hour in among if PARTITION_FOLDERS.format(hour) in found]
+        return [hour for hour in map(utc, among) if PARTITION_FOLDERS.format(hour) in found]
 
     def _still_to_land(self, placed: DataFrame, load: str, hours: Sequence[datetime]) -> DataFrame:
         """The records whose folder does not yet hold as many lines as it is due."""
-        folders = self._folders_of_load(f"{files.literal(self.root)}/source=*", load, hours)
+        folders = self._load_folders(f"{files.literal(self.root)}/source=*", hours, load)
         if not folders:
             return placed
         reader = self.spark.read.schema(schemas.record(_LINE, _FOLDERS))
@@ -118,9 +120,10 @@ class LandingZone:
         complete = lines.groupBy(*place).count().intersect(placed.groupBy(*place).count())
         return placed.join(F.broadcast(complete), place, "left_anti")
 
-    def _folders_of_load(self, sources: str, load: str, hours: Sequence[datetime]) -> list[str]:
-        named = ",".join(PARTITION_FOLDERS.format(hour) for hour in hours)
-        return files.glob(self.spark, f"{sources}/{{{named}}}/load={_checked(load)}")
+    def _load_folders(self, sources: str, hours: Sequence[datetime], load: str | None) -> list[str]:
+        named = ",".join(PARTITION_FOLDERS.format(utc(hour)) for hour in hours)
+        loads = "*" if load is None else _checked(load)
+        return files.glob(self.spark, f"{sources}/{{{named}}}/load={loads}")
 
     def _folders(self, source: str, hours: Sequence[datetime] | None) -> list[str]:
         if not files.exists(self.spark, self.root):

@@ -127,6 +127,11 @@ def test_uploaded_post_files_are_scored_as_a_stream(spark, run, tmp_path):
     assert_rows(exported.select("object_key"), [(row["object_key"],) for row in POSTS])
 
 
+def test_a_mistaken_path_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="moodtape hourly: there is no landing zone at"):
+        run("hourly ~/nowhere ~/out 2026-01-01T21 --lexicon @lexicon")
+
+
 def test_every_command_explains_itself(capsys):
     for command in COMMANDS:
         with pytest.raises(SystemExit, match="0"):

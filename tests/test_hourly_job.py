@@ -108,6 +108,21 @@ def test_a_rerun_that_finds_no_facts_empties_only_its_own_hour(spark, landing, r
     assert_rows(stored_facts(spark, tmp_path), FACTS[-1:])
 
 
+@pytest.mark.parametrize("layout", ["lines", "objects"])
+def test_a_rerun_keeps_the_facts_of_hours_whose_files_have_expired(
+    spark, landing, rules, tmp_path, layout
+):
+    zone, output = tmp_path / "zone", f"{tmp_path}/out"
+    posts, ticks = POSTS[-2:], TICKS[-1:]
+    if layout == "objects":
+        upload_records(zone, posts + ticks)
+    else:
+        land_archive(table(spark, "posts", posts), table(spark, "ticks", ticks), str(zone))
+    for root in (landing, str(zone)):
+        run_hour_range(spark, root, output, at("21:00"), at("23:00"), **rules)
+    assert_rows(stored_facts(spark, output), FACTS)
+
+
 def test_a_post_counts_once_an_hour_when_deduplicated(feeds, rules):
     hours = hourly.deduplicated_hourly_sentiment(feeds[0], **rules)
     assert rows_of(hours)[0] == ("bitcoin", at("21:00"), 3, 1, 1, 0.0, "neutral")
