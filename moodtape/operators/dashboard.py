@@ -4,6 +4,7 @@ A *history* is the output of ``normalize_snapshots``. Its *snapshot order* is by
 times settled by the stored key.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,11 +36,11 @@ def last_snapshot(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct(*SNAPSHOT_ORDER))
 
 
-def normalize_snapshots(store: DataFrame) -> DataFrame:
+def normalize_snapshots(store: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The stored snapshots that have a valid time, typed, with a clean key and name for the coin.
 
     Numbers may be stored as text. The time ``ts`` comes from ``timestamp`` where the store has
-    that column, else from ``current_ts``.
+    that column, else from ``current_ts``. Further columns are dropped, unless named in ``keep``.
     """
     schemas.require_columns(store, REQUIRED_COLUMNS, "the snapshot store")
     time_column = schemas.first_present(store, ["timestamp", "current_ts"])
@@ -61,6 +62,7 @@ def normalize_snapshots(store: DataFrame) -> DataFrame:
             sample_count.try_cast("long").alias("price_sample_count"),
             "sentiment_label",
             as_number(store, "sentiment_score").alias("sentiment_score"),
+            *keep,
         )
     )
 

@@ -33,8 +33,8 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are too few bytes to give every other core a split."""
-    return input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES / 2
+    """Whether the files behind ``rows`` are too few bytes to give every core a split."""
+    return input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

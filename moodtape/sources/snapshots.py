@@ -1,6 +1,6 @@
 """The dashboard's store: one snapshot for each coin and run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -8,7 +8,8 @@ from moodtape.functions.columns import null
 from moodtape.operators.dashboard import REQUIRED_COLUMNS
 from moodtape.sources.keyed import KeyedTable
 
-COLUMNS = ["coin", "current_ts", *schemas.MEASURES.names]
+KEY = ["coin", "current_ts"]
+COLUMNS = [*KEY, *schemas.MEASURES.names]
 
 
 class SnapshotStore:
@@ -37,6 +38,24 @@ class SnapshotStore:
     def read(self) -> DataFrame:
         return self._table.read().select(*COLUMNS)
 
+    def changes(self, snapshots: DataFrame) -> DataFrame:
+        """What a put would do to its keys: their rows before it with ``sign`` -1, and after with 1.
+
+        Only the stored files that overlap the range of the snapshots' stamps are read.
+        """
+        first, last = snapshots.agg(F.min("current_ts"), F.max("current_ts")).first()
+        nearby = self._table.read().where(F.col("current_ts").between(first, last))
+        before = nearby.join(snapshots, KEY, "left_semi").withColumn("is_new", F.lit(False))
+        candidates = before.unionByName(_as_stored(snapshots).withColumn("is_new", F.lit(True)))
+
+        def signed(sign: int) -> Column:
+            return F.struct(*schemas.MEASURES.names, F.lit(sign).alias("sign"))
+
+        old = F.max(F.when(~F.col("is_new"), signed(-1)))
+        new = F.max_by(signed(1), F.struct("write_id", "is_new"))
+        both = candidates.groupBy(*KEY).agg(F.array_compact(F.array(old, new)).alias("versions"))
+        return both.select(*KEY, F.inline("versions"))
+
     def outcomes(self, put: int) -> DataFrame:
         """The store, with whether that put ``inserted``, ``updated`` or ``kept`` each row."""
         outcome = (

@@ -1,81 +1,87 @@
 """Streams over snapshots: the dashboard's headline figures, and alerts on turns of mood."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape.defaults import DELIVERY_SECONDS
 from moodtape.functions.stats import mood, rounded
+from moodtape.functions.times import parse_time
 from moodtape.jobs.hourly import snapshot_store
 from moodtape.operators.dashboard import SNAPSHOT_ORDER, normalize_snapshots
 from moodtape.operators.ordering import Ordering
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.layout import no_rows
 from moodtape.streaming import runtime
-from moodtape.workspace import cached, run_together
+from moodtape.workspace import cached
 
+# Decimal sums are exact, so a score that is taken back leaves no trace in them.
+_EXACT_SCORE = "decimal(38, 18)"
 
-def _stored_day() -> Column:
-    return F.substring("current_ts", 1, 10).alias("day")
+# The number of the load that holds the store's figures from before the first delivery.
+_OPENING_LOAD = -1
 
 
 class LiveFigures:
     """A snapshot store under ``root``, with per-coin figures that follow every write to it.
 
-    A write may replace a row, so figures cannot simply be added to. They are kept per coin and day
-    instead, and a delivery recomputes only the days that it writes to.
+    A delivery adds the rows that it writes to the figures and takes away those that it replaces,
+    so the rest of the store is never summed again. Nothing else may write to the store.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.store = snapshot_store(spark, root)
-        self._days = KeyedTable(spark, f"{root}/daily_figures", ["day", "coin_key"])
+        totals = dict.fromkeys(["snapshot_count", "score_sum", "score_count"], F.sum)
+        combine = {**totals, "latest": F.max}
+        self._figures = KeyedTable(spark, f"{root}/figures", ["coin_key"], combine=combine)
+
+    def create(self, snapshots: DataFrame) -> None:
+        """Start from a copy of another store's rows, unless there is a store already."""
+        if not self.store.exists():
+            self.store.create(snapshots)
+        self._add(self.store.read().withColumn("sign", F.lit(1)), _OPENING_LOAD)
 
     def start(
         self, writes: DataFrame, *, interval_seconds: int | None = DELIVERY_SECONDS
     ) -> StreamingQuery:
         """Apply a stream of puts. The greatest ``write_id`` wins, in whatever order they come."""
-        return runtime.start(writes, self.root, lambda rows, _: self.put(rows), interval_seconds)
-
-    def create(self, snapshots: DataFrame) -> None:
-        """Start from a copy of another store's rows, unless that has been done already."""
-        if not self.store.exists():
-            self.store.create(snapshots)
-        if self._days.last_load() is None:
-            self._recompute(self.store.read())
-
-    def put(self, snapshots: DataFrame) -> None:
-        """Upsert snapshots and bring the figures up to date. Doing so twice changes nothing."""
-        with cached(snapshots):
-            _, written = run_together(
-                snapshots.sparkSession,
-                lambda: self.store.put(snapshots),
-                lambda: normalize_snapshots(snapshots).select(_stored_day()).distinct().collect(),
-            )
-        days = sorted(row.day for row in written) or [""]
-        # The range reaches the store's files, which the test on a substring does not.
-        touched = F.col("current_ts").between(days[0], f"{days[-1]}~") & _stored_day().isin(days)
-        self._recompute(self.store.read().where(touched))
-
-    def _recompute(self, whole_days: DataFrame) -> None:
-        days = normalize_snapshots(whole_days).groupBy(_stored_day(), "coin_key")
-        figures = days.agg(
-            F.count("*").alias("snapshot_count"),
-            F.max(F.struct(*SNAPSHOT_ORDER, "price_usd", "sentiment_label")).alias("latest"),
-            F.sum("sentiment_score").alias("score_sum"),
-            F.count("sentiment_score").alias("score_count"),
-        )
-        self._days.merge(figures, unique=True)
+        if self._figures.last_load() is None:
+            self.create(no_rows(writes.sparkSession, writes.schema))
+        return runtime.start(writes, self.root, self._apply, interval_seconds)
 
     def read(self) -> DataFrame:
         """Per coin: its number of snapshots, its latest one, and its mean score."""
-        latest = F.max("latest")
-        return self._days.read().groupBy("coin_key").agg(
-            F.sum("snapshot_count").alias("snapshot_count"),
-            latest["ts"].alias("latest_ts"),
-            latest["price_usd"].alias("latest_price"),
-            latest["sentiment_label"].alias("latest_label"),
-            rounded(F.try_divide(F.sum("score_sum"), F.sum("score_count"))).alias("avg_sentiment"),
+        mean = F.try_divide(F.col("score_sum").cast("double"), "score_count")
+        return self._figures.read().select(
+            "coin_key",
+            "snapshot_count",
+            F.col("latest.ts").alias("latest_ts"),
+            F.col("latest.price_usd").alias("latest_price"),
+            F.col("latest.sentiment_label").alias("latest_label"),
+            rounded(mean).alias("avg_sentiment"),
+        )
+
+    def _apply(self, writes: DataFrame, delivery: int) -> None:
+        # The figures come first, while the store still holds the rows that are replaced. If the
+        # delivery is run again, its number keeps them from being added to twice.
+        timed = writes.where(parse_time("current_ts").isNotNull())
+        self._add(self.store.changes(timed), delivery)
+        self.store.put(writes)
+
+    def _add(self, changes: DataFrame, load: int) -> None:
+        sign, score = F.col("sign"), F.col("sentiment_score")
+        signed_score = (sign * score).try_cast(_EXACT_SCORE)
+        # Of two versions of one snapshot, the one from the later load is the greater.
+        order = [*SNAPSHOT_ORDER, F.lit(load).alias("load")]
+        version = F.struct(*order, "price_usd", "sentiment_label")
+        added = normalize_snapshots(changes, keep=["sign"]).groupBy("coin_key").agg(
+            F.sum(sign).alias("snapshot_count"),
+            F.sum(signed_score).alias("score_sum"),
+            F.sum(F.when(signed_score.isNotNull(), sign)).alias("score_count"),
+            F.max(F.when(sign > 0, version)).alias("latest"),
         )
+        self._figures.merge(added, load, unique=True)
 
 
 def start_flip_alerts(

@@ -10,10 +10,10 @@ from moodtape import files
 from moodtape.jobs.hourly import object_quarantine, snapshot_store
 from moodtape.jobs.ingest import land_archive
 from moodtape.plans import streams
-from moodtape.streaming import runtime, windows
+from moodtape.streaming import dashboard, runtime, windows
 from moodtape.streaming.hourly_refresh import follow_landing_zone
 from moodtape.streaming.replay import replay
-from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, table, tick
+from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, snapshot, table, tick
 from tests.test_hourly_job import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
 from tests.test_queries import STATED
 
@@ -123,6 +123,19 @@ def test_following_a_zone_quarantines_its_corrupt_objects(spark, rules, tmp_path
     assert_rows(quarantined, [(key, "corrupt_body", "<html>busy</html>")])
 
 
+def test_a_corrected_score_leaves_no_trace_in_the_figures(spark, tmp_path):
+    writes = [
+        snapshot("20:00", 1, 0.1, write_id=1),
+        snapshot("21:00", 9, 1e17, write_id=2),
+        snapshot("21:00", 2, 0.3, write_id=4),
+        snapshot("21:00", 7, 0.9, write_id=3),
+    ]
+    figures = dashboard.LiveFigures(spark, str(tmp_path))
+    in_listed_order = F.array_position(F.lit([1, 2, 4, 3]), F.col("write_id"))
+    replay(figures.start, [table(spark, "snapshot_writes", writes)], in_listed_order, deliveries=4)
+    assert rows_of(figures.read()) == [("bitcoin", 2, at("21:00"), 2.0, None, 0.2)]
+
+
 def test_sliding_windows_can_be_closed_to_bound_their_state(spark, rules, tmp_path):
     rows = [post("10:00"), post("20:00"), post("10:05", arrived_at=at("23:00"))]
     options = {"length": "15 minutes", "close_after": "2 hours"}
