@@ -81,7 +81,8 @@ def without_words(rows: DataFrame, words: Column, unwanted: DataFrame, name: str
     listed = WordLookup(unwanted.select("word", F.col("word").alias("entry")))
     found = listed.attach(rows.withColumn(name, words), F.col(name), "_unwanted")
     kept = F.filter(name, lambda word: ~F.array_contains("_unwanted", word))
-    return found.withColumn("_unwanted", once("_unwanted")).withColumn(name, kept).drop("_unwanted")
+    found = found.withColumn("_unwanted", once(F.array_distinct("_unwanted")))
+    return found.withColumn(name, kept).drop("_unwanted")
 
 
 def _sql_text(text: str) -> str:

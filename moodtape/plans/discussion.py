@@ -17,13 +17,13 @@ def prescored_sentiment_by_coin(spark: SparkSession, data_dir: str) -> DataFrame
 def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment in which posts weigh by their upvotes and comments, beside the plain mean."""
     data = Inputs(spark, data_dir)
-    return discussion.weighted_sentiment(data.table("posts"), data.tagger(), data.scorer())
+    return discussion.weighted_sentiment(data.table("posts"), **data.rules())
 
 
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by coin, subreddit and day, with subtotals for drilling down."""
     data = Inputs(spark, data_dir)
-    return discussion.sentiment_rollup(data.spread("posts"), data.tagger(), data.scorer())
+    return discussion.sentiment_rollup(data.spread("posts"), **data.rules())
 
 
 def coin_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def coin_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which new posts about a coin jump far above their recent rate."""
     data = Inputs(spark, data_dir)
-    return discussion.mention_spikes(data.table("posts"), data.tagger(), data.scorer())
+    return discussion.mention_spikes(data.table("posts"), **data.rules())
 
 
 def top_posts_per_coin_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most upvoted positive and negative posts behind each coin's daily sentiment."""
     data = Inputs(spark, data_dir)
-    return discussion.top_posts(data.table("posts"), data.tagger(), data.scorer())
+    return discussion.top_posts(data.table("posts"), **data.rules())
 
 
 def evaluate_lexicon_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,4 @@ def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_sentiment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily sentiment from a sample, for when scoring every post costs too much."""
     data = Inputs(spark, data_dir)
-    return estimates.sampled_sentiment(data.spread("posts"), data.tagger(), data.scorer())
+    return estimates.sampled_sentiment(data.spread("posts"), **data.rules())

@@ -9,7 +9,7 @@ from moodtape import schemas
 from moodtape.functions.hours import distinct_hours
 from moodtape.functions.numbers import as_number
 from moodtape.functions.text import full_text
-from moodtape.jobs import late_hours
+from moodtape.jobs import late_hours, triggers
 from moodtape.jobs.end_to_end import run_polls
 from moodtape.jobs.hourly import fact_table, publish, run_hours, run_objects, snapshot_store
 from moodtape.jobs.ingest import land_archive
@@ -24,19 +24,19 @@ def sentiment_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's hourly sentiment beside its average price, straight from the tables."""
     data = Inputs(spark, data_dir)
     posts, ticks = data.spread("posts"), data.table("ticks")
-    return hourly.hourly_facts(posts, ticks, data.tagger(), data.scorer())
+    return hourly.hourly_facts(posts, ticks, **data.rules())
 
 
 def sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's sentiment per landing hour, with positive and negative counts."""
     data = Inputs(spark, data_dir)
-    return hourly.hourly_sentiment(data.spread("posts"), data.tagger(), data.scorer())
+    return hourly.hourly_sentiment(data.spread("posts"), **data.rules())
 
 
 def deduped_sentiment_by_coin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sentiment in which a post counts once an hour, however often it was polled."""
     data = Inputs(spark, data_dir)
-    return hourly.deduplicated_hourly_sentiment(data.table("posts"), data.tagger(), data.scorer())
+    return hourly.deduplicated_hourly_sentiment(data.table("posts"), **data.rules())
 
 
 def whole_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def whole_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     posts = data.spread("posts").withColumn("full_text", full_text())
     whole = lexicon_scorer(data.table("lexicon"), "full_text", max_chars=None)
-    return hourly.compare_scorers(posts, data.tagger(), data.scorer(), whole)
+    return hourly.compare_scorers(posts, **data.rules(), candidate=whole)
 
 
 def hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def event_time_sentiment_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment and price by the hour in which posts were written, not the one they landed in."""
     data = Inputs(spark, data_dir)
     posts, ticks = data.table("posts"), data.table("ticks")
-    return hourly.event_time_facts(posts, ticks, data.tagger(), data.scorer())
+    return hourly.event_time_facts(posts, ticks, **data.rules())
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +70,35 @@ def hourly_sentiment_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     posts, ticks = data.as_stored("posts"), data.table("ticks")
     landing, output = new_folder(spark, "landing"), new_folder(spark, "hourly")
-    _, hours, tagger, scorer = run_together(
+    _, hours, rules = run_together(
         spark,
         lambda: land_archive(posts, ticks, landing),
         lambda: distinct_hours(hourly.last_arrivals(posts, ticks)),
-        data.tagger,
-        data.scorer,
+        data.rules,
     )
-    run_hours(spark, landing, output, hours, tagger=tagger, scorer=scorer)
+    run_hours(spark, landing, output, hours, **rules)
     return fact_table(spark, output).read()
 
 
+def notified_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both feeds, and let the file notifications decide which hours the hourly job runs."""
+    data = Inputs(spark, data_dir)
+    landing, output = new_folder(spark, "landing"), new_folder(spark, "hourly")
+    *_, rules = run_together(
+        spark,
+        lambda: land_archive(data.table("posts"), data.table("ticks"), landing),
+        lambda: triggers.request_recomputes(data.spread("notifications"), output),
+        data.rules,
+    )
+    triggers.serve_requests(spark, output, landing, output, **rules)
+    return fact_table(spark, output).read().select(*schemas.FACT.names)
+
+
 def raw_files_to_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job on unparsed files, which quarantines corrupt bodies and misplaced keys."""
     data = Inputs(spark, data_dir)
     output = new_folder(spark, "hourly")
-    run_objects(data.spread("raw_objects"), output, tagger=data.tagger(), scorer=data.scorer())
+    run_objects(data.spread("raw_objects"), output, **data.rules())
     return fact_table(spark, output).read().select(*schemas.FACT.names)
 
 
@@ -94,10 +107,8 @@ def publish_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     output = new_folder(spark, "hourly")
     store = snapshot_store(spark, output)
-    _, tagger, scorer = run_together(
-        spark, lambda: store.create(data.table("snapshots")), data.tagger, data.scorer
-    )
-    put = publish(data.spread("posts"), data.table("ticks"), output, tagger=tagger, scorer=scorer)
+    _, rules = run_together(spark, lambda: store.create(data.table("snapshots")), data.rules)
+    put = publish(data.spread("posts"), data.table("ticks"), output, **rules)
     rows = store.outcomes(put)
     numbers = {name: as_number(rows, name) for name in ("price_usd", "sentiment_score")}
     published = rows.withColumns({**numbers, "published": F.col("outcome") != "kept"})
@@ -111,7 +122,7 @@ def rerun_late_hours(
     data = Inputs(spark, data_dir)
     output = new_folder(spark, "hourly")
     feeds = data.spread("posts"), data.table("ticks")
-    rules = {"tagger": data.tagger(), "scorer": data.scorer()}
+    rules = data.rules()
     late_hours.refresh_changed_hours(*feeds, output, until=cut_off, **rules)
     refresh = late_hours.refresh_changed_hours(*feeds, output, **rules)
     return late_hours.restatement(fact_table(spark, output).read(), refresh)
@@ -126,7 +137,6 @@ def poll_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "landing"),
         new_folder(spark, "hourly"),
         new_load(),
-        tagger=data.tagger(),
-        scorer=data.scorer(),
+        **data.rules(),
     )
     return figures.drop("latest_sample_count")

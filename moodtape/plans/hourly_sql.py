@@ -4,6 +4,7 @@ from moodtape.plans.ingest_sql import (
     POST_FILE_RECORDS,
     POST_RECORDS,
     PRICE_FILE_RECORDS,
+    RECOMPUTE_REQUESTS,
     TICK_RECORDS,
 )
 from moodtape.plans.inputs_sql import (
@@ -88,6 +89,10 @@ PARTITIONED_FACTS = f"""
     FROM ({FACTS})
 """
 
+FACTS_OF_NOTIFIED_HOURS = f"""
+    SELECT * FROM ({FACTS}) WHERE ingest_hour IN (SELECT ingest_hour FROM ({RECOMPUTE_REQUESTS}))
+"""
+
 FACTS_OF_RAW_FILES = _facts(
     f"(FROM ({POST_FILE_RECORDS}) WHERE starts_with(object_key, 'raw/reddit/cryptocurrency/'))",
     f"(FROM ({PRICE_FILE_RECORDS}) WHERE starts_with(object_key, 'raw/coingecko/'))",

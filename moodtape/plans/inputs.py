@@ -9,6 +9,7 @@ from moodtape.operators.scoring import Scorer, lexicon_scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.layout import on_all_cores
 from moodtape.sources.tables import read_as_stored, read_table
+from moodtape.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -36,3 +37,8 @@ class Inputs:
 
     def scorer(self) -> Scorer:
         return lexicon_scorer(self.table("lexicon"))
+
+    def rules(self) -> dict:
+        """The ``tagger`` and the ``scorer`` as keyword arguments, with both tables read at once."""
+        tagger, scorer = run_together(self.spark, self.tagger, self.scorer)
+        return {"tagger": tagger, "scorer": scorer}

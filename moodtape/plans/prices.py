@@ -31,4 +31,4 @@ def returns_after_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved 1, 6 and 24 hours after positive, neutral and negative posts."""
     data = Inputs(spark, data_dir)
     posts, ticks = data.table("posts"), data.table("ticks")
-    return prices.returns_after_posts(posts, ticks, data.tagger(), data.scorer())
+    return prices.returns_after_posts(posts, ticks, **data.rules())

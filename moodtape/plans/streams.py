@@ -18,7 +18,7 @@ from moodtape.workspace import new_folder
 def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, kept current through late files and restarts as both feeds arrive."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
-    job = partial(start_hourly_refresh, root=root, tagger=data.tagger(), scorer=data.scorer())
+    job = partial(start_hourly_refresh, root=root, **data.rules())
     replay(job, [data.table("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
     return fact_table(spark, root).read().select(*schemas.FACT.names)
 
@@ -26,7 +26,7 @@ def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post files parsed, tagged and scored as they land, each record appended exactly once."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
-    job = partial(arrivals.start_scoring, root=root, tagger=data.tagger(), scorer=data.scorer())
+    job = partial(arrivals.start_scoring, root=root, **data.rules())
     replay(job, [data.table("raw_objects")], F.unix_micros("arrived_at"))
     return arrivals.scored_records(spark, root)
 
@@ -58,8 +58,7 @@ def stream_quote_hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's sentiment over the last hour, advancing every 15 minutes."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
-    rules = {"tagger": data.tagger(), "scorer": data.scorer()}
-    job = partial(windows.start_sliding_sentiment, root=root, **rules)
+    job = partial(windows.start_sliding_sentiment, root=root, **data.rules())
     replay(job, [data.table("posts")], F.unix_micros("arrived_at"))
     return windows.sliding_sentiment(spark, root)
 
@@ -67,8 +66,7 @@ def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post and price streams joined at the five-minute rhythm of the polls."""
     data, root = Inputs(spark, data_dir), new_folder(spark, "stream")
-    rules = {"tagger": data.tagger(), "scorer": data.scorer()}
-    job = partial(windows.start_joined_windows, root=root, **rules)
+    job = partial(windows.start_joined_windows, root=root, **data.rules())
     replay(job, [data.table("posts"), data.table("ticks")], F.unix_micros("arrived_at"))
     return windows.joined_windows(spark, root)
 

@@ -7,8 +7,8 @@ from moodtape.cli import COMMANDS, main
 from moodtape.jobs.compaction import read_archive
 from moodtape.plans import hourly_sql, ingest_sql, streams_sql, upkeep_sql
 from moodtape.plans.catalog import named_queries
+from tests.evening import POSTS, TICKS, stored_facts, upload_records
 from tests.rows import assert_matches_sql, assert_rows, rows_of
-from tests.test_hourly_job import POSTS, TICKS, stored_facts, upload_records
 
 RULES = "--coins @coins --lexicon @lexicon"
 

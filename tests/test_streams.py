@@ -13,9 +13,9 @@ from moodtape.plans import streams
 from moodtape.streaming import dashboard, runtime, windows
 from moodtape.streaming.hourly_refresh import follow_landing_zone
 from moodtape.streaming.replay import replay
+from tests.evening import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
 from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, snapshot, table, tick
-from tests.test_hourly_job import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
-from tests.test_queries import STATED
+from tests.stated import STATED
 
 STREAMS = [query for query in STATED if query.__module__ == streams.__name__]
 NEED_ORDER = [streams.stream_distinct_posts, streams.stream_sentiment_flip_alerts]
