@@ -23,6 +23,7 @@ from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.facts import FactTable
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
+from moodtape.sources.layout import on_all_cores
 from moodtape.sources.objects import (
     ObjectZone,
     good_records,
@@ -128,6 +129,10 @@ def run_hours(
             lambda: zone.read(POLLED_POST_SOURCE, _LANDED_POST, hours),
             lambda: zone.read(PRICE_FEED, schemas.TICK, hours),
         )
+        _require_time_field(posts)
+        if len(hours) < spark.sparkContext.defaultParallelism / 2:
+            # An hour may be a single gzip file, which would leave all the scoring to one task.
+            posts = on_all_cores(posts)
         _run(posts, ticks, hours, output_root, tagger, scorer)
 
 
@@ -140,6 +145,7 @@ def run_objects(
     """
     spark = objects.sparkSession
     with parsed_feeds(objects) as feeds:
+        _require_time_field(feeds.posts)
         hours = distinct_hours(feeds.post_files)
         run_together(
             spark,
@@ -148,6 +154,13 @@ def run_objects(
         )
 
 
+def _require_time_field(posts: DataFrame) -> None:
+    """With a declared schema both time columns exist, so the records must tell if either does."""
+    with_time = posts.where(F.col("timestamp").isNotNull() | F.col("created_utc").isNotNull())
+    if with_time.isEmpty() and not posts.isEmpty():
+        raise schemas.SchemaError(NO_TIME_COLUMN)
+
+
 def _run(
     posts: DataFrame,
     ticks: DataFrame,
@@ -156,9 +169,6 @@ def _run(
     tagger: CoinTagger,
     scorer: Scorer,
 ) -> None:
-    with_time = posts.where(posts.timestamp.isNotNull() | posts.created_utc.isNotNull())
-    if with_time.isEmpty() and not posts.isEmpty():
-        raise schemas.SchemaError(NO_TIME_COLUMN)
     facts = materialize(hourly_facts(posts, ticks, tagger, scorer))
     write_results(facts, as_snapshots(facts, end_of_hour()), hours, output_root)
 

@@ -32,7 +32,7 @@ class _Load(NamedTuple):
 class KeyedTable:
     """A table with one row per key, stored as numbered loads that are merged when it is read.
 
-    A merge only adds a folder, which counts once Spark has marked it ``_SUCCESS``. So it costs as
+    A merge only adds a folder, which counts once it is marked ``_SUCCESS``. So it costs as
     much as the new rows, and a stop at any point leaves the table as it was. There must be one
     writer at a time.
 
@@ -99,6 +99,7 @@ class KeyedTable:
         if number is None:
             number = loads[-1].number + 1 if loads else 0
         elif loads and number <= loads[-1].number:
+            log.info("load %d is in %s already", number, self.root)
             return number
 
         stamp = F.lit(number).cast("long")
@@ -112,7 +113,10 @@ class KeyedTable:
             bases = (*bases[:kept], number)
 
         merged = (rows if unique else self._one_per_key(rows)).sortWithinPartitions(*self._keys)
-        self._schema = store(merged, self.root, _Load(bases, number).folder, replace=True).schema
+        folder = _Load(bases, number).folder
+        self._schema = store(merged, self.root, folder, replace=True).schema
+        # Spark has left this mark already, unless the cluster has turned that off.
+        files.touch(self.spark, f"{self.root}/{folder}/_SUCCESS")
         log.info("merged load %d into %s", number, self.root)
         return number
 

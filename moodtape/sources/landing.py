@@ -18,6 +18,10 @@ from moodtape.functions.object_keys import hour_folders
 from moodtape.functions.times import DAY, HOUR
 from moodtape.sources.layout import clustered, no_rows, replacing_partitions
 
+# A gzip file cannot be split, and one that is full of copies looks small. This limit keeps the work
+# of a reading task in proportion to its number of files.
+RECORDS_PER_FILE = 50_000
+
 _FOLDERS = schemas.record(
     schemas.record(source=schemas.TEXT), schemas.HOUR_FOLDERS, load=schemas.TEXT
 )
@@ -69,8 +73,10 @@ class LandingZone:
             placed = self._still_to_land(placed, load, distinct_hours(records, landed_at))
         files.touch(self.spark, started)
         rows = clustered(placed, *folders).withColumn("load", F.lit(load))
-        writer = replacing_partitions(rows, *_FOLDERS.names)
-        writer.save(self.root, file_format, compression=compression, ignoreNullFields=False)
+        writer = replacing_partitions(rows, *_FOLDERS.names).options(
+            compression=compression, ignoreNullFields=False, maxRecordsPerFile=RECORDS_PER_FILE
+        )
+        writer.save(self.root, file_format)
         files.touch(self.spark, finished)
         log.info("landed load %s in %s", load, self.root)
 

@@ -43,11 +43,18 @@ def start(
 
     Without an interval the query works off what has arrived, and then ends.
     """
+    checkpoint, started = f"{root}/checkpoint", f"{root}/_has_checkpoint"
+    spark = stream.sparkSession
+    if files.exists(spark, started) and not files.exists(spark, checkpoint):
+        # Deliveries would be numbered from 0 again, and taken for repeats of the earlier ones.
+        raise FileNotFoundError(f"{checkpoint} is gone: restore it, or start anew in another root")
     trigger = {"processingTime": f"{interval_seconds} seconds"}
     if interval_seconds is None:
         trigger = {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{root}/checkpoint").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
+    files.touch(spark, started)
+    return query
 
 
 def append_delivery(rows: DataFrame, table: str, delivery: int) -> None:

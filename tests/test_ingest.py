@@ -39,6 +39,13 @@ def test_files_are_compact_gzip_json_with_nulls_and_unescaped_text(polls, tmp_pa
     )
 
 
+def test_many_copies_of_a_record_are_spread_over_files(spark, polls, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodtape.sources.landing.RECORDS_PER_FILE", 4)
+    ingest.land_polls(table(spark, "submissions", SUBMISSIONS[:1] * 10), polls[1], str(tmp_path))
+    landed = tmp_path.glob("source=reddit*/**/*.json.gz")
+    assert sorted(gzip.decompress(file.read_bytes()).count(b"\n") for file in landed) == [2, 4, 4]
+
+
 def test_the_currency_is_a_parameter_and_what_lacks_it_is_quarantined(spark, polls, tmp_path):
     ingest.land_polls(*polls, str(tmp_path), currency="eur")
     zone = LandingZone(spark, str(tmp_path))

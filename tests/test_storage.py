@@ -35,6 +35,13 @@ def test_files_without_a_success_mark_are_not_read(spark, tmp_path):
     assert keyed.read().count() == 3
 
 
+def test_merges_count_where_spark_writes_no_success_marks(spark, tmp_path, setting):
+    setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.merge(spark.range(2))
+    assert keyed.read().count() == 2
+
+
 def test_a_numbered_load_is_added_once_also_across_a_new_base(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], combine={"total": F.sum}, max_loads=2)
     rows = table(spark, "key string, total long", [("a", 1), ("a", 1), (None, 5)])

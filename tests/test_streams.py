@@ -136,6 +136,15 @@ def test_a_corrected_score_leaves_no_trace_in_the_figures(spark, tmp_path):
     assert rows_of(figures.read()) == [("bitcoin", 2, at("21:00"), 2.0, None, 0.2)]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    job = partial(windows.start_quote_prices, root=str(tmp_path))
+    payloads = table(spark, "quote_payloads", [(1, at("21:00"), '{"bitcoin": {"usd": 1}}')])
+    replay(job, [payloads], F.col("poll_id"), deliveries=2)
+    (tmp_path / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        replay(job, [payloads], F.col("poll_id"), deliveries=2)
+
+
 def test_sliding_windows_can_be_closed_to_bound_their_state(spark, rules, tmp_path):
     rows = [post("10:00"), post("20:00"), post("10:05", arrived_at=at("23:00"))]
     options = {"length": "15 minutes", "close_after": "2 hours"}
