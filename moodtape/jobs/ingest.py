@@ -78,16 +78,22 @@ def land_by_subreddit(
         lambda: zone.quarantine(homeless.drop("source"), "posts", load),
         lambda: distinct_hours(submissions, "polled_at"),
     )
-    folder = ["source", hour_path("ingest_hour").alias("hour_path")]
-    landed = zone.read(POST_FEED, schemas.POST, hours)
-    contents = landed.groupBy(*folder).agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("id").alias("post_count"),
-        F.sum("upvotes").alias("upvote_sum"),
+    return _folder_report(zone.read(POST_FEED, schemas.POST, hours))
+
+
+def _folder_report(landed: DataFrame) -> DataFrame:
+    """What each folder holds. One pass over its files gives a row per post and a row per file."""
+    folder, file = ["source", "ingest_hour"], ["file_path", "file_size"]
+    parts = landed.groupingSets([[*folder, "id"], [*folder, *file]], *folder, "id", *file).agg(
+        F.count("*").alias("records"), F.sum("upvotes").alias("votes")
+    )
+    is_file = F.col("file_path").isNotNull()
+    return parts.groupBy("source", hour_path("ingest_hour").alias("hour_path")).agg(
+        F.sum(F.when(is_file, F.col("records"))).alias("record_count"),
+        F.count("id").alias("post_count"),
+        F.sum(F.when(is_file, F.col("votes"))).alias("upvote_sum"),
+        F.sum("file_size").alias("size_bytes"),
     )
-    stored = landed.select("source", "ingest_hour", "file_path", "file_size").distinct()
-    sizes = stored.groupBy(*folder).agg(F.sum("file_size").alias("size_bytes"))
-    return contents.join(sizes, ["source", "hour_path"])
 
 
 def land_quote_batches(
