@@ -1,6 +1,6 @@
 """The corpus tables, and the conventions that all operators on them share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +53,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def using(value: Column, work: Callable[[Column], Column]) -> Column:
+    """``work(value)``, with the value computed once however often ``work`` looks at it."""
+    return F.transform(F.array(value), lambda computed: work(computed))[0]
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, instead of at some later time."""

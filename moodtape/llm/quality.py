@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import once
-from moodtape.llm.corpus import WORD, row_key, settle, whole_row, whole_text, word_count, words_of
+from moodtape.llm.corpus import (
+    WORD,
+    row_key,
+    settle,
+    using,
+    whole_row,
+    whole_text,
+    word_count,
+    words_of,
+)
 from moodtape.operators.joins import join_lookup
 from moodtape.sources.layout import on_all_cores
 
@@ -176,15 +185,10 @@ def _repeated_words(words: Column, window: int) -> Column:
     return (
         F.when(count < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == count, 0)
-        .otherwise(_using(_using(F.sort_array(windows), starts_of_twins), covered))
+        .otherwise(using(using(F.sort_array(windows), starts_of_twins), covered))
     )
 
 
-def _using(value: Column, work: Callable[[Column], Column]) -> Column:
-    """``work(value)``, with the value computed once however often ``work`` looks at it."""
-    return F.transform(F.array(value), lambda computed: work(computed))[0]
-
-
 def _places(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
