@@ -173,7 +173,7 @@ class PassageIndex:
         self.threshold = self.length + 1 - rules.q * (self.budget + 1)
         # Bands are twice this wide and overlap by half, so one of them holds a match's diagonals.
         self.half_band = int(self.budget.max(initial=0)) + 1
-        self.longest, self.q = rules.passage_chars, rules.q
+        self.reach, self.q = rules.passage_chars + 2 * self.half_band, rules.q
 
         grams = self.length - rules.q + 1
         self.hash_bits = min(int(grams.sum()).bit_length() + 4, 24)
@@ -210,14 +210,13 @@ class PassageIndex:
         places = self.is_posted.take(slots).nonzero()[0]
         firsts = self.postings.take(slots[places])
         counts = self.postings.take(slots[places] + 1) - firsts
-        reach = self.longest + 2 * self.half_band
         passing = [np.empty(0, np.int64)]
         for part in portions(counts, _HITS_AT_ONCE):
             # Portions overlap by the reach of a band, so that each band is counted whole once.
-            part = slice(np.searchsorted(places, places[part.start] - reach), part.stop)
+            part = slice(np.searchsorted(places, places[part.start] - self.reach), part.stop)
             passing.append(self._full_bands(places[part], firsts[part], counts[part]))
         bands = np.unique(np.concatenate(passing))
-        passage, diagonal = bands >> 32, (bands & 0xFFFFFFFF) * self.half_band - self.longest
+        passage, diagonal = bands >> 32, (bands & 0xFFFFFFFF) * self.half_band - self.reach
 
         ends = np.minimum(diagonal + self.length[passage] + 2 * self.half_band, len(docs.codes))
         first_row = np.searchsorted(docs.offsets, np.maximum(diagonal, 0), "right") - 1
@@ -227,13 +226,15 @@ class PassageIndex:
     def _full_bands(self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bands, as passage and lower half, in which these hits reach the lemma's threshold."""
         hits = ranges(firsts, counts)
-        diagonals = np.repeat(places + self.longest, counts) - self.posted_place.take(hits)
+        diagonals = np.repeat(places + self.reach, counts) - self.posted_place.take(hits)
         passages = self.posted_passage.take(hits).astype(np.int64)
         halves = np.sort(passages << 32 | diagonals // self.half_band)
         starts, shared = runs(halves)
         halves = halves[starts]
+        needed = self.threshold[halves >> 32]
+        full_from_below = halves[shared >= needed] - 1
         shared[:-1] += shared[1:] * (halves[1:] == halves[:-1] + 1)
-        return halves[shared >= self.threshold[halves >> 32]]
+        return np.concatenate([full_from_below, halves[shared >= needed]])
 
     def _align(
         self, docs: _Normalised, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
