@@ -68,7 +68,9 @@ class _Groups:
 
             parents, own = before.take(heads), own.take(heads)
             copies = self._unlink(members.take(heads), parents, own)
-            self._promote(parents, theirs.take(heads), own + copies)
+            moves = (self.size.take(theirs.take(heads)) > 1).nonzero()[0]
+            if len(moves):
+                self._promote(parents[moves], theirs[heads[moves]], (own + copies)[moves])
             stride = max(3 * (top - bottom - taken.start) // 2, _SMALLEST_STRIDE, stride // 2)
             top = bottom + taken.start
 

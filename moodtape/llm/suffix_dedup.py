@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.recfunctions import repack_fields
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,7 @@ from moodtape.llm.arrays import (
     portions,
     ranges,
     runs,
+    scrambled,
     sliding_minimum,
     whole_windows,
 )
@@ -36,8 +38,9 @@ from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks, Message, in_buckets
 from moodtape.llm.suffix_array import suffix_array
 from moodtape.llm.texts import Texts
 
-_WINDOWS_AT_ONCE = 2**16
-_BYTES_PER_SUFFIX_ARRAY = 2**20
+# Places among this many windows, each of at most this many bytes, fit into 16 bits.
+_WINDOWS_AT_ONCE = 2**15
+_SUFFIXES_AT_ONCE = 2**20
 
 _ANCHORS = Message("anchors", anchor="i8", block="u4", pieces="u4")
 _SHARED = Message("shared", anchor="i8", is_crowded="?")
@@ -66,8 +69,8 @@ def remove_repeated_strings(
     included, take nothing from each other, nor does a text from itself. Texts of any length are read
     whole, other columns are ignored, and no rows give no rows.
     """
-    if min_bytes < 1:
-        raise ValueError(f"min_bytes must be positive, not {min_bytes}")
+    if not 1 <= min_bytes <= _WINDOWS_AT_ONCE:
+        raise ValueError(f"min_bytes must be from 1 to {_WINDOWS_AT_ONCE}, not {min_bytes}")
     blocks = Blocks(docs, block_bytes=block_bytes)
     search = _Search(min_bytes, max_anchor_pieces, blocks.count)
     shared = in_buckets(blocks.map(search.name_anchors), search.find_shared_anchors)
@@ -76,10 +79,11 @@ def remove_repeated_strings(
 
 
 class _Pieces(NamedTuple):
-    """Runs of ``counts`` windows that begin at ``starts`` and share an anchor."""
+    """Runs of ``counts`` windows from ``starts`` on, whose anchor comes after ``leads`` bytes."""
 
     starts: np.ndarray
     counts: np.ndarray
+    leads: np.ndarray
     anchors: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "_Pieces":
@@ -104,10 +108,15 @@ class _Search:
         """The number of places that an anchor can have in a window, and so of a piece's windows."""
         return (self.length - self._probe_bytes) // 2 + 1
 
+    @property
+    def _anchor_bytes(self) -> int:
+        return self.length - self._most_windows + 1
+
     @cached_property
     def _piece_message(self) -> Message:
+        sender = {"block": "u4", "slot": "u4", "id": "i8"}
         data = ("u1", (self._most_windows + self.length - 1,))
-        return Message("piece", anchor="i8", block="u4", slot="u4", id="i8", count="u4", data=data)
+        return Message("piece", **sender, anchor="i8", count="i4", lead="i4", data=data)
 
     @cached_property
     def _verdict_message(self) -> Message:
@@ -126,7 +135,7 @@ class _Search:
 
     def send_pieces(self, block: Block, mail: pa.Table) -> pa.Table:
         pieces, firsts, _ = self._candidates(block.texts, mail)
-        starts, counts, anchors = pieces.where(firsts)
+        starts, counts, leads, anchors = pieces.where(firsts)
         width = self._most_windows + self.length - 1
         data = sliding_window_view(np.pad(block.texts.data, (0, width)), width)[starts]
         return self._piece_message.pack(
@@ -136,20 +145,21 @@ class _Search:
             slot=np.arange(len(starts)),
             id=block.ids[block.texts.rows_at(starts)],
             count=counts,
+            lead=leads,
             data=data * _leading(counts + self.length - 1, width),
         )
 
     def judge_pieces(self, parcels: pa.Table) -> pa.Table:
         sent = self._piece_message.unpack(parcels)
         sent = sent.take(np.argsort(sent["anchor"]))
-        firsts, numbers = distinct(self._as_texts(sent).to_arrow())
+        firsts, numbers = distinct(_as_strings(repack_fields(sent[["count", "lead", "data"]])))
         pieces = sent.take(firsts)
         np.minimum.at(pieces["id"], numbers, sent["id"])
 
         # Different anchors have no window in common, so the suffix arrays can be kept small.
         earliest = np.full((len(pieces), self._most_windows), np.iinfo(np.int64).max)
         borders = offsets_of(runs(pieces["anchor"])[1])
-        for anchors in portions(np.diff(borders) * sent["data"].shape[1], _BYTES_PER_SUFFIX_ARRAY):
+        for anchors in portions(np.diff(borders) * 2 * self._most_windows, _SUFFIXES_AT_ONCE):
             part = slice(borders[anchors.start], borders[anchors.stop])
             is_window = _leading(pieces["count"][part], self._most_windows)
             earliest[part][is_window] = self._earliest_holders(pieces[part])
@@ -187,25 +197,29 @@ class _Search:
         """All windows of the texts, as pieces."""
         is_whole = whole_windows(texts.offsets, self.length)
         probes = self.length - self._probe_bytes + 1
+        # Shifted up, the multiplier ignores the bytes of an octet that lie beyond the probe.
+        multiplier = np.uint64((GOLDEN << 8 * (8 - self._probe_bytes)) % 2**64)
         found = [np.empty((3, 0), np.int64)]
         for at in range(0, len(is_whole) - self.length + 1, _WINDOWS_AT_ONCE):
             count = min(_WINDOWS_AT_ONCE, len(is_whole) - self.length + 1 - at)
-            octets = texts.octets[at : at + count + probes - 1] & (256**self._probe_bytes - 1)
-            places = np.arange(len(octets))
-            ranked = (octets * np.uint64(GOLDEN)).view(np.int64) >> 32 << 32 | places
-            smallest = sliding_minimum(ranked, probes) & 0xFFFFFFFF
+            hashed = texts.octets[at : at + count + probes - 1] * multiplier
+            places = np.arange(len(hashed), dtype=np.int32)
+            ranked = (hashed >> 48).astype(np.int32) << 16 | places
+            smallest = sliding_minimum(ranked, probes) & 0xFFFF
             is_late = smallest - places[:count] >= self._most_windows
-            anchors = smallest - self._most_windows * is_late
+            anchors = smallest - np.int32(self._most_windows) * is_late
             starts, counts = runs(anchors, is_whole[at : at + count])
-            pieces = np.stack([at + starts, counts, at + anchors[starts]])
-            found.append(pieces[:, is_whole[at + starts]])
-        starts, counts, anchors = np.concatenate(found, axis=1)
-        anchor_bytes = self.length - self._most_windows + 1
-        return _Pieces(starts, counts, self._addressed(texts, anchors, anchor_bytes))
+            pieces = np.stack([at + starts, counts, anchors[starts] - starts])
+            found.append(pieces.compress(is_whole[at + starts], axis=1))
+        starts, counts, leads = np.concatenate(found, axis=1)
+        anchors = self._addressed(texts, starts + leads, self._anchor_bytes)
+        return _Pieces(starts, counts, leads, anchors)
 
     def _addressed(self, texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
         """Hashes of substrings whose upper half is the number of a bucket."""
-        hashes = texts.hashes(starts, starts + length)
+        hashes = np.zeros(len(starts), np.uint64)
+        for at in range(0, length, 8):
+            hashes = scrambled(hashes + (texts.octets[starts + at] & 256 ** min(length - at, 8) - 1))
         return ((hashes >> 32) % self.buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
     def _candidates(self, texts: Texts, mail: pa.Table) -> tuple[_Pieces, np.ndarray, np.ndarray]:
@@ -215,7 +229,8 @@ class _Search:
         plain = pieces.where(_among(pieces.anchors, anchors[~is_crowded]))
         crowded = pieces.where(_among(pieces.anchors, anchors[is_crowded]))
         starts = ranges(crowded.starts, crowded.counts)
-        singles = starts, np.ones_like(starts), self._addressed(texts, starts, self.length)
+        ones = np.ones_like(starts)
+        singles = starts, ones, ones - 1, self._addressed(texts, starts, self.length)
         pieces = _Pieces(*map(np.concatenate, zip(plain, singles)))
 
         data, seen = texts.data.tobytes(), {}
@@ -223,29 +238,43 @@ class _Search:
         slots = (seen.setdefault(data[start : start + size], len(seen)) for start, size in spans)
         return pieces, *distinct(np.fromiter(slots, np.int64))
 
-    def _as_texts(self, pieces: np.ndarray) -> Texts:
-        sizes = pieces["count"] + self.length - 1
-        return Texts(pieces["data"][_leading(sizes, pieces["data"].shape[1])], offsets_of(sizes))
-
     def _earliest_holders(self, pieces: np.ndarray) -> np.ndarray:
         """For each window of some distinct pieces in turn, the smallest id that holds it."""
-        texts, counts, numbers = self._as_texts(pieces), pieces["count"], np.arange(len(pieces))
-        # Each piece ends in a mark of its own, below all bytes, so no prefix runs into the next.
-        letters = texts.data.astype(np.int32) + len(pieces)
-        marks = np.random.default_rng(0).permutation(numbers)
-        suffixes = suffix_array(np.insert(letters, texts.offsets[1:], marks))
-
-        places = ranges(texts.offsets[:-1], counts)
-        window_at = np.full(len(suffixes), -1, np.int32)
-        window_at[places + numbers.repeat(counts)] = np.arange(len(places))
-        windows = window_at[suffixes]
+        letters, offsets = self._spelled(pieces)
+        places = ranges(offsets[:-1], pieces["count"])
+        window_at = np.full(len(letters), -1, np.int32)
+        window_at[places] = np.arange(len(places))
+        windows = window_at[suffix_array(letters)]
         windows = windows[windows >= 0]
-        contents = np.ndarray(places[-1] + 1, f"S{self.length}", texts.data, strides=(1,))
-        starts, sizes = runs(contents[places[windows]])
-        holders = pieces["id"].repeat(counts)
+
+        contents = sliding_window_view(letters, self._most_windows)[places[windows]]
+        starts, sizes = runs(contents.view(f"S{contents[0].nbytes}").ravel())
+        holders = pieces["id"].repeat(pieces["count"])
         holders[windows] = np.minimum.reduceat(holders[windows], starts).repeat(sizes)
         return holders
 
+    def _spelled(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some pieces as one text to sort, and where each begins.
+
+        Every window holds its anchor whole, so each distinct anchor is spelled as a single letter,
+        which nearly halves the text. A piece ends in a letter of its own, below all others, so that
+        no common prefix runs on into the next piece.
+        """
+        rows, leads, data = np.arange(len(pieces)), pieces["lead"], pieces["data"]
+        anchors = sliding_window_view(data, self._anchor_bytes, axis=1)[rows, leads]
+        width, ends = 2 * self._most_windows, pieces["count"] + self._most_windows - 1
+        before, after = data[:, : width - 1], data[:, self._anchor_bytes - 1 :]
+        letters = np.full((len(pieces), width), len(pieces), np.int32)
+        letters[:, :-1] += np.where(_leading(leads, width - 1), before, after)
+        letters[rows, leads] = len(pieces) + 256 + distinct(_as_strings(anchors))[1]
+        letters[rows, ends] = np.random.default_rng(0).permutation(rows)
+        return letters[_leading(ends + 1, width)], offsets_of(ends + 1)
+
+
+def _as_strings(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row as one value."""
+    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+
 
 def _leading(counts: np.ndarray, width: int) -> np.ndarray:
     """Rows of ``width`` flags, of which the first so many are set."""
