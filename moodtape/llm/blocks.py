@@ -14,7 +14,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,7 @@ from moodtape.llm.texts import Texts
 BLOCK_BYTES = 4 * 2**20
 
 PARCELS = pa.schema(
-    {"address": pa.int64(), "kind": pa.string(), "count": pa.int64(), "payload": pa.binary()}
+    {"address": pa.int32(), "kind": pa.string(), "count": pa.int64(), "payload": pa.binary()}
 )
 
 # What a row weighs beside its text, so that empty texts also fill blocks.
@@ -58,12 +58,11 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(cores, math.ceil(total / block_bytes))
         address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        self._rows = rows.select(address.alias("address"), "*")
+        self._rows = by_address(rows.select(address.alias("address"), "*"))
 
     def map(self, work: Callable[[Block], pa.Table], schema: pa.Schema = PARCELS) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        grouped = self._rows.groupBy("address")
-        return grouped.applyInArrow(lambda rows: work(Block(rows)), from_arrow_schema(schema))
+        return self._rows.applyInArrow(lambda rows: work(Block(rows)), from_arrow_schema(schema))
 
     def receive(
         self,
@@ -72,19 +71,23 @@ class Blocks:
         schema: pa.Schema = PARCELS,
     ) -> DataFrame:
         """The rows that ``work`` makes of each block and of all the rows addressed to it."""
-        mail = reduce(DataFrame.unionByName, answers).groupBy("address")
-        return (
-            self._rows.groupBy("address")
-            .cogroup(mail)
-            .applyInArrow(lambda rows, own: work(Block(rows), own), from_arrow_schema(schema))
-        )
+        paired = self._rows.cogroup(by_address(reduce(DataFrame.unionByName, answers)))
+        kinds = from_arrow_schema(schema)
+        return paired.applyInArrow(lambda rows, mail: work(Block(rows), mail), kinds)
+
+
+def by_address(rows: DataFrame) -> GroupedData:
+    """The rows of each ``address``. Addresses are dealt to tasks in turn; a hash would bunch them."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    addressed = rows.withColumn("address", F.col("address").cast("int"))
+    return addressed.repartitionById(tasks, F.col("address")).groupBy("address")
 
 
 def in_buckets(
     parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: pa.Schema = PARCELS
 ) -> DataFrame:
     """The rows that ``work`` makes of the parcels of each bucket."""
-    return parcels.groupBy("address").applyInArrow(lambda own: work(own), from_arrow_schema(schema))
+    return by_address(parcels).applyInArrow(lambda own: work(own), from_arrow_schema(schema))
 
 
 class Message:

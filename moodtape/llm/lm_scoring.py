@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape import workspace
 from moodtape.llm.arrays import distinct, whole_windows
-from moodtape.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Message, in_buckets
+from moodtape.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Message, by_address, in_buckets
 from moodtape.llm.context_tree import MAX_DEPTH, code_lengths
 from moodtape.llm.corpus import freeing_shuffles, settle
 from moodtape.llm.texts import Texts
@@ -72,7 +72,7 @@ def score_texts(
         values = words.union(code_lengths(totals.where(key >= 0).toDF("gram", "count"), depth))
         address = F.pmod(key, F.lit(_SPREADING_PRIME)) % buckets
         values = values.select(address.alias("address"), key, count.alias("value"))
-        paired = tallies.groupBy("address").cogroup(values.groupBy("address"))
+        paired = by_address(tallies).cogroup(by_address(values))
         answers = settle(paired.applyInArrow(_look_up, from_arrow_schema(PARCELS)))
 
     sums = blocks.receive([answers], lambda block, mail: _sum_up(block, mail, depth), _SUMS)
