@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from moodtape.llm.arrays import runs
 from moodtape.llm.corpus import document_id, whole_text
 from moodtape.llm.texts import Texts
+from moodtape.tasks import share_package
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -78,6 +79,7 @@ class Blocks:
 
 def by_address(rows: DataFrame) -> GroupedData:
     """The rows of each ``address``. Addresses are dealt to tasks in turn; a hash would bunch them."""
+    share_package(rows.sparkSession)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     addressed = rows.withColumn("address", F.col("address").cast("int"))
     return addressed.repartitionById(tasks, F.col("address")).groupBy("address")

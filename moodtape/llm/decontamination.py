@@ -24,6 +24,7 @@ from moodtape.llm.arrays import GOLDEN, offsets_of, portions, ranges, runs, wind
 from moodtape.llm.corpus import row_key, settle, whole_row, whole_text
 from moodtape.llm.texts import small_batches
 from moodtape.sources.layout import on_all_cores
+from moodtape.tasks import map_batches
 
 _TEXT_BYTES_AT_ONCE = 2**19
 _HITS_AT_ONCE = 2**20
@@ -119,7 +120,7 @@ def _scan(keyed: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
 
     fields = [keyed.schema["key"], *(T.StructField(name, T.LongType()) for name in _MATCH_FIELDS)]
     try:
-        return settle(keyed.mapInArrow(search, T.StructType(fields)))
+        return settle(map_batches(keyed, search, T.StructType(fields)))
     finally:
         shared.destroy()
 

@@ -18,6 +18,7 @@ from moodtape.llm.crf import ChainModel, fit_chain_model
 from moodtape.llm.html_blocks import leaf_blocks
 from moodtape.llm.texts import small_batches
 from moodtape.sources.layout import on_all_cores
+from moodtape.tasks import map_batches
 
 STATES = MAIN, BEFORE, BETWEEN, AFTER = range(4)
 
@@ -36,7 +37,7 @@ def train_extractor(
     """
     pages = labelled.select(whole_text("html"), whole_text("main_text"))
     sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    described = sample.mapInArrow(_labelled_chains, "features array<string>, states array<int>")
+    described = map_batches(sample, _labelled_chains, "features array<string>, states array<int>")
     chains, states, room = [], [], max_blocks
     for page in described.toLocalIterator():
         if len(page.states) <= room:
@@ -64,7 +65,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     named = F.col("page_id").cast("long"), F.col("url").cast("string")
     rows = on_all_cores(pages.select(*named, whole_text("html")))
-    extracted = rows.mapInArrow(of_batches, "page_id long, url string, text string")
+    extracted = map_batches(rows, of_batches, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

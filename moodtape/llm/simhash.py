@@ -17,6 +17,7 @@ from moodtape.llm.texts import Texts, small_batches
 from moodtape.operators.graphs import connected_components
 from moodtape.operators.joins import join_lookup
 from moodtape.sources.layout import on_all_cores
+from moodtape.tasks import map_batches
 
 HASH_SEED = 42
 
@@ -75,7 +76,7 @@ def _fingerprints(docs: DataFrame, rules: SimHash) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "fingerprint": prints})
 
     keyed = on_all_cores(docs.select(row_key(), whole_text()))
-    return settle(keyed.mapInArrow(of_batches, keyed.schema[:1].add("fingerprint", "long")))
+    return settle(map_batches(keyed, of_batches, keyed.schema[:1].add("fingerprint", "long")))
 
 
 def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -139,7 +140,7 @@ def close_fingerprints(distinct: DataFrame, rules: SimHash) -> DataFrame:
         .groupBy("cell")
         .agg(F.collect_set("fingerprint").alias("members"))
         .where(F.size("members") > 1)
-        .mapInArrow(partial(_spanning_edges, rules.max_distance), "one long, other long")
+        .transform(map_batches, partial(_spanning_edges, rules.max_distance), "one long, other long")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape.functions.times import parse_time
+from moodtape.tasks import map_batches
 
 # The columns that are copied from a record's header, with their field names in lower case.
 FIELDS = {
@@ -66,7 +67,7 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     any length are read whole, and other columns are ignored.
     """
     stored = archives.select(F.col("path").cast("string"), F.col("content").cast("binary"))
-    records = stored.mapInArrow(_parse_batches, from_arrow_schema(_RECORD))
+    records = map_batches(stored, _parse_batches, from_arrow_schema(_RECORD))
     return records.withColumn("date", parse_time(F.regexp_replace("date", r"(\.\d{6})\d+", "$1")))
 
 
