@@ -41,8 +41,10 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices of rows, each holding less than ``limit`` plus its last row."""
-    for start, length in zip(*runs(offsets_of(sizes)[:-1] // limit)):
+    """Consecutive slices of rows, about even, each holding at most ``limit`` plus its last row."""
+    offsets = offsets_of(sizes)
+    share = offsets[-1] // (offsets[-1] // limit + 1) + 1
+    for start, length in zip(*runs(offsets[:-1] // share)):
         yield slice(int(start), int(start + length))
 
 

@@ -46,13 +46,14 @@ class _Guesses:
     def look_up(self, contexts: np.ndarray) -> None:
         self._contexts = contexts.astype(np.intp)
         self._entries = self._table.take(self._contexts)
-        self.symbols, self.confidence = self._entries >> 2, self._entries & 3
+        self.symbols, self.confidence = self._entries >> 2, self._entries.astype(np.uint8) & 3
 
     def learn(self, symbols: np.ndarray, hit: np.ndarray) -> None:
         """A hit raises the confidence and a miss lowers it; at none, the guess is replaced."""
-        voted = self._entries + (hit & (self.confidence < 3)) - ~hit
         is_replaced = ~hit & (self.confidence == 0)
-        self._table[self._contexts] = voted + is_replaced * ((symbols << 2) - voted)
+        vote = (hit & (self.confidence < 3)).view(np.int8) - (~(hit | is_replaced)).view(np.int8)
+        self._entries += (symbols - self.symbols) * (4 * is_replaced.view(np.int8)) + vote
+        self._table[self._contexts] = self._entries
 
 
 class _Mixture:
@@ -100,7 +101,7 @@ class _Mixture:
 
         self._order1.learn(symbols, hit1)
         self._order2.learn(symbols, hit2)
-        outcomes = self._states << 2 | (hit1.view(np.uint8) + 2 * hit2.view(np.uint8))
+        outcomes = 4 * self._states + 2 * hit2.view(np.uint8) + hit1.view(np.uint8)
         self._unlearnt.append((places, outcomes))
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
@@ -113,8 +114,8 @@ class _Mixture:
         self._last = symbols
         self._order1.look_up(symbols)
         self._order2.look_up(pairs >> (32 - _PAIR_SLOT_BITS))
-        agree = self._order1.symbols == self._order2.symbols
-        self._states = self._order1.confidence << 3 | self._order2.confidence << 1 | agree
+        agree = (self._order1.symbols == self._order2.symbols).view(np.uint8)
+        self._states = 8 * self._order1.confidence + 2 * self._order2.confidence + agree
         weights = self._weights.take(self._states)
         weight1, weight2 = weights >> _WEIGHT_BITS, weights & (2**_WEIGHT_BITS - 1)
         self._weight0 = 2**_WEIGHT_BITS - weight1 - weight2

@@ -57,11 +57,17 @@ class Texts:
         is_upper = (self.data - np.uint8(ord("A"))) < 26
         return Texts(self.data | (is_upper.view(np.uint8) << 5), self.offsets)
 
-    def words(self) -> Words:
-        """The runs of bytes other than ASCII white space."""
-        inside = (self.data != 0x20) & ((self.data - np.uint8(0x09)) > 0x0D - 0x09)
+    @cached_property
+    def is_in_word(self) -> np.ndarray:
+        return (self.data != 0x20) & ((self.data - np.uint8(0x09)) > 0x0D - 0x09)
+
+    def words(self, cut_after: np.ndarray | None = None) -> Words:
+        """The runs of bytes other than ASCII white space, perhaps cut after some flagged bytes."""
+        inside = self.is_in_word
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[:-1] & inside[1:]
+        if cut_after is not None:
+            continues[1:-1] &= ~cut_after
         continues[self.offsets] = False
         starts = (inside & ~continues[:-1]).nonzero()[0]
         ends = (inside & ~continues[1:]).nonzero()[0] + 1

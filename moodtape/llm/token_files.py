@@ -26,10 +26,11 @@ from moodtape.llm.corpus import document_id, freeing_shuffles, whole_text
 from moodtape.llm.range_coder import decode_block, encode_block
 from moodtape.llm.texts import Texts, small_batches
 from moodtape.llm.tokenizing import TextEncoder
+from moodtape.tasks import map_batches
 
 BLOCK_IDS = 2**22
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 10 * 2**20
 
 _BLOCKS = pa.schema(
     {
@@ -81,7 +82,7 @@ def write_token_files(
         docs.select(document_id(), whole_text(), F.xxhash64(whole_text()).alias("tie"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(blocks_of_shard, from_arrow_schema(_BLOCKS))
+        .transform(map_batches, blocks_of_shard, from_arrow_schema(_BLOCKS))
     )
     try:
         with freeing_shuffles(docs.sparkSession):
@@ -114,4 +115,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(blocks, documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -1,19 +1,28 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from moodtape.llm.arrays import offsets_of
+from moodtape.llm.texts import Texts
 
 _REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 64
 
+# Latin, Greek and Cyrillic end here. Their letters never combine with each other.
+_ALPHABETS_END = 0x530
+
+# Added tokens of this shape lie within one word, and never within a word of letters.
+_BRACKETED = re.compile(r"[<\[][^\s,.]*[>\]]")
+
 
 class TextEncoder:
     """Encodes each text whole, without special tokens, truncation or padding."""
@@ -28,20 +37,21 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin."""
-        rows = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        rows = [np.array(self._encoded([text])[0], np.uint32) for text in texts.to_pylist()]
         return np.concatenate(rows), offsets_of([len(row) for row in rows])
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for a tokenizer that drops white space.
+    """Gives the same ids several times faster, for a tokenizer that works word by word.
 
-    Such a tokenizer encodes a word alike wherever it stands, so a worker asks it about each word
-    once and remembers the answer, in a bounded amount of memory.
+    Such a tokenizer drops white space, sets punctuation apart and encodes a word alike wherever it
+    stands. So a worker asks about each word once, and remembers a bounded amount of the answers.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,19 +59,11 @@ class WordEncoder(TextEncoder):
         self._words = pa.array([], pa.string())
         self._spellings = pa.array([], pa.list_(pa.uint32()))
 
-    @cached_property
-    def _divider(self) -> int:
-        """An id outside the vocabulary for the line break, which no word contains."""
-        if self._ids(" a \t\nb ") != self._ids("a") + self._ids("b"):
-            raise ValueError("this tokenizer encodes white space, so it needs a TextEncoder")
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return self._tokenizer.token_to_id("\n")
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        spelled = self._spell(words.dictionary.cast(pa.string())).take(words.indices)
-        return spelled.flatten().to_numpy(), spelled.offsets.take(split.offsets).to_numpy()
+        words, offsets = _words_and_stops(Texts.of(texts))
+        numbered = words.dictionary_encode()
+        spelled = self._spell(numbered.dictionary).take(numbered.indices)
+        return spelled.flatten().to_numpy(), spelled.offsets.take(offsets).to_numpy()
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of some distinct words."""
@@ -72,19 +74,58 @@ class WordEncoder(TextEncoder):
         asked = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        self._spellings = pa.concat_arrays([self._spellings, self._ask(new)])
-        self._words = pa.concat_arrays([self._words, new])
+
+        new = (places < 0).nonzero()[0]
+        is_plain = self._are_plain(words.take(new))
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.r_[new[is_plain], new[~is_plain]]] = len(self._words) + np.arange(len(new))
+        answers = self._ask_model(plain), self._ask_tokenizer(other)
+        self._words = pa.concat_arrays([self._words, plain, other])
+        self._spellings = pa.concat_arrays([self._spellings, *answers])
         return self._spellings.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.ListArray:
-        divider, listed = self._divider, words.to_numpy(zero_copy_only=False).tolist()
-        calls = (
-            self._ids("\n".join([*listed[at : at + _WORDS_PER_CALL], ""]))
-            for at in range(0, len(listed), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        lengths = np.diff((ids == divider).nonzero()[0], prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), ids[ids != divider])
+    @cached_property
+    def _letters(self) -> dict[int, str]:
+        """How the model gets to see each letter that the tokenizer treats alike in any word."""
+        tokenizer = self._tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if (
+            tokenizer.pre_tokenizer is None
+            or pieces(" one,\t\ntwo six.") != ["one", ",", "two", "six", "."]
+            or not all(map(_BRACKETED.fullmatch, added))
+        ):
+            raise ValueError("this tokenizer does not part words at white space: use a TextEncoder")
+        cased = (one for one in map(chr, range(_ALPHABETS_END)) if category(one) in ("Lu", "Ll"))
+        seen = {letter: "".join(pieces(letter)) for letter in cased}
+        return {ord(one): form for one, form in seen.items() if pieces(f"a{one}a") == [f"a{form}a"]}
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        rest = pc.utf8_ltrim(words, "".join(map(chr, self._letters)))
+        return pc.binary_length(rest).to_numpy() == 0
+
+    def _ask_model(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters skip normalising and splitting, which are most of the cost."""
+        prepared = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._letters)
+        spelled = map(self._tokenizer.model.tokenize, prepared.split())
+        rows = ([token.id for token in tokens] for tokens in spelled)
+        return pa.array(rows, self._spellings.type, size=len(words))
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        rows = chain.from_iterable(map(self._encoded, calls))
+        return pa.array(rows, self._spellings.type, size=len(words))
+
+
+def _words_and_stops(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """All words, cut also before a comma or full stop after a to z, and where each text's begin."""
+    data = texts.data
+    is_stop = (data[1:] == ord(",")) | (data[1:] == ord("."))
+    words = texts.words(cut_after=is_stop & (data[:-1] - np.uint8(ord("a")) < 26))
+    packed = Texts(data[texts.is_in_word], offsets_of(words.ends - words.starts))
+    return packed.to_arrow().view(pa.string()), words.offsets
