@@ -31,7 +31,7 @@ from moodtape.jobs.post_table import merge_arrivals
 from moodtape.jobs.retention import RetainedFeed
 from moodtape.jobs.upvote_report import run_upvote_report
 from moodtape.operators.tagging import CoinTagger
-from moodtape.sources.objects import ObjectZone
+from moodtape.sources.landing import LandingZone
 from moodtape.sources.snapshots import SnapshotStore, open_snapshots
 
 SUBMISSIONS = argument("submissions", "table of posts as the forum returned them")
@@ -181,11 +181,11 @@ def _merge_posts(spark: SparkSession, args: Namespace) -> None:
 
 @command(LANDING_ROOT, argument("archive", "folder of the archive"), START, END)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Pack one-record files into a Parquet archive: all, one hour's, or a range of hours."""
+    """Pack landed files into a Parquet archive: all, one hour's, or a range of hours."""
     if args.end and not args.start:
         raise SystemExit("--end needs --start")
     hours = hour_range(args.start, args.end) if args.start else None
-    objects = ObjectZone(spark, args.landing_root).read(hours=hours)
+    objects = LandingZone(spark, args.landing_root).objects(hours=hours)
     compact_objects(workspace.materialize(objects), args.archive).show()
 
 

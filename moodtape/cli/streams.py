@@ -19,7 +19,7 @@ from moodtape.cli.arguments import (
     rule_options,
 )
 from moodtape.defaults import DELIVERY_FILES, DELIVERY_SECONDS, POST_FEED
-from moodtape.sources.objects import ObjectZone
+from moodtape.sources.landing import LandingZone
 from moodtape.sources.snapshots import open_snapshots
 from moodtape.streaming import arrivals, dashboard, windows
 from moodtape.streaming.hourly_refresh import follow_landing_zone
@@ -59,8 +59,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 @command(LANDING_ROOT, OUTPUT_ROOT, rule_options, _pace_options)
 def _stream_scored_records(spark: SparkSession, args: Namespace) -> None:
-    """Tag and score one-record post files as they land."""
-    objects = ObjectZone(spark, args.landing_root).stream(POST_FEED, args.max_files)
+    """Tag and score post files as they land."""
+    objects = LandingZone(spark, args.landing_root).stream(POST_FEED, args.max_files)
     job = partial(arrivals.start_scoring, objects, args.output_root, **chosen_rules(spark, args))
     _run(spark, args, job)
 

@@ -44,6 +44,9 @@ RETENTION_DAYS = 7
 DELIVERY_FILES = 60
 DELIVERY_SECONDS = 90
 
+# Spark's streams skip files that are this much older than the newest. No file is to be too old.
+MAX_FILE_AGE = "1000000d"
+
 # Sizes of the dashboard's panels.
 HIGHLIGHT_COUNT = 5
 PREVIEW_ROWS = 500

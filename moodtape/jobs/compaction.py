@@ -1,4 +1,4 @@
-"""Packing the landing zone's one-record files into a Parquet archive."""
+"""Packing the landing zone's files into a Parquet archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from moodtape.defaults import CURRENCY
-from moodtape.functions.hours import distinct_hours
 from moodtape.jobs.hourly import run_hours, snapshot_store
 from moodtape.jobs.ingest import land_polls
 from moodtape.operators.dashboard import coin_figures, normalize_snapshots
@@ -31,11 +30,6 @@ def run_polls(
     spark = submissions.sparkSession
     zone = LandingZone(spark, landing_root)
     loads = land_polls(submissions, payloads, landing_root, currency, load)
-    polled = distinct_hours(
-        submissions.select("polled_at").union(payloads.select("polled_at")), "polled_at"
-    )
-    changed = set()
-    for source, name in loads.items():
-        changed.update(zone.hours_of(source, polled, name))
+    changed = {hour for name in loads.values() for hour in zone.hours_of(name)}
     run_hours(spark, landing_root, output_root, sorted(changed), tagger=tagger, scorer=scorer)
     return coin_figures(normalize_snapshots(snapshot_store(spark, output_root).read()), key="coin")

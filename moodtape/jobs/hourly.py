@@ -24,13 +24,7 @@ from moodtape.sources.facts import FactTable
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
 from moodtape.sources.layout import on_all_cores
-from moodtape.sources.objects import (
-    ObjectZone,
-    good_records,
-    holds_objects,
-    parse_objects,
-    rejected_objects,
-)
+from moodtape.sources.objects import good_records, parse_objects, rejected_objects
 from moodtape.sources.snapshots import SnapshotStore
 from moodtape.workspace import cached, materialize, run_together
 
@@ -45,7 +39,6 @@ _LANDED_RECORD = schemas.record(_LANDED_POST, coin=schemas.TEXT, price_usd=schem
 class ParsedFeeds(NamedTuple):
     posts: DataFrame
     ticks: DataFrame
-    post_files: DataFrame
     rejected: DataFrame
 
 
@@ -54,11 +47,10 @@ def parsed_feeds(objects: DataFrame) -> Iterator[ParsedFeeds]:
     """The records and the unusable objects of both feeds, from opening and parsing each once."""
     with cached(parse_objects(objects, _LANDED_RECORD, POLLED_POST_SOURCE, PRICE_FEED)) as parsed:
         is_tick = is_under("object_key", PRICE_FEED)
-        post_files, time_text = parsed.where(~is_tick), F.col("timestamp").try_cast("string")
+        time_text = F.col("timestamp").try_cast("string")
         yield ParsedFeeds(
-            posts=good_records(post_files).drop("coin"),
+            posts=good_records(parsed.where(~is_tick)).drop("coin"),
             ticks=good_records(parsed.where(is_tick)).withColumn("timestamp", time_text),
-            post_files=post_files,
             rejected=rejected_objects(parsed),
         )
 
@@ -112,46 +104,36 @@ def run_hours(
     tagger: CoinTagger,
     scorer: Scorer,
 ) -> None:
-    """Recompute the hours from a ``LandingZone`` or an ``ObjectZone``, whichever the root holds.
+    """Recompute the hours from their files in the landing zone; see ``run_objects``.
 
-    Every coin gets one snapshot for each hour, stamped with the hour's end. An hour without post
-    files is left as it is, so that a rerun cannot wipe facts whose raw data has expired.
+    It is an error if no post has either of the two time fields.
     """
-    if holds_objects(spark, input_root):
-        uploads = ObjectZone(spark, input_root)
-        objects = uploads.read(POLLED_POST_SOURCE, hours).union(uploads.read(PRICE_FEED, hours))
-        run_objects(objects, output_root, tagger=tagger, scorer=scorer)
-    else:
-        zone = LandingZone(spark, input_root)
-        hours = zone.hours_of(POLLED_POST_SOURCE, hours)
-        posts, ticks = run_together(
-            spark,
-            lambda: zone.read(POLLED_POST_SOURCE, _LANDED_POST, hours),
-            lambda: zone.read(PRICE_FEED, schemas.TICK, hours),
-        )
-        _require_time_field(posts)
-        if len(hours) < spark.sparkContext.defaultParallelism / 2:
-            # An hour may be a single gzip file, which would leave all the scoring to one task.
-            posts = on_all_cores(posts)
-        _run(posts, ticks, hours, output_root, tagger, scorer)
+    zone = LandingZone(spark, input_root)
+    of_posts, of_ticks = run_together(
+        spark,
+        lambda: zone.documents(POLLED_POST_SOURCE, hours),
+        lambda: zone.documents(PRICE_FEED, hours),
+    )
+    documents = of_posts.union(of_ticks)
+    if len(hours) < spark.sparkContext.defaultParallelism:
+        # An hour may be a single file, which would leave all the parsing and scoring to one task.
+        documents = on_all_cores(documents)
+    with parsed_feeds(documents) as feeds:
+        _require_time_field(feeds.posts)
+        _run(feeds, output_root, tagger, scorer)
 
 
 def run_objects(
     objects: DataFrame, output_root: str, *, tagger: CoinTagger, scorer: Scorer
 ) -> None:
-    """Recompute the hours that have post files, and quarantine the objects that cannot be used.
+    """Recompute the hours that have posts, and quarantine the objects that cannot be used.
 
-    ``objects`` must hold all the raw objects of those hours.
+    ``objects`` must hold all the raw objects of those hours. Every coin gets one snapshot for each
+    hour, stamped with the hour's end. An hour without a usable post is left as it is, so that a
+    rerun cannot wipe facts whose raw data has expired.
     """
-    spark = objects.sparkSession
     with parsed_feeds(objects) as feeds:
-        _require_time_field(feeds.posts)
-        hours = distinct_hours(feeds.post_files)
-        run_together(
-            spark,
-            lambda: _run(feeds.posts, feeds.ticks, hours, output_root, tagger, scorer),
-            lambda: object_quarantine(spark, output_root).merge(feeds.rejected),
-        )
+        _run(feeds, output_root, tagger, scorer)
 
 
 def _require_time_field(posts: DataFrame) -> None:
@@ -161,15 +143,14 @@ def _require_time_field(posts: DataFrame) -> None:
         raise schemas.SchemaError(NO_TIME_COLUMN)
 
 
-def _run(
-    posts: DataFrame,
-    ticks: DataFrame,
-    hours: Sequence[datetime],
-    output_root: str,
-    tagger: CoinTagger,
-    scorer: Scorer,
-) -> None:
-    facts = materialize(hourly_facts(posts, ticks, tagger, scorer))
+def _run(feeds: ParsedFeeds, output_root: str, tagger: CoinTagger, scorer: Scorer) -> None:
+    spark = feeds.posts.sparkSession
+    facts, hours, _ = run_together(
+        spark,
+        lambda: materialize(hourly_facts(feeds.posts, feeds.ticks, tagger, scorer)),
+        lambda: distinct_hours(feeds.posts),
+        lambda: object_quarantine(spark, output_root).merge(feeds.rejected, unique=True),
+    )
     write_results(facts, as_snapshots(facts, end_of_hour()), hours, output_root)
 
 

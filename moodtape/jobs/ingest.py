@@ -16,7 +16,6 @@ from moodtape.defaults import (
     QUOTE_BATCH_SOURCE,
     RAW_PREFIX,
 )
-from moodtape.functions.hours import distinct_hours
 from moodtape.functions.object_keys import hour_path
 from moodtape.functions.times import iso_text
 from moodtape.operators.polls import post_records, read_quotes, rejected_quotes, tick_records
@@ -72,22 +71,21 @@ def land_by_subreddit(
     load = f"{load or new_load()}.subreddits"
     records = post_records(submissions, by_subreddit=True)
     homeless = records.where(F.col("source").isNull()).withColumn("reason", F.lit("no_subreddit"))
-    *_, hours = run_together(
+    run_together(
         zone.spark,
         lambda: zone.land(records.where(F.col("source").isNotNull()), "polled_at", load),
         lambda: zone.quarantine(homeless.drop("source"), "posts", load),
-        lambda: distinct_hours(submissions, "polled_at"),
     )
-    return _folder_report(zone.read(POST_FEED, schemas.POST, hours))
+    return _folder_report(zone.read(POST_FEED, schemas.POST, zone.hours_of(load)))
 
 
 def _folder_report(landed: DataFrame) -> DataFrame:
     """What each folder holds. One pass over its files gives a row per post and a row per file."""
-    folder, file = ["source", "ingest_hour"], ["file_path", "file_size"]
+    folder, file = ["source", "ingest_hour"], ["object_key", "file_size"]
     parts = landed.groupingSets([[*folder, "id"], [*folder, *file]], *folder, "id", *file).agg(
         F.count("*").alias("records"), F.sum("upvotes").alias("votes")
     )
-    is_file = F.col("file_path").isNotNull()
+    is_file = F.col("object_key").isNotNull()
     return parts.groupBy("source", hour_path("ingest_hour").alias("hour_path")).agg(
         F.sum(F.when(is_file, F.col("records"))).alias("record_count"),
         F.count("id").alias("post_count"),
@@ -114,14 +112,13 @@ def land_quote_batches(
     )
     source = F.lit(QUOTE_BATCH_SOURCE).alias("source")
     lines = polls.select(source, "polled_at", array.alias("line"))
-    *_, hours = run_together(
+    run_together(
         zone.spark,
-        lambda: zone.land(lines, "polled_at", load, compression, file_format="text"),
+        lambda: zone.land_lines(lines, "polled_at", load, compression),
         lambda: zone.quarantine(rejected_quotes(quotes), "quotes", load),
-        lambda: distinct_hours(payloads, "polled_at"),
     )
-    landed = zone.read(QUOTE_BATCH_SOURCE, schemas.TICK, hours).where(F.col("load") == load)
-    _require_same_ticks(tick_records(quotes), landed)
+    landed = zone.read(QUOTE_BATCH_SOURCE, schemas.TICK, zone.hours_of(load))
+    _require_same_ticks(tick_records(quotes), landed.join(zone.manifest(load), "object_key"))
     folder = F.concat(F.lit(f"{RAW_PREFIX}/{QUOTE_BATCH_SOURCE}/"), hour_path("polled_at"))
     return polls.select(
         "poll_id", folder.alias("folder"), "timestamp", F.size("ticks").alias("tick_count"), "ticks"

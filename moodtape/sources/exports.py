@@ -13,7 +13,7 @@ from moodtape.functions.columns import once
 from moodtape.functions.documents import csv_fields, json_records
 from moodtape.functions.numbers import parse_number
 from moodtape.operators.joins import join_lookup
-from moodtape.sources.objects import read_whole_files
+from moodtape.sources.landing import read_whole_files
 
 FORMATS = ("json", "csv")
 TEXT_FIELDS = ["id", "title", "subreddit", "timestamp"]

@@ -1,35 +1,41 @@
-"""The landing zone as Spark writes it: JSON Lines files in folders by source and UTC hour."""
+"""The landing zone: raw JSON files under ``<root>/raw/<source>/YYYY/MM/DD/HH/``, by UTC hour."""
 
 import logging
 import re
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import quote, quote_plus
+from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape import files, schemas
-from moodtape.defaults import DELIVERY_FILES
-from moodtape.functions.hours import PARTITION_FOLDERS, distinct_hours, hours_glob, utc
-from moodtape.functions.object_keys import hour_folders
-from moodtape.functions.times import DAY, HOUR
-from moodtape.sources.layout import clustered, no_rows, replacing_partitions
-
-# A gzip file cannot be split, and one that is full of copies looks small. This limit keeps the work
-# of a reading task in proportion to its number of files.
+from moodtape.defaults import DELIVERY_FILES, MAX_FILE_AGE, RAW_PREFIX
+from moodtape.functions.hours import PLAIN_FOLDERS, distinct_hours, hours_glob
+from moodtape.functions.object_keys import hour_path, key_hour
+from moodtape.sources import raw_files
+from moodtape.sources.layout import clustered, no_rows, on_all_cores
+from moodtape.sources.objects import good_records, parse_objects
+from moodtape.tasks import map_batches
+
+# A gzip file cannot be split, and one that is full of copies looks small. These limits keep the
+# work of a reading task in proportion to its number of files.
 RECORDS_PER_FILE = 50_000
+BYTES_PER_FILE = 16 * 2**20
 
-_FOLDERS = schemas.record(
-    schemas.record(source=schemas.TEXT), schemas.HOUR_FOLDERS, load=schemas.TEXT
-)
-_FILE = schemas.record(
-    file_path=schemas.TEXT, file_size=schemas.LONG, file_modification_time=schemas.TIME
-)
-_LINE = schemas.record(value=schemas.TEXT)
+# A source is a feed, perhaps followed by a coin or a subreddit.
+_SOURCE_DEPTH = 2
 _LONGEST_FOLDER_NAME = 240
+_EMPTY_NAME = "~"
+
+_STORED_FILE = schemas.record(
+    path=schemas.TEXT, modificationTime=schemas.TIME, length=schemas.LONG, content=T.BinaryType()
+)
+_OBJECT_COLUMNS = ("object_key", "arrived_at", "file_size", "body")
 
 log = logging.getLogger(__name__)
 
@@ -39,47 +45,56 @@ def new_load() -> str:
 
 
 class LandingZone:
-    """Files of many records, partitioned by source, year, month, day, hour and load.
+    """Files that a poller uploads, one JSON document each, beside the JSON Lines files landed here.
 
-    Each landing is a *load* with a name and folders of its own, so it cannot touch what has landed
-    before. Landing a finished load again does nothing. An interrupted one is completed: its whole
-    folders stay as they are, since a stream may have read their files already.
+    Each landing is a *load* with a name. Its tasks first write their files out of sight, and a
+    manifest records those of the attempts that succeeded. Only then are the files moved into their
+    hours. So nothing that has landed is ever touched, a reader sees no half-written file, and
+    landing a load again only completes it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def land(
-        self,
-        records: DataFrame,
-        landed_at: str,
-        load: str,
-        compression: str = "gzip",
-        file_format: str = "json",
-    ) -> None:
-        """Write records by their ``source`` and ``landed_at`` columns; the rest is the record.
+        self.root = files.qualified(spark, root).rstrip("/")
+
+    def land(self, records: DataFrame, landed_at: str, load: str) -> None:
+        """Write records by their ``source`` and ``landed_at`` columns; the rest is the record."""
+        fields = F.struct(*records.drop("source", landed_at).columns)
+        line = F.to_json(fields, {"ignoreNullFields": "false"})
+        self.land_lines(records.select("source", landed_at, line.alias("line")), landed_at, load)
 
-        With the format ``text`` the one remaining column holds finished lines of JSON.
-        """
-        started, finished = (f"{self.root}/_{s}/{_checked(load)}" for s in ("started", "finished"))
-        if files.exists(self.spark, finished):
+    def land_lines(
+        self, lines: DataFrame, landed_at: str, load: str, compression: str = "gzip"
+    ) -> None:
+        """Like ``land``, for a ``line`` of finished JSON."""
+        if compression not in raw_files.COMPRESSIONS:
+            raise ValueError(f"{compression!r} is not one of {', '.join(raw_files.COMPRESSIONS)}")
+        home = self._home_of(load)
+        if files.exists(self.spark, f"{home}/finished"):
             log.info("load %s has landed in %s before", load, self.root)
             return
-        folders = {"source": _folder_name(F.col("source")), **hour_folders(landed_at)}
-        placed = records.withColumns(folders).drop(landed_at)
-        if files.exists(self.spark, started):
+        if files.exists(self.spark, f"{home}/staged"):
             log.warning("load %s was interrupted, and is now being completed", load)
-            placed = self._still_to_land(placed, load, distinct_hours(records, landed_at))
-        files.touch(self.spark, started)
-        rows = clustered(placed, *folders).withColumn("load", F.lit(load))
-        writer = replacing_partitions(rows, *_FOLDERS.names).options(
-            compression=compression, ignoreNullFields=False, maxRecordsPerFile=RECORDS_PER_FILE
-        )
-        writer.save(self.root, file_format)
-        files.touch(self.spark, finished)
+        else:
+            self._stage(lines, landed_at, load, compression)
+            files.touch(self.spark, f"{home}/staged")
+        publish = partial(raw_files.publish_files, staging=f"{home}/files", root=self.root)
+        listed = self.manifest(load)
+        map_batches(listed, publish, listed.schema).write.save(format="noop", mode="append")
+        files.touch(self.spark, f"{home}/finished")
         log.info("landed load %s in %s", load, self.root)
 
+    def manifest(self, load: str) -> DataFrame:
+        """The ``object_key`` and ``record_count`` of each file of a load."""
+        reader = self.spark.read.schema(from_arrow_schema(raw_files.MANIFEST))
+        return reader.parquet(files.literal(f"{self._home_of(load)}/manifest"))
+
+    def hours_of(self, load: str) -> list[datetime]:
+        """The hours in which a load has files."""
+        return distinct_hours(
+            self.manifest(load).select(key_hour("object_key").alias("hour")), "hour"
+        )
+
     def quarantine(self, rejected: DataFrame, kind: str, load: str) -> None:
         """Keep what a load could not land, beside the zone's sources."""
         rejected.write.mode("overwrite").parquet(f"{self._quarantine(kind)}/load={_checked(load)}")
@@ -87,86 +102,107 @@ class LandingZone:
     def quarantined(self, kind: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(self._quarantine(kind)))
 
+    def objects(self, source: str = "", hours: Sequence[datetime] | None = None) -> DataFrame:
+        """The whole files of a source and of those under it. Only the hours' folders are listed."""
+        opened = _opened(self._files(source, hours), self.root, by_line=False)
+        return opened.toDF(*_OBJECT_COLUMNS).drop("file_size")
+
+    def documents(self, source: str, hours: Sequence[datetime] | None = None) -> DataFrame:
+        """Like ``objects``, but with a row per line of a JSON Lines file, and ``file_size``."""
+        return _opened(self._files(source, hours), self.root, by_line=True).toDF(*_OBJECT_COLUMNS)
+
+    def stream(self, source: str, max_files: int = DELIVERY_FILES) -> DataFrame:
+        """Like ``documents``, as a stream of the files as they land, however old they are."""
+        stored = (
+            self.spark.readStream.format("binaryFile")
+            .schema(_STORED_FILE)
+            .options(
+                recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE
+            )
+            .load(f"{self._source_glob(source)}/*")
+        )
+        return _opened(stored, self.root, by_line=True).toDF(*_OBJECT_COLUMNS)
+
     def read(
         self, source: str, schema: T.StructType, hours: Sequence[datetime] | None = None
     ) -> DataFrame:
-        """The records of a source and the sources under it. Only the hours' folders are listed."""
-        folders = self._folders(source, hours)
-        stored = schemas.record(schema, _FOLDERS)
-        if not folders:
-            return _located(no_rows(self.spark, schemas.record(stored, _metadata=_FILE)), schema)
-        reader = self.spark.read.schema(stored).option("basePath", self.root)
-        return _located(reader.json([files.literal(folder) for folder in folders]), schema)
-
-    def stream(
-        self, source: str, schema: T.StructType, max_files: int = DELIVERY_FILES
-    ) -> DataFrame:
-        """Like ``read``, as a stream of the files as they land."""
-        reader = self.spark.readStream.schema(schemas.record(schema, _FOLDERS))
-        reader = reader.options(basePath=self.root, maxFilesPerTrigger=max_files)
-        return _located(reader.json(self._source_glob(source)), schema)
-
-    def hours_of(
-        self, source: str, among: Sequence[datetime], load: str | None = None
-    ) -> list[datetime]:
-        """Those of the given hours in which the source has files, of one load or of any."""
-        folders = self._load_folders(self._source_glob(source), among, load)
-        found = {"/".join(path.split("/")[-5:-1]) for path in folders}
-        return [hour for hour in map(utc, among) if PARTITION_FOLDERS.format(hour) in found]
-
-    def _still_to_land(self, placed: DataFrame, load: str, hours: Sequence[datetime]) -> DataFrame:
-        """The records whose folder does not yet hold as many lines as it is due."""
-        folders = self._load_folders(f"{files.literal(self.root)}/source=*", hours, load)
-        if not folders:
-            return placed
-        reader = self.spark.read.schema(schemas.record(_LINE, _FOLDERS))
-        lines = reader.option("basePath", self.root).text(list(map(files.literal, folders)))
-        place = ["source", *schemas.HOUR_FOLDERS.names]
-        # At most one row for each of the folders just listed.
-        complete = lines.groupBy(*place).count().intersect(placed.groupBy(*place).count())
-        return placed.join(F.broadcast(complete), place, "left_anti")
-
-    def _load_folders(self, sources: str, hours: Sequence[datetime], load: str | None) -> list[str]:
-        named = ",".join(PARTITION_FOLDERS.format(utc(hour)) for hour in hours)
-        loads = "*" if load is None else _checked(load)
-        return files.glob(self.spark, f"{sources}/{{{named}}}/load={loads}")
-
-    def _folders(self, source: str, hours: Sequence[datetime] | None) -> list[str]:
+        """The records of the usable ``documents``, with their source as it was when they landed."""
+        parsed = parse_objects(on_all_cores(self.documents(source, hours)), schema, source)
+        spelled = F.try_url_decode(F.replace("source", F.lit(_EMPTY_NAME)))
+        return good_records(parsed, "file_size").withColumn("source", F.coalesce(spelled, "source"))
+
+    def _stage(self, lines: DataFrame, landed_at: str, load: str, compression: str) -> None:
+        home = self._home_of(load)
+        hour = F.coalesce(hour_path(landed_at), F.lit("undated"))
+        folder = F.concat_ws("/", F.lit(RAW_PREFIX), _folder_name(F.col("source")), hour)
+        placed = lines.select(folder.alias("folder"), F.col("line").cast("binary"))
+        stage = partial(
+            raw_files.stage_files,
+            staging=f"{home}/files",
+            load=load,
+            compression=compression,
+            limits=(RECORDS_PER_FILE, BYTES_PER_FILE),
+        )
+        files.make_folder(self.spark, f"{home}/files")
+        ordered = clustered(placed, "folder").sortWithinPartitions("folder")
+        listed = map_batches(ordered, stage, from_arrow_schema(raw_files.MANIFEST))
+        listed.write.mode("overwrite").parquet(f"{home}/manifest")
+
+    def _files(self, source: str, hours: Sequence[datetime] | None) -> DataFrame:
+        patterns = [self._source_glob(source)]
+        if hours is not None:
+            wanted = hours_glob(hours, PLAIN_FOLDERS)
+            unnamed = max(0, _SOURCE_DEPTH - len(PurePosixPath(source).parts))
+            patterns = [f"{patterns[0]}/{'*/' * depth}{wanted}" for depth in range(unnamed + 1)]
+        folders = [folder for pattern in patterns for folder in files.glob(self.spark, pattern)]
+        return _stored_files(self.spark, folders) if folders else no_rows(self.spark, _STORED_FILE)
+
+    def _source_glob(self, source: str) -> str:
         if not files.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no landing zone at {self.root}")
-        below = "" if hours is None else f"/{hours_glob(hours, PARTITION_FOLDERS)}"
-        return files.glob(self.spark, self._source_glob(source) + below)
+        return files.literal(f"{self.root}/{RAW_PREFIX}/{source}".rstrip("/"))
 
-    def _source_glob(self, source: str) -> str:
-        name = f"source={quote(quote_plus(source, safe='/'), safe='+')}"
-        return f"{files.literal(self.root)}/{{{name},{name}%2F*}}"
+    def _home_of(self, load: str) -> str:
+        return f"{self.root}/_loads/{_checked(load)}"
 
     def _quarantine(self, kind: str) -> str:
         return f"{self.root}/_quarantine/{kind}"
 
 
+def read_whole_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """``path`` below ``root``, ``modified_at`` and ``body`` of the folders' non-empty files."""
+    top = files.qualified(spark, root).rstrip("/")
+    return _opened(_stored_files(spark, folders), top, by_line=False).drop("length")
+
+
+def _stored_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([files.literal(folder) for folder in folders])
+
+
+def _opened(stored: DataFrame, root: str, by_line: bool) -> DataFrame:
+    below = F.substr("path", F.lit(len(root) + 2)).alias("path")
+    named = stored.select(
+        below, F.col("modificationTime").alias("modified_at"), "length", "content"
+    )
+    opened = schemas.record(named.drop("content").schema, body=schemas.TEXT)
+    return map_batches(named, partial(raw_files.open_files, by_line=by_line), opened)
+
+
 def _checked(load: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load, re.ASCII):
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]{0,199}", load, re.ASCII):
         raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {load!r}")
     return load
 
 
 def _folder_name(source: Column) -> Column:
-    """A source in characters that every file system takes; one too long ends in its digest."""
-    encoded = F.replace(F.url_encode(source), F.lit("%2F"), F.lit("/"))
-    stored_length = F.length(encoded) + 2 * F.regexp_count(encoded, F.lit("[%/*]"))
-    shortened = F.concat(F.regexp_extract(encoded, r"\A[\w/]{0,40}", 0), F.lit("-"), F.sha1(source))
-    return F.when(stored_length <= _LONGEST_FOLDER_NAME, encoded).otherwise(shortened)
-
-
-def _located(stored: DataFrame, schema: T.StructType) -> DataFrame:
-    day = F.unix_date(F.make_date("year", "month", "day")).cast("long")
-    return stored.select(
-        F.url_decode("source").alias("source"),
-        F.timestamp_seconds(day * DAY + F.col("hour").cast("int") * HOUR).alias("ingest_hour"),
-        "load",
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        *schema.names,
-    )
+    """A source's feed, and the rest of it as one plain, visible name that every file system takes.
+
+    A name that is too long ends in its digest.
+    """
+    feed = F.substring_index(source, "/", 1)
+    encoded = F.url_encode(F.substr(source, F.length(feed) + 2))
+    visible = F.regexp_replace(F.replace(encoded, F.lit("."), F.lit("%2E")), r"\A_", "%5F")
+    shortened = F.concat(F.regexp_extract(visible, r"\A\w{0,40}", 0), F.lit("-"), F.sha1(source))
+    name = F.when(F.length(visible) > _LONGEST_FOLDER_NAME, shortened).when(visible != "", visible)
+    return F.concat_ws("/", feed, F.when(source != feed, name.otherwise(_EMPTY_NAME)))

@@ -1,102 +1,21 @@
-"""Raw objects: files that each hold one JSON document, as a poller uploads them.
+"""Parsing raw objects, each of which holds one JSON document.
 
 An object is a row of ``object_key``, ``arrived_at`` and ``body``. The parsers work on such rows,
-whether they come from an ``ObjectZone``, from a compacted archive or from a stream.
+whether they come from the landing zone, from a table or from a stream.
 """
 
-import gzip
-import zlib
-from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 from operator import or_
-from pathlib import PurePosixPath
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodtape import files
-from moodtape.defaults import DELIVERY_FILES, RAW_PREFIX
 from moodtape.functions.columns import once
 from moodtape.functions.documents import json_records
-from moodtape.functions.hours import PLAIN_FOLDERS, hours_glob
 from moodtape.functions.numbers import finite
 from moodtape.functions.object_keys import is_under, key_hour, key_source
 from moodtape.functions.text import is_blank
-from moodtape.schemas import RAW_OBJECT
-from moodtape.sources.layout import no_rows
-
-# A source is a feed, perhaps followed by a coin or a subreddit.
-_SOURCE_DEPTH = 2
-
-
-def holds_objects(spark: SparkSession, root: str) -> bool:
-    """Whether a landing root is laid out as an ``ObjectZone``."""
-    return files.exists(spark, f"{root}/{RAW_PREFIX}")
-
-
-class ObjectZone:
-    """``<root>/raw/<source>/YYYY/MM/DD/HH/<file>``, in plain or gzip files."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        if not files.exists(spark, root):
-            raise FileNotFoundError(f"there is no landing zone at {root}")
-        self.spark = spark
-        self.root = files.qualified(spark, root).rstrip("/")
-
-    def read(self, source: str = "", hours: Sequence[datetime] | None = None) -> DataFrame:
-        """The objects of a source and the sources under it. Only the hours' folders are listed."""
-        patterns = [self._source_glob(source)]
-        if hours is not None:
-            wanted = hours_glob(hours, PLAIN_FOLDERS)
-            unnamed = max(0, _SOURCE_DEPTH - len(PurePosixPath(source).parts))
-            patterns = [f"{patterns[0]}/{'*/' * depth}{wanted}" for depth in range(unnamed + 1)]
-        folders = [folder for pattern in patterns for folder in files.glob(self.spark, pattern)]
-        if not folders:
-            return no_rows(self.spark, RAW_OBJECT)
-        return read_whole_files(self.spark, self.root, folders).toDF(*RAW_OBJECT.names)
-
-    def stream(self, source: str, max_files: int = DELIVERY_FILES) -> DataFrame:
-        """Like ``read``, as a stream of the objects as they land."""
-        stored = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-            .load(f"{self._source_glob(source)}/*")
-        )
-        return _as_text(stored, self.root).toDF(*RAW_OBJECT.names)
-
-    def _source_glob(self, source: str) -> str:
-        return files.literal(f"{self.root}/{RAW_PREFIX}/{source}".rstrip("/"))
-
-
-def read_whole_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """``path`` below ``root``, ``modified_at`` and ``body`` of the folders' non-empty files."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    stored = reader.load([files.literal(folder) for folder in folders])
-    return _as_text(stored, files.qualified(spark, root).rstrip("/"))
-
-
-def _as_text(stored: DataFrame, root: str) -> DataFrame:
-    # Spark's text reader would fail the job on a cut-off gzip file; here it is a corrupt body.
-    def decoded(content: bytes) -> str:
-        try:
-            content = gzip.decompress(content)
-        except (OSError, EOFError, zlib.error):
-            pass
-        return content.decode("utf-8", "replace")
-
-    @F.pandas_udf("string")
-    def body(contents: pd.Series) -> pd.Series:
-        return contents.map(decoded)
-
-    return stored.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        body("content").alias("body"),
-    )
 
 
 def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> DataFrame:
@@ -117,19 +36,23 @@ def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> Da
     )
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
+def good_records(parsed: DataFrame, *more: str) -> DataFrame:
     """One row for each record of a usable object, with where and when it landed."""
     return parsed.where(F.col("reason").isNull()).select(
         "object_key",
         key_source("object_key").alias("source"),
         "ingest_hour",
         "arrived_at",
+        *more,
         F.inline("records"),
     )
 
 
 def rejected_objects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("object_key", "reason", "body")
+    """Each key that has an unusable body. Several, such as a file's bad lines, are joined."""
+    rejected = parsed.where(F.col("reason").isNotNull()).groupBy("object_key", "reason")
+    bodies = F.array_join(F.sort_array(F.collect_set("body")), "\n")
+    return rejected.agg(F.when(F.count("body") > 0, bodies).alias("body"))
 
 
 def ticks_with_corrupt_rows(parsed: DataFrame) -> DataFrame:

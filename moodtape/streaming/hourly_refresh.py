@@ -1,21 +1,21 @@
 """Keeping the fact table and the snapshot store current as files of either feed arrive.
 
 The root is laid out like the hourly job's output. An hour is rebuilt from running totals over all
-its rows so far, so a post is scored only once and no file is too late. Snapshots are stamped with
+its rows so far, so a post is scored only once and no file is too late. Snapshots are stamped by
 the hour's latest arrival, not the clock, so a delivery that is repeated puts the same ones.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtape import schemas
 from moodtape.defaults import DELIVERY_FILES, DELIVERY_SECONDS, POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.numbers import finite
 from moodtape.functions.stats import mood, rounded
+from moodtape.functions.times import HOUR, MICROS, period_number
 from moodtape.jobs.hourly import object_quarantine, parsed_feeds, write_results
 from moodtape.operators.hourly import as_snapshots, timed_ticks
 from moodtape.operators.observations import with_ingest_hour
@@ -23,9 +23,8 @@ from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
-from moodtape.sources.objects import ObjectZone, holds_objects
 from moodtape.streaming import means, runtime
-from moodtape.workspace import temporary
+from moodtape.workspace import cached
 
 _KEYS = ["ingest_hour", "coin", "feed", "ts_hour"]
 
@@ -40,8 +39,12 @@ def start_hourly_refresh(
     interval_seconds: int | None = DELIVERY_SECONDS,
 ) -> StreamingQuery:
     """After each delivery, replace the facts of the hours it touched and put their snapshots."""
-    readings = _readings(posts, ticks, tagger, scorer)
-    return runtime.start(readings, root, _refresher(posts.sparkSession, root), interval_seconds)
+    refresh = _refresher(posts.sparkSession, root)
+
+    def score_and_refresh(new_posts: DataFrame, new_ticks: DataFrame, delivery: int) -> None:
+        refresh(_readings(new_posts, new_ticks, tagger, scorer), delivery)
+
+    return runtime.start_on_both(posts, ticks, root, score_and_refresh, interval_seconds)
 
 
 def follow_landing_zone(
@@ -54,24 +57,16 @@ def follow_landing_zone(
     max_files: int = DELIVERY_FILES,
     interval_seconds: int | None = DELIVERY_SECONDS,
 ) -> StreamingQuery:
-    """Refresh hours from a ``LandingZone``, or from an ``ObjectZone`` with its corrupt files."""
-    if not holds_objects(spark, input_root):
-        zone = LandingZone(spark, input_root)
-        posts = zone.stream(POLLED_POST_SOURCE, schemas.POST, max_files)
-        ticks = zone.stream(PRICE_FEED, schemas.TICK, max_files)
-        return start_hourly_refresh(
-            posts, ticks, root, tagger=tagger, scorer=scorer, interval_seconds=interval_seconds
-        )
-
+    """Refresh hours from the landing zone's files, and quarantine what cannot be used."""
     refresh, quarantine = _refresher(spark, root), object_quarantine(spark, root)
 
     def parse_and_refresh(objects: DataFrame, delivery: int) -> None:
         with parsed_feeds(objects) as feeds:
-            quarantine.merge(feeds.rejected)
+            quarantine.merge(feeds.rejected, unique=True)
             refresh(_readings(feeds.posts, feeds.ticks, tagger, scorer), delivery)
 
-    uploads = ObjectZone(spark, input_root)
-    of_posts, of_ticks = (uploads.stream(s, max_files) for s in (POLLED_POST_SOURCE, PRICE_FEED))
+    zone = LandingZone(spark, input_root)
+    of_posts, of_ticks = (zone.stream(s, max_files) for s in (POLLED_POST_SOURCE, PRICE_FEED))
     return runtime.start(of_posts.unionByName(of_ticks), root, parse_and_refresh, interval_seconds)
 
 
@@ -97,12 +92,21 @@ def _refresher(spark: SparkSession, root: str) -> Callable[[DataFrame, int], Non
         )
         totals.merge(added, delivery, unique=True)
         hours = distinct_hours(totals.read_load(delivery))
-        with temporary(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
-            write_results(facts, as_snapshots(facts, "last_arrival"), hours, root)
+        with cached(_facts(totals.read().where(in_hours("ingest_hour", hours)))) as facts:
+            write_results(facts, as_snapshots(facts, _stamp()), hours, root)
 
     return refresh
 
 
+def _stamp() -> Column:
+    """The second of an hour's latest arrival, with the hour's number as its microseconds.
+
+    Hours whose files arrive together thus get a snapshot each, and the later hour's is the newer.
+    """
+    fraction = F.pmod(period_number("ingest_hour", HOUR), F.lit(MICROS))
+    return F.timestamp_micros(F.unix_seconds("last_arrival") * MICROS + fraction)
+
+
 def _facts(totals: DataFrame) -> DataFrame:
     """The facts of whole hours of totals, which have only a few rows for each coin."""
     is_posts = F.col("feed") == "posts"

@@ -5,8 +5,7 @@ written under the delivery's number, or by key, so that a repeat changes nothing
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape import files
-from moodtape.defaults import DELIVERY_FILES
+from moodtape.defaults import DELIVERY_FILES, MAX_FILE_AGE
 from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.times import date_of
-from moodtape.sources.layout import no_rows, replacing_partitions
+from moodtape.sources.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,8 @@ def parquet_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = DELIVERY_FILES
 ) -> DataFrame:
     """The rows of the Parquet files that appear under a folder. None takes all files at once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -57,6 +57,23 @@ def start(
     return query
 
 
+def start_on_both(
+    first: DataFrame,
+    second: DataFrame,
+    root: str,
+    handle: Callable[[DataFrame, DataFrame, int], object],
+    interval_seconds: int | None,
+) -> StreamingQuery:
+    """Like ``start``, for two streams that share their deliveries and their checkpoint."""
+    sides = {"first": first, "second": second}
+    one, other = (rows.select(F.struct("*").alias(name)) for name, rows in sides.items())
+
+    def split(rows: DataFrame, delivery: int) -> None:
+        handle(*(rows.where(F.isnotnull(name)).select(f"{name}.*") for name in sides), delivery)
+
+    return start(one.unionByName(other, allowMissingColumns=True), root, split, interval_seconds)
+
+
 def append_delivery(rows: DataFrame, table: str, delivery: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/delivery={delivery}")
     log.info("appended delivery %d to %s", delivery, table)
@@ -70,24 +87,15 @@ def first_sightings(rows: DataFrame, ledger: str, time: str, delivery: int) -> D
     """The distinct rows of a delivery that no earlier delivery held.
 
     ``dropDuplicates`` needs a watermark, which discards late rows, or else state for every row
-    ever seen. Here the rows rest in a table partitioned by the day of ``time``, of which a delivery
-    reads only the hours that it touches. ``rows`` must have no nulls, and is read twice.
+    ever seen. Here the rows rest in a keyed table with a section for each day of ``time``, of which
+    a delivery reads only the hours that it touches. ``rows`` must have no nulls, and is read twice.
     """
-    hours = distinct_hours(rows, time)
-    earlier = _ledger_rows(rows, ledger, time, hours).where(F.col("delivery") < delivery)
-    new = rows.distinct().join(earlier, rows.columns, "left_anti")
-    filed = new.withColumns({"day": date_of(time), "delivery": F.lit(delivery)})
-    replacing_partitions(filed, "day", "delivery").parquet(ledger)
-    written = _ledger_rows(rows, ledger, time, hours).where(F.col("delivery") == delivery)
-    return written.select(rows.columns)
-
-
-def _ledger_rows(like: DataFrame, ledger: str, time: str, hours: Sequence[datetime]) -> DataFrame:
-    spark = like.sparkSession
-    schema = T.StructType(list(like.schema)).add("day", "date").add("delivery", "long")
-    folders = {f"{ledger}/day={hour.date()}" for hour in hours}
-    present = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
-    if not present:
-        return no_rows(spark, schema)
-    stored = spark.read.schema(schema).option("basePath", ledger).parquet(*present)
-    return stored.where(in_hours(time, hours))
+    keys = [time, *rows.drop(time).columns]
+    seen = KeyedTable(rows.sparkSession, ledger, keys, section=date_of(time))
+    new = rows.distinct()
+    if seen.last_load() is not None and not seen.has_load(delivery):
+        hours = distinct_hours(rows, time)
+        earlier = seen.versions({str(hour.date()) for hour in hours}).where(in_hours(time, hours))
+        new = new.join(earlier, rows.columns, "left_anti")
+    seen.merge(new, delivery, unique=True)
+    return seen.read_load(delivery)

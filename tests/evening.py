@@ -2,9 +2,12 @@
 
 import gzip
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
-from moodtape import schemas
+import pytest
+
+from moodtape import files, schemas
 from moodtape.jobs.hourly import fact_table
 from tests.rows import at, post, tick
 
@@ -56,3 +59,18 @@ def upload_records(root: Path, rows: list[dict]) -> None:
     for row in rows:
         record = {name: row[name] for name in fields if name in row}
         upload(root, row["object_key"], json.dumps(record))
+
+
+@contextmanager
+def stopping_before(mark: str):
+    """Interrupt the landings in the block just before they leave this mark."""
+    touch = files.touch
+
+    def stopping(spark, path: str) -> None:
+        if path.endswith(f"/{mark}"):
+            raise InterruptedError
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stopping)
+        yield

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.jobs import end_to_end, late_hours, triggers
-from moodtape.jobs.hourly import object_quarantine, publish, run_hour_range, snapshot_store
-from moodtape.jobs.ingest import land_archive
+from moodtape.jobs.compaction import compact_objects
+from moodtape.jobs.hourly import (
+    object_quarantine,
+    publish,
+    run_hour_range,
+    run_objects,
+    snapshot_store,
+)
+from moodtape.jobs.ingest import land_archive, land_polls
 from moodtape.operators import hourly
 from moodtape.operators.tagging import CoinTagger
 from moodtape.plans.hourly_sql import FIGURES_OF_POLLS
 from moodtape.plans.inputs import Inputs
 from moodtape.sources.facts import FactTable
 from moodtape.sources.landing import LandingZone
-from moodtape.sources.objects import ObjectZone, parse_objects, ticks_with_corrupt_rows
+from moodtape.sources.objects import parse_objects, ticks_with_corrupt_rows
 from moodtape.sources.snapshots import SnapshotStore
 from tests.evening import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
 from tests.rows import assert_matches_sql, assert_rows, at, rows_of, snapshot, table, tick
@@ -32,6 +39,12 @@ def landing(feeds, tmp_path_factory) -> str:
     return root
 
 
+def announcing(spark, batch_id: int, keys: list[str]):
+    places = [{"bucket": {"name": "zone"}, "object": {"key": key}} for key in keys]
+    messages = [{"body": json.dumps({"Records": [{"s3": place}]})} for place in places]
+    return table(spark, "notifications", [(batch_id, at("23:00"), messages)])
+
+
 def test_hours_run_together_apart_or_twice_give_the_same_tables(spark, landing, rules, tmp_path):
     for hours in (["22:00"], ["21:00"], ["23:00"], ["20:00", "23:30"]):
         run_hour_range(spark, landing, str(tmp_path), *map(at, hours), **rules)
@@ -90,7 +103,7 @@ def test_a_missing_root_fails(spark, rules, tmp_path):
     with pytest.raises(FileNotFoundError, match="no landing zone"):
         run_hour_range(spark, f"{tmp_path}/nowhere", str(tmp_path), at("21:00"), **rules)
     with pytest.raises(FileNotFoundError, match="no landing zone"):
-        ObjectZone(spark, f"{tmp_path}/nowhere")
+        LandingZone(spark, f"{tmp_path}/nowhere").objects()
 
 
 def test_the_job_reads_one_record_files_and_quarantines_corrupt_ones(spark, rules, tmp_path):
@@ -110,6 +123,57 @@ def test_the_job_reads_one_record_files_and_quarantines_corrupt_ones(spark, rule
     assert quarantined == [(key, "corrupt_body") for key in damaged]
 
 
+def test_landed_polls_are_announced_served_and_compacted_by_their_real_keys(spark, rules, tmp_path):
+    zone, output = tmp_path / "a zone [1] 50%", f"{tmp_path}/out"
+    submissions = [
+        ("a", "", "good", "Bitcoin", None, 1, 0, at(time)) for time in ("21:05", "22:05")
+    ]
+    payloads = [(n, at(f"{20 + n}:00"), f'{{"bitcoin": {{"usd": {n}}}}}') for n in (1, 2)]
+    polls = table(spark, "submissions", submissions), table(spark, "quote_payloads", payloads)
+    land_polls(*polls, str(zone))
+    keys = sorted(str(file.relative_to(zone)) for file in zone.glob("raw/**/*.gz"))
+
+    triggers.request_recomputes(announcing(spark, 1, keys), output)
+    served = triggers.serve_requests(spark, output, str(zone), output, **rules)
+    assert served == [at("21:00"), at("22:00")]
+    facts = [("bitcoin", hour, hour, float(n), 1, "positive", 1.0) for n, hour, _ in payloads]
+    assert_rows(stored_facts(spark, output), facts)
+    archived = compact_objects(LandingZone(spark, str(zone)).objects(), f"{tmp_path}/archive")
+    assert rows_of(archived, "first_key") == [(key,) for key in keys] and len(keys) == 4
+
+
+def test_bad_lines_and_cut_off_files_are_quarantined_in_a_mixed_zone(spark, rules, tmp_path):
+    zone, output = tmp_path / "zone", f"{tmp_path}/out"
+    land_archive(table(spark, "posts", POSTS[:5]), table(spark, "ticks", TICKS[2:]), str(zone))
+    upload_records(zone, POSTS[5:])
+    first, second = (
+        json.dumps({name: row[name] for name in schemas.TICK.names}) for row in TICKS[:2]
+    )
+    # Damaged files, made up for the test.
+    folder = "raw/coingecko/bitcoin/2025/11/25/21"
+    upload(zone, f"{folder}/a.jsonl.gz", f"<html>\n{first}\n</html>\n")
+    upload(zone, f"{folder}/b.json", f"{second}\r\n\r\n{first[:9]}")
+    upload(zone, f"{folder}/c.jsonl.gz", gzip.compress(f"{first}\n".encode() * 9, 0)[:-20])
+    run_hour_range(spark, str(zone), output, at("21:00"), at("23:00"), **rules)
+    assert_rows(stored_facts(spark, output), FACTS)
+    quarantined = rows_of(object_quarantine(spark, output).read(), "object_key", "body")
+    assert quarantined[:2] == [
+        (f"{folder}/a.jsonl.gz", "</html>\n<html>"), (f"{folder}/b.json", first[:9])
+    ]
+    assert [key for key, _ in quarantined[2:]] == [f"{folder}/c.jsonl.gz"]
+
+
+def test_unusable_files_erase_no_facts_and_posts_need_no_time(spark, landing, rules, tmp_path):
+    run_hour_range(spark, landing, str(tmp_path), at("21:00"), at("22:00"), **rules)
+    # A corrupt file and an empty one, made up for the test.
+    bodies = {"21": "<html>", "22": "", "05": '{"text": "good"}'}
+    rows = [
+        (f"raw/reddit/cryptocurrency/2025/11/25/{n}/x", None, body) for n, body in bodies.items()
+    ]
+    run_objects(table(spark, "raw_objects", rows), str(tmp_path), **rules)
+    assert_rows(stored_facts(spark, tmp_path), FACTS)
+
+
 def test_one_hour_of_prices_is_read_across_coin_folders(spark, tmp_path):
     upload(tmp_path, "raw/coingecko/a/2025/11/25/21/1.json.gz", '{"coin": "é", "price_usd": 1}')
     upload(tmp_path, "raw/coingecko/b/2025/11/25/21/2.json", '[{"coin": "b"},\n{"price_usd": "x"}]')
@@ -118,7 +182,7 @@ def test_one_hour_of_prices_is_read_across_coin_folders(spark, tmp_path):
     upload(tmp_path, "raw/coingecko/b/2025/11/25/21/4.json", '[{"coin": "b"},')
 
     def ticks_of(hour):
-        objects = ObjectZone(spark, str(tmp_path)).read("coingecko", [at(hour)])
+        objects = LandingZone(spark, str(tmp_path)).documents("coingecko", [at(hour)])
         return ticks_with_corrupt_rows(parse_objects(objects, schemas.TICK, "coingecko"))
 
     assert rows_of(ticks_of("21:00"), "coin", "price_usd", "corrupt_record") == [
@@ -159,13 +223,22 @@ def test_only_hours_with_new_arrivals_are_recomputed(spark, feeds, rules, tmp_pa
     assert refresh(feeds[1].union(late)).hours == []
 
 
+def test_a_feed_that_lags_behind_the_other_is_caught_up_on(spark, feeds, rules, tmp_path):
+    posts, ticks = feeds
+    late_hours.refresh_changed_hours(
+        posts, ticks.where(ticks.ingest_ts < at("22:00")), str(tmp_path), **rules
+    )
+    assert late_hours.refresh_changed_hours(
+        posts, ticks, str(tmp_path), **rules
+    ).hours == [at("22:00")]
+    assert_rows(stored_facts(spark, tmp_path), FACTS)
+
+
 def test_each_request_has_its_hour_run_once(spark, landing, rules, tmp_path):
     requests, output = f"{tmp_path}/requests", f"{tmp_path}/out"
 
     def announce(batch_id: int, rows: list[dict]) -> None:
-        places = [{"bucket": {"name": "zone"}, "object": {"key": r["object_key"]}} for r in rows]
-        messages = [{"body": json.dumps({"Records": [{"s3": place}]})} for place in places]
-        batch = table(spark, "notifications", [(batch_id, at("23:00"), messages)])
+        batch = announcing(spark, batch_id, [row["object_key"] for row in rows])
         triggers.request_recomputes(batch, requests)
 
     def serve(root=landing):

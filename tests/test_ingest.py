@@ -6,11 +6,12 @@ from collections import defaultdict
 
 import pytest
 
-from moodtape import files, schemas
+from moodtape import schemas
 from moodtape.jobs import ingest, triggers
 from moodtape.plans.ingest import land_posts_by_subreddit
 from moodtape.sources.landing import LandingZone
 from tests.awkward import awkward_tables
+from tests.evening import stopping_before
 from tests.rows import assert_rows, at, rows_of, table
 
 SUBMISSIONS = [
@@ -32,7 +33,7 @@ def polls(spark):
 
 def test_files_are_compact_gzip_json_with_nulls_and_unescaped_text(polls, tmp_path):
     ingest.land_polls(*polls, str(tmp_path))
-    (file,) = tmp_path.glob("source=reddit%2Fcryptocurrency/*/month=11/day=25/hour=21/*/*.json.gz")
+    (file,) = tmp_path.glob("raw/reddit/cryptocurrency/2025/11/25/21/*")
     assert gzip.decompress(file.read_bytes()).decode() == (
         '{"id":"a","title":"naïve ₿","text":"","subreddit":"Bitcoin",'
         '"timestamp":"2025-11-25T21:00:00.500000+00:00","upvotes":3,"num_comments":null}\n'
@@ -42,7 +43,7 @@ def test_files_are_compact_gzip_json_with_nulls_and_unescaped_text(polls, tmp_pa
 def test_many_copies_of_a_record_are_spread_over_files(spark, polls, tmp_path, monkeypatch):
     monkeypatch.setattr("moodtape.sources.landing.RECORDS_PER_FILE", 4)
     ingest.land_polls(table(spark, "submissions", SUBMISSIONS[:1] * 10), polls[1], str(tmp_path))
-    landed = tmp_path.glob("source=reddit*/**/*.json.gz")
+    landed = tmp_path.glob("raw/reddit/**/*.gz")
     assert sorted(gzip.decompress(file.read_bytes()).count(b"\n") for file in landed) == [2, 4, 4]
 
 
@@ -62,7 +63,7 @@ def test_the_currency_is_a_parameter_and_what_lacks_it_is_quarantined(spark, pol
 def test_landed_files_are_never_overwritten_and_a_load_lands_once(spark, polls, tmp_path):
     def land(load):
         ingest.land_polls(*polls, str(tmp_path), load=load)
-        return set(tmp_path.rglob("*.json.gz"))
+        return set(tmp_path.rglob("*.gz"))
 
     first = land("monday")
     assert land("monday") == first
@@ -72,24 +73,34 @@ def test_landed_files_are_never_overwritten_and_a_load_lands_once(spark, polls,
         land("../elsewhere")
 
 
-def test_a_load_that_stopped_before_its_mark_is_redone(spark, polls, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setattr(files, "touch", lambda *_: None)
+def test_a_load_that_stopped_before_its_mark_is_unseen_and_redone(spark, polls, tmp_path):
+    with stopping_before("staged"):
         ingest.land_polls(*polls, str(tmp_path), load="monday")
+    assert not (tmp_path / "raw").exists()
     ingest.land_polls(*polls, str(tmp_path), load="monday")
     assert LandingZone(spark, str(tmp_path)).read("reddit", schemas.POST).count() == 2
 
 
-def test_a_retry_rewrites_only_the_folders_that_are_not_whole(spark, polls, tmp_path):
-    submissions, payloads = polls
-    doubled = submissions.union(submissions.where("id = 'b'"))
-    ingest.land_polls(submissions, payloads, str(tmp_path), load="monday")
-    (tmp_path / "_finished" / "monday.posts").unlink()
-    whole = set(tmp_path.glob("*/*/*/*/hour=21/*/*"))
-    ingest.land_polls(doubled, payloads, str(tmp_path), load="monday")
-    assert set(tmp_path.glob("*/*/*/*/hour=21/*/*")) == whole
+def test_a_retry_puts_only_the_missing_files_in_place(spark, polls, tmp_path):
+    with stopping_before("finished"):
+        ingest.land_polls(*polls, str(tmp_path), load="monday")
+    whole, unmoved = sorted(tmp_path.glob("raw/reddit/**/*.gz"))
+    unmoved.rename(tmp_path / "_loads/monday.posts/files" / unmoved.name)
+    before = whole.stat()
+    ingest.land_polls(*polls, str(tmp_path), load="monday")
+    assert whole.stat() == before
     landed = LandingZone(spark, str(tmp_path)).read("reddit", schemas.POST)
-    assert rows_of(landed, "id") == [("a",), ("b",), ("b",)]
+    assert rows_of(landed, "id") == [("a",), ("b",)]
+
+
+def test_any_subreddit_gets_one_visible_folder_inside_the_zone(spark, tmp_path):
+    names = ["..", "../../x", "_hidden", "a=b", "50% ~*", "é", "a/b"]
+    submissions = table(
+        spark, "submissions", [{"subreddit": n, "polled_at": at("21:00")} for n in names]
+    )
+    report = ingest.land_by_subreddit(submissions, str(tmp_path))
+    assert_rows(report.select("source"), [(f"reddit/{name}",) for name in names])
+    assert len(list(tmp_path.glob("raw/reddit/*/2025/11/25/21/*.gz"))) == len(names)
 
 
 def test_the_report_on_subreddit_folders_equals_a_count_of_the_input(spark, awkward_dir):
@@ -111,15 +122,15 @@ def test_posts_without_a_subreddit_are_quarantined_and_any_other_lands(spark, tm
     endless = ("c", None, None, "ü" * 300, None, None, None, at("21:05"))
     submissions = table(spark, "submissions", [*SUBMISSIONS, endless])
     sizes = rows_of(ingest.land_by_subreddit(submissions, str(tmp_path)), "size_bytes")
-    assert sizes == sorted((file.stat().st_size,) for file in tmp_path.rglob("*.json.gz"))
+    assert sizes == sorted((file.stat().st_size,) for file in tmp_path.rglob("*.gz"))
     assert len(sizes) == 2
     quarantined = LandingZone(spark, str(tmp_path)).quarantined("posts")
     assert rows_of(quarantined, "id", "reason") == [("b", "no_subreddit")]
 
 
 def test_a_poll_lands_as_one_array(spark, polls, tmp_path):
-    ingest.land_quote_batches(polls[1], str(tmp_path), compression="none")
-    (file,) = tmp_path.glob("source=crypto%2Fcoingecko/*/*/*/hour=21/*/part-*")
+    (poll,) = ingest.land_quote_batches(polls[1], str(tmp_path), compression="none").collect()
+    (file,) = (tmp_path / poll.folder).iterdir()
     assert json.loads(file.read_text()) == [
         {"coin": "bitcoin", "price_usd": 2.0, "timestamp": "2025-11-25T21:00:00+00:00"},
         {"coin": "ethereum", "price_usd": None, "timestamp": "2025-11-25T21:00:00+00:00"},
