@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     system, location = _resolve(spark, path)
     if not system.rename(location, _resolve(spark, target)[1]):

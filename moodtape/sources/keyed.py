@@ -1,7 +1,9 @@
 """Upserts on plain Parquet."""
 
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtape import files
-from moodtape.sources.layout import fits_one_task, input_bytes
-from moodtape.workspace import store
+from moodtape.sources.layout import clustered, fits_one_task, input_bytes, no_rows
 
 MAX_LOADS = 32
 
+_SECTION = "section"
+
 # A base is left alone while it is this many times as large as everything merged after it.
 _BASE_RATIO = 5
 
@@ -43,6 +46,11 @@ class KeyedTable:
     Columns named in ``combine`` are aggregated over a key's rows by the given function. All others
     come from its winning row: the greatest by the ``precedence`` columns, then the latest merged.
     ``first_load`` and ``last_load`` tell which load brought the key and which the winning row.
+
+    ``section`` is an expression over the keys with few values, such as a day. Each load then has a
+    folder for each value, and only the sections that several loads share are ever merged.
+
+    The first load fixes the column types. A later value that they cannot hold fails its merge.
     """
 
     def __init__(
@@ -53,6 +61,7 @@ class KeyedTable:
         *,
         precedence: Sequence[str] = (),
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        section: Column | None = None,
         max_loads: int = MAX_LOADS,
     ):
         self.spark = spark
@@ -60,6 +69,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._precedence = list(precedence)
         self._combine = {**(combine or {}), "first_load": F.min}
+        self._section = section
         self._max_loads = max_loads
         self._schema: T.StructType | None = None
 
@@ -71,16 +81,20 @@ class KeyedTable:
         latest = self.last_load()
         return latest is not None and number <= latest
 
-    def read(self, with_loads: bool = False) -> DataFrame:
-        """The current rows. Filters on key columns reach the files, which are sorted by them."""
-        loads = self._loads()
-        if not loads:
-            raise FileNotFoundError(f"there is no keyed table at {self.root}")
-        rows = self._scan(loads[:1])
-        if len(loads) > 1:
-            rows = self._overlaid(rows, self._scan(loads[1:]))
+    def read(self, with_loads: bool = False, sections: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all sections or some. Filters on keys reach the sorted files."""
+        first, *newer = self._folders(self._existing_loads(), sections)
+        changed = {_section_of(folder) for load in newer for folder in load}
+        rows = self._read([folder for folder in first if _section_of(folder) not in changed])
+        if changed:
+            base = self._read([folder for folder in first if _section_of(folder) in changed])
+            rows = rows.unionByName(self._overlaid(base, self._read(list(chain(*newer)))))
         return rows if with_loads else rows.drop("first_load", "last_load")
 
+    def versions(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The stored rows without merging them, which is enough to tell whether a key is known."""
+        return self._scan(self._existing_loads(), sections)
+
     def read_load(self, number: int) -> DataFrame:
         """The winning rows that a load brought, as long as it is not packed into a later base."""
         loads = [load for load in self._loads() if load.number == number]
@@ -106,15 +120,14 @@ class KeyedTable:
         rows = rows.withColumns({"first_load": stamp, "last_load": stamp})
         bases = (number,)
         if loads:
-            rows, bases = _conformed(rows, self._stored_schema(loads)), loads[-1].bases
+            rows, bases = _conformed(rows, self._stored_schema()), loads[-1].bases
         if sum(load.bases == bases for load in loads) >= self._max_loads:
             kept = self._bases_to_keep(loads)
             rows, unique = self._scan(loads[kept:]).unionByName(rows), False
             bases = (*bases[:kept], number)
 
-        merged = (rows if unique else self._one_per_key(rows)).sortWithinPartitions(*self._keys)
         folder = _Load(bases, number).folder
-        self._schema = store(merged, self.root, folder, replace=True).schema
+        self._write(rows if unique else self._one_per_key(rows), folder, is_first=not loads)
         # Spark has left this mark already, unless the cluster has turned that off.
         files.touch(self.spark, f"{self.root}/{folder}/_SUCCESS")
         log.info("merged load %d into %s", number, self.root)
@@ -178,22 +191,71 @@ class KeyedTable:
         marks = files.glob(self.spark, pattern)
         return sorted(_Load(bases, int(mark.split("/")[-2])) for mark in marks)
 
-    def _paths(self, loads: Sequence[_Load]) -> list[str]:
-        return [files.literal(f"{self.root}/{load.folder}") for load in loads]
-
-    def _stored_schema(self, loads: Sequence[_Load]) -> T.StructType:
+    def _existing_loads(self) -> list[_Load]:
+        if loads := self._loads():
+            return loads
+        raise FileNotFoundError(f"there is no keyed table at {self.root}")
+
+    def _write(self, rows: DataFrame, folder: str, is_first: bool) -> None:
+        if is_first:
+            self._schema = rows.schema
+            files.write_text(self.spark, f"{self.root}/_schema", rows.schema.json())
+        by_section = [] if self._section is None else [_SECTION]
+        if by_section:
+            rows = clustered(rows.withColumn(_SECTION, self._section), _SECTION)
+        ordered = rows.sortWithinPartitions(*by_section, *self._keys)
+        ordered.write.parquet(f"{self.root}/{folder}", "overwrite", by_section)
+
+    def _stored_schema(self) -> T.StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(*self._paths(loads[-1:])).schema
+            stored = files.read_text(self.spark, f"{self.root}/_schema")
+            self._schema = T.StructType.fromJson(json.loads(stored))
         return self._schema
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema(loads)).parquet(*self._paths(loads))
+    def _folders(self, loads: Sequence[_Load], sections: Collection[str] | None) -> list[list[str]]:
+        """For each load, the folders that hold its files."""
+        paths = [f"{self.root}/{load.folder}" for load in loads]
+        if self._section is None:
+            return [[path] for path in paths]
+        found = (files.glob(self.spark, f"{files.literal(path)}/{_SECTION}=*") for path in paths)
+        return [
+            [folder for folder in own if sections is None or _section_of(folder) in sections]
+            for own in found
+        ]
+
+    def _scan(self, loads: Sequence[_Load], sections: Collection[str] | None = None) -> DataFrame:
+        return self._read(list(chain(*self._folders(loads, sections))))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._stored_schema())
+        reader = self.spark.read.schema(self._stored_schema()).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.literal, folders))
+
+
+def _section_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition("=")[2]
 
 
 def _conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     if rows.schema.simpleString() == schema.simpleString():
         return rows
-    return rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    return rows.select([_losslessly(rows.schema[field.name], field.dataType) for field in schema])
+
+
+def _losslessly(field: T.StructField, kind: T.DataType) -> Column:
+    """A column as another type. A value that this would change raises an error."""
+    given = F.col(field.name)
+    if field.dataType.simpleString() == kind.simpleString():
+        return given
+    stored = given.try_cast(kind)
+    # A number has many spellings, so a text is compared by its value.
+    is_spelled = isinstance(field.dataType, T.StringType) and isinstance(kind, T.NumericType)
+    compared = T.DoubleType() if is_spelled else field.dataType
+    is_intact = given.isNull() | (stored.try_cast(compared) == given.try_cast(compared))
+    refusal = F.lit(f"{field.name} is stored as {kind.simpleString()}, which cannot hold ")
+    failure = F.raise_error(F.concat(refusal, given.cast("string")))
+    return F.when(is_intact, stored).otherwise(failure).alias(field.name)
 
 
 def _is_number(name: str) -> bool:

@@ -17,10 +17,12 @@ class SnapshotStore:
 
     A put replaces a row entirely. Puts that carry a ``write_id`` are corrections: the greatest id
     wins in whatever order they are applied, and publishing the same run again does not undo them.
+    The rows are kept by the day of their stamp, so a day that no put touches is never shuffled.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, ["current_ts", "coin"], precedence=["write_id"])
+        keys = ["current_ts", "coin"]
+        self._table = KeyedTable(spark, root, keys, precedence=["write_id"], section=_day())
 
     def exists(self) -> bool:
         return self._table.last_load() is not None
@@ -41,10 +43,11 @@ class SnapshotStore:
     def changes(self, snapshots: DataFrame) -> DataFrame:
         """What a put would do to its keys: their rows before it with ``sign`` -1, and after with 1.
 
-        Only the stored files that overlap the range of the snapshots' stamps are read.
+        Only the days that the snapshots touch are read.
         """
-        first, last = snapshots.agg(F.min("current_ts"), F.max("current_ts")).first()
-        nearby = self._table.read().where(F.col("current_ts").between(first, last))
+        nearby = self._table.read(
+            sections={day for day, in snapshots.select(_day()).distinct().collect()}
+        )
         before = nearby.join(snapshots, KEY, "left_semi").withColumn("is_new", F.lit(False))
         candidates = before.unionByName(_as_stored(snapshots).withColumn("is_new", F.lit(True)))
 
@@ -68,6 +71,12 @@ class SnapshotStore:
         )
 
 
+def _day() -> Column:
+    """The date that a stamp starts with. All stamps that start with none share one section."""
+    date = F.regexp_extract(F.col("current_ts").cast("string"), r"\A\d{4}-\d\d-\d\d", 0)
+    return F.when(date.try_cast("date").isNotNull(), date).otherwise("undated")
+
+
 def _as_stored(snapshots: DataFrame) -> DataFrame:
     schemas.require_columns(snapshots, REQUIRED_COLUMNS, "the snapshots")
     absent = {"price_sample_count", "write_id"} - set(snapshots.columns)

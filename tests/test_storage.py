@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -48,7 +49,7 @@ def test_a_numbered_load_is_added_once_also_across_a_new_base(spark, tmp_path):
     for number in (3, 3, 7, 3, 8, 8, 7, 20):
         keyed.merge(rows, number)
     assert rows_of(keyed.read()) == [(None, 20), ("a", 8)]
-    assert files.names_in(spark, str(tmp_path)) == ["3", "8"]
+    assert files.names_in(spark, str(tmp_path)) == ["3", "8", "_schema"]
 
 
 def test_small_loads_are_packed_without_rewriting_a_large_base(spark, tmp_path):
@@ -67,7 +68,7 @@ def test_small_loads_are_packed_without_rewriting_a_large_base(spark, tmp_path):
 
     for size in (200_000, 5_000, 3, 2, 1):
         merge(size)
-    assert files.names_in(spark, str(tmp_path)) == ["0", "0_2", "0_2_4"]
+    assert files.names_in(spark, str(tmp_path)) == ["0", "0_2", "0_2_4", "_schema"]
     assert unused() == {"0/1", "0_2/3"}
     assert totals() == [(1, 195_000), (2, 4_997), (3, 1), (4, 1), (5, 1)]
 
@@ -109,6 +110,40 @@ def test_the_greatest_write_wins_in_any_order_and_replaces_the_whole_row(spark,
         assert stored == [("1", "0.5"), ("n/a", None)]
 
 
+def test_only_the_days_that_a_put_touches_are_read_and_shuffled(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.maxMetadataStringLength", 2000)
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = [snapshot(f"2025-11-{day} 12:00", day) for day in (10, 20, 30)]
+    store.create(table(spark, "snapshots", [*rows, snapshot("12:00", 0, current_ts="2025-99-99")]))
+    writes = [snapshot(f"2025-11-{day} 12:00", -day, write_id=day) for day in (10, 30)]
+    writes = table(spark, "snapshot_writes", writes)
+    read = {Path(file).parent.name for file in store.changes(writes).inputFiles()}
+    assert read == {"section=2025-11-10", "section=2025-11-30"}
+
+    store.put(writes)
+    assert rows_of(store.read(), "price_usd") == [("-10",), ("-30",), ("0",), ("20",)]
+    unshuffled, shuffled = plan_of(store.read()).split("Exchange")
+    assert all(day in unshuffled and day not in shuffled for day in ("=2025-11-20", "=undated"))
+
+
+@pytest.mark.parametrize(
+    ("price", "fits"), [
+        (0.00002, False), (1e9, False), ("n/a", False), (2.5, True), ("2.500", True)
+    ]
+)
+def test_a_put_that_the_stored_types_cannot_hold_is_refused(spark, tmp_path, price, fits):
+    store, rows = SnapshotStore(spark, str(tmp_path)), table(
+        spark, "snapshots", [snapshot("20:00")]
+    )
+    store.create(rows.withColumn("price_usd", F.lit(1).cast("decimal(10, 2)")))
+    with nullcontext() if fits else pytest.raises(
+        Exception, match="price_usd is stored as decimal"
+    ):
+        store.put(rows.withColumn("price_usd", F.lit(price)))
+    assert rows_of(store.read(), "price_usd") == [(2.5 if fits else 1,)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_released(spark):
     root = Path(workspace.shared_root(spark).removeprefix("file:"))
     folder = Path(workspace.new_folder(spark, "probe").removeprefix("file:"))
