@@ -60,7 +60,7 @@ class WordLookup:
 
     def _joined(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
-            raise ValueError("a stream needs its dictionary inline: raise inline_entries")
+            raise ValueError("a dictionary this large is joined: look words up in foreachBatch")
         rows = rows.withColumn("_digest", F.sha2(F.to_json("_words"), 256))
         occurrences = (
             rows.select("_digest", "_words")

@@ -50,25 +50,27 @@ def start_announcing(
 ) -> StreamingQuery:
     """Append each post once, as it was when it first arrived.
 
-    ``dropDuplicates`` would keep an arbitrary row of the first delivery. An aggregate picks the
-    earliest, and reduces a much-polled post before the shuffle. Ids are never forgotten, so the
-    state grows with the number of posts and should be kept in RocksDB.
+    The state holds no content, only the first and last delivery of each id. An aggregate keeps it,
+    which reduces a much-polled post before the shuffle. Ids are never forgotten, so the state grows
+    with the number of posts and should be kept in RocksDB.
     """
+    identified = posts.where(F.col("id").isNotNull())
     # In a stream this is the start of the delivery, which the checkpoint keeps for a repeat.
-    stamped = posts.where(F.col("id").isNotNull()).withColumn("delivered", F.current_timestamp())
-    sighting = F.struct("delivered", "arrived_at", "object_key", "subreddit", "title", "upvotes")
-    seen = stamped.groupBy("id").agg(
-        F.min(sighting).alias("first"), F.max("delivered").alias("last_delivered")
-    )
-
-    def append(touched: DataFrame, delivery: int) -> None:
-        new = touched.where(F.col("first.delivered") == F.col("last_delivered"))
-        rows = new.select("id", "first.*").select(
-            "id", "object_key", "arrived_at", "subreddit", "title", "upvotes"
+    stamped = identified.select("id", F.current_timestamp().alias("delivered"))
+    novelty = stamped.groupBy("id").agg((F.min("delivered") == F.max("delivered")).alias("is_new"))
+    sighting = F.struct("arrived_at", "object_key", "subreddit", "title", "upvotes")
+    sightings = identified.select("id", sighting.alias("sighting"))
+
+    def append(rows: DataFrame, delivery: int) -> None:
+        ids = rows.groupBy("id").agg(
+            F.max("is_new").alias("is_new"), F.min("sighting").alias("row")
         )
-        runtime.append_delivery(rows, f"{root}/new_posts", delivery)
+        new = ids.where("is_new").select("id", "row.*")
+        shown = new.select("id", "object_key", "arrived_at", "subreddit", "title", "upvotes")
+        runtime.append_delivery(shown, f"{root}/new_posts", delivery)
 
-    return runtime.start(seen, root, append, interval_seconds, "update")
+    both = novelty.unionByName(sightings, allowMissingColumns=True)
+    return runtime.start(both, root, append, interval_seconds, "update")
 
 
 def announced_posts(spark: SparkSession, root: str) -> DataFrame:

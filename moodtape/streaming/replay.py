@@ -30,8 +30,8 @@ def replay(
     spark = feeds[0].sparkSession
     folder = new_folder(spark, "replay")
     places = reduce(DataFrame.union, (feed.select(order.alias("place")) for feed in feeds))
-    cuts = places.approxQuantile("place", [n / deliveries for n in range(1, deliveries)], 0.01)
-    delivery = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    cuts = places.approxQuantile("place", [(n + 1) / deliveries for n in range(deliveries)], 0.01)
+    delivery = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
 
     def prepare(number: int) -> DataFrame:
         parts = on_all_cores(feeds[number]).withColumn("delivery", delivery)

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape.defaults import CURRENCY, DELIVERY_SECONDS, POLL_SECONDS
-from moodtape.functions.stats import mean_score, mood, rounded
+from moodtape.functions.stats import mood, rounded
 from moodtape.functions.times import hour_of, period_start
 from moodtape.operators.polls import read_quotes, rejected_quotes, tick_records
 from moodtape.operators.prices import priced_ticks
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.progress import Progress
 from moodtape.streaming import means, runtime
 from moodtape.workspace import cached, run_together
 
 
-def _sliding_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/windows", ["window_start", "coin"])
+def _sliding_totals(spark: SparkSession, root: str) -> KeyedTable:
+    keys = ["window_start", "window_end", "coin"]
+    return KeyedTable(spark, f"{root}/windows", keys, combine=means.COMBINE)
 
 
 def start_sliding_sentiment(
@@ -33,34 +35,36 @@ def start_sliding_sentiment(
 ) -> StreamingQuery:
     """Keep each coin's sentiment over overlapping windows of landing time.
 
-    The state is a count and a sum for each coin and window. By default it is kept, so that no post
-    is too late. ``close_after``, such as ``"7 days"``, bounds it and ignores later posts.
+    Each delivery adds to stored totals for each coin and window. By default no post is too late.
+    With ``close_after``, such as ``"7 days"``, a window no longer changes once an earlier delivery
+    has held a post that landed so long after its end.
     """
-    scored = scorer(tagger.tagged(posts))
-    if close_after is not None:
-        scored = scored.withWatermark("ingest_ts", close_after)
-    windows = scored.groupBy("coin", F.window("ingest_ts", length, slide)).agg(
-        F.count("*").alias("observation_count"), mean_score().alias("sentiment_score")
-    )
-    changed = windows.select(
-        "coin",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "observation_count",
-        "sentiment_score",
-        mood().alias("sentiment_label"),
-    )
-    table = _sliding_table(posts.sparkSession, root)
+    spark = posts.sparkSession
+    table, newest = _sliding_totals(spark, root), Progress(spark, f"{root}/newest")
 
-    def update(rows: DataFrame, _delivery: int) -> None:
-        # Unnumbered, so that a repeat is not skipped: reading the rows is what saves the state.
-        table.merge(rows, unique=True)
+    def update(rows: DataFrame, delivery: int) -> None:
+        windows = scorer(tagger.tagged(rows)).groupBy("coin", F.window("ingest_ts", length, slide))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        added = windows.agg(*means.totals("sentiment_score")).withColumns(bounds).drop("window")
+        if close_after and (reached := newest.reached()) is not None:
+            horizon = F.timestamp_micros(F.lit(reached)) - F.lit(close_after).cast("interval")
+            added = added.where(F.col("window_end") > horizon)
+        table.merge(added, delivery, unique=True)
+        if close_after and (latest := rows.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]):
+            newest.record(latest)
 
-    return runtime.start(changed, root, update, interval_seconds, "update")
+    return runtime.start(posts, root, update, interval_seconds)
 
 
 def sliding_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return _sliding_table(spark, root).read()
+    windows = _sliding_totals(spark, root).read().select(
+        "coin",
+        "window_start",
+        "window_end",
+        F.col("row_count").alias("observation_count"),
+        rounded(means.mean()).alias("sentiment_score"),
+    )
+    return windows.withColumn("sentiment_label", mood())
 
 
 def _quote_totals(spark: SparkSession, root: str) -> KeyedTable:
@@ -124,27 +128,22 @@ def start_joined_windows(
     does not matter which is ahead or by how much.
     """
     table = _joined_totals(posts.sparkSession, root)
-    scores = scorer(tagger.tagged(posts)).select(
-        F.lit("posts").alias("feed"),
-        "coin",
-        F.col("ingest_ts").alias("ts"),
-        F.col("sentiment_score").alias("value"),
-    )
-    prices = priced_ticks(ticks).select(
-        F.lit("ticks").alias("feed"), "coin", "ts", F.col("price_usd").alias("value"), "object_key"
-    )
 
-    def update(readings: DataFrame, delivery: int) -> None:
-        is_tick = F.col("feed") == "ticks"
-        with cached(readings):
-            new = runtime.first_sightings(readings.where(is_tick), f"{root}/ticks", "ts", delivery)
-            window_start = period_start("ts", window_seconds).alias("window_start")
-            counted = readings.where(~is_tick).unionByName(new)
-            added = counted.groupBy("coin", window_start, "feed").agg(*means.totals("value"))
-            table.merge(added, delivery, unique=True)
-
-    both = scores.unionByName(prices, allowMissingColumns=True)
-    return runtime.start(both, root, update, interval_seconds)
+    def update(new_posts: DataFrame, new_ticks: DataFrame, delivery: int) -> None:
+        prices = priced_ticks(new_ticks).select("coin", "ts", "price_usd", "object_key")
+        with cached(prices):
+            unseen = runtime.first_sightings(prices, f"{root}/ticks", "ts", delivery)
+        scored = scorer(tagger.tagged(new_posts))
+        readings = (
+            scored.select(F.lit("posts"), "coin", "ingest_ts", "sentiment_score")
+            .union(unseen.select(F.lit("ticks"), "coin", "ts", "price_usd"))
+            .toDF("feed", "coin", "ts", "value")
+        )
+        window_start = period_start("ts", window_seconds).alias("window_start")
+        added = readings.groupBy("coin", window_start, "feed").agg(*means.totals("value"))
+        table.merge(added, delivery, unique=True)
+
+    return runtime.start_on_both(posts, ticks, root, update, interval_seconds)
 
 
 def joined_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -1,19 +1,23 @@
 """Streams must end in the batch result, whatever happens on the way."""
 
+import os
+import time
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from moodtape import files
 from moodtape.jobs.hourly import object_quarantine, snapshot_store
 from moodtape.jobs.ingest import land_archive
+from moodtape.operators.word_lookup import INLINE_ENTRIES
 from moodtape.plans import streams
+from moodtape.sources.landing import LandingZone
 from moodtape.streaming import dashboard, runtime, windows
-from moodtape.streaming.hourly_refresh import follow_landing_zone
+from moodtape.streaming.hourly_refresh import follow_landing_zone, start_hourly_refresh
 from moodtape.streaming.replay import replay
-from tests.evening import FACTS, POSTS, TICKS, stored_facts, upload, upload_records
+from tests.awkward import awkward_tables, write_tables
+from tests.evening import FACTS, POSTS, TICKS, stopping_before, stored_facts, upload, upload_records
 from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, snapshot, table, tick
 from tests.stated import STATED
 
@@ -89,28 +93,77 @@ def test_a_late_file_in_the_landing_zone_refreshes_only_its_hour(spark, rules, t
     assert added[2:] == restated[3:]
 
 
-def test_a_landing_that_is_retried_reaches_the_stream_once(spark, rules, tmp_path, monkeypatch):
+def test_a_landing_that_is_retried_reaches_the_stream_once(spark, rules, tmp_path):
     zone, output = f"{tmp_path}/zone", f"{tmp_path}/out"
     feeds = table(spark, "posts", POSTS), table(spark, "ticks", TICKS)
-    touch = files.touch
-
-    def stop_before_finishing(session, mark):
-        if "/_finished/" in mark:
-            raise InterruptedError
-        touch(session, mark)
 
     def follow():
         follow_landing_zone(spark, zone, output, interval_seconds=None, **rules).awaitTermination()
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", stop_before_finishing)
-        land_archive(*(feed.where(feed.ingest_ts < at("22:00")) for feed in feeds), zone, "monday")
+    with stopping_before("finished"):
+        land_archive(*feeds, zone, "monday")
+    (unmoved,) = tmp_path.glob("zone/raw/reddit/*/*/*/*/22/*")
+    unmoved.rename(f"{zone}/_loads/monday.posts/files/{unmoved.name}")
     follow()
+    assert_rows(stored_facts(spark, output), FACTS[:-1])
     land_archive(*feeds, zone, "monday")
     follow()
     assert_rows(stored_facts(spark, output), FACTS)
 
 
+def test_no_file_is_too_old_for_a_stream(spark, tmp_path):
+    folder, seen = tmp_path / "raw/feed/2025/11/25/21", []
+    folder.mkdir(parents=True)
+    readers = {
+        "zone": LandingZone(spark, str(tmp_path)).stream("feed"),
+        "inbox": runtime.parquet_stream(spark, f"{tmp_path}/inbox/*", spark.range(0).schema),
+    }
+    for days in (0, 30, 20_000):
+        upload(folder, f"{days}.json", "{}")
+        spark.range(1).coalesce(1).write.parquet(f"{tmp_path}/inbox/{days}")
+        for file in (folder / f"{days}.json", *tmp_path.glob(f"inbox/{days}/*")):
+            os.utime(file, (0, time.time() - days * 86_400))
+        for name, stream in readers.items():
+            root = f"{tmp_path}/out/{name}"
+            runtime.start(
+                stream, root, lambda rows, _: seen.append(rows.count()), None
+            ).awaitTermination()
+    assert seen == [1] * 6
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_hourly_refresh,
+        streams.stream_sliding_sentiment,
+        streams.stream_sentiment_price_windows,
+    ],
+    ids=name_of,
+)
+def test_a_dictionary_may_be_too_large_to_inline(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(streams, "replay", partial(replay, deliveries=1))
+    tables = awkward_tables()
+    filler = [{"word": f"word{n}", "weight": 1.0} for n in range(INLINE_ENTRIES + 1)]
+    folder = write_tables(tmp_path, tables | {"lexicon": [*filler, *tables["lexicon"]]})
+    assert_matches_sql(query(spark, folder), STATED[query], folder)
+
+
+def test_hours_that_arrive_together_get_a_snapshot_each_also_on_replay(
+    spark, rules, crashes, tmp_path
+):
+    together = {"arrived_at": at("23:45:07.5")}
+    posts = table(spark, "posts", [post(hour, **together) for hour in ("21:00", "22:00")])
+    ticks = table(spark, "ticks", [tick("21:00", 1.0, **together), tick("22:00", 2.0, **together)])
+    job = partial(start_hourly_refresh, root=str(tmp_path), **rules)
+    replay(job, [posts, ticks], F.unix_micros("arrived_at"), deliveries=2)
+    snapshots = rows_of(snapshot_store(spark, str(tmp_path)).read(), "current_ts", "price_usd")
+    assert [(stamp[:19], price) for stamp, price in snapshots] == [
+        ("2025-11-25T23:45:07", 1.0),
+        ("2025-11-25T23:45:07", 2.0),
+    ]
+    assert crashes == [0]
+
+
 def test_following_a_zone_quarantines_its_corrupt_objects(spark, rules, tmp_path):
     zone, output = tmp_path / "zone", f"{tmp_path}/out"
     upload_records(zone, POSTS + TICKS)
