@@ -1,9 +1,10 @@
 """Keeping the fact table current by recomputing only the hours that received files."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -23,9 +24,10 @@ class Refresh(NamedTuple):
     replaced: DataFrame
 
 
-def _progress(spark: SparkSession, output_root: str) -> Progress:
-    """The latest arrival that is in the fact table, in microseconds since the epoch."""
-    return Progress(spark, f"{output_root}/progress")
+def _news(feed: DataFrame, progress: Progress) -> dict[int, int]:
+    """The latest arrival of each hour that has new rows, both in microseconds since the epoch."""
+    arrivals = last_arrivals(arrived_between(feed, progress.reached()))
+    return dict(arrivals.select(*map(F.unix_micros, arrivals.columns)).collect())
 
 
 def refresh_changed_hours(
@@ -39,16 +41,15 @@ def refresh_changed_hours(
 ) -> Refresh:
     """Recompute, from all their rows, the hours with arrivals since the last run.
 
-    Arrivals from ``until`` on are left for a later run. Progress is recorded last, so a run that
-    stops early is simply done again.
+    Arrivals from ``until`` on are left for a later run. Each feed has its own progress, so one may
+    lag behind the other. Progress is recorded last, so a run that stops early is simply done again.
     """
     spark = posts.sparkSession
-    table, progress = fact_table(spark, output_root), _progress(spark, output_root)
-    posts, ticks = (arrived_between(feed, None, until) for feed in (posts, ticks))
-    since = progress.reached()
-    arrivals = last_arrivals(arrived_between(posts, since), arrived_between(ticks, since))
-    changed = dict(arrivals.select(*map(F.unix_micros, arrivals.columns)).collect())
-    hours = sorted(EPOCH + timedelta(microseconds=micros) for micros in changed)
+    table = fact_table(spark, output_root)
+    posts, ticks = feeds = [arrived_between(feed, None, until) for feed in (posts, ticks)]
+    marks = [Progress(spark, f"{output_root}/progress/{name}") for name in ("posts", "ticks")]
+    news = run_together(spark, *(partial(_news, *pair) for pair in zip(feeds, marks)))
+    hours = sorted({EPOCH + timedelta(microseconds=micros) for own in news for micros in own})
     if not hours:
         return Refresh([], table.read(hours))
 
@@ -59,7 +60,9 @@ def refresh_changed_hours(
         lambda: materialize(table.read(hours)),
     )
     table.replace_hours(facts, hours)
-    progress.record(max(changed.values()))
+    for progress, own in zip(marks, news):
+        if own:
+            progress.record(max(own.values()))
     return Refresh(hours, replaced)
 
 

@@ -2,28 +2,40 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.functions.times import DAY, period_number
+from moodtape.functions.times import DAY, date_of, period_number
 from moodtape.operators.observations import OBSERVATION_ORDER, latest_observations
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.progress import arrived_between
-from moodtape.workspace import new_folder, run_together
+from moodtape.workspace import materialize, new_folder, run_together
 
 STATE = ["title", "text", "subreddit", "upvotes", "num_comments"]
 
+_POSTS, _UNDATED = "posts", "undated"
+
 
 def _table(spark: SparkSession, root: str) -> KeyedTable:
+    """The posts in one section, and the ``sighting``s that they count in one for each landing day.
+
+    As one table, the two can only change together.
+    """
     return KeyedTable(
         spark,
         f"{root}/posts",
-        ["id"],
+        ["id", "sighting"],
         precedence=OBSERVATION_ORDER,
         combine={"first_seen": F.min, "observation_count": F.sum},
+        section=_section(),
     )
 
 
+def _section() -> Column:
+    day = F.coalesce(date_of("sighting.ingest_ts").cast("string"), F.lit(_UNDATED))
+    return F.when(F.isnull("sighting"), _POSTS).otherwise(day)
+
+
 def unidentified_posts(spark: SparkSession, root: str) -> KeyedTable:
     """The quarantine of the observations that have no id."""
     return KeyedTable(spark, f"{root}/unidentified", ["object_key"])
@@ -31,47 +43,55 @@ def unidentified_posts(spark: SparkSession, root: str) -> KeyedTable:
 
 def current_posts(spark: SparkSession, root: str) -> DataFrame:
     """Each post as it was last observed, with when and how often it was seen."""
-    stored = _table(spark, root).read().withColumnRenamed("ingest_ts", "last_seen")
-    return stored.select("id", *STATE, "first_seen", "last_seen", "observation_count")
+    stored, last_seen = _table(spark, root).read(sections=[_POSTS]), F.col("ingest_ts")
+    return stored.select(
+        "id", *STATE, "first_seen", last_seen.alias("last_seen"), "observation_count"
+    )
 
 
 def merge_arrivals(posts: DataFrame, root: str, until: datetime | None = None) -> int:
-    """Merge what has arrived since the last merge, one day after another; returns how many days.
+    """Merge the observations that the table lacks, by day of arrival; returns how many days.
 
-    A load is numbered by its latest arrival, so the table itself records how far it has come and a
-    restart counts nothing twice. The texts are read once, however many days are due. Arrivals from
-    ``until`` on are left for a later run.
+    The input may be cut into loads in any way, and these may overlap or come in any order. The
+    texts are read once, however many days are due. Arrivals from ``until`` on are left out.
     """
     spark = posts.sparkSession
     table = _table(spark, root)
-    merged_until = table.last_load()
-    posts = arrived_between(posts, merged_until, until)
-    dated = posts.withColumn("day", period_number("arrived_at", DAY))
-    summaries = _daily_summaries(dated)
-    staging = new_folder(spark, "arrivals")
-    due, *_ = run_together(
+    posts = arrived_between(posts, None, until)
+    dated = posts.where(F.col("id").isNotNull()).withColumn(
+        "day", F.coalesce(period_number("arrived_at", DAY), F.lit(0))
+    )
+    new = materialize(_unseen(dated, table))
+    due = sorted(day for (day,) in new.select("day").distinct().collect())
+    summaries = _daily_summaries(dated.where(F.col("day").isin(due)), new)
+    loads, staging = summaries.unionByName(new, allowMissingColumns=True), new_folder(spark, "days")
+    run_together(
         spark,
-        lambda: dated.groupBy("day").agg(F.unix_micros(F.max("arrived_at"))).collect(),
-        lambda: summaries.write.partitionBy("day").mode("append").parquet(staging),
+        lambda: loads.write.partitionBy("day").mode("append").parquet(staging),
         lambda: unidentified_posts(spark, root).merge(posts.where(F.col("id").isNull())),
     )
-    staged = spark.read.schema(summaries.schema).parquet(staging)
-    for day, last_arrival in sorted(due):
-        table.merge(staged.where(F.col("day") == day).drop("day"), last_arrival, unique=True)
-    if merged_until is None and not due:
+    staged = spark.read.schema(loads.schema).parquet(staging)
+    for day in due:
+        table.merge(staged.where(F.col("day") == day).drop("day"), unique=True)
+    if table.last_load() is None:
         table.merge(staged.drop("day"))
     return len(due)
 
 
-def _daily_summaries(dated: DataFrame) -> DataFrame:
-    """One row per post and day. Files are counted apart, so that not every text is shuffled."""
+def _unseen(dated: DataFrame, table: KeyedTable) -> DataFrame:
+    """The sightings that the table has not counted, each with the first day on which it arrived."""
+    sighting = F.struct(*OBSERVATION_ORDER).alias("sighting")
+    sightings = dated.groupBy("id", sighting).agg(F.min("day").alias("day"))
+    if table.last_load() is None:
+        return sightings
+    days = {day for (day,) in dated.select(sighting).select(_section()).distinct().collect()}
+    return sightings.join(table.versions(days), ["id", "sighting"], "left_anti")
+
+
+def _daily_summaries(dated: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per post and day. A state that is merged twice does no harm; a count would."""
     latest = latest_observations(dated, *OBSERVATION_ORDER, *STATE, within=["day"])
-    sightings = (
-        dated.where(F.col("id").isNotNull())
-        .groupBy("id", "day")
-        .agg(
-            F.min("ingest_ts").alias("first_seen"),
-            F.count_distinct("object_key").alias("observation_count"),
-        )
+    counts = new.groupBy("id", "day").agg(
+        F.min("sighting.ingest_ts").alias("first_seen"), F.count("*").alias("observation_count")
     )
-    return latest.join(sightings, ["id", "day"])
+    return latest.join(counts, ["id", "day"])

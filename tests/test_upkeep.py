@@ -13,6 +13,7 @@ from moodtape.operators.quality import feed_quality
 from moodtape.plans.upkeep import compact_raw_files
 from moodtape.plans.upkeep_sql import CURRENT_POSTS
 from moodtape.sources.tables import read_table
+from moodtape.workspace import materialize
 from tests.awkward import awkward_tables
 from tests.rows import assert_matches_sql, assert_rows, at, post, rows_of, table
 
@@ -72,6 +73,24 @@ def test_the_post_table_is_the_same_however_arrivals_are_cut(spark, awkward_dir,
     assert rows_of(unidentified_posts(spark, root).read()) == rows_of(without_id) != []
 
 
+@pytest.mark.parametrize("cut", ["hash(object_key)", "-day(arrived_at)", "int(rand(1) * 3)"])
+def test_loads_may_be_any_parts_in_any_order(spark, awkward_dir, tmp_path, cut):
+    posts = materialize(
+        read_table(spark, awkward_dir, "posts").withColumn("part", F.expr(f"pmod({cut}, 3)"))
+    )
+    for part in range(3):
+        merge_arrivals(posts.where(F.col("part") == part).drop("part"), str(tmp_path))
+    assert_matches_sql(current_posts(spark, str(tmp_path)), CURRENT_POSTS, awkward_dir)
+
+
+def test_posts_that_arrive_at_one_time_may_come_in_separate_loads(spark, tmp_path):
+    rows = [post("21:00", "a"), post("21:00", "b"), post("21:00", "a")]
+    for load in (rows[:1], rows[1:], rows):
+        merge_arrivals(table(spark, "posts", load), str(tmp_path))
+    counts = rows_of(current_posts(spark, str(tmp_path)), "id", "observation_count")
+    assert counts == [("a", 2), ("b", 1)]
+
+
 def test_the_quality_report_checks_the_schemas(spark):
     posts, ticks = table(spark, "posts", []), table(spark, "ticks", [])
     with pytest.raises(schemas.SchemaError, match="posts feed: missing required columns title"):
