@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.cli.arguments import OUTPUT_ROOT, argument, command
-from moodtape.jobs import hourly, post_table, triggers
+from moodtape.jobs import hourly, post_table, triggers, upvote_report
 from moodtape.plans.catalog import Query, named_queries, parameters_of
 from moodtape.sources.keyed import KeyedTable
 from moodtape.streaming import arrivals, dashboard, windows
@@ -26,6 +26,7 @@ STORED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "joined-windows": windows.joined_windows,
     "figures": lambda spark, root: dashboard.LiveFigures(spark, root).read(),
     "alerts": dashboard.flip_alerts,
+    "report-statuses": lambda spark, root: upvote_report.dataset_statuses(spark, root).read(),
     "rejected-objects": lambda spark, root: hourly.object_quarantine(spark, root).read(),
     "rejected-messages": lambda spark, root: triggers.message_quarantine(spark, root).read(),
     "rejected-posts": lambda spark, root: post_table.unidentified_posts(spark, root).read(),

@@ -26,10 +26,13 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace the figures and panel tables of all coins for a time range, and return them by name.
 
-    The store is read once, so all tables show the same state of it. With a ``limit`` they show only
-    so many of each coin's newest snapshots in the range.
+    All tables show the same state of the store. With a ``limit`` they show only so many of each
+    coin's newest snapshots in the range. ``time_range`` is what can be chosen, so it always spans
+    the whole store.
     """
-    history = dashboard.history_between(open_snapshots(spark, store_path), start, end)
+    snapshots = open_snapshots(spark, store_path)
+    everything = dashboard.normalize_snapshots(snapshots)
+    history = dashboard.history_between(snapshots, start, end)
     if limit is not None:
         history = dashboard.newest_snapshots(history, limit)
     selection = materialize(history.drop("coin_display", "rank"))
@@ -38,7 +41,9 @@ def refresh_dashboard(
     panels = {
         "figures": dashboard.headline,
         "menu": partial(dashboard.coin_menu, coins=coins),
-        "time_range": partial(dashboard.time_bounds, now=now or datetime.now(timezone.utc)),
+        "time_range": lambda _: dashboard.time_bounds(
+            everything, now or datetime.now(timezone.utc)
+        ),
         "series": dashboard.chart_series,
         "distribution": dashboard.label_distribution,
         "highlights": dashboard.highlights,

@@ -10,6 +10,7 @@ from moodtape import files
 from moodtape.defaults import VOTE_FIELDS
 from moodtape.operators import upvotes
 from moodtape.sources.exports import read_both_ways, read_export_folder
+from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.layout import replacing_partitions
 from moodtape.workspace import materialize, run_together
 
@@ -32,11 +33,17 @@ class UpvoteReportError(RuntimeError):
     """Some datasets could not be reported on. The reports of all others were written."""
 
 
+def dataset_statuses(spark: SparkSession, output_path: str) -> KeyedTable:
+    """Each dataset's ``status`` in the latest run that included it."""
+    return KeyedTable(spark, f"{output_path}/statuses", ["dataset"])
+
+
 def write_upvote_reports(exports: DataFrame, output_path: str, strict: bool = False) -> DataFrame:
     """Write ``<report>/dataset=<name>/``, one CSV file each, and return every dataset's figures.
 
-    A dataset whose ``status`` is not ``ok`` gets no report. That is logged as an error, or raised
-    if ``strict``, once the other datasets are done.
+    A dataset whose ``status`` is not ``ok`` gets no report, and one that it has from an earlier
+    run no longer counts. Once the other datasets are done, that is logged as an error, or raised if
+    ``strict``.
     """
     figures = materialize(upvotes.dataset_figures(read_both_ways(exports)))
     is_ok = F.col("status") == "ok"
@@ -45,12 +52,17 @@ def write_upvote_reports(exports: DataFrame, output_path: str, strict: bool = Fa
         rows = REPORTS[name](figures.where(is_ok), "dataset")
         replacing_partitions(rows, "dataset").csv(f"{output_path}/{name}", header=True)
 
-    failed, *_ = run_together(
-        exports.sparkSession,
-        lambda: figures.where(~is_ok).orderBy("dataset").take(_FAILURES_NAMED),
+    spark, failed = exports.sparkSession, figures.where(~is_ok)
+    statuses = dataset_statuses(spark, output_path)
+    named, *_ = run_together(
+        spark,
+        lambda: failed.orderBy("dataset").take(_FAILURES_NAMED),
         *(partial(write, name) for name in REPORTS),
     )
-    problems = "; ".join(f"dataset {row.dataset!r} {_EXPLANATIONS[row.status]}" for row in failed)
+    statuses.merge(figures.select("dataset", "status"), unique=True)
+    problems = "; ".join(f"dataset {row.dataset!r} {_EXPLANATIONS[row.status]}" for row in named)
+    if len(named) == _FAILURES_NAMED:
+        problems += f"; {failed.count()} datasets failed in all, as listed in {statuses.root}"
     if problems and strict:
         raise UpvoteReportError(problems)
     if problems:
@@ -59,11 +71,13 @@ def write_upvote_reports(exports: DataFrame, output_path: str, strict: bool = Fa
 
 
 def read_summaries(spark: SparkSession, output_path: str) -> DataFrame:
-    """The written summaries of all datasets as one table."""
+    """The written summaries of the datasets whose latest run succeeded, as one table."""
     reader = spark.read.schema("metric string, value string, dataset string")
     summaries = reader.csv(files.literal(f"{output_path}/summary"), header=True)
+    current = dataset_statuses(spark, output_path).read().where(F.col("status") == "ok")
     # As the name of a partition, an empty text reads back as null.
-    return summaries.fillna({"dataset": ""}).select("dataset", "metric", "value")
+    summaries, current = (rows.fillna({"dataset": ""}) for rows in (summaries, current))
+    return summaries.join(current, "dataset", "left_semi").select("dataset", "metric", "value")
 
 
 def run_upvote_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

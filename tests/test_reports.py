@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape.jobs.dashboard import refresh_dashboard
-from moodtape.jobs.upvote_report import UpvoteReportError, run_upvote_report
+from moodtape.jobs.upvote_report import (
+    UpvoteReportError,
+    dataset_statuses,
+    read_summaries,
+    run_upvote_report,
+    write_upvote_reports,
+)
 from moodtape.operators import dashboard, upvotes
 from moodtape.schemas import SchemaError
 from moodtape.sources.exports import export_records, read_export_folder
@@ -50,6 +56,7 @@ def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, store, tmp_pa
     refresh_dashboard(spark, source, output, at("18:00"), at("19:00"))
     sizes = {name: spark.read.parquet(f"{output}/{name}").count() for name in panels}
     assert list(sizes.values()) == [1, 1, 1, 4, 2, 4, 2]
+    assert rows_of(spark.read.parquet(f"{output}/time_range")) == [(at("18:00"), at("22:00"))]
 
 
 def test_a_refresh_refuses_an_unusable_store(spark, store, tmp_path):
@@ -147,6 +154,18 @@ def test_good_datasets_get_one_file_per_report_and_bad_ones_an_error(spark, expo
     assert written == {"dataset=daily", "dataset=sheet"}
 
 
+def test_a_dataset_that_turns_bad_loses_its_summary_and_all_failures_are_kept(spark, tmp_path):
+    def report(votes: dict[str, int]) -> None:
+        rows = [(f"{name}/1", name, f'{{"upvotes": {vote}}}') for name, vote in votes.items()]
+        write_upvote_reports(table(spark, "export_files", rows), str(tmp_path), strict=True)
+
+    report({"stays": 1, "turns": 2})
+    with pytest.raises(UpvoteReportError, match="25 datasets failed in all"):
+        report({"turns": -1, **{f"bad{n}": -1 for n in range(24)}})
+    assert set(rows_of(read_summaries(spark, str(tmp_path)), "dataset")) == {("stays",)}
+    assert dataset_statuses(spark, str(tmp_path)).read().where("status <> 'ok'").count() == 25
+
+
 def test_the_format_is_detected_unless_it_is_named(spark, exports):
     sheet = read_export_folder(spark, f"{exports}/sheet")
     shown = ["dataset", "format", "corrupt", "title"]
