@@ -62,25 +62,30 @@ def lexicon_candidates(
 ) -> DataFrame:
     """Words that the word list lacks although the posts using them lean clearly one way.
 
-    ``lean`` runs from -1, used only in posts that readers found negative, to 1. It must lie
-    ``min_sigmas`` standard errors from zero, as many rare words lean by chance.
+    ``lean`` compares the shares of the positive and of the negative posts that use a word, so it
+    does not matter which label is more common. It runs from -1, used only in posts that readers
+    found negative, to 1. As many rare words lean by chance, a word's positive posts must also be
+    ``min_sigmas`` standard errors from what the labels' sizes alone would give it.
     """
     verdict = F.col("true_label")
-    usage = (
-        with_true_label(labeled)
-        .where(verdict != "neutral")
-        .select(verdict, F.explode(F.array_distinct(words("text"))).alias("word"))
-        .groupBy("word")
-        .agg(
-            F.count_if(verdict == "positive").alias("positive_posts"),
-            F.count_if(verdict == "negative").alias("negative_posts"),
-        )
-    )
-    positive, negative = F.col("positive_posts"), F.col("negative_posts")
-    is_significant = (positive - negative) ** 2 >= min_sigmas**2 * (positive + negative)
+    polar = with_true_label(labeled).where(verdict != "neutral")
+    counts = [
+        F.count_if(verdict == side).alias(f"{side}_posts") for side in ("positive", "negative")
+    ]
+    all_positive, all_negative = map(float, polar.agg(*counts).first())
+    uses = polar.select(verdict, F.explode(F.array_distinct(words("text"))).alias("word"))
+
+    # Both shares are multiplied by both totals.
+    positive = F.col("positive_posts") * all_negative
+    negative = F.col("negative_posts") * all_positive
+    variance = (F.col("positive_posts") + F.col("negative_posts")) * (all_positive * all_negative)
     return (
-        usage.withColumn("lean", (positive - negative) / (positive + negative))
-        .where((F.abs("lean") >= min_lean) & is_significant)
+        uses.groupBy("word")
+        .agg(*counts)
+        .withColumn("lean", F.try_divide(positive - negative, positive + negative))
+        .where(
+            (F.abs("lean") >= min_lean) & ((positive - negative) ** 2 >= min_sigmas**2 * variance)
+        )
         .join(lexicon, "word", "left_anti")
     )
 

@@ -158,17 +158,23 @@ CASHTAG_USAGE = rf"""
 """
 
 LEXICON_CANDIDATES = r"""
-    SELECT word, count(DISTINCT id) FILTER (verdict = 'positive') AS positive_posts,
-        count(DISTINCT id) FILTER (verdict = 'negative') AS negative_posts,
-        (positive_posts - negative_posts) / (positive_posts + negative_posts) AS lean
-    FROM (
-        SELECT id, lower(sentiment) AS verdict,
-            unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word
-        FROM labeled_posts
-    ) ANTI JOIN lexicon USING (word)
-    GROUP BY word
-    HAVING isfinite(lean) AND abs(lean) >= 0.5
-        AND abs(positive_posts - negative_posts) >= 4 * sqrt(positive_posts + negative_posts)
+    WITH judged AS (SELECT id, lower(sentiment) AS verdict, text FROM labeled_posts),
+    balance AS (
+        SELECT avg((verdict = 'positive')::INT) FROM judged
+        WHERE verdict IN ('positive', 'negative')
+    ),
+    usage AS (
+        SELECT word, count(DISTINCT id) FILTER (verdict = 'positive') AS p,
+            count(DISTINCT id) FILTER (verdict = 'negative') AS n, (FROM balance) AS s
+        FROM (SELECT *, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM judged)
+        ANTI JOIN lexicon USING (word)
+        GROUP BY word
+    )
+    SELECT word, p AS positive_posts, n AS negative_posts,
+        (p / s - n / (1 - s)) / (p / s + n / (1 - s)) AS lean
+    FROM usage
+    WHERE isfinite(lean) AND abs(lean) >= 0.5
+        AND abs(p - (p + n) * s) >= 4 * sqrt((p + n) * s * (1 - s))
 """
 
 FREQUENT_TERMS = rf"""
