@@ -2,21 +2,20 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import null
+from moodtape.models.features import bucket_counter, bucket_name, bucket_of
 from moodtape.workspace import cached
 
-# This bounds the size of the model, which every task holds.
-VOCABULARY_SIZE = 2**17
-
 
 def _with_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
     # Every text gets the empty token, so that the vocabulary is never empty.
-    return rows.withColumn("_tokens", F.array_append(F.coalesce(tokens, F.array()), ""))
+    padded = F.array_append(F.coalesce(tokens, F.array()), "")
+    return rows.withColumn("_tokens", F.transform(padded, bucket_of))
 
 
 class TextClassifier:
@@ -36,7 +35,7 @@ class TextClassifier:
                 return cls(None)
             stages = [
                 StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
-                CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
+                bucket_counter("_tokens", "_counts"),
                 NaiveBayes(
                     featuresCol="_counts",
                     labelCol="_class",
@@ -52,9 +51,9 @@ class TextClassifier:
     def load(cls, path: str) -> "TextClassifier":
         return cls(PipelineModel.load(path))
 
-    @property
-    def vocabulary(self) -> list[str]:
-        return self._model.stages[1].vocabulary if self._model else []
+    def knows(self, token: str) -> bool:
+        """Whether training saw this token, or another one in its bucket."""
+        return self.is_trained and bucket_name(token) in self._model.stages[1].vocabulary
 
     @property
     def is_trained(self) -> bool:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.columns import null
 from moodtape.functions.stats import mean_score
 from moodtape.functions.text import NOT_SPACE, full_text, words
+from moodtape.models.features import bucket_counter, bucket_of
 from moodtape.operators.discussion import ingest_day
 from moodtape.operators.observations import latest_observations
 from moodtape.operators.scoring import lexicon_scorer
@@ -20,12 +21,9 @@ from moodtape.workspace import materialize
 # More than there are likely to be: a spare topic stays nearly empty, while too few merge themes.
 TOPIC_COUNT = 20
 
-VOCABULARY_SIZE = 2**15
-
 # A word in more than this share of the posts is filler rather than a theme.
 _MAX_POST_SHARE = 0.1
-_UPDATES = 20
-_MIN_POSTS_PER_UPDATE = 2000
+_PASSES = 20
 
 
 def discussion_topics(
@@ -62,27 +60,23 @@ def _with_topics(
     documents: DataFrame, model_path: str, topic_count: int, top_words: int, seed: int
 ) -> DataFrame:
     post_count = documents.count()
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(_MAX_POST_SHARE * post_count, post_count / topic_count, 2),
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hashed = documents.withColumn("terms", F.transform("terms", bucket_of))
+    most_posts = max(_MAX_POST_SHARE * post_count, post_count / topic_count, 2)
+    counter = bucket_counter("terms", "features").setMaxDF(most_posts).fit(hashed)
+    buckets = counter.vocabulary
+    if not buckets:
         return documents.withColumns({"topic": null("int"), "top_words": null("string")})
 
-    vectors = counter.transform(documents).drop("terms")
-    # Together the mini-batches are at least as large as the corpus.
-    batch_share = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / post_count))
-    model = LDA(
-        k=topic_count, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(vectors)
+    vectors = counter.transform(hashed).drop("terms")
+    # Every pass learns from every post, so its estimate need hardly be damped by the earlier ones.
+    whole_passes = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
+    model = LDA(k=topic_count, maxIter=_PASSES, seed=seed, **whole_passes).fit(vectors)
     PipelineModel([counter, model]).save(model_path)
 
     described = sorted(model.describeTopics(top_words).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    leading = [[buckets[index] for index in topic.termIndices] for topic in described]
+    word_of = _commonest_words(documents, {bucket for own in leading for bucket in own})
+    names = [" ".join(word_of[bucket] for bucket in own) for own in leading]
     strongest = F.array_max("mix")
     topic = F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int")
     return (
@@ -91,3 +85,13 @@ def _with_topics(
         .withColumn("topic", topic)
         .withColumn("top_words", F.get(F.lit(names), "topic"))
     )
+
+
+def _commonest_words(documents: DataFrame, buckets: set[str]) -> dict[str, str]:
+    """The word that stands for each of some buckets."""
+    uses = documents.select(F.explode("terms").alias("word"))
+    wanted = uses.withColumn("bucket", bucket_of(F.col("word"))).where(
+        F.col("bucket").isin(buckets)
+    )
+    counts = wanted.groupBy("bucket", "word").count()
+    return dict(counts.groupBy("bucket").agg(F.max_by("word", F.struct("count", "word"))).collect())

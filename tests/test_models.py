@@ -5,6 +5,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moodtape.models import sentiment, topics
@@ -151,8 +152,17 @@ def test_coins_are_guessed_without_seeing_their_names(spark, data, tmp_path):
     accuracy = statistics.mean(row.rule_coin == row.predicted_coin for row in rows)
     assert accuracy >= 0.6
     assert written(spark, tmp_path / "accuracy") == pytest.approx((len(rows), accuracy))
-    vocabulary = TextClassifier.load(f"{tmp_path}/model").vocabulary
-    assert "the" in vocabulary and not {"bitcoin", "btc", "doge"} & set(vocabulary)
+    model = TextClassifier.load(f"{tmp_path}/model")
+    assert model.knows("the") and not any(map(model.knows, ["bitcoin", "btc", "doge"]))
+
+
+def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
+    common = F.transform(F.sequence(F.lit(1), F.lit(150_000)), lambda n: F.concat(F.lit("w"), n))
+    labels = table(spark, "label string", [("a",), ("b",)])
+    examples = labels.withColumn("words", F.array_append(common, F.concat(F.lit("only "), "label")))
+    model = TextClassifier.train(examples, F.col("words"), "label")
+    guessed = model.predict(examples, F.slice("words", -1, 1), "guess")
+    assert rows_of(guessed, "label", "guess") == [("a", "a"), ("b", "b")]
 
 
 def test_without_training_rows_the_models_fall_back(spark, awkward_dir, tmp_path):
@@ -207,6 +217,7 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert {(row.coin, frozenset(row.top_words.split()), row.post_count) for row in found} == {
         (name.lower(), frozenset(words), 60) for name, words in themes.items()
     }
+    assert PipelineModel.load(f"{tmp_path}/model").stages[1].getSubsamplingRate() == 1
 
 
 def test_the_themes_of_the_sample_posts_are_kept_apart(spark, data_root):
