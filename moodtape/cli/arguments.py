@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape import defaults
 from moodtape.models.sentiment import learned_scorer
 from moodtape.models.text_classifier import TextClassifier
-from moodtape.models.transformer import ExportedModel, transformer_scorer
+from moodtape.models.transformer import transformer_scorer
 from moodtape.operators.scoring import lexicon_scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.tables import default_coins
@@ -80,6 +80,5 @@ def chosen_rules(spark: SparkSession, args: Namespace) -> dict:
     elif args.model:
         scorer = learned_scorer(TextClassifier.load(args.model), max_chars)
     else:
-        model = ExportedModel.read(spark, args.transformer)
-        scorer = transformer_scorer(spark, model, max_chars=max_chars)
+        scorer = transformer_scorer(spark, args.transformer, max_chars=max_chars)
     return {"tagger": CoinTagger(chosen_coins(spark, args)), "scorer": scorer}

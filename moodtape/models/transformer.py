@@ -4,23 +4,21 @@ Executors need ``onnxruntime`` and ``tokenizers``.
 """
 
 import json
-from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from moodtape import files
+from moodtape import files, tasks
 from moodtape.defaults import SCORED_CHARS
-from moodtape.operators.scoring import Classifier, Scorer, model_scorer
+from moodtape.operators.scoring import Scorer, model_scorer
 
 # The files that the usual exporters write.
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
-# Every Python worker holds the model, so a larger one should be quantized first.
-MAX_MODEL_BYTES = 1_000_000_000
-
-_MAX_TOKENS = 512
+_TOKENS_PER_CHUNK = 512
+_CHUNKS_PER_RUN = 32
 
 # The inputs that a model may ask for, and what the tokenizer calls them.
 _ENCODING_FIELDS = {
@@ -30,78 +28,73 @@ _ENCODING_FIELDS = {
 }
 
 
-class ExportedModel(NamedTuple):
-    """The contents of ``MODEL_FILES``. The configuration must name the labels in ``id2label``."""
-
-    graph: bytes
-    tokenizer: bytes
-    config: bytes
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "ExportedModel":
-        """The model in a folder on any Hadoop file system."""
-        paths = [f"{folder}/{name}" for name in MODEL_FILES]
-        _require_small(sum(files.size_of(spark, path) for path in paths))
-        reader = spark.read.format("binaryFile")
-        return cls(*(bytes(reader.load(files.literal(path)).first().content) for path in paths))
-
-
-def _require_small(size: int) -> None:
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"the model has {size} bytes, and at most {MAX_MODEL_BYTES} are shipped")
-
-
 def transformer_scorer(
     spark: SparkSession,
-    model: ExportedModel,
+    folder: str,
     text_column: str = "text",
     max_chars: int | None = SCORED_CHARS,
 ) -> Scorer:
-    """A scorer for any job. The model is sent to each executor once."""
-    _require_small(sum(map(len, model)))
-    shipped, load = spark.sparkContext.broadcast(tuple(model)), transformer_loader()
-    return model_scorer(lambda: load(*shipped.value), text_column, max_chars, batch_size=1024)
+    """A scorer for any job. Each task reads the ``MODEL_FILES`` from the shared folder."""
+    for name in MODEL_FILES:
+        if not files.exists(spark, f"{folder}/{name}"):
+            raise FileNotFoundError(f"the model in {folder} has no {name}")
+    load = partial(ExportedClassifier, files.qualified(spark, folder))
+    return model_scorer(load, text_column, max_chars, batch_size=1024)
+
 
+class ExportedClassifier:
+    """An exported model inside a task. Its configuration must name the labels in ``id2label``.
 
-def transformer_loader(texts_per_run: int = 32) -> Callable[[bytes, bytes, bytes], Classifier]:
-    """A function from an ``ExportedModel``'s fields to a classifier, to be called in a task."""
+    A text that is too long for the model is cut into chunks. All of them are scored, and their
+    probabilities are averaged by length.
+    """
 
-    def load(graph: bytes, tokenizer_json: bytes, config_json: bytes) -> Classifier:
+    def __init__(self, folder: str):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        config = json.loads(config_json)
-        tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        if tokenizer.truncation is None:
-            positions = config.get("max_position_embeddings", _MAX_TOKENS)
-            tokenizer.enable_truncation(min(positions, _MAX_TOKENS))
-        tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
+        graph, vocabulary, settings = (_content(f"{folder}/{name}") for name in MODEL_FILES)
+        config = json.loads(settings)
+        self._labels = config["id2label"]
+        self._tokenizer = Tokenizer.from_buffer(vocabulary)
+        longest = min(config.get("max_position_embeddings", _TOKENS_PER_CHUNK), _TOKENS_PER_CHUNK)
+        self._room = longest - self._tokenizer.num_special_tokens_to_add(is_pair=False)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         # Spark already runs one task on every core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(graph, options)
-        inputs = {port.name: _ENCODING_FIELDS[port.name] for port in session.get_inputs()}
-
-        def probabilities(texts: list[str]) -> np.ndarray:
-            encoded = tokenizer.encode_batch(texts)
-            tensors = {
-                name: np.array([getattr(one, field) for one in encoded], np.int64)
-                for name, field in inputs.items()
-            }
-            logits = session.run(None, tensors)[0].astype(float)
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True)
-
-        def classify(texts: list[str]) -> list[tuple[str, float]]:
-            # Texts of similar length share a run, so that little of it is padding.
-            by_length = sorted(texts, key=len)
-            answers = {}
-            for start in range(0, len(by_length), texts_per_run):
-                run = by_length[start : start + texts_per_run]
-                for text, chances in zip(run, probabilities(run)):
-                    answers[text] = config["id2label"][str(chances.argmax())], chances.max()
-            return [answers[text] for text in texts]
-
-        return classify
-
-    return load
+        self._session = onnxruntime.InferenceSession(graph, options)
+
+    def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
+        chunks = []
+        for number, whole in enumerate(
+            self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        ):
+            whole.truncate(self._room)
+            first = self._tokenizer.post_process(whole)
+            chunks += [(len(chunk), number, chunk) for chunk in (first, *first.overflowing)]
+
+        # Chunks of one length share a run, so nothing is padding.
+        totals = np.full((len(texts), len(self._labels)), np.finfo(float).tiny)
+        for length, equals in groupby(sorted(chunks, key=lambda one: one[0]), lambda one: one[0]):
+            _, numbers, encodings = zip(*equals)
+            for at in range(0, len(numbers) if length else 0, _CHUNKS_PER_RUN):
+                run = slice(at, at + _CHUNKS_PER_RUN)
+                np.add.at(totals, list(numbers[run]), length * self._probabilities(encodings[run]))
+        return [(self._labels[str(own.argmax())], own.max() / own.sum()) for own in totals]
+
+    def _probabilities(self, encodings: tuple) -> np.ndarray:
+        tensors = {
+            port.name: np.array([getattr(one, _ENCODING_FIELDS[port.name]) for one in encodings])
+            for port in self._session.get_inputs()
+        }
+        logits = self._session.run(None, tensors)[0].astype(float)
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _content(path: str) -> bytes:
+    system, inside = tasks.locate(path)
+    with system.open_input_file(inside) as file:
+        return file.read()

@@ -3,25 +3,28 @@
 import math
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from moodtape import files, tasks, workspace
 from moodtape.functions.numbers import finite
 from moodtape.operators.scoring import Classifier
 
-MAX_WORDS = 200_000
-
 
 def word_weight_classifier(lexicon: DataFrame) -> Callable[[], Classifier]:
     """The loader of a model that sums the ``(word, weight)`` table over the words of a text.
 
-    The sum's sign is the label, and the logistic function of its size is the confidence.
+    The sum's sign is the label, and the logistic function of its size is the confidence. The table
+    goes to the shared folder, from which each task reads it.
     """
-    rows = lexicon.select("word", finite("weight").alias("weight")).dropna().take(MAX_WORDS + 1)
-    if len(rows) > MAX_WORDS:
-        raise ValueError(f"a task cannot hold over {MAX_WORDS} words: use lexicon_scorer instead")
-    weights = dict(rows)
+    spark = lexicon.sparkSession
+    folder = files.qualified(spark, workspace.new_folder(spark, "model"))
+    usable = lexicon.select("word", finite("weight").alias("weight")).dropna()
+    workspace.store(usable, folder, "weights")
 
     def load() -> Classifier:
+        system, path = tasks.locate(f"{folder}/weights")
+        weights = dict(zip(*pq.read_table(path, filesystem=system).to_pydict().values()))
         separators: dict[int, str] = {}
 
         def verdict(text: str) -> tuple[str, float]:

@@ -15,6 +15,7 @@ from moodtape.functions.columns import once
 from moodtape.functions.numbers import finite
 from moodtape.functions.text import is_blank, leading, words
 from moodtape.operators.word_lookup import INLINE_ENTRIES, WordLookup
+from moodtape.tasks import share_package
 
 Scorer = Callable[[DataFrame], DataFrame]
 Classifier = Callable[[list[str]], Iterable[tuple[str, float]]]
@@ -88,6 +89,7 @@ def model_scorer(
             yield pd.DataFrame([answers[text] for text in texts], columns=["label", "confidence"])
 
     def score(posts: DataFrame) -> DataFrame:
+        share_package(posts.sparkSession)
         asked = F.when(~is_blank(text_column), leading(text_column, max_chars))
         answered = posts.withColumn("_answer", once(classify(asked)))
         verdict = signed_verdict(F.col("_answer.label"), F.col("_answer.confidence"))

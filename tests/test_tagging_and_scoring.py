@@ -81,7 +81,7 @@ def test_a_supplied_model_sees_each_cut_text_once_and_no_blank_one(spark):
     assert_rows(scorer(table(spark, "title string", cases).coalesce(1)), cases)
 
 
-def test_a_transformer_gets_padded_tokens_and_answers_in_order(spark, tmp_path, monkeypatch):
+def test_a_transformer_gets_masked_tokens_and_answers_in_order(tmp_path, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     vocabulary = {"[PAD]": 0, "[UNK]": 1, "up": 2, "down": 3}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, unk_token="[UNK]"))
@@ -100,16 +100,11 @@ def test_a_transformer_gets_padded_tokens_and_answers_in_order(spark, tmp_path,
     runtime = SimpleNamespace(SessionOptions=SimpleNamespace, InferenceSession=lambda *_: session)
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
 
-    model = transformer.ExportedModel.read(spark, str(tmp_path))
-    classify = transformer.transformer_loader(texts_per_run=2)(*model)
+    classify = transformer.ExportedClassifier(f"file:{tmp_path}")
     labels, confidences = zip(*classify(["up and up", "down", "it went up"]))
     assert labels == ("POSITIVE", "NEGATIVE", "POSITIVE")
     assert confidences == pytest.approx([0.880797, 0.731059, 0.731059], abs=1e-6)
 
-    monkeypatch.setattr(transformer, "MAX_MODEL_BYTES", 100)
-    with pytest.raises(ValueError, match="at most 100 are shipped"):
-        transformer.ExportedModel.read(spark, str(tmp_path))
-
 
 def test_posts_keep_the_scores_that_they_bring(spark):
     columns = "created_utc string, sentiment string, sentiment_label string, sentiment_score float"
