@@ -57,7 +57,9 @@ def pair_correlations(
         returns.select("coin_key", "hour_number", "hourly_return", "sentiment_score")
     )
     coin_count = series.agg(F.approx_count_distinct("coin_key")).first()[0]
-    bands = max(1, math.ceil(coin_count / coins_per_tile))
+    # So many bands make about as many tiles as there are cores.
+    for_all_cores = math.isqrt(2 * history.sparkSession.sparkContext.defaultParallelism)
+    bands = max(1, math.ceil(coin_count / coins_per_tile), min(for_all_cores, coin_count))
 
     def correlate(x: np.ndarray, ys: np.ndarray) -> np.ndarray:
         """Pearson's correlation of one series with each of many, over the hours both have."""

@@ -103,7 +103,7 @@ def select_range(
     selected = history_between(store, start, end).where(F.col("coin_key") == coin_key)
     if limit is not None:
         selected = newest_snapshots(selected, limit)
-    numbered = Ordering.by_time(["coin_key"], SNAPSHOT_ORDER).position(selected)
+    numbered = Ordering.by_time(selected, ["coin_key"], SNAPSHOT_ORDER).position(selected)
     return numbered.select("position", "coin", "current_ts", "ts", *schemas.MEASURES.names)
 
 
@@ -210,7 +210,8 @@ def _points(history: DataFrame) -> DataFrame:
 
 def chart_series(history: DataFrame) -> DataFrame:
     """Each coin's price and score as numbered points. A series drops only its own nulls."""
-    numbered = Ordering.by_time(["coin_key", "series"], SNAPSHOT_ORDER).position(_points(history))
+    points = _points(history)
+    numbered = Ordering.by_time(points, ["coin_key", "series"], SNAPSHOT_ORDER).position(points)
     return numbered.select("coin_key", "series", "position", "ts", "value")
 
 

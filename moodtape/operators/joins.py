@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodtape import files, workspace
-from moodtape.functions.times import MINUTE, period_number, seconds_between
+from moodtape.functions.times import MICROS, MINUTE, period_number, seconds_between
 from moodtape.sources.layout import broadcast_limit, fits_one_task
 
 ROWS_PER_SALT = 1_000_000
 
+# A block of time in which one key has more rows than this is cut into narrower ones.
+ROWS_PER_BLOCK = 200_000
+
 _MAX_HOT_KEYS = 10_000
+_PARTS_PER_BLOCK = 100
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
@@ -26,6 +30,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     return counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
 
 
+class TimeBlocks:
+    """Blocks of time that are narrower wherever one key's rows crowd, down to single instants.
+
+    ``start`` is the start of a row's block. Each level of narrowing costs one count of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, seconds: int):
+        micros, width = F.unix_micros(time), seconds * MICROS
+        offset, pending = F.pmod(micros, F.lit(width)), rows.where(micros.isNotNull())
+        start, is_crowded, self.are_split = micros - offset, F.lit(True), False
+        while width > 1 and not fits_one_task(rows):
+            placed = pending.where(is_crowded).withColumn("_start", micros - offset)
+            hot = hot_keys(placed, [*keys, "_start"], ROWS_PER_BLOCK).select("_start").collect()
+            if not hot:
+                break
+            is_crowded &= (micros - offset).isin({crowded for (crowded,) in hot})
+            width = math.ceil(width / _PARTS_PER_BLOCK)
+            offset %= width
+            start, self.are_split = F.when(is_crowded, micros - offset).otherwise(start), True
+        self.start = F.timestamp_micros(start)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -92,7 +118,7 @@ def join_as_of(
     ``event_order`` is the events' time column followed by tie-breakers. ``event`` is null where
     none is recent enough. Both sides are sorted together per key and block of time, and each
     block's last event is repeated in the later blocks that it can still serve, so the work is
-    linear and a busy key is spread over many tasks.
+    linear and a busy key is spread over many tasks. A burst within one block is cut up further.
     """
     event_time = event_order[0]
     others = [name for name in events.columns if name not in (key, *event_order)]
@@ -117,17 +143,27 @@ def join_as_of(
         period_number(probe_time, block_seconds).alias("_block"),
         F.struct(*probes.columns).alias("_probe"),
     )
+    both, parts = instants.unionByName(carried).unionByName(asked, allowMissingColumns=True), []
+    finer = TimeBlocks(both, [key], "_time", block_seconds)
+    if finer.are_split:
+        both, parts = _with_openings(both.withColumn("_part", finer.start), key), ["_part"]
     is_probe = F.col("_probe").isNotNull()
     so_far = (
-        Window.partitionBy(key, "_block")
+        Window.partitionBy(key, "_block", *parts)
         .orderBy("_time", is_probe)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_recent = seconds_between(F.col("event")[event_time], "_time") <= max_age_seconds
     return (
-        instants.unionByName(carried)
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("event", F.last("event", ignorenulls=True).over(so_far))
+        both.withColumn("event", F.last("event", ignorenulls=True).over(so_far))
         .where(is_probe)
         .select("_probe.*", F.when(is_recent, F.col("event")).alias("event"))
     )
+
+
+def _with_openings(rows: DataFrame, key: str) -> DataFrame:
+    """Begin each ``_part`` of a block with the last event of the parts before it."""
+    in_block = Window.partitionBy(key, "_block").orderBy("_part")
+    before = F.max("event").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    closings = rows.groupBy(key, "_block", "_part").agg(F.max("event").alias("event"))
+    return rows.unionByName(closings.withColumn("event", before), allowMissingColumns=True)

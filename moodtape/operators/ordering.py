@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnLike
-from moodtape.functions.times import MINUTE, period_number
-from moodtape.operators.joins import hot_keys
+from moodtape.functions.times import MINUTE
+from moodtape.operators.joins import TimeBlocks, hot_keys
 from moodtape.workspace import materialize
 
 BLOCK_SECONDS = 5 * MINUTE
@@ -41,11 +41,9 @@ class Ordering:
     block: Column | None
 
     @classmethod
-    def by_time(
-        cls, keys: Sequence[str], order: Sequence[str], block_seconds: int = BLOCK_SECONDS
-    ) -> "Ordering":
-        """An order whose first column is a time; the others break ties."""
-        return cls(keys, order, period_number(order[0], block_seconds))
+    def by_time(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+        """An order whose first column is a time, with blocks that fit the density of ``rows``."""
+        return cls(keys, order, TimeBlocks(rows, keys, order[0], BLOCK_SECONDS).start)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The rows without their copies. Small keys are shuffled once, for this and all windows."""
@@ -144,7 +142,8 @@ def along_each_key(
     is_crowded = F.col(key).isin(crowded)
     result = work(keyed.where(~is_crowded), Ordering([key], order, block=None))
     if crowded:
-        result = result.unionByName(work(keyed.where(is_crowded), Ordering.by_time([key], order)))
+        crowds = keyed.where(is_crowded)
+        result = result.unionByName(work(crowds, Ordering.by_time(crowds, [key], order)))
     return result
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.numbers import relative_change
 from moodtape.functions.stats import Moments, mean_score, mood, pearson, rounded
-from moodtape.functions.times import HOUR, hour_of, period_number, period_start, seconds_between
+from moodtape.functions.times import HOUR, hour_of, period_number, seconds_between
 from moodtape.operators.dashboard import SNAPSHOT_ORDER, last_snapshot
+from moodtape.operators.joins import TimeBlocks
 from moodtape.operators.ordering import BLOCK_SECONDS
 
 # A long gap is filled in pieces of this many hours, so that no row holds a huge array.
@@ -199,10 +200,10 @@ def smoothed_scores(history: DataFrame, half_life_seconds: int = 6 * HOUR) -> Da
     in_block = Window.partitionBy("coin_key", "block").orderBy(*SNAPSHOT_ORDER)
     block_so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     share = 1 - F.coalesce(kept(F.lag("ts").over(in_block), "ts"), F.lit(0.0))
+    scored = history.where(score.isNotNull()).select("coin_key", *SNAPSHOT_ORDER, score)
+    cut = TimeBlocks(scored, ["coin_key"], "ts", min(BLOCK_SECONDS, half_life_seconds))
     rows = (
-        history.where(score.isNotNull())
-        .select("coin_key", *SNAPSHOT_ORDER, score)
-        .withColumn("block", period_start("ts", min(BLOCK_SECONDS, half_life_seconds)))
+        scored.withColumn("block", cut.start)
         # The join below implies this filter. Stated here, both its sides share one shuffle.
         .where(F.col("block").isNotNull())
         .withColumn("grown", share * score / kept("block", "ts"))

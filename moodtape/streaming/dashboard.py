@@ -105,7 +105,7 @@ def start_flip_alerts(
             rows = moods.withColumn("is_new", F.lit(True))
             if last_moods.last_load() is not None:
                 rows = rows.unionByName(last_moods.read(), allowMissingColumns=True)
-            steps = Ordering.by_time(["coin_key"], SNAPSHOT_ORDER).previous(
+            steps = Ordering.by_time(rows, ["coin_key"], SNAPSHOT_ORDER).previous(
                 rows, ["ts", "mood", "sentiment_score"]
             )
             flips = steps.where(F.col("is_new") & (F.col("mood") != F.col("previous.mood"))).select(

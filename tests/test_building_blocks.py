@@ -14,9 +14,11 @@ from moodtape.operators import correlations, joins, timeseries
 from moodtape.operators.dashboard import normalize_snapshots
 from moodtape.operators.graphs import connected_components, page_rank
 from moodtape.operators.ordering import Ordering, median_of_ranks, top_rows, value_ranks
-from moodtape.plans import posts, posts_sql
+from moodtape.plans import dashboard, posts, posts_sql, prices
 from moodtape.plans.inputs import Inputs
+from moodtape.plans.timeseries import smoothed_sentiment
 from tests.rows import assert_matches_sql, assert_rows, at, rows_of, snapshot, table
+from tests.stated import STATED
 
 KEYS = st.sampled_from(["hot", "hot", "cold", None])
 EVENTS = st.lists(st.tuples(KEYS, st.integers(0, 30), st.sampled_from([1, 2, None])), min_size=25)
@@ -55,6 +57,27 @@ def test_crowded_posts_are_cut_into_blocks_with_the_same_result(
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_only_a_burst_gets_narrower_blocks(spark, salting, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 20)
+    # One row a minute for ten hours, and 400 more within a hundredth of a second.
+    micros = F.when(F.col("id") < 600, F.col("id") * 60_000_000).otherwise(F.col("id") * 25)
+    rows = spark.range(1000).select(
+        F.lit("coin").alias("key"), F.timestamp_micros(micros).alias("ts")
+    )
+    sizes = rows_of(rows.groupBy(joins.TimeBlocks(rows, ["key"], "ts", 300).start).count(), "count")
+    assert sizes[-1] <= (20,) and len(sizes) < 170
+
+
+@pytest.mark.parametrize(
+    "query",
+    [dashboard.price_sentiment_series, smoothed_sentiment, prices.price_at_post_time],
+    ids=lambda query: query.__name__,
+)
+def test_narrower_blocks_change_no_result(spark, awkward_dir, salting, monkeypatch, query):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 1)
+    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+
+
 def test_a_long_top_list_is_trimmed_in_slices(spark, setting):
     setting("spark.sql.optimizer.windowGroupLimitThreshold", 2)
     rows = spark.range(500).withColumn("key", F.col("id") < 498)
