@@ -95,15 +95,17 @@ class _Layout:
         transitions[:-1, -1] = states[self._lasts].sum(0)
         return np.concatenate([(self._design.T @ by_kind).ravel(), transitions.ravel()])
 
-    def expectations(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray]:
+    def expectations(
+        self, weights: np.ndarray, transitions: np.ndarray
+    ) -> tuple[float, np.ndarray]:
         """The log of the sum over all labellings, and the expected counts: forward and backward."""
         scores, steps = self.scores(weights, transitions), np.exp(transitions[:-1, :-1])
         peaks = scores.max(1, keepdims=True)
         emitted = np.exp(scores - peaks)
         forward, totals = emitted.copy(), emitted.sum(1, keepdims=True)
         for places in self.steps:
-            forward[places] = reached = forward[places - 1] / totals[places - 1] @ steps * emitted[places]
-            totals[places] = reached.sum(1, keepdims=True)
+            reached = forward[places - 1] / totals[places - 1] @ steps * emitted[places]
+            forward[places], totals[places] = reached, reached.sum(1, keepdims=True)
         forward /= totals
         emitted /= totals
         backward, pairs = np.ones_like(forward), np.zeros_like(steps)

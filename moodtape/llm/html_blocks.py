@@ -5,10 +5,12 @@ what a browser would close, and needs time in proportion to the page.
 """
 
 import html
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML's block-level elements, those whose content is not page text, and the end tags that a start
@@ -18,7 +20,9 @@ BLOCK_TAGS = frozenset(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu
     nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
-OPAQUE_TAGS = frozenset("iframe noembed noframes noscript script style svg template textarea title".split())
+OPAQUE_TAGS = frozenset(
+    "iframe noembed noframes noscript script style svg template textarea title".split()
+)
 CLOSED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -55,27 +59,47 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{8})0*+(\d{0,8})\d*")
+_BREAK = "\N{LINE SEPARATOR}"
 _SENTENCE_ENDS = frozenset(".!?…。！？")
+_PAIRED_TRAITS = (
+    ("densest", "home"),
+    ("tag", "densest"),
+    ("tag", "home"),
+    ("tag", "usual"),
+    ("thirds", "densest"),
+    ("usual", "home"),
+    ("words", "usual"),
+)
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """A block-level element. It holds the blocks from ``first`` to before ``last``."""
+    """A block-level element. It holds the blocks from ``first`` to before ``last``.
+
+    ``named`` are the parts of a page that it is called itself, ``parts`` those of all its ancestors
+    too, and ``nearest`` those of the closest one that has any.
+    """
 
     tag: str
     parent: "_Element | None"
-    parts: frozenset[str]
-    nearest: frozenset[str]
+    named: frozenset[str]
     depth: int
     first: int
     last: int = 0
-    prose: float = 0.0
+    parts: frozenset[str] = frozenset()
+    nearest: frozenset[str] = frozenset()
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether nothing calls it furniture. A comment may be marked up as an article."""
+        return self.nearest <= {"content"} and "comment" not in self.parts
 
 
 class _Leaf(NamedTuple):
     text: str
     element: _Element
     link_share: float
+    breaks: int
 
 
 class LeafBlock(NamedTuple):
@@ -84,42 +108,46 @@ class LeafBlock(NamedTuple):
 
 
 def leaf_blocks(page: str) -> list[LeafBlock]:
-    """The blocks in page order, with references decoded and white space reduced to single spaces."""
-    title, leaves = _read(page)
+    """The blocks in page order, with references decoded and white space as single spaces."""
+    title, elements, leaves = _read(page)
     if not leaves:
         return []
     headline = _headline(leaves, title)
-    landmarks = _densest(leaves), _home_of(leaves, headline)
-    blocks = []
-    for at, (text, element, link_share) in enumerate(leaves):
+    _hand_down_parts(elements, leaves, headline)
+    (densest, usual_tag), home = _densest(leaves), _home_of(leaves, headline)
+    prose = [len(leaf.text) * (1 - leaf.link_share) * leaf.element.is_plain for leaf in leaves]
+    blocks, third = [], max(sum(prose), 1) / 3
+    for at, (text, element, link_share, breaks) in enumerate(leaves):
         features = _named(
-            element.tag,
-            element.parent.tag if element.parent else "",
             element.parts,
             element.nearest,
-            min((text.count(" ") + 1).bit_length(), 7),
-            min(int(link_share * 3 + 0.99), 3),
-            text[-1] in _SENTENCE_ENDS,
-            "©" in text,
-            "none" if headline is None else (at > headline) - (at < headline),
-            _position(at, element, landmarks[0]),
-            _position(at, element, landmarks[1]),
+            tag=element.tag,
+            parent=element.parent.tag if element.parent else "",
+            usual=element.tag == usual_tag,
+            words=min((text.count(" ") + 1).bit_length(), 7),
+            breaks=breaks > 1,
+            thirds=min(int(prose[at] / third), 2),
+            links=min(math.ceil(link_share * 3), 3),
+            sentence=text[-1] in _SENTENCE_ENDS,
+            copyright="©" in text,
+            headline="none" if headline is None else (at > headline) - (at < headline),
+            densest=_position(at, element, densest),
+            home=_position(at, element, home or densest),
         )
         blocks.append(LeafBlock(text, features))
     return blocks
 
 
-def _read(page: str) -> tuple[str, list[_Leaf]]:
-    """The page's title and its leaves."""
-    top = _Element("", None, frozenset(), frozenset(), 0, 0)
-    title, leaves, pieces, open_tags = "", [], [], Counter()
+def _read(page: str) -> tuple[str, list[_Element], list[_Leaf]]:
+    """The page's title, its elements in the order of their start tags, and its leaves."""
+    top = _Element("", None, frozenset(), 0, 0)
+    title, elements, leaves, pieces, open_tags = "", [], [], [], Counter()
     at, linked, link_holder = 0, 0, None
 
     def end_leaf() -> None:
         nonlocal linked
-        raw = "".join(pieces)
-        if text := _plain(raw):
-            leaves.append(_Leaf(text, top, linked / len(text)))
+        if text := _plain("".join(pieces)):
+            leaves.append(_Leaf(text, top, min(linked / len(text), 1), pieces.count(_BREAK)))
         pieces.clear()
         linked = 0
 
@@ -148,14 +176,13 @@ def _read(page: str) -> tuple[str, list[_Leaf]]:
             elif tag != "hr":
                 while top.tag == "p" or top.tag in CLOSED_BY.get(tag, ()):
                     close()
-                own = _parts_named(tag, attributes)
-                parts = top.parts | own if own else top.parts
-                top = _Element(tag, top, parts, own or top.nearest, top.depth + 1, len(leaves))
+                top = _Element(tag, top, _parts_named(tag, attributes), top.depth + 1, len(leaves))
+                elements.append(top)
                 open_tags[tag] += 1
         elif tag == "a":
             link_holder = top if not is_end and "href" in attributes.lower() else None
         elif tag == "br":
-            pieces.append(" ")
+            pieces.append(_BREAK)
         elif tag in OPAQUE_TAGS and not is_end and not attributes.endswith("/"):
             content_end, at = _END_OF[tag].search(page, end).span()
             if tag == "title":
@@ -164,7 +191,7 @@ def _read(page: str) -> tuple[str, list[_Leaf]]:
     end_leaf()
     while top:
         close()
-    return title, leaves
+    return title, elements, leaves
 
 
 def _decoded(raw: str) -> str:
@@ -191,25 +218,43 @@ def _parts_named(tag: str, attributes: str) -> frozenset[str]:
 
 
 def _headline(leaves: list[_Leaf], title: str) -> int | None:
-    """The place of the heading that is most like the page's title."""
+    """The place of the block that says most of the page's title, or else of its first ``h1``."""
 
     def likeness(at: int) -> tuple:
-        text, element, link_share = leaves[at]
-        return link_share < 0.5, len(text) * (text[:200] in title[:400]), element.tag == "h1", -at
-
-    headings = [at for at, leaf in enumerate(leaves) if leaf.element.tag in ("h1", "h2")]
-    best = max(headings, key=likeness, default=None)
-    return best if best is not None and any(likeness(best)[1:3]) else None
-
-
-def _densest(leaves: list[_Leaf]) -> _Element:
-    """The element whose own blocks hold the most unlinked text, by a measure that favours many."""
-    for text, element, link_share in leaves:
+        text, element, link_share, _ = leaves[at]
+        is_heading = element.tag in ("h1", "h2")
+        is_in_title = (is_heading or 2 * len(text) >= len(title)) and text in title
+        is_candidate = (is_in_title or element.tag == "h1") and link_share < 0.5
+        return is_candidate, len(text) * is_in_title, is_heading, -at
+
+    best = max(range(len(leaves)), key=likeness)
+    return best if likeness(best)[0] else None
+
+
+def _hand_down_parts(elements: list[_Element], leaves: list[_Leaf], headline: int | None) -> None:
+    """Give each element its ancestors' parts.
+
+    What wraps the headline and most of the text is no furniture, though it may be a ``form`` or be
+    called "with-sidebar".
+    """
+    sizes = [0, *accumulate(len(leaf.text) for leaf in leaves)]
+    for element in elements:
+        own = element.named
+        if own and headline is not None and element.first <= headline < element.last:
+            is_large = 2 * (sizes[element.last] - sizes[element.first]) > sizes[-1]
+            if "content" in own or (is_large and "header" not in own):
+                own &= {"content"}
+        element.parts, element.nearest = element.parent.parts | own, own or element.parent.nearest
+
+
+def _densest(leaves: list[_Leaf]) -> tuple[_Element, str]:
+    """The element and tag whose blocks hold the most unlinked text, favouring many blocks."""
+    prose = Counter()
+    for text, element, link_share, _ in leaves:
         holder = element.parent if element.last - element.first == 1 and element.parent else element
-        is_plain = element.nearest <= {"content"} and "comment" not in element.parts
-        holder.prose += len(text) ** 0.7 * max(1 - link_share, 0) * (1 if is_plain else 0.01)
-    candidates = (one for leaf in leaves for one in (leaf.element, leaf.element.parent) if one)
-    return max(candidates, key=lambda element: element.prose)
+        weight = 1 if element.is_plain else 0.01
+        prose[holder, element.tag] += weight * len(text) ** 0.7 * (1 - link_share)
+    return max(prose, key=prose.get)
 
 
 def _home_of(leaves: list[_Leaf], headline: int | None) -> _Element | None:
@@ -218,10 +263,8 @@ def _home_of(leaves: list[_Leaf], headline: int | None) -> _Element | None:
         return None
     is_prose = (
         at
-        for at, (text, element, link_share) in enumerate(leaves[headline + 1 :], headline + 1)
-        if link_share < 0.5
-        and element.nearest <= {"content"}
-        and (text[-1] in _SENTENCE_ENDS or len(text) > 80)
+        for at, (text, element, link_share, _) in enumerate(leaves[headline + 1 :], headline + 1)
+        if link_share < 0.5 and element.is_plain and (text[-1] in _SENTENCE_ENDS or len(text) > 80)
     )
     reach, home = next(is_prose, headline + 1), leaves[headline].element
     while home.parent and home.last <= reach:
@@ -239,25 +282,12 @@ def _position(at: int, element: _Element, landmark: _Element | None) -> str | in
 
 
 @lru_cache(maxsize=2**14)
-def _named(
-    tag, parent, parts, nearest, words, links, is_sentence, has_copyright, headline, dense, home
-) -> tuple[str, ...]:
-    inside = parts - {"content"}
+def _named(parts: frozenset[str], nearest: frozenset[str], **traits) -> tuple[str, ...]:
+    furniture = parts - {"content"}
     return (
-        "bias",
-        f"tag={tag}",
-        f"parent={parent}",
+        f"furniture={bool(furniture)},{bool(furniture & nearest)}",
         *(f"within={part}" for part in sorted(parts)),
         *(f"nearest={part}" for part in sorted(nearest)),
-        f"furniture={bool(inside)},{bool(inside & nearest)}",
-        f"words={words}",
-        f"links={links}",
-        f"sentence={is_sentence}",
-        f"copyright={has_copyright}",
-        f"headline={headline}",
-        f"densest={dense}",
-        f"home={home}",
-        f"densest,home={dense},{home}",
-        f"tag,home={tag},{home}",
-        f"tag,densest={tag},{dense}",
+        *(f"{name}={value}" for name, value in traits.items()),
+        *(f"{one},{other}={traits[one]},{traits[other]}" for one, other in _PAIRED_TRAITS),
     )
