@@ -78,7 +78,7 @@ class Blocks:
 
 
 def by_address(rows: DataFrame) -> GroupedData:
-    """The rows of each ``address``. Addresses are dealt to tasks in turn; a hash would bunch them."""
+    """The rows of each ``address``. They are dealt to tasks in turn; a hash would bunch them."""
     share_package(rows.sparkSession)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     addressed = rows.withColumn("address", F.col("address").cast("int"))

@@ -1,11 +1,11 @@
 """Context-tree weighting over bytes, as aggregations and joins.
 
-The method is from Willems, Shtarkov and Tjalkens, "The Context-Tree Weighting Method" (1995). A byte
-is eight binary decisions. Each decision has a tree over the preceding bytes, in which every node
-holds a Krichevsky-Trofimov estimate, and gives it and the node's children equal prior weight.
+The method is from Willems, Shtarkov and Tjalkens, "The Context-Tree Weighting Method" (1995). A
+byte is eight binary decisions. Each decision has a tree over the preceding bytes, in which every
+node holds a Krichevsky-Trofimov estimate, and gives it and the node's children equal prior weight.
 
-A *gram* is ``depth`` bytes of context and the byte after them, as one big-endian number. A *node* is
-some last bytes of a context, followed by one byte that holds a 1 and the bits decided so far.
+A *gram* is ``depth`` bytes of context and the byte after them, as one big-endian number. A *node*
+is some last bytes of a context, followed by one byte that holds a 1 and the bits decided so far.
 """
 
 import math
@@ -71,7 +71,9 @@ def _mixed_downwards(levels: list[DataFrame]) -> DataFrame:
     mixed = _with_own_share(levels[0].withColumns(start))
     for above, level in enumerate(levels[1:]):
         parents = mixed.withColumnRenamed("node", "parent")
-        mixed = _with_own_share(level.withColumn("parent", _ancestor(above)).join(parents, "parent"))
+        mixed = _with_own_share(
+            level.withColumn("parent", _ancestor(above)).join(parents, "parent")
+        )
     return mixed
 
 

@@ -1,8 +1,8 @@
 """Benchmark decontamination: a q-gram filter that loses no match, then banded alignment.
 
 The filter follows Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
-Epsilon-Matches over a Given Length" (2006). By the q-gram lemma, a passage of ``m`` characters
-that occurs with ``k`` edits keeps ``m + 1 - q * (k + 1)`` of its q-grams, and these lie on ``k + 1``
+Epsilon-Matches over a Given Length" (2006). By the q-gram lemma, a passage of ``m`` characters that
+occurs with ``k`` edits keeps ``m + 1 - q * (k + 1)`` of its q-grams, and these lie on ``k + 1``
 neighbouring diagonals.
 """
 
@@ -96,7 +96,7 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The matches by document key. The corpus is scanned in place, once for each benchmark shard."""
+    """The matches by document key. The corpus is scanned in place, once per benchmark shard."""
     keyed = on_all_cores(docs.select(row_key(), whole_text()))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     total = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
@@ -158,7 +158,7 @@ def _normalised(texts: Sequence[str]) -> _Normalised:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and for each hash of a q-gram where it stands in them."""
+    """The passages of some benchmark items, and where each hashed q-gram stands in them."""
 
     def __init__(self, texts: Sequence[str], rules: LeakRules):
         items = _normalised(texts)
@@ -240,7 +240,7 @@ class PassageIndex:
     def _align(
         self, docs: _Normalised, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that fit each passage into its band of a text, and where it then ends."""
+        """The fewest edits that fit each passage into its band of a text, and where it ends."""
         width, lengths = 2 * self.half_band, self.length[passage]
         places = diagonal + np.arange(lengths.max() + width)[:, None]
         is_inside = (places >= docs.offsets[row]) & (places < docs.offsets[row + 1])

@@ -1,7 +1,8 @@
 """Main-text extraction with a conditional random field over the leaf blocks of a page.
 
 A block is main text, or furniture *before*, *between* or *after* the main text. With these four
-states a chain can learn that an article pauses for an advert but does not resume after it has ended.
+states a chain can learn that an article pauses for an advert but does not resume after it has
+ended.
 """
 
 from collections.abc import Iterator

@@ -54,9 +54,9 @@ def score_texts(
     ones seen in training, and ``train_tokens`` all training tokens. Words are told apart by 63-bit
     hashes. No word or context is pruned, and neither model is ever held in one place.
 
-    A null text is empty, so only its end is scored. A null ``held_out`` is false. Repeated rows count
-    as often as they occur. With nothing to learn from, every byte costs 8 bits. Texts of any length
-    are read whole, other columns are ignored, and no rows give no rows.
+    A null text is empty, so only its end is scored. A null ``held_out`` is false. Repeated rows
+    count as often as they occur. With nothing to learn from, every byte costs 8 bits. Texts of any
+    length are read whole, other columns are ignored, and no rows give no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, not {depth}")

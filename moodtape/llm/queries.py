@@ -76,7 +76,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_token_index(
     docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token files and list what they hold: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``.
+    """Write token files and read back ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``.
 
     The files go to ``path``, or else to the shared folder. The vocabulary is in ``tokenizer_dir``,
     or else in the folder that the environment variable ``TOKENIZER_DIR`` names.

@@ -72,10 +72,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``unverified``: one of the two has an ETag or Last-Modified, but nothing can be compared;
     - ``no_earlier_response``, which includes a null or unusable address or date.
 
-    A response at the very time of the revisit is not earlier. Of responses at one time, the one with
-    the greatest record id is the latest. Repeated responses count once, and repeated revisits each
-    get their row. Null headers are no headers, bodies of any length pass whole, other columns are
-    ignored, and no rows give no rows.
+    A response at the very time of the revisit is not earlier. Of responses at one time, the one
+    with the greatest record id is the latest. Repeated responses count once, and repeated revisits
+    each get their row. Null headers are no headers, bodies of any length pass whole, other columns
+    are ignored, and no rows give no rows.
     """
     kind, is_intact = F.lower("warc_type"), F.isnull("problem")
     is_full = (kind == "response") & (F.col("status") == 200) & F.isnull("truncated") & is_intact
@@ -103,7 +103,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "outcome",
             F.col("response.record_id").alias("response_id"),
             F.col("response.date").alias("response_date"),
-            F.when(is_resolved, _merged(F.col("response.headers"), F.col("headers"))).alias("headers"),
+            F.when(
+                is_resolved, _merged(F.col("response.headers"), F.col("headers"))
+            ).alias("headers"),
             F.col("response.body").alias("body"),
         )
     )
@@ -151,7 +153,9 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
 
 def _outcome() -> Column:
     new_tag, old_tag = (_header(side, "etag") for side in ("headers", "response.headers"))
-    new_time, old_time = (_header(side, "last-modified") for side in ("headers", "response.headers"))
+    new_time, old_time = (
+        _header(side, "last-modified") for side in ("headers", "response.headers")
+    )
     # A weak tag also matches its strong form, but a strong one only itself.
     same_tag = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     all_agree = F.least(

@@ -140,7 +140,9 @@ def close_fingerprints(distinct: DataFrame, rules: SimHash) -> DataFrame:
         .groupBy("cell")
         .agg(F.collect_set("fingerprint").alias("members"))
         .where(F.size("members") > 1)
-        .transform(map_batches, partial(_spanning_edges, rules.max_distance), "one long, other long")
+        .transform(
+            map_batches, partial(_spanning_edges, rules.max_distance), "one long, other long"
+        )
     )
 
 

@@ -97,7 +97,7 @@ class _Groups:
         return copies
 
     def _promote(self, parents: np.ndarray, old: np.ndarray, extension: np.ndarray) -> None:
-        """Move suffixes into new groups at the top of their old ones, ordered by their extension."""
+        """Move suffixes into new groups at the top of their old ones, ordered by extension."""
         by_extension = extension.argsort(kind="stable")
         ordered = by_extension.take(_stable_order(old.take(by_extension)))
         parents, old, extension = parents.take(ordered), old.take(ordered), extension.take(ordered)

@@ -66,8 +66,8 @@ def remove_repeated_strings(
     one by one; neither that limit nor ``block_bytes`` changes the result.
 
     A null text is empty. A null id comes after all others. Rows with the same id, repeated rows
-    included, take nothing from each other, nor does a text from itself. Texts of any length are read
-    whole, other columns are ignored, and no rows give no rows.
+    included, take nothing from each other, nor does a text from itself. Texts of any length are
+    read whole, other columns are ignored, and no rows give no rows.
     """
     if not 1 <= min_bytes <= _WINDOWS_AT_ONCE:
         raise ValueError(f"min_bytes must be from 1 to {_WINDOWS_AT_ONCE}, not {min_bytes}")
@@ -219,7 +219,9 @@ class _Search:
         """Hashes of substrings whose upper half is the number of a bucket."""
         hashes = np.zeros(len(starts), np.uint64)
         for at in range(0, length, 8):
-            hashes = scrambled(hashes + (texts.octets[starts + at] & 256 ** min(length - at, 8) - 1))
+            hashes = scrambled(
+                hashes + (texts.octets[starts + at] & 256 ** min(length - at, 8) - 1)
+            )
         return ((hashes >> 32) % self.buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
     def _candidates(self, texts: Texts, mail: pa.Table) -> tuple[_Pieces, np.ndarray, np.ndarray]:

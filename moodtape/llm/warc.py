@@ -74,9 +74,13 @@ def parse_warc(archives: DataFrame) -> DataFrame:
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for path, content in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+        for path, content in zip(
+            *(column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        ):
             for offset, fields, block, problem in _records(content or b""):
-                rows.append((path, offset, *map(fields.get, FIELDS.values()), *_http(block), problem))
+                rows.append(
+                    (path, offset, *map(fields.get, FIELDS.values()), *_http(block), problem)
+                )
                 size += len(block) + len(_RECORD) * 32
                 if size >= _BYTES_AT_ONCE:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD)))
