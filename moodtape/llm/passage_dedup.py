@@ -21,7 +21,6 @@ from moodtape.llm.arrays import (
     begins_run,
     distinct,
     merged_spans,
-    offsets_of,
     runs,
     scrambled,
     sliding_minimum,
@@ -104,8 +103,8 @@ def remove_repeated_passages(
     from the earliest source is reported.
 
     A null text is empty. A null id comes after all others. Rows with the same id, repeated rows
-    included, take nothing from each other, nor does a text from itself. Texts of any length are read
-    whole, other columns are ignored, and no rows give no rows.
+    included, take nothing from each other, nor does a text from itself. Texts of any length are
+    read whole, other columns are ignored, and no rows give no rows.
     """
     blocks = Blocks(docs, block_bytes=block_bytes)
     buckets = blocks.count
@@ -168,11 +167,12 @@ class _Reading:
     def chains(self) -> pa.Table:
         """The chains that are worth aligning, with the source words that this will take."""
         margin, rows = self._rules.min_words, []
-        for row, source, source_id, matches in self._matches():
-            for whole in collinear_chains(matches, self._rules.gap_cost):
+        for row, source, source_id, is_decisive in self._matches():
+            for whole in collinear_chains(list(is_decisive), self._rules.gap_cost):
                 for chain in split_at_gaps(whole, margin):
                     first, last = chain[0], chain[-1]
-                    if self._is_promising(row, first.own, last.own + last.length):
+                    reach = last.own + last.length - first.own
+                    if self._is_promising(reach, any(map(is_decisive.get, chain))):
                         needed = max(first.other - margin, 0), last.other + last.length + margin
                         flat = [number for match in chain for number in match]
                         rows.append((self._block.number, row, source, source_id, *needed, flat))
@@ -265,38 +265,58 @@ class _Reading:
         origins[:, slots] = told["id"], told["source"], told["source_place"]
         return np.vstack([places, origins[:, numbers]])
 
-    def _matches(self) -> Iterator[tuple[int, int, int, list[Match]]]:
-        """For each row and earlier source its matches, with close seeds of a diagonal as one."""
-        short, long = self._short_sources, self._sources("long")
-        sizes = self._rules.seed_words, self._rules.min_words
-        hits = np.vstack([np.hstack([short, long]), np.repeat(sizes, [len(short.T), len(long.T)])])
+    def _decisive_seeds(self) -> np.ndarray:
+        """Whether each short seed has the latest source of all seeds in some stale window.
+
+        A window's first occurrence holds all of its seeds, so it is no earlier than any of their
+        sources. If it is one of those sources, it is the latest.
+        """
+        places, ids, *_ = self._short_sources
+        source_at = np.zeros(len(self._hashes), np.int64)
+        source_at[places] = ids
+        sources, stale = source_at[self._picks], self._stale_windows
+        width = self._rules.min_words - self._rules.seed_reach + 1
+        latest = np.full(len(sources) + width - 1, np.iinfo(np.int64).max)
+        latest[stale + width - 1] = ~sliding_minimum(~sources, width)[stale]
+        is_decisive = np.zeros(len(self._hashes), bool)
+        is_decisive[self._picks[sliding_minimum(latest, width) == sources]] = True
+        return is_decisive[places]
+
+    def _matches(self) -> Iterator[tuple[int, int, int, dict[Match, bool]]]:
+        """For each row and earlier source its matches, and whether each has a decisive seed.
+
+        Seeds that lie close together on one diagonal make one match.
+        """
+        short, long, rules = self._short_sources, self._sources("long"), self._rules
+        short = [*short, np.full(len(short.T), rules.seed_words), self._decisive_seeds()]
+        long = [*long, np.full(len(long.T), rules.min_words), np.ones(len(long.T), bool)]
+        hits = np.hstack([np.vstack(short), np.vstack(long)])
         hits = hits[:, hits[1] < self._block.ids[self._rows[hits[0]]]]
         rows, diagonals = self._rows[hits[0]], hits[0] - hits[3]
         order = np.lexsort([hits[0], diagonals, hits[2], rows])
         rows, diagonals = rows[order], diagonals[order]
-        places, ids, sources, source_places, lengths = hits[:, order]
+        places, ids, sources, source_places, lengths, decisive = hits[:, order]
 
-        slack = self._rules.seed_window
         apart = places + (np.cumsum(begins_run(rows, sources, diagonals)) << 32)
-        firsts, ends = merged_spans(apart, apart + lengths + slack)
+        firsts, ends = merged_spans(apart, apart + lengths + rules.seed_window)
         rows, ids, sources = rows[firsts], ids[firsts], sources[firsts]
-        own, lengths = places[firsts] - self._offsets[rows], ends - slack - apart[firsts]
+        own = places[firsts] - self._offsets[rows]
+        lengths = ends - rules.seed_window - apart[firsts]
         matches = np.column_stack([own, source_places[firsts], lengths])
+        decisive = np.maximum.reduceat(decisive, firsts) > 0
 
         starts, counts = runs(rows, sources)
-        reach = np.minimum.reduceat(own, starts), np.maximum.reduceat(own + lengths, starts)
-        promising = self._is_promising(rows[starts], *reach)
-        for start, count in zip(starts[promising], counts[promising]):
-            listed = list(map(Match._make, matches[start : start + count].tolist()))
-            yield int(rows[start]), int(sources[start]), int(ids[start]), listed
-
-    def _is_promising(self, rows, starts, ends):
-        """Whether seeds reach over a third of a passage, or touch a window of stale seeds."""
-        length, before = self._rules.min_words, self._stale_windows.searchsorted
-        begins = self._offsets[rows]
-        return (3 * (ends - starts) >= length) | (
-            before(begins + ends) > before(begins + starts - length + 1)
-        )
+        reach = np.maximum.reduceat(own + lengths, starts) - np.minimum.reduceat(own, starts)
+        promising = self._is_promising(reach, np.maximum.reduceat(decisive, starts))
+        for start, end in zip(starts[promising], (starts + counts)[promising]):
+            listed = zip(
+                map(Match._make, matches[start:end].tolist()), decisive[start:end].tolist()
+            )
+            yield int(rows[start]), int(sources[start]), int(ids[start]), dict(listed)
+
+    def _is_promising(self, reach, has_decisive_seed):
+        """Seeds that reach over less than a third of a passage mostly meet by chance."""
+        return (3 * reach >= self._rules.min_words) | has_decisive_seed
 
 
 def _reporting_order(located: tuple) -> tuple:
