@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-``documents``, and drop any others. Null texts go in the first stage and repeated rows in the second;
-null ids, languages and sources pass through, and no rows give no rows.
+``documents``, and drop any others. Null texts go in the first stage and repeated rows in the
+second; null ids, languages and sources pass through, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
