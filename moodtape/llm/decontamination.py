@@ -43,7 +43,7 @@ class LeakRules:
     ``shard_chars`` bounds the benchmark text that is broadcast at once; no result depends on it.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 80
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 8

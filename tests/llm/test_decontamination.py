@@ -84,8 +84,8 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_ro
 
 def test_a_part_of_a_long_item_is_found_through_case_punctuation_and_typing_errors(spark):
     item = prose(50, 100)
-    quoted = mutated(item[200:400], 8, random.Random(0)).upper().replace(" ", ",\n")
-    docs = documents(spark, [(1, f"{prose(51, 30)} {quoted} {prose(52, 30)}"), (2, item[200:290])])
+    quoted = mutated(item[200:330], 6, random.Random(0)).upper().replace(" ", ",\n")
+    docs = documents(spark, [(1, f"{prose(51, 30)} {quoted} {prose(52, 30)}"), (2, item[200:260])])
     found = find_contamination(docs, benchmark(spark, [(7, item)]))
     assert bag(found, "doc_id", "contaminated") == bag([(1, True), (2, False)])
 
