@@ -115,13 +115,13 @@ def _boilerplate(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         )
     )
     texts = F.count_distinct("key.content")
-    candidates = (
+    candidates = settle(
         lines.groupBy("host", "line")
         .agg(texts.alias("with_line"))
         .where(F.col("with_line") > rules.max_line_documents)
     )
     frequent = (
-        candidates.join(lines.groupBy("host").agg(texts.alias("on_host")), "host")
+        join_lookup(candidates, lines.groupBy("host").agg(texts.alias("on_host")), ["host"])
         .where(F.col("with_line") > rules.max_line_share * F.col("on_host"))
         .select("host", "line")
     )
