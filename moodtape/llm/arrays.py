@@ -1,5 +1,6 @@
 """NumPy idioms for working on many short rows at once inside a task."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +49,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(int(start), int(start + length))
 
 
+def as_strings(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row as one value."""
+    kind = pa.binary(rows.itemsize * math.prod(rows.shape[1:]))
+    return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))])
+
+
 def distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values as they appear: where each is first, and each row's number."""
     numbers = pa.array(values).dictionary_encode().indices.to_numpy()

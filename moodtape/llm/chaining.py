@@ -168,7 +168,7 @@ def _extension(own: list, other: list, i: int, j: int, min_identity: float) -> l
     for edits, wave in enumerate(_waves(own, other, (i, j), (len(own), len(other)))):
         a, b, trail = max(wave, key=lambda front: front[0] + front[1])
         score = (1 - min_identity) * (a - i + b - j) / 2 - edits
-        if score > best:
+        if score >= best:
             best, best_trail = score, trail
         elif score < best - _GIVE_UP_EDITS:
             break

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.llm.arrays import (
+    as_strings,
     begins_run,
     distinct,
     merged_spans,
@@ -41,6 +42,10 @@ _SOURCE_FIELDS = {"row": "u4", "place": "u4", "id": "i8", "source": "i8", "sourc
 _SEEDS = {kind: Message(kind, **_SEED_FIELDS) for kind in ("short", "long")}
 _SOURCES = {kind: Message(kind, **_SOURCE_FIELDS) for kind in ("short", "long")}
 
+# A seed with its first occurrence. A *decisive* one may be all that points to a verbatim repeat.
+_HIT_NUMBERS = ("place", "row", "length", "id", "source", "source_place")
+_HIT = np.dtype([*((name, "i8") for name in _HIT_NUMBERS), ("is_decisive", "?")], align=True)
+
 _CHAINS = pa.schema(
     {
         **dict.fromkeys(["address", "row", "source", "source_id", "begin", "end"], pa.int64()),
@@ -228,10 +233,10 @@ class _Reading:
     @cached_property
     def _stale_windows(self) -> np.ndarray:
         """The starts of the passage-length windows in which no short seed is a first occurrence."""
-        places, _, sources, source_places = self._short_sources
-        _, documents, inside = self._located(places)
+        hits = self._short_hits
+        _, documents, inside = self._located(hits["place"])
         is_stale = np.zeros(len(self._hashes), bool)
-        is_stale[places] = (sources != documents) | (source_places != inside)
+        is_stale[hits["place"]] = (hits["source"] != documents) | (hits["source_place"] != inside)
         length = self._rules.min_words
         all_stale = sliding_minimum(is_stale[self._picks], length - self._rules.seed_reach + 1)
         return (all_stale & whole_windows(self._offsets, length)[: len(all_stale)]).nonzero()[0]
@@ -253,57 +258,79 @@ class _Reading:
         return np.stack([self._block.ids[rows], documents, places - self._offsets[rows]])
 
     @cached_property
-    def _short_sources(self) -> np.ndarray:
-        return self._sources("short")
+    def _short_hits(self) -> np.ndarray:
+        return self._hits("short", self._rules.seed_words)
 
-    def _sources(self, kind: str) -> np.ndarray:
-        """Each seed's place, above the id, document and place of its first occurrence anywhere."""
+    def _hits(self, kind: str, length: int) -> np.ndarray:
+        """Every seed of a kind with its first occurrence in the corpus, which may be itself."""
         places, seeds = self._seeds(kind)
         firsts, numbers = distinct(seeds)
         origins, told = self._located(places[firsts]), _SOURCES[kind].unpack(self._mail)
         slots = np.searchsorted(places[firsts], self._offsets[told["row"]] + told["place"])
         origins[:, slots] = told["id"], told["source"], told["source_place"]
-        return np.vstack([places, origins[:, numbers]])
+        hits = np.empty(len(places), _HIT)
+        hits["id"], hits["source"], hits["source_place"] = origins[:, numbers]
+        hits["place"], hits["row"] = places, self._rows[places]
+        hits["length"], hits["is_decisive"] = length, length >= self._rules.min_words
+        return hits
 
-    def _decisive_seeds(self) -> np.ndarray:
-        """Whether each short seed has the latest source of all seeds in some stale window.
+    def _decisive_hits(self, windows: np.ndarray) -> np.ndarray:
+        """Which short hit has the latest source in each of some stale windows.
 
         A window's first occurrence holds all of its seeds, so it is no earlier than any of their
         sources. If it is one of those sources, it is the latest.
         """
-        places, ids, *_ = self._short_sources
-        source_at = np.zeros(len(self._hashes), np.int64)
-        source_at[places] = ids
-        sources, stale = source_at[self._picks], self._stale_windows
-        width = self._rules.min_words - self._rules.seed_reach + 1
-        latest = np.full(len(sources) + width - 1, np.iinfo(np.int64).max)
-        latest[stale + width - 1] = ~sliding_minimum(~sources, width)[stale]
-        is_decisive = np.zeros(len(self._hashes), bool)
-        is_decisive[self._picks[sliding_minimum(latest, width) == sources]] = True
-        return is_decisive[places]
+        hits, length = self._short_hits, self._rules.min_words
+        places = hits["place"]
+        inside = (
+            windows.searchsorted(places + 1) > windows.searchsorted(places - length)
+        ).nonzero()
+        latest_first = [places, ~hits["source_place"], ~hits["source"], ~hits["id"]]
+        order = inside[0][np.lexsort([key[inside] for key in latest_first])]
+        rank_at = np.zeros(len(self._hashes), np.int32)
+        rank_at[places[order]] = np.arange(len(order))
+        best = sliding_minimum(rank_at[self._picks], length - self._rules.seed_reach + 1)
+        return order[best[windows]]
+
+    def _borrowed_hits(self) -> np.ndarray:
+        """The hits in earlier documents that are followed up.
+
+        In text that repeats itself, every place is a hit on a diagonal of its own. So within each
+        stretch of a passage's length, only the first and the last copy of a long seed count; they
+        cover those in between. Of a short seed, the first copy and the decisive ones do.
+        """
+
+        def is_borrowed(hits: np.ndarray) -> np.ndarray:
+            return hits["id"] < self._block.ids[hits["row"]]
+
+        def is_first_copy(hits: np.ndarray) -> np.ndarray:
+            stretches = hits["place"] // self._rules.min_words + hits["row"]
+            copies = np.column_stack([stretches, hits["source"], hits["source_place"]])
+            return np.bincount(distinct(as_strings(copies))[0], minlength=len(hits)) > 0
+
+        short, long = self._short_hits.copy(), self._hits("long", self._rules.min_words)
+        long = long[is_first_copy(long) | is_first_copy(long[::-1])[::-1]]
+        short["is_decisive"][self._decisive_hits(long["place"][~is_borrowed(long)])] = True
+        short = short[is_borrowed(short)]
+        short = short[is_first_copy(short) | short["is_decisive"]]
+        return np.concatenate([short, long[is_borrowed(long)]])
 
     def _matches(self) -> Iterator[tuple[int, int, int, dict[Match, bool]]]:
         """For each row and earlier source its matches, and whether each has a decisive seed.
 
         Seeds that lie close together on one diagonal make one match.
         """
-        short, long, rules = self._short_sources, self._sources("long"), self._rules
-        short = [*short, np.full(len(short.T), rules.seed_words), self._decisive_seeds()]
-        long = [*long, np.full(len(long.T), rules.min_words), np.ones(len(long.T), bool)]
-        hits = np.hstack([np.vstack(short), np.vstack(long)])
-        hits = hits[:, hits[1] < self._block.ids[self._rows[hits[0]]]]
-        rows, diagonals = self._rows[hits[0]], hits[0] - hits[3]
-        order = np.lexsort([hits[0], diagonals, hits[2], rows])
-        rows, diagonals = rows[order], diagonals[order]
-        places, ids, sources, source_places, lengths, decisive = hits[:, order]
-
-        apart = places + (np.cumsum(begins_run(rows, sources, diagonals)) << 32)
-        firsts, ends = merged_spans(apart, apart + lengths + rules.seed_window)
-        rows, ids, sources = rows[firsts], ids[firsts], sources[firsts]
-        own = places[firsts] - self._offsets[rows]
-        lengths = ends - rules.seed_window - apart[firsts]
-        matches = np.column_stack([own, source_places[firsts], lengths])
-        decisive = np.maximum.reduceat(decisive, firsts) > 0
+        hits, slack = self._borrowed_hits(), self._rules.seed_window
+        diagonals = hits["place"] - hits["source_place"]
+        order = np.lexsort([hits["place"], diagonals, hits["source"], hits["row"]])
+        hits = hits[order]
+        lines = np.cumsum(begins_run(hits["row"], hits["source"], diagonals[order]))
+        apart = hits["place"] + (lines << 32)
+        firsts, ends = merged_spans(apart, apart + hits["length"] + slack)
+        decisive, hits = np.maximum.reduceat(hits["is_decisive"], firsts), hits[firsts]
+        rows, ids, sources = hits["row"], hits["id"], hits["source"]
+        own, lengths = hits["place"] - self._offsets[rows], ends - slack - apart[firsts]
+        matches = np.column_stack([own, hits["source_place"], lengths])
 
         starts, counts = runs(rows, sources)
         reach = np.maximum.reduceat(own + lengths, starts) - np.minimum.reduceat(own, starts)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from moodtape.llm.arrays import (
     GOLDEN,
+    as_strings,
     distinct,
     merged_spans,
     offsets_of,
@@ -152,7 +153,7 @@ class _Search:
     def judge_pieces(self, parcels: pa.Table) -> pa.Table:
         sent = self._piece_message.unpack(parcels)
         sent = sent.take(np.argsort(sent["anchor"]))
-        firsts, numbers = distinct(_as_strings(repack_fields(sent[["count", "lead", "data"]])))
+        firsts, numbers = distinct(as_strings(repack_fields(sent[["count", "lead", "data"]])))
         pieces = sent.take(firsts)
         np.minimum.at(pieces["id"], numbers, sent["id"])
 
@@ -268,16 +269,11 @@ class _Search:
         before, after = data[:, : width - 1], data[:, self._anchor_bytes - 1 :]
         letters = np.full((len(pieces), width), len(pieces), np.int32)
         letters[:, :-1] += np.where(_leading(leads, width - 1), before, after)
-        letters[rows, leads] = len(pieces) + 256 + distinct(_as_strings(anchors))[1]
+        letters[rows, leads] = len(pieces) + 256 + distinct(as_strings(anchors))[1]
         letters[rows, ends] = np.random.default_rng(0).permutation(rows)
         return letters[_leading(ends + 1, width)], offsets_of(ends + 1)
 
 
-def _as_strings(rows: np.ndarray) -> pa.Array:
-    """The bytes of each row as one value."""
-    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
-
-
 def _leading(counts: np.ndarray, width: int) -> np.ndarray:
     """Rows of ``width`` flags, of which the first so many are set."""
     return np.arange(width, dtype=np.int32) < counts.astype(np.int32)[:, None]

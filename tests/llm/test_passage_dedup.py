@@ -125,6 +125,13 @@ def test_a_passage_in_every_document_costs_each_of_them_about_two_chains(spark,
     assert stored_steps[0].count() == pytest.approx(2 * len(rows), rel=0.05)
 
 
+def test_text_that_repeats_itself_costs_few_chains(spark, stored_steps):
+    rows = [(1, "la " * 60 + "do re " * 25), (2, "la " * 5000), (3, "do re " * 26)]
+    found = by_id(spark, rows)
+    check_against_brute_force(list(found.values()), rows)
+    assert stored_steps[0].count() < 5000 / 20
+
+
 def test_odd_rows(spark, salting):
     rows = odd_documents()
     found = remove_repeated_passages(documents(spark, rows))
