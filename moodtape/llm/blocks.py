@@ -2,14 +2,13 @@
 
 A corpus has a key (a word, a seed, an anchor) every few bytes, and some keys are in a third of all
 documents. The documents are therefore dealt into blocks of a few megabytes. A block names each of
-its keys once, to the *bucket* that the key's hash selects, and the bucket answers the blocks. All
-records for one address travel through Spark's shuffle in one row, a *parcel*.
+its keys once, to the *bucket* that the key's hash selects, and the bucket answers the blocks.
 
 Blocks depend only on the rows' values, so a task that is run again gives the same answers.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 import numpy as np
@@ -18,19 +17,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodtape.llm.arrays import runs
 from moodtape.llm.corpus import document_id, whole_text
+from moodtape.llm.parcels import PARCELS, Letters, forwarded
 from moodtape.llm.texts import Texts
 from moodtape.tasks import share_package
 
 BLOCK_BYTES = 4 * 2**20
 
-PARCELS = pa.schema(
-    {"address": pa.int32(), "kind": pa.string(), "count": pa.int64(), "payload": pa.binary()}
-)
+# With more buckets than this, a block would have only a few records for each. Its letters then go
+# through relays, which costs one more shuffle and keeps parcels full up to hundreds of terabytes.
+MAX_DIRECT_ADDRESSES = 8192
 
 # What a row weighs beside its text, so that empty texts also fill blocks.
 _ROW_BYTES = 64
+_COPIES_AT_ONCE = 10_000
 
 
 class Block:
@@ -49,84 +49,95 @@ class Block:
         """Each ``doc_id``, with the largest possible one in place of null."""
         return self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
 
+    @property
+    def copies(self) -> np.ndarray | int:
+        """How many rows of the input each row stands for."""
+        return self.rows["copies"].to_numpy() if "copies" in self.rows.column_names else 1
+
 
 class Blocks:
-    """A table of documents dealt into ``count`` blocks, which is also the number of buckets."""
+    """A table of documents dealt into ``count`` blocks, which is also the number of buckets.
+
+    Copies of a text spread over the blocks by their ids. Repeats of a whole row cannot, so if they
+    would overfill a block, each row is worked on once and its result is repeated.
+    """
 
     def __init__(self, docs: DataFrame, *more: Column, block_bytes: int = BLOCK_BYTES):
         rows = docs.select(document_id(), whole_text(), *more)
-        total = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+        lot, size = F.xxhash64("doc_id", "text"), F.octet_length("text").cast("long") + _ROW_BYTES
+        weights = rows.groupBy(lot).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, repeats = weights.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(cores, math.ceil(total / block_bytes))
-        address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        self._rows = by_address(rows.select(address.alias("address"), "*"))
-
-    def map(self, work: Callable[[Block], pa.Table], schema: pa.Schema = PARCELS) -> DataFrame:
-        """The rows that ``work`` makes of each block."""
-        return self._rows.applyInArrow(lambda rows: work(Block(rows)), from_arrow_schema(schema))
-
-    def receive(
-        self,
-        answers: list[DataFrame],
-        work: Callable[[Block, pa.Table], pa.Table],
-        schema: pa.Schema = PARCELS,
+        self.count = max(cores, math.ceil((total or 0) / block_bytes))
+        self._is_collapsed = (repeats or 0) > block_bytes
+        if self._is_collapsed:
+            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        self._rows = rows.select(F.pmod(lot, F.lit(self.count)).alias("address"), "*")
+
+    def ask(self, work: Callable[..., Letters], answers: Sequence[DataFrame] = ()) -> DataFrame:
+        """The parcels that ``work`` sends for each block, given its mail if there are answers."""
+        return self._post(lambda rows, *mail: work(Block(rows), *mail), self._sides(answers))
+
+    def answer(self, work: Callable[..., Letters], *questions: DataFrame) -> DataFrame:
+        """The parcels that ``work`` sends for each bucket, given its rows of one or two tables."""
+        return self._post(work, questions)
+
+    def derive(
+        self, work: Callable[..., pa.Table], answers: Sequence[DataFrame], schema: pa.Schema
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block and its mail."""
+        return by_address(lambda rows, mail: work(Block(rows), mail), self._sides(answers), schema)
+
+    def conclude(
+        self, work: Callable[..., pa.Table], answers: Sequence[DataFrame], schema: pa.Schema
     ) -> DataFrame:
-        """The rows that ``work`` makes of each block and of all the rows addressed to it."""
-        paired = self._rows.cogroup(by_address(reduce(DataFrame.unionByName, answers)))
-        kinds = from_arrow_schema(schema)
-        return paired.applyInArrow(lambda rows, mail: work(Block(rows), mail), kinds)
+        """Like ``derive``, for work that makes one row of each document, in their order."""
+        if not self._is_collapsed:
+            return self.derive(work, answers, schema)
+
+        def counted(block: Block, mail: pa.Table) -> pa.Table:
+            return work(block, mail).append_column("copies", block.rows["copies"])
+
+        copies = F.col("copies")
+        shares = F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE))
+        each = F.array_repeat(F.lit(0), F.least(copies, F.lit(_COPIES_AT_ONCE)).cast("int"))
+        return (
+            self.derive(counted, answers, schema.append(pa.field("copies", pa.int64())))
+            .withColumn("copies", F.explode(shares))
+            .repartition("doc_id", "copies", F.xxhash64(*schema.names))
+            .withColumn("copies", F.explode(each))
+            .drop("copies")
+        )
+
+    def _sides(self, answers: Sequence[DataFrame]) -> list[DataFrame]:
+        return [self._rows, reduce(DataFrame.unionByName, answers)] if answers else [self._rows]
+
+    def _post(self, work: Callable[..., Letters], sides: Sequence[DataFrame]) -> DataFrame:
+        if self.count <= MAX_DIRECT_ADDRESSES:
+            return by_address(lambda *own: work(*own).parcels(), sides, PARCELS)
+        spread = math.isqrt(self.count)
 
+        def to_relays(*own: pa.Table) -> pa.Table:
+            return work(*own).via_relays(own[0]["address"][0].as_py(), spread).parcels()
 
-def by_address(rows: DataFrame) -> GroupedData:
-    """The rows of each ``address``. They are dealt to tasks in turn; a hash would bunch them."""
-    share_package(rows.sparkSession)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    addressed = rows.withColumn("address", F.col("address").cast("int"))
-    return addressed.repartitionById(tasks, F.col("address")).groupBy("address")
+        return by_address(forwarded, [by_address(to_relays, sides, PARCELS)], PARCELS)
 
 
-def in_buckets(
-    parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: pa.Schema = PARCELS
+def by_address(
+    work: Callable[..., pa.Table], sides: Sequence[DataFrame], schema: pa.Schema
 ) -> DataFrame:
-    """The rows that ``work`` makes of the parcels of each bucket."""
-    return by_address(parcels).applyInArrow(lambda own: work(own), from_arrow_schema(schema))
-
-
-class Message:
-    """A kind of fixed-width record, with its fields as NumPy types."""
-
-    def __init__(self, kind: str, **fields):
-        self.kind = kind
-        self.dtype = np.dtype(list(fields.items()))
-
-    def pack(self, addresses: np.ndarray, **fields) -> pa.Table:
-        """One parcel for each address, holding its records in their order."""
-        keyed = np.sort(addresses.astype(np.int64) << 32 | np.arange(len(addresses)))
-        records = np.empty(len(addresses), self.dtype)
-        for name, values in fields.items():
-            records[name] = values
-        matrix = records.view(np.uint8).reshape(-1, self.dtype.itemsize)
-        matrix = matrix.take(keyed & 0xFFFFFFFF, axis=0)
-        starts, counts = runs(keyed >> 32)
-        codec = pa.Codec("zstd")
-        # The records' first bytes come first, and so on, since like bytes compress better.
-        payloads = [
-            codec.compress(matrix[start : start + count].T.tobytes(), asbytes=True)
-            for start, count in zip(starts.tolist(), counts.tolist())
-        ]
-        columns = [keyed[starts] >> 32, [self.kind] * len(starts), counts, payloads]
-        return pa.table(columns, schema=PARCELS)
-
-    def unpack(self, parcels: pa.Table) -> np.ndarray:
-        """The records of this kind in some parcels."""
-        width, codec = self.dtype.itemsize, pa.Codec("zstd")
-        columns = (parcels[name].to_numpy() for name in ("kind", "count", "payload"))
-        planes = [
-            np.frombuffer(codec.decompress(payload, count * width), np.uint8).reshape(width, count)
-            for kind, count, payload in zip(*columns)
-            if kind == self.kind
-        ]
-        matrix = np.empty((sum(plane.shape[1] for plane in planes), width), np.uint8)
-        if planes:
-            np.concatenate([plane.T for plane in planes], out=matrix)
-        return matrix.reshape(-1).view(self.dtype)
+    """The rows that ``work`` makes of each ``address``'s rows in one or two tables."""
+    spark = sides[0].sparkSession
+    share_package(spark)
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        # Addresses are dealt to tasks in turn; a hash would bunch them.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        addressed = rows.withColumn("address", F.col("address").cast("int"))
+        return addressed.repartitionById(tasks, F.col("address")).groupBy("address")
+
+    first, *second = map(grouped, sides)
+    if second:
+        paired = first.cogroup(*second)
+        return paired.applyInArrow(lambda one, other: work(one, other), from_arrow_schema(schema))
+    return first.applyInArrow(lambda only: work(only), from_arrow_schema(schema))

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape import workspace
 from moodtape.llm.arrays import distinct, whole_windows
-from moodtape.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, Message, by_address, in_buckets
+from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks, by_address
 from moodtape.llm.context_tree import MAX_DEPTH, code_lengths
 from moodtape.llm.corpus import freeing_shuffles, settle
+from moodtape.llm.parcels import Letters, Message
 from moodtape.llm.texts import Texts
 
 # This byte is in no UTF-8 text. It fills the context at a text's start, and is coded at its end.
@@ -23,7 +23,7 @@ BOUNDARY = 0xFF
 _END_TOKEN = -(2**63)
 _SPREADING_PRIME = 1_000_000_007
 
-_TALLIES = Message("tallies", key="i8", count="u4", block="u4", slot="u4")
+_TALLIES = Message("tallies", key="i8", count="u8", block="u4", slot="u4")
 _VALUES = Message("values", slot="u4", value="f8")
 _TOTALS = pa.schema({"key": pa.int64(), "count": pa.int64()})
 _SUMS = pa.schema(
@@ -64,18 +64,17 @@ def score_texts(
     blocks = Blocks(docs, is_held_out, block_bytes=block_bytes)
     buckets, key, count = blocks.count, F.col("key"), F.col("count")
 
-    counted = blocks.map(lambda block: _tally(block, depth, buckets))
+    counted = blocks.ask(lambda block: _tally(block, depth, buckets))
     with freeing_shuffles(docs.sparkSession), workspace.temporary(counted) as tallies:
-        totals = settle(in_buckets(tallies, _totals, _TOTALS))
+        totals = settle(by_address(_totals, [tallies], _TOTALS))
         words = totals.where(key < 0)
         tokens, types = words.agg(F.zeroifnull(F.sum(count)), F.count_if(count > 0)).first()
         values = words.union(code_lengths(totals.where(key >= 0).toDF("gram", "count"), depth))
         address = F.pmod(key, F.lit(_SPREADING_PRIME)) % buckets
         values = values.select(address.alias("address"), key, count.alias("value"))
-        paired = by_address(tallies).cogroup(by_address(values))
-        answers = settle(paired.applyInArrow(_look_up, from_arrow_schema(PARCELS)))
+        answers = settle(blocks.answer(_look_up, tallies, values))
 
-    sums = blocks.receive([answers], lambda block, mail: _sum_up(block, mail, depth), _SUMS)
+    sums = blocks.conclude(lambda block, mail: _sum_up(block, mail, depth), [answers], _SUMS)
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + types + 1)
     return sums.select(
         "doc_id",
@@ -107,17 +106,18 @@ def _grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), texts.offsets + rows
 
 
-def _tally(block: Block, depth: int, buckets: int) -> pa.Table:
+def _tally(block: Block, depth: int, buckets: int) -> Letters:
     """Each distinct key of a block with its count in the training texts, which may be 0."""
-    texts, trains = block.texts.lower(), ~block.rows["held_out"].to_numpy()
+    texts = block.texts.lower()
+    lessons = np.where(block.rows["held_out"].to_numpy(), 0.0, block.copies)
     keys, counts = [], []
     for stream, offsets in (_tokens(texts), _grams(texts, depth)):
         firsts, numbers = distinct(stream)
         keys.append(stream[firsts])
-        counts.append(np.bincount(numbers[trains.repeat(np.diff(offsets))], minlength=len(firsts)))
+        counts.append(np.bincount(numbers, lessons.repeat(np.diff(offsets))))
     keys, counts = np.concatenate(keys), np.concatenate(counts)
     addresses, slots = keys % _SPREADING_PRIME % buckets, np.arange(len(keys))
-    return _TALLIES.pack(addresses, key=keys, count=counts, block=block.number, slot=slots)
+    return _TALLIES.to(addresses, key=keys, count=counts, block=block.number, slot=slots)
 
 
 def _totals(parcels: pa.Table) -> pa.Table:
@@ -127,11 +127,11 @@ def _totals(parcels: pa.Table) -> pa.Table:
     return pa.table([tallies["key"][firsts], counts], schema=_TOTALS)
 
 
-def _look_up(parcels: pa.Table, values: pa.Table) -> pa.Table:
+def _look_up(parcels: pa.Table, values: pa.Table) -> Letters:
     asked = _TALLIES.unpack(parcels)
     places = pc.index_in(asked["key"], value_set=values["key"].combine_chunks())
     found = values["value"].take(places).to_numpy()
-    return _VALUES.pack(asked["block"], slot=asked["slot"], value=found)
+    return _VALUES.to(asked["block"], slot=asked["slot"], value=found)
 
 
 def _sum_up(block: Block, mail: pa.Table, depth: int) -> pa.Table:

@@ -28,9 +28,10 @@ from moodtape.llm.arrays import (
     whole_windows,
     window_hashes,
 )
-from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks, Message, in_buckets
+from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks
 from moodtape.llm.chaining import Match, aligned_passages, collinear_chains, split_at_gaps
 from moodtape.llm.corpus import settle
+from moodtape.llm.parcels import Letters, Message
 from moodtape.operators.joins import SaltedRows
 
 # A document is named by its block's number in the upper half and its row in the lower one.
@@ -117,20 +118,21 @@ def remove_repeated_passages(
     def reading(block: Block, mail: pa.Table | None = None) -> _Reading:
         return _Reading(block, mail, rules, buckets)
 
-    short = in_buckets(blocks.map(lambda block: reading(block).seeds("short")), _first_occurrences)
-    rest = blocks.receive([short], lambda block, mail: reading(block, mail).seeds("long"))
-    sources = [short, in_buckets(rest, _first_occurrences)]
-    chains = settle(blocks.receive(sources, lambda *given: reading(*given).chains(), _CHAINS))
+    sampled = blocks.ask(lambda block: reading(block).seeds("short"))
+    short = blocks.answer(_first_occurrences, sampled)
+    rest = blocks.ask(lambda *given: reading(*given).seeds("long"), [short])
+    sources = [short, blocks.answer(_first_occurrences, rest)]
+    chains = settle(blocks.derive(lambda *given: reading(*given).chains(), sources, _CHAINS))
 
     wanted = chains.select(F.shiftright("source", _ROW_BITS).alias("address"), "source").distinct()
-    words = blocks.receive([wanted], lambda *given: reading(*given).source_words(), _SOURCE_WORDS)
+    words = blocks.derive(lambda *given: reading(*given).source_words(), [wanted], _SOURCE_WORDS)
     begin, end = (F.col(name) * _WORD_CODE.itemsize for name in ("begin", "end"))
     supplied = SaltedRows(chains, ["source"]).join(words)
     supplied = supplied.withColumn("words", F.substring("words", begin + 1, end - begin))
-    return blocks.receive([supplied], lambda *given: reading(*given).cut(), _RESULT)
+    return blocks.conclude(lambda *given: reading(*given).cut(), [supplied], _RESULT)
 
 
-def _first_occurrences(parcels: pa.Table) -> pa.Table:
+def _first_occurrences(parcels: pa.Table) -> Letters:
     """Tell each block which of its seeds occur first in another block, and where."""
     kind = parcels["kind"][0].as_py()
     seeds = _SEEDS[kind].unpack(parcels)
@@ -139,7 +141,7 @@ def _first_occurrences(parcels: pa.Table) -> pa.Table:
     seeds = seeds[np.lexsort([seeds["document"], seeds["id"], seeds["seed"]])]
     starts, counts = runs(seeds["seed"])
     later, first = np.delete(seeds, starts), seeds[starts].repeat(counts - 1)
-    return _SOURCES[kind].pack(
+    return _SOURCES[kind].to(
         later["document"] >> _ROW_BITS,
         row=later["document"] % 2**_ROW_BITS,
         place=later["place"],
@@ -159,13 +161,13 @@ class _Reading:
         self._rows = np.repeat(np.arange(len(block.ids)), np.diff(self._offsets))
         self._hashes = block.texts.lower().hashes(self._words.starts, self._words.ends)
 
-    def seeds(self, kind: str) -> pa.Table:
+    def seeds(self, kind: str) -> Letters:
         """The block's first occurrence of each of its seeds, addressed to the seed's bucket."""
         places, seeds = self._seeds(kind)
         firsts, _ = distinct(seeds)
         ids, documents, inside = self._located(places[firsts])
         seeds = seeds[firsts]
-        return _SEEDS[kind].pack(
+        return _SEEDS[kind].to(
             seeds % self._buckets, seed=seeds, id=ids, document=documents, place=inside
         )
 

@@ -35,7 +35,8 @@ from moodtape.llm.arrays import (
     sliding_minimum,
     whole_windows,
 )
-from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks, Message, in_buckets
+from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks
+from moodtape.llm.parcels import Letters, Message
 from moodtape.llm.suffix_array import suffix_array
 from moodtape.llm.texts import Texts
 
@@ -74,9 +75,9 @@ def remove_repeated_strings(
         raise ValueError(f"min_bytes must be from 1 to {_WINDOWS_AT_ONCE}, not {min_bytes}")
     blocks = Blocks(docs, block_bytes=block_bytes)
     search = _Search(min_bytes, max_anchor_pieces, blocks.count)
-    shared = in_buckets(blocks.map(search.name_anchors), search.find_shared_anchors)
-    verdicts = in_buckets(blocks.receive([shared], search.send_pieces), search.judge_pieces)
-    return blocks.receive([shared, verdicts], search.cut, _RESULT)
+    shared = blocks.answer(search.find_shared_anchors, blocks.ask(search.name_anchors))
+    verdicts = blocks.answer(search.judge_pieces, blocks.ask(search.send_pieces, [shared]))
+    return blocks.conclude(search.cut, [shared, verdicts], _RESULT)
 
 
 class _Pieces(NamedTuple):
@@ -123,23 +124,23 @@ class _Search:
     def _verdict_message(self) -> Message:
         return Message("verdict", slot="u4", is_repeat=("?", (self._most_windows,)))
 
-    def name_anchors(self, block: Block) -> pa.Table:
+    def name_anchors(self, block: Block) -> Letters:
         anchors, pieces = np.unique(self._pieces(block.texts).anchors, return_counts=True)
-        return _ANCHORS.pack(anchors >> 32, anchor=anchors, block=block.number, pieces=pieces)
+        return _ANCHORS.to(anchors >> 32, anchor=anchors, block=block.number, pieces=pieces)
 
-    def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
+    def find_shared_anchors(self, parcels: pa.Table) -> Letters:
         named = _ANCHORS.unpack(parcels)
         _, numbers = distinct(named["anchor"])
         totals = np.bincount(numbers, named["pieces"])[numbers]
         shared, is_crowded = named[totals > 1], totals[totals > 1] > self.max_anchor_pieces
-        return _SHARED.pack(shared["block"], anchor=shared["anchor"], is_crowded=is_crowded)
+        return _SHARED.to(shared["block"], anchor=shared["anchor"], is_crowded=is_crowded)
 
-    def send_pieces(self, block: Block, mail: pa.Table) -> pa.Table:
+    def send_pieces(self, block: Block, mail: pa.Table) -> Letters:
         pieces, firsts, _ = self._candidates(block.texts, mail)
         starts, counts, leads, anchors = pieces.where(firsts)
         width = self._most_windows + self.length - 1
         data = sliding_window_view(np.pad(block.texts.data, (0, width)), width)[starts]
-        return self._piece_message.pack(
+        return self._piece_message.to(
             anchors >> 32,
             anchor=anchors,
             block=block.number,
@@ -150,7 +151,7 @@ class _Search:
             data=data * _leading(counts + self.length - 1, width),
         )
 
-    def judge_pieces(self, parcels: pa.Table) -> pa.Table:
+    def judge_pieces(self, parcels: pa.Table) -> Letters:
         sent = self._piece_message.unpack(parcels)
         sent = sent.take(np.argsort(sent["anchor"]))
         firsts, numbers = distinct(as_strings(repack_fields(sent[["count", "lead", "data"]])))
@@ -167,7 +168,7 @@ class _Search:
 
         is_repeat = earliest[numbers] < sent["id"][:, None]
         hit = is_repeat.any(1)
-        return self._verdict_message.pack(
+        return self._verdict_message.to(
             sent["block"][hit], slot=sent["slot"][hit], is_repeat=is_repeat[hit]
         )
 
