@@ -40,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs.select(COLUMNS), weights, queries.TRAINING_MIX)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder, and list the rows as read back."""
-    return queries.written_token_index(docs)
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_path: str | None = None
+) -> DataFrame:
+    """Write every row to token files, and list the rows as read back from them."""
+    return queries.written_token_index(docs, token_path)
 
 
 STAGES = [
@@ -54,9 +56,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next.
+
+    The token files go to ``token_path``, which must be new, or else to the shared folder.
+    """
+    *selecting, (_, encode) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in selecting:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return settle(encode(spark, docs, sf_dir, token_path))
