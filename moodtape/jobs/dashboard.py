@@ -31,11 +31,11 @@ def refresh_dashboard(
     the whole store.
     """
     snapshots = open_snapshots(spark, store_path)
-    everything = dashboard.normalize_snapshots(snapshots)
     history = dashboard.history_between(snapshots, start, end)
     if limit is not None:
         history = dashboard.newest_snapshots(history, limit)
     selection = materialize(history.drop("coin_display", "rank"))
+    everything = dashboard.normalize_snapshots(snapshots) if start or end or limit else selection
     if coins is None:
         coins = default_coins(spark)
     panels = {

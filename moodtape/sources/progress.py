@@ -30,8 +30,8 @@ def arrived_between(
 ) -> DataFrame:
     """The rows that arrived after one time and before another. None leaves an end open.
 
-    A job never looks behind the latest arrival that it has seen. Where rows can reach the feed out
-    of that order, ``until`` should therefore be a time up to which the feed is complete.
+    A job that passes its progress never looks behind it. Where rows can reach the feed out of
+    order, its ``until`` should therefore be a time up to which the feed is complete.
     """
     if after_micros is not None:
         feed = feed.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after_micros)))
