@@ -63,9 +63,16 @@ def simhash_components(docs: DataFrame, rules: SimHash = SimHash()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, rules: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each component, with all its columns: one with the smallest ``doc_id``."""
-    leaders = _leaders(_fingerprints(docs, rules), rules).select(F.col("leader").alias("key"))
-    staying = docs.select(whole_row(), row_key()).join(leaders.distinct(), "key", "left_semi")
-    return staying.dropDuplicates(["key"]).select("row.*")
+
+    # Joined on plain columns, the texts need no second shuffle to lose their repeated rows.
+    def flattened(key: Column) -> list[Column]:
+        parts = F.isnull(key["doc_id"]), F.zeroifnull(key["doc_id"]), key["content"]
+        return [part.alias(name) for part, name in zip(parts, ("has_no_id", "id", "content"))]
+
+    leaders = _leaders(_fingerprints(docs, rules), rules).select(flattened(F.col("leader")))
+    keyed = docs.select(whole_row(), *flattened(row_key()))
+    staying = keyed.join(leaders.distinct(), leaders.columns, "left_semi")
+    return staying.dropDuplicates(leaders.columns).select("row.*")
 
 
 def _fingerprints(docs: DataFrame, rules: SimHash) -> DataFrame:

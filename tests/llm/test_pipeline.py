@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,7 +49,18 @@ def test_every_stage_takes_odd_rows_and_none(spark, data_root, name, rows):
     assert bool(kept) == bool(rows) and kept <= {row[0] for row in rows}
 
 
-def test_a_run_ends_in_one_unbroken_stream(spark, data_root):
-    found = corpus_pipeline.run(spark, f"{data_root}/sf0.001").orderBy("start").collect()
-    assert len(found) > 150
+@pytest.mark.parametrize("name", STAGE_NAMES[:-1])
+def test_a_stage_shuffles_the_texts_at_most_once(spark, data_root, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    folder = f"{data_root}/sf0.001"
+    docs = settle(full_documents(spark, [(1, prose(1, 30))]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*\b(?:row|text|valueSet)#", plan)) == 1
+
+
+def test_a_run_ends_in_one_unbroken_stream(spark, data_root, tmp_path):
+    index = corpus_pipeline.run(spark, f"{data_root}/sf0.001", f"{tmp_path}/tokens")
+    found = index.orderBy("start").collect()
+    assert len(found) > 150 and any(tmp_path.glob("tokens/part-*"))
     assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
