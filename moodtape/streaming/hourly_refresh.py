@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape.defaults import DELIVERY_FILES, DELIVERY_SECONDS, POLLED_POST_SOURCE, PRICE_FEED
+from moodtape.functions import means
 from moodtape.functions.hours import distinct_hours, in_hours
 from moodtape.functions.numbers import finite
 from moodtape.functions.stats import mood, rounded
@@ -23,7 +24,7 @@ from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.landing import LandingZone
-from moodtape.streaming import means, runtime
+from moodtape.streaming import runtime
 from moodtape.workspace import cached
 
 _KEYS = ["ingest_hour", "coin", "feed", "ts_hour"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape.defaults import CURRENCY, DELIVERY_SECONDS, POLL_SECONDS
+from moodtape.functions import means
 from moodtape.functions.stats import mood, rounded
 from moodtape.functions.times import hour_of, period_start
 from moodtape.operators.polls import read_quotes, rejected_quotes, tick_records
@@ -13,7 +14,7 @@ from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
 from moodtape.sources.progress import Progress
-from moodtape.streaming import means, runtime
+from moodtape.streaming import runtime
 from moodtape.workspace import cached, run_together
 
 
