@@ -1,6 +1,6 @@
 """The hourly job: from landed posts and ticks to the fact table and the snapshot store.
 
-Its output root holds the tables ``facts``, ``snapshots`` and ``quarantine``.
+Its output root holds the tables ``facts``, ``snapshots``, ``quarantine`` and ``intake``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,16 +15,17 @@ from pyspark.sql import types as T
 from moodtape import schemas
 from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours, hour_range
-from moodtape.functions.object_keys import is_under
+from moodtape.functions.object_keys import is_under, key_hour, key_source
 from moodtape.operators.hourly import as_snapshots, end_of_hour, hourly_facts, last_arrivals
+from moodtape.operators.joins import join_lookup
 from moodtape.operators.observations import NO_TIME_COLUMN
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.facts import FactTable
 from moodtape.sources.keyed import KeyedTable
-from moodtape.sources.landing import LandingZone
+from moodtape.sources.landing import LandingZone, spelled_out
 from moodtape.sources.layout import on_all_cores
-from moodtape.sources.objects import good_records, parse_objects, rejected_objects
+from moodtape.sources.objects import folder_intake, good_records, parse_objects, rejected_objects
 from moodtape.sources.snapshots import SnapshotStore
 from moodtape.workspace import cached, materialize, run_together
 
@@ -40,6 +41,7 @@ class ParsedFeeds(NamedTuple):
     posts: DataFrame
     ticks: DataFrame
     rejected: DataFrame
+    intake: DataFrame
 
 
 @contextmanager
@@ -52,6 +54,7 @@ def parsed_feeds(objects: DataFrame) -> Iterator[ParsedFeeds]:
             posts=good_records(parsed.where(~is_tick)).drop("coin"),
             ticks=good_records(parsed.where(is_tick)).withColumn("timestamp", time_text),
             rejected=rejected_objects(parsed),
+            intake=folder_intake(parsed),
         )
 
 
@@ -64,7 +67,27 @@ def snapshot_store(spark: SparkSession, output_root: str) -> SnapshotStore:
 
 
 def object_quarantine(spark: SparkSession, output_root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_root}/quarantine", ["object_key"])
+    return KeyedTable(spark, f"{output_root}/quarantine", ["object_key", "line_number"])
+
+
+def intake_table(spark: SparkSession, output_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_root}/intake", ["ingest_hour", "source"])
+
+
+def damage_report(spark: SparkSession, output_root: str) -> DataFrame:
+    """Each quarantined line and file, with how many records its folder gave in its latest run."""
+    folder = {"ingest_hour": key_hour("object_key"), "source": key_source("object_key")}
+    entries = object_quarantine(spark, output_root).read().withColumns(folder)
+    intake = intake_table(spark, output_root).read()
+    return join_lookup(entries, intake, list(folder), "left").select(
+        "object_key",
+        "line_number",
+        spelled_out("source").alias("source"),
+        "ingest_hour",
+        "reason",
+        F.col("body").alias("corrupt_record"),
+        "kept_records",
+    )
 
 
 def write_results(
@@ -108,6 +131,15 @@ def run_hours(
 
     It is an error if no post has either of the two time fields.
     """
+    with parsed_feeds(landed_documents(spark, input_root, hours)) as feeds:
+        _require_time_field(feeds.posts)
+        _run(feeds, output_root, tagger, scorer)
+
+
+def landed_documents(
+    spark: SparkSession, input_root: str, hours: Sequence[datetime] | None = None
+) -> DataFrame:
+    """The job's input: every line of both feeds' files, in the given hours or in all."""
     zone = LandingZone(spark, input_root)
     of_posts, of_ticks = run_together(
         spark,
@@ -115,12 +147,10 @@ def run_hours(
         lambda: zone.documents(PRICE_FEED, hours),
     )
     documents = of_posts.union(of_ticks)
-    if len(hours) < spark.sparkContext.defaultParallelism:
+    if hours is not None and len(hours) < spark.sparkContext.defaultParallelism:
         # An hour may be a single file, which would leave all the parsing and scoring to one task.
-        documents = on_all_cores(documents)
-    with parsed_feeds(documents) as feeds:
-        _require_time_field(feeds.posts)
-        _run(feeds, output_root, tagger, scorer)
+        return on_all_cores(documents)
+    return documents
 
 
 def run_objects(
@@ -145,11 +175,12 @@ def _require_time_field(posts: DataFrame) -> None:
 
 def _run(feeds: ParsedFeeds, output_root: str, tagger: CoinTagger, scorer: Scorer) -> None:
     spark = feeds.posts.sparkSession
-    facts, hours, _ = run_together(
+    facts, hours, *_ = run_together(
         spark,
         lambda: materialize(hourly_facts(feeds.posts, feeds.ticks, tagger, scorer)),
         lambda: distinct_hours(feeds.posts),
-        lambda: object_quarantine(spark, output_root).merge(feeds.rejected, unique=True),
+        lambda: object_quarantine(spark, output_root).merge(feeds.rejected),
+        lambda: intake_table(spark, output_root).merge(feeds.intake, unique=True),
     )
     write_results(facts, as_snapshots(facts, end_of_hour()), hours, output_root)
 

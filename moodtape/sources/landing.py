@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape import files, schemas
 from moodtape.defaults import DELIVERY_FILES, MAX_FILE_AGE, RAW_PREFIX
+from moodtape.functions.columns import ColumnLike
 from moodtape.functions.hours import PLAIN_FOLDERS, distinct_hours, hours_glob
 from moodtape.functions.object_keys import hour_path, key_hour
 from moodtape.sources import raw_files
@@ -35,7 +36,7 @@ _EMPTY_NAME = "~"
 _STORED_FILE = schemas.record(
     path=schemas.TEXT, modificationTime=schemas.TIME, length=schemas.LONG, content=T.BinaryType()
 )
-_OBJECT_COLUMNS = ("object_key", "arrived_at", "file_size", "body")
+_OBJECT_COLUMNS = ("object_key", "arrived_at", "file_size", "line_number", "body")
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +68,11 @@ class LandingZone:
         self, lines: DataFrame, landed_at: str, load: str, compression: str = "gzip"
     ) -> None:
         """Like ``land``, for a ``line`` of finished JSON."""
+        folder = landing_folder(F.col("source"), landed_at)
+        self.land_in_folders(lines.select(folder.alias("folder"), "line"), load, compression)
+
+    def land_in_folders(self, lines: DataFrame, load: str, compression: str = "gzip") -> None:
+        """Write each ``line`` into its ``folder``, a path below the root made of ``safe_name``s."""
         if compression not in raw_files.COMPRESSIONS:
             raise ValueError(f"{compression!r} is not one of {', '.join(raw_files.COMPRESSIONS)}")
         home = self._home_of(load)
@@ -76,7 +82,7 @@ class LandingZone:
         if files.exists(self.spark, f"{home}/staged"):
             log.warning("load %s was interrupted, and is now being completed", load)
         else:
-            self._stage(lines, landed_at, load, compression)
+            self._stage(lines, load, compression)
             files.touch(self.spark, f"{home}/staged")
         publish = partial(raw_files.publish_files, staging=f"{home}/files", root=self.root)
         listed = self.manifest(load)
@@ -105,10 +111,10 @@ class LandingZone:
     def objects(self, source: str = "", hours: Sequence[datetime] | None = None) -> DataFrame:
         """The whole files of a source and of those under it. Only the hours' folders are listed."""
         opened = _opened(self._files(source, hours), self.root, by_line=False)
-        return opened.toDF(*_OBJECT_COLUMNS).drop("file_size")
+        return opened.toDF(*_OBJECT_COLUMNS).drop("file_size", "line_number")
 
     def documents(self, source: str, hours: Sequence[datetime] | None = None) -> DataFrame:
-        """Like ``objects``, but with a row per line of a JSON Lines file, and ``file_size``."""
+        """Like ``objects``, with a row per JSON line, its ``line_number`` and the ``file_size``."""
         return _opened(self._files(source, hours), self.root, by_line=True).toDF(*_OBJECT_COLUMNS)
 
     def stream(self, source: str, max_files: int = DELIVERY_FILES) -> DataFrame:
@@ -128,14 +134,11 @@ class LandingZone:
     ) -> DataFrame:
         """The records of the usable ``documents``, with their source as it was when they landed."""
         parsed = parse_objects(on_all_cores(self.documents(source, hours)), schema, source)
-        spelled = F.try_url_decode(F.replace("source", F.lit(_EMPTY_NAME)))
-        return good_records(parsed, "file_size").withColumn("source", F.coalesce(spelled, "source"))
+        return good_records(parsed, "file_size").withColumn("source", spelled_out("source"))
 
-    def _stage(self, lines: DataFrame, landed_at: str, load: str, compression: str) -> None:
+    def _stage(self, lines: DataFrame, load: str, compression: str) -> None:
         home = self._home_of(load)
-        hour = F.coalesce(hour_path(landed_at), F.lit("undated"))
-        folder = F.concat_ws("/", F.lit(RAW_PREFIX), _folder_name(F.col("source")), hour)
-        placed = lines.select(folder.alias("folder"), F.col("line").cast("binary"))
+        placed = lines.select("folder", F.col("line").cast("binary"))
         stage = partial(
             raw_files.stage_files,
             staging=f"{home}/files",
@@ -172,7 +175,7 @@ class LandingZone:
 def read_whole_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """``path`` below ``root``, ``modified_at`` and ``body`` of the folders' non-empty files."""
     top = files.qualified(spark, root).rstrip("/")
-    return _opened(_stored_files(spark, folders), top, by_line=False).drop("length")
+    return _opened(_stored_files(spark, folders), top, by_line=False).drop("length", "line_number")
 
 
 def _stored_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -185,7 +188,8 @@ def _opened(stored: DataFrame, root: str, by_line: bool) -> DataFrame:
     named = stored.select(
         below, F.col("modificationTime").alias("modified_at"), "length", "content"
     )
-    opened = schemas.record(named.drop("content").schema, body=schemas.TEXT)
+    described = named.drop("content").schema
+    opened = schemas.record(described, line_number=schemas.LONG, body=schemas.TEXT)
     return map_batches(named, partial(raw_files.open_files, by_line=by_line), opened)
 
 
@@ -195,14 +199,23 @@ def _checked(load: str) -> str:
     return load
 
 
-def _folder_name(source: Column) -> Column:
-    """A source's feed, and the rest of it as one plain, visible name that every file system takes.
-
-    A name that is too long ends in its digest.
-    """
+def landing_folder(source: Column, landed_at: str) -> Column:
+    """Where a source's records of that time land. All that follows its feed is one folder."""
     feed = F.substring_index(source, "/", 1)
-    encoded = F.url_encode(F.substr(source, F.length(feed) + 2))
-    visible = F.regexp_replace(F.replace(encoded, F.lit("."), F.lit("%2E")), r"\A_", "%5F")
-    shortened = F.concat(F.regexp_extract(visible, r"\A\w{0,40}", 0), F.lit("-"), F.sha1(source))
+    rest = F.when(source != feed, safe_name(F.substr(source, F.length(feed) + 2)))
+    hour = F.coalesce(hour_path(landed_at), F.lit("undated"))
+    return F.concat_ws("/", F.lit(RAW_PREFIX), feed, rest, hour)
+
+
+def safe_name(text: Column) -> Column:
+    """A text as a plain, visible name that any file system takes. A long one ends in its digest."""
+    encoded = F.replace(F.url_encode(text), F.lit("."), F.lit("%2E"))
+    visible = F.regexp_replace(encoded, r"\A_", "%5F")
+    shortened = F.concat(F.regexp_extract(visible, r"\A\w{0,40}", 0), F.lit("-"), F.sha1(text))
     name = F.when(F.length(visible) > _LONGEST_FOLDER_NAME, shortened).when(visible != "", visible)
-    return F.concat_ws("/", feed, F.when(source != feed, name.otherwise(_EMPTY_NAME)))
+    return name.otherwise(_EMPTY_NAME)
+
+
+def spelled_out(folders: ColumnLike) -> Column:
+    """The texts behind a path of ``safe_name``s."""
+    return F.coalesce(F.try_url_decode(F.replace(folders, F.lit(_EMPTY_NAME))), folders)

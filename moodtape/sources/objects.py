@@ -1,7 +1,8 @@
 """Parsing raw objects, each of which holds one JSON document.
 
 An object is a row of ``object_key``, ``arrived_at`` and ``body``. The parsers work on such rows,
-whether they come from the landing zone, from a table or from a stream.
+whether they come from the landing zone, from a table or from a stream. The lines of a file are
+objects with the same key, told apart by ``line_number``.
 """
 
 from functools import reduce
@@ -16,6 +17,7 @@ from moodtape.functions.documents import json_records
 from moodtape.functions.numbers import finite
 from moodtape.functions.object_keys import is_under, key_hour, key_source
 from moodtape.functions.text import is_blank
+from moodtape.sources.raw_files import UNREADABLE
 
 
 def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> DataFrame:
@@ -24,8 +26,12 @@ def parse_objects(objects: DataFrame, schema: T.StructType, *sources: str) -> Da
     A body holds one record or an array of them, and a blank one holds none. ``reason`` says why an
     object is unusable, and is null otherwise. Only an unusable object keeps its ``body``.
     """
-    reason = F.when(F.col("ingest_hour").isNull(), "no_real_hour").when(
-        F.col("records").isNull() & ~is_blank("body"), "corrupt_body"
+    if "line_number" not in objects.columns:
+        objects = objects.withColumn("line_number", F.lit(1).cast("long"))
+    reason = (
+        F.when(F.col("ingest_hour").isNull(), "no_real_hour")
+        .when(F.col("line_number") == UNREADABLE, "unreadable_file")
+        .when(F.col("records").isNull() & ~is_blank("body"), "malformed_record")
     )
     return (
         objects.where(reduce(or_, (is_under("object_key", source) for source in sources)))
@@ -49,10 +55,22 @@ def good_records(parsed: DataFrame, *more: str) -> DataFrame:
 
 
 def rejected_objects(parsed: DataFrame) -> DataFrame:
-    """Each key that has an unusable body. Several, such as a file's bad lines, are joined."""
-    rejected = parsed.where(F.col("reason").isNotNull()).groupBy("object_key", "reason")
-    bodies = F.array_join(F.sort_array(F.collect_set("body")), "\n")
-    return rejected.agg(F.when(F.count("body") > 0, bodies).alias("body"))
+    """Each unusable line or file, with where it is and why it was set aside."""
+    rejected = parsed.where(F.col("reason").isNotNull())
+    return rejected.select("object_key", "line_number", "reason", "body")
+
+
+def folder_intake(parsed: DataFrame) -> DataFrame:
+    """For each hour folder, its ``kept_records`` and how many lines and files were set aside."""
+    kept = F.when(F.col("records").isNotNull(), F.size("records")).otherwise(0)
+    by_file = (
+        parsed.where(F.col("ingest_hour").isNotNull())
+        .groupBy("object_key", "ingest_hour")
+        .agg(F.sum(kept).alias("kept"), F.count("reason").alias("rejected"))
+    )
+    return by_file.groupBy("ingest_hour", key_source("object_key").alias("source")).agg(
+        F.sum("kept").alias("kept_records"), F.sum("rejected").alias("set_aside")
+    )
 
 
 def ticks_with_corrupt_rows(parsed: DataFrame) -> DataFrame:

@@ -27,8 +27,14 @@ COMPRESSIONS = {
 }
 LINES_SUFFIX = ".jsonl"
 
+# Lines count from 1. This number stands for a file of which no line can be read.
+UNREADABLE = 0
+
 MANIFEST = pa.schema({"object_key": pa.string(), "record_count": pa.int64()})
 
+# Zipped files are known by their first bytes, whatever their names.
+_DECOMPRESSORS = {b"\x1f\x8b": gzip.decompress, b"BZh": bz2.decompress}
+
 _BYTES_PER_BATCH = 2**22
 
 
@@ -67,19 +73,32 @@ def publish_files(
 
 
 def open_files(batches: Iterator[pa.RecordBatch], by_line: bool) -> Iterator[pa.RecordBatch]:
-    """Replace the files' ``content`` by its text as ``body``, perhaps one row per JSON line."""
+    """Replace the files' ``content`` by ``line_number`` and ``body``: all its text, or a document.
+
+    Read ``by_line``, a file that cannot be unzipped is one row with the number ``UNREADABLE``.
+    """
+    cut = _documents if by_line else _whole_text
     for batch in batches:
-        sources, bodies, size = [], [], 0
+        sources, numbers, bodies, size = [], [], [], 0
         for row, (path, content) in enumerate(zip(_values(batch["path"]), batch["content"])):
-            text = _decoded(content.as_py())
-            own = text.split("\n") if by_line and _is_json_lines(path, text) else [text]
-            bodies += filter(None, own) if len(own) > 1 else own
-            sources += [row] * (len(bodies) - len(sources))
-            size += len(text)
-            if size >= _BYTES_PER_BATCH or row == len(batch) - 1:
-                opened = batch.drop_columns("content").take(pa.array(sources, pa.int32()))
-                yield opened.append_column("body", pa.array(bodies, pa.string()))
-                sources, bodies, size = [], [], 0
+            for number, body in cut(path, content.as_py()):
+                sources.append(row)
+                numbers.append(number)
+                bodies.append(body)
+                size += len(body or "")
+                if size >= _BYTES_PER_BATCH:
+                    yield _opened(batch, sources, numbers, bodies)
+                    sources, numbers, bodies, size = [], [], [], 0
+        yield _opened(batch, sources, numbers, bodies)
+
+
+def _opened(stored: pa.RecordBatch, rows: list, numbers: list, bodies: list) -> pa.RecordBatch:
+    return (
+        stored.drop_columns("content")
+        .take(pa.array(rows, pa.int32()))
+        .append_column("line_number", pa.array(numbers, pa.int64()))
+        .append_column("body", pa.array(bodies, pa.string()))
+    )
 
 
 def _values(column: pa.Array):
@@ -98,23 +117,37 @@ def _files(lines: Iterable[bytes], max_lines: int, max_bytes: int) -> Iterator[l
         yield file
 
 
-def _decoded(content: bytes) -> str:
-    """A file's text. One that cannot be unzipped stays as it is, and so becomes a corrupt body."""
-    try:
-        content = (bz2 if content.startswith(b"BZh") else gzip).decompress(content)
-    except (OSError, EOFError, ValueError, zlib.error):
-        pass
-    return content.decode("utf-8", "replace")
+def _unzipped(content: bytes) -> bytes | None:
+    """A file's plain bytes, or None if it is zipped but cut off or otherwise damaged."""
+    for magic, decompress in _DECOMPRESSORS.items():
+        if content.startswith(magic):
+            try:
+                return decompress(content)
+            except (OSError, EOFError, ValueError, zlib.error):
+                return None
+    return content
 
 
-def _is_json_lines(path: str, text: str) -> bool:
-    """Whether a file is named so, or else goes on after a first line that is a whole document."""
-    if text.startswith(("\x1f", "BZh")):
-        return False
-    if LINES_SUFFIX in path.rpartition("/")[2]:
-        return True
-    first, _, rest = text.strip().partition("\n")
+def _whole_text(path: str, content: bytes) -> list[tuple[int, str]]:
+    plain = _unzipped(content)
+    return [(1, (content if plain is None else plain).decode("utf-8", "replace"))]
+
+
+def _documents(path: str, content: bytes) -> Iterable[tuple[int, str | None]]:
+    """A file's numbered lines, unless they make up one JSON document and its name allows that."""
+    plain = _unzipped(content)
+    if plain is None:
+        return [(UNREADABLE, None)]
+    text = plain.decode("utf-8", "replace")
+    may_be_one = LINES_SUFFIX not in path.rpartition("/")[2] and "\n" in text.strip()
+    if may_be_one and _is_json(text):
+        return [(1, text)]
+    return filter(itemgetter(1), enumerate(text.split("\n"), 1))
+
+
+def _is_json(text: str) -> bool:
     try:
-        return bool(rest) and isinstance(json.loads(first), (dict, list))
+        json.loads(text, parse_int=str)
     except (ValueError, RecursionError):
         return False
+    return True

@@ -8,6 +8,7 @@ from moodtape import schemas
 from moodtape.jobs import end_to_end, late_hours, triggers
 from moodtape.jobs.compaction import compact_objects
 from moodtape.jobs.hourly import (
+    damage_report,
     object_quarantine,
     publish,
     run_hour_range,
@@ -120,7 +121,7 @@ def test_the_job_reads_one_record_files_and_quarantines_corrupt_ones(spark, rule
         run_hour_range(spark, str(zone), output, at("00:00"), at("23:00"), **rules)
     assert_rows(stored_facts(spark, output), FACTS)
     quarantined = rows_of(object_quarantine(spark, output).read(), "object_key", "reason")
-    assert quarantined == [(key, "corrupt_body") for key in damaged]
+    assert quarantined == list(zip(damaged, ["unreadable_file", "malformed_record"]))
 
 
 def test_landed_polls_are_announced_served_and_compacted_by_their_real_keys(spark, rules, tmp_path):
@@ -156,11 +157,30 @@ def test_bad_lines_and_cut_off_files_are_quarantined_in_a_mixed_zone(spark, rule
     upload(zone, f"{folder}/c.jsonl.gz", gzip.compress(f"{first}\n".encode() * 9, 0)[:-20])
     run_hour_range(spark, str(zone), output, at("21:00"), at("23:00"), **rules)
     assert_rows(stored_facts(spark, output), FACTS)
-    quarantined = rows_of(object_quarantine(spark, output).read(), "object_key", "body")
-    assert quarantined[:2] == [
-        (f"{folder}/a.jsonl.gz", "</html>\n<html>"), (f"{folder}/b.json", first[:9])
+    assert rows_of(object_quarantine(spark, output).read()) == [
+        (f"{folder}/a.jsonl.gz", 1, "malformed_record", "<html>"),
+        (f"{folder}/a.jsonl.gz", 3, "malformed_record", "</html>"),
+        (f"{folder}/b.json", 3, "malformed_record", first[:9]),
+        (f"{folder}/c.jsonl.gz", 0, "unreadable_file", None),
     ]
-    assert [key for key, _ in quarantined[2:]] == [f"{folder}/c.jsonl.gz"]
+
+
+def test_a_bad_first_line_costs_no_other_line_and_is_listed_once(spark, rules, tmp_path):
+    zone, output, folder = tmp_path / "zone", f"{tmp_path}/out", "raw/coingecko/a/2025/11/25/21"
+    # Damaged files, made up for the test.
+    upload(zone, f"{folder}/a.json.gz", 'oops\n{"price_usd": "x"}\noops\n[]\n \n[{}, {}]\n[{}, 1]')
+    upload(zone, f"{folder}/b.json.gz", gzip.compress(b"{}")[:10])
+    for _ in range(2):
+        run_hour_range(spark, str(zone), output, at("21:00"), **rules)
+    report = damage_report(spark, output)
+    assert rows_of(report, "line_number", "reason", "corrupt_record") == [
+        (0, "unreadable_file", None),
+        (1, "malformed_record", "oops"),
+        (3, "malformed_record", "oops"),
+        (7, "malformed_record", "[{}, 1]"),
+    ]
+    folders = set(rows_of(report, "source", "ingest_hour", "kept_records"))
+    assert folders == {("coingecko/a", at("21:00"), 3)}
 
 
 def test_unusable_files_erase_no_facts_and_posts_need_no_time(spark, landing, rules, tmp_path):

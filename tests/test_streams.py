@@ -173,7 +173,7 @@ def test_following_a_zone_quarantines_its_corrupt_objects(spark, rules, tmp_path
     follow_landing_zone(spark, str(zone), output, interval_seconds=None, **rules).awaitTermination()
     assert_rows(stored_facts(spark, output), FACTS)
     quarantined = object_quarantine(spark, output).read()
-    assert_rows(quarantined, [(key, "corrupt_body", "<html>busy</html>")])
+    assert_rows(quarantined, [(key, 1, "malformed_record", "<html>busy</html>")])
 
 
 def test_a_corrected_score_leaves_no_trace_in_the_figures(spark, tmp_path):
