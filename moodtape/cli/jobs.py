@@ -25,17 +25,22 @@ from moodtape.functions.hours import hour_range
 from moodtape.jobs import hourly, ingest, summaries, triggers
 from moodtape.jobs.compaction import compact_objects
 from moodtape.jobs.dashboard import refresh_dashboard
-from moodtape.jobs.end_to_end import run_polls
+from moodtape.jobs.end_to_end import land_notify_refresh, run_polls
+from moodtape.jobs.history import rebuild_history
 from moodtape.jobs.late_hours import refresh_changed_hours
 from moodtape.jobs.post_table import merge_arrivals
+from moodtape.jobs.purge import purge_removed_posts
 from moodtape.jobs.retention import RetainedFeed
 from moodtape.jobs.upvote_report import run_upvote_report
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.landing import LandingZone
 from moodtape.sources.snapshots import SnapshotStore, open_snapshots
+from moodtape.sources.working_copy import WorkingCopy
 
 SUBMISSIONS = argument("submissions", "table of posts as the forum returned them")
 QUOTES = argument("quotes", "table of the price service's answers")
+NOTIFICATIONS = argument("notifications", "table of delivered message batches")
+RUN_NAME = argument("load", "name of this run; give it again to resume after a stop")
 LOAD = argument("--load", "name of this landing; a retry with it lands nothing twice")
 START = time_argument("--start", "first time to include")
 END = time_argument("--end", "last time to include")
@@ -70,7 +75,7 @@ def _land_quotes(spark: SparkSession, args: Namespace) -> None:
     ingest.land_quote_batches(quotes, args.landing_root, args.currency, args.compression, args.load)
 
 
-@command(argument("notifications", "table of delivered message batches"), OUTPUT_ROOT)
+@command(NOTIFICATIONS, OUTPUT_ROOT)
 def _triggers(spark: SparkSession, args: Namespace) -> None:
     """Turn file notifications into requests to recompute hours."""
     triggers.request_recomputes(spark.read.parquet(args.notifications), args.output_root)
@@ -112,21 +117,38 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     print(f"recomputed {len(refresh.hours)} hours")
 
 
-@command(
-    SUBMISSIONS,
-    QUOTES,
-    LANDING_ROOT,
-    OUTPUT_ROOT,
-    argument("load", "name of this run; give it again to resume after a stop"),
-    CURRENCY,
-    rule_options,
-)
+@command(SUBMISSIONS, QUOTES, LANDING_ROOT, OUTPUT_ROOT, RUN_NAME, CURRENCY, rule_options)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Do everything from polled answers to the coins' figures."""
     places, rules = (args.landing_root, args.output_root, args.load), chosen_rules(spark, args)
     run_polls(*_polls(spark, args), *places, currency=args.currency, **rules).show()
 
 
+@command(SUBMISSIONS, QUOTES, LANDING_ROOT, OUTPUT_ROOT, RUN_NAME, CURRENCY, rule_options)
+def _land_and_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Land polled answers, announce their files, and recompute the hours that this requests."""
+    places, rules = (args.landing_root, args.output_root, args.load), chosen_rules(spark, args)
+    hours = land_notify_refresh(*_polls(spark, args), *places, currency=args.currency, **rules)
+    print(f"recomputed {len(hours)} hours")
+
+
+@command(NOTIFICATIONS, POSTS, TICKS, OUTPUT_ROOT, rule_options)
+def _rebuild_history(spark: SparkSession, args: Namespace) -> None:
+    """Work out what each triggered run would have published from the rows it could see."""
+    tables = spark.read.parquet(args.notifications), *_feeds(spark, args)
+    rebuild_history(*tables, args.output_root, **chosen_rules(spark, args))
+
+
+@command(POSTS, TICKS, OUTPUT_ROOT, rule_options)
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Make a new copy of the posts without the removed ones, and correct the stored facts."""
+    feed, ticks = _feeds(spark, args)
+    posts = WorkingCopy("posts", feed, args.output_root)
+    facts = hourly.fact_table(spark, args.output_root)
+    purge = purge_removed_posts(posts, ticks, facts, **chosen_rules(spark, args))
+    print(f"corrected {len(purge.hours)} hours; the remaining posts are in {posts.folder.path}")
+
+
 @command(argument("snapshots", "table of rows to put"), argument("store", "snapshot store"))
 def _put_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Import snapshots into a store, or apply corrections that carry a write_id."""

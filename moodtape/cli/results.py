@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.cli.arguments import OUTPUT_ROOT, argument, command
-from moodtape.jobs import hourly, post_table, triggers, upvote_report
+from moodtape.jobs import history, hourly, post_table, triggers, upvote_report
 from moodtape.plans.catalog import Query, named_queries, parameters_of
 from moodtape.sources.keyed import KeyedTable
 from moodtape.streaming import arrivals, dashboard, windows
@@ -16,6 +16,8 @@ from moodtape.streaming import arrivals, dashboard, windows
 STORED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "facts": lambda spark, root: hourly.fact_table(spark, root).read(),
     "snapshots": lambda spark, root: hourly.snapshot_store(spark, root).read(),
+    "history": lambda spark, root: history.history_table(spark, root).read(),
+    "notifications": lambda spark, root: triggers.sent_notifications(spark, root).read(),
     "requests": triggers.recorded_requests,
     "current-posts": post_table.current_posts,
     "scored-records": arrivals.scored_records,
@@ -28,6 +30,8 @@ STORED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "alerts": dashboard.flip_alerts,
     "report-statuses": lambda spark, root: upvote_report.dataset_statuses(spark, root).read(),
     "rejected-objects": lambda spark, root: hourly.object_quarantine(spark, root).read(),
+    "damage": hourly.damage_report,
+    "intake": lambda spark, root: hourly.intake_table(spark, root).read(),
     "rejected-messages": lambda spark, root: triggers.message_quarantine(spark, root).read(),
     "rejected-posts": lambda spark, root: post_table.unidentified_posts(spark, root).read(),
 }

@@ -27,20 +27,26 @@ def refresh_dashboard(
     """Replace the figures and panel tables of all coins for a time range, and return them by name.
 
     All tables show the same state of the store. With a ``limit`` they show only so many of each
-    coin's newest snapshots in the range. ``time_range`` is what can be chosen, so it always spans
-    the whole store.
+    coin's newest snapshots in the range. ``menu`` and ``time_range`` are what can be chosen, so
+    they always cover the whole store, also when the range selects nothing.
     """
     snapshots = open_snapshots(spark, store_path)
     history = dashboard.history_between(snapshots, start, end)
     if limit is not None:
         history = dashboard.newest_snapshots(history, limit)
-    selection = materialize(history.drop("coin_display", "rank"))
-    everything = dashboard.normalize_snapshots(snapshots) if start or end or limit else selection
+    history = history.drop("coin_display", "rank")
+    if start or end or limit is not None:
+        spans = dashboard.coin_spans(dashboard.normalize_snapshots(snapshots))
+        selection, everything = run_together(
+            spark, partial(materialize, history), partial(materialize, spans)
+        )
+    else:
+        selection = everything = materialize(history)
     if coins is None:
         coins = default_coins(spark)
     panels = {
         "figures": dashboard.headline,
-        "menu": partial(dashboard.coin_menu, coins=coins),
+        "menu": lambda _: dashboard.coin_menu(everything, coins),
         "time_range": lambda _: dashboard.time_bounds(
             everything, now or datetime.now(timezone.utc)
         ),

@@ -1,8 +1,12 @@
-"""The whole application in one run: from polled answers to the dashboard's figures."""
+"""The whole application in one run: from polled answers to facts and the dashboard's figures."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodtape.defaults import CURRENCY
+from moodtape.jobs import triggers
 from moodtape.jobs.hourly import run_hours, snapshot_store
 from moodtape.jobs.ingest import land_polls
 from moodtape.operators.dashboard import coin_figures, normalize_snapshots
@@ -33,3 +37,40 @@ def run_polls(
     changed = {hour for name in loads.values() for hour in zone.hours_of(name)}
     run_hours(spark, landing_root, output_root, sorted(changed), tagger=tagger, scorer=scorer)
     return coin_figures(normalize_snapshots(snapshot_store(spark, output_root).read()), key="coin")
+
+
+def land_notify_refresh(
+    submissions: DataFrame,
+    payloads: DataFrame,
+    landing_root: str,
+    output_root: str,
+    load: str,
+    *,
+    tagger: CoinTagger,
+    scorer: Scorer,
+    currency: str = CURRENCY,
+) -> list[datetime]:
+    """Land a load, announce its files, and recompute the hours that the notifications request.
+
+    Returns those hours. Each is rebuilt from all files in its folders, so loads may come in any
+    order. A ``load`` that is given again is completed if it was interrupted, and else does nothing.
+    """
+    spark = submissions.sparkSession
+    loads = land_polls(submissions, payloads, landing_root, currency, load)
+    batches = triggers.announce_loads(LandingZone(spark, landing_root), loads.values(), output_root)
+    triggers.request_recomputes(batches, output_root)
+    roots = output_root, landing_root, output_root
+    return triggers.serve_requests(spark, *roots, tagger=tagger, scorer=scorer)
+
+
+def cut_into_loads(
+    submissions: DataFrame, payloads: DataFrame, count: int
+) -> list[tuple[DataFrame, DataFrame]]:
+    """All polls as so many loads, which cover equal spans of ``polled_at``, oldest first."""
+    if count < 1:
+        raise ValueError(f"polls cannot be cut into {count} loads")
+    second = F.unix_seconds("polled_at")
+    times = submissions.select("polled_at").union(payloads.select("polled_at"))
+    first, last = (end or 0 for end in times.agg(F.min(second), F.max(second)).first())
+    own = F.zeroifnull(F.floor((second - first) * count / (last - first + 1)))
+    return [(submissions.where(own == n), payloads.where(own == n)) for n in range(count)]

@@ -5,31 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape import files
 from moodtape.defaults import RETENTION_DAYS
 from moodtape.functions.hours import utc
-from moodtape.functions.times import date_of, hour_of
-from moodtape.sources.layout import replacing_partitions
+from moodtape.functions.times import hour_of
+from moodtape.sources.working_copy import WorkingCopy
 from moodtape.workspace import materialize
 
 
-class RetainedFeed:
-    """A working copy of a feed, partitioned by ingest day, in a new folder under ``parent``."""
-
-    def __init__(self, name: str, rows: DataFrame, parent: str):
-        self.name = name
-        self.folder = files.OwnFolder(rows.sparkSession, parent, name)
-        dated = rows.withColumn("ingest_day", date_of("ingest_ts").cast("string"))
-        self._schema = dated.schema
-        self._replace_days(dated)
-
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self._schema).parquet(files.literal(self.folder.path))
+class RetainedFeed(WorkingCopy):
+    """A working copy of a feed whose rows expire."""
 
     def expire(self, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
         """Remove the rows that arrived ``days`` or more before ``now``, and report on each hour.
 
-        A day that expires whole is dropped, and only one that loses part of its rows is rewritten.
         An hour is ``complete``, and can still be recomputed, if this run took nothing from it.
         """
         is_expired = F.col("arrived_at") <= utc(now) - timedelta(days=days)
@@ -37,25 +25,15 @@ class RetainedFeed:
         before = materialize(
             self.read()
             .groupBy("ingest_day", ingest_hour)
-            .agg(F.count_if(is_expired).alias("expired_rows"), F.count("*").alias("rows"))
+            .agg(F.count_if(is_expired).alias("lost"), F.count("*").alias("rows"))
         )
-        by_day = before.groupBy("ingest_day").agg(F.sum("expired_rows"), F.sum("rows")).collect()
-        thinned = [day for day, expired, rows in by_day if 0 < expired < rows]
-        emptied = [day for day, expired, rows in by_day if expired == rows]
-        if thinned:
-            self._replace_days(self.read().where(F.col("ingest_day").isin(thinned) & ~is_expired))
-        for day in emptied:
-            self.folder.remove(f"ingest_day={day}")
+        self.shrink_to(self.read().where(~is_expired), before)
 
         after = self.read().groupBy(ingest_hour).agg(F.count("*").alias("kept_rows"))
         return before.join(after, "ingest_hour", "left").select(
             F.lit(self.name).alias("feed"),
             "ingest_hour",
-            "expired_rows",
+            F.col("lost").alias("expired_rows"),
             F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
-            (F.col("expired_rows") == 0).alias("complete"),
+            (F.col("lost") == 0).alias("complete"),
         )
-
-    def _replace_days(self, rows: DataFrame) -> None:
-        # A retained feed spans few days, so its files stay large without a shuffle.
-        replacing_partitions(rows, "ingest_day").parquet(self.folder.path)

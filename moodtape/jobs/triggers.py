@@ -1,6 +1,8 @@
 """Turning file notifications into requests to recompute hours, and serving those requests."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.hours import distinct_hours
 from moodtape.jobs.hourly import run_hours
 from moodtape.operators.notifications import (
+    announce,
     announced_files,
     read_messages,
     recompute_requests,
@@ -16,6 +19,7 @@ from moodtape.operators.notifications import (
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.tagging import CoinTagger
 from moodtape.sources.keyed import KeyedTable
+from moodtape.sources.landing import LandingZone
 from moodtape.sources.progress import Progress
 from moodtape.workspace import cached, materialize, run_together
 
@@ -33,6 +37,17 @@ def message_quarantine(spark: SparkSession, output_root: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_root}/quarantined_messages", place)
 
 
+def sent_notifications(spark: SparkSession, output_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_root}/notifications", ["batch_id"])
+
+
+def announce_loads(zone: LandingZone, loads: Iterable[str], output_root: str) -> DataFrame:
+    """Record and return notifications of the loads' files, for a storage that sends none itself."""
+    sent = sent_notifications(zone.spark, output_root)
+    batches = announce(reduce(DataFrame.union, map(zone.manifest, loads)), bucket=zone.root)
+    return sent.read_load(sent.merge(batches, unique=True))
+
+
 def flatten_batches(batches: DataFrame, output_root: str) -> DataFrame:
     """One row for each file that the batches announce. Unusable messages are quarantined."""
     messages = materialize(read_messages(batches))

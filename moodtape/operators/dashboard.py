@@ -112,6 +112,12 @@ def newest_snapshots(history: DataFrame, count: int) -> DataFrame:
     return top_rows(history, ["coin_key"], [F.desc(name) for name in SNAPSHOT_ORDER], count)
 
 
+def coin_spans(history: DataFrame) -> DataFrame:
+    """Each coin's first and last ``ts``, which is all that the menu and the time bounds need."""
+    spans = history.groupBy("coin_key").agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
+    return spans.select("coin_key", F.explode("ends").alias("ts"))
+
+
 def time_bounds(history: DataFrame, now: datetime) -> DataFrame:
     """The range that the dashboard offers: all snapshots, or the last days if there are none."""
     fallback = utc(now) - timedelta(days=FALLBACK_RANGE_DAYS)
@@ -172,6 +178,12 @@ def headline(history: DataFrame) -> DataFrame:
     )
 
 
+def menu_with_figures(menu: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every coin on the menu with its ``headline`` numbers. One that has none counts 0 rows."""
+    numbers = figures.drop("coin_display", "price_text", "correlation_text")
+    return menu.join(numbers, "coin_key", "left").fillna(0, ["snapshot_count"])
+
+
 def label_distribution(history: DataFrame) -> DataFrame:
     """How many of a coin's snapshots carry each label, exactly as it is stored."""
     labelled = history.where(F.col("sentiment_label").isNotNull())

@@ -1,10 +1,10 @@
 """Queue messages that announce landed files, and the hours that they ask to be recomputed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.defaults import POLLED_POST_SOURCE, PROCESSED_POST_PREFIX, RAW_PREFIX
+from moodtape.defaults import DELIVERY_FILES, POLLED_POST_SOURCE, PROCESSED_POST_PREFIX, RAW_PREFIX
 from moodtape.functions.columns import once
 from moodtape.functions.documents import json_object
 from moodtape.functions.object_keys import hour_path, key_hour
@@ -12,6 +12,29 @@ from moodtape.functions.object_keys import hour_path, key_hour
 _PLACE = ["batch_id", "message_position", "record_position", "message_id"]
 
 
+def announce(landed: DataFrame, bucket: str, batch_size: int = DELIVERY_FILES) -> DataFrame:
+    """Batches of messages for each ``object_key`` of a load, as a storage's queue would send them.
+
+    A batch holds files of one hour. Ids follow from the keys, so a load that is announced again
+    gives the same batches.
+    """
+    key, hour = F.col("object_key"), key_hour("object_key")
+    place = F.struct(
+        F.struct(F.lit(bucket).alias("name")).alias("bucket"),
+        F.struct(key.alias("key")).alias("object"),
+    )
+    body = F.to_json(F.struct(F.array(F.struct(place.alias("s3"))).alias("Records")))
+    message = F.struct(F.sha1(key).alias("message_id"), body.alias("body"))
+    position = F.row_number().over(Window.partitionBy("hour").orderBy(key)) - 1
+    return (
+        landed.select(key, hour.alias("hour"))
+        .withColumn("batch", F.floor(position / batch_size))
+        .groupBy("hour", "batch")
+        .agg(F.min(key).alias("first"), F.sort_array(F.collect_list(message)).alias("records"))
+        .select(F.xxhash64("first").alias("batch_id"), F.now().alias("received_at"), "records")
+    )
+
+
 def read_messages(batches: DataFrame) -> DataFrame:
     """One row for each entry of each message, and one for a message that has none.
 

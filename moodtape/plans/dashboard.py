@@ -19,6 +19,19 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, store, output, coins=coins)["figures"]
 
 
+def filtered_dashboard_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 12, 15, 6),
+    end: datetime = datetime(2025, 12, 22, 6),
+) -> DataFrame:
+    """Refresh the dashboard for a time range: the whole store's menu, with the range's figures."""
+    coins = Inputs(spark, data_dir).table("coins")
+    store, output = table_path(data_dir, "snapshots"), new_folder(spark, "dashboard")
+    panels = refresh_dashboard(spark, store, output, start, end, coins)
+    return dashboard.menu_with_figures(panels["menu"], panels["figures"])
+
+
 def normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot store as typed rows with clean coin keys and display names."""
     return Inputs(spark, data_dir).history()

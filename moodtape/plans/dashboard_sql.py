@@ -4,20 +4,26 @@ from moodtape.plans.inputs_sql import HISTORY, MEAN_SCORE, NEWEST_FIRST, SNAPSHO
 
 _MEASURES = "price_usd, price_sample_count, sentiment_label, sentiment_score"
 _LABEL_TEXT = "upper(sentiment_label[1]) || lower(sentiment_label[2:])"
+_IN_CHOSEN_WEEK = "ts BETWEEN '2025-12-15 06:00:00' AND '2025-12-22 06:00:00'"
 
 NORMALIZED_SNAPSHOTS = f"SELECT * FROM {HISTORY}"
 
-HEADLINE_FIGURES = f"""
-    SELECT *, coalesce(format('{{:,.2f}}', latest_price), 'Unavailable') AS price_text,
-        coalesce(format('{{:.2f}}', correlation), 'Insufficient data') AS correlation_text
-    FROM (
+
+def _figures(history: str) -> str:
+    return f"""(
         SELECT coin_key, coin_display, count(*) AS snapshot_count, max(ts) AS latest_ts,
             last(price_usd ORDER BY {SNAPSHOT_ORDER}) AS latest_price,
             last(price_sample_count ORDER BY {SNAPSHOT_ORDER}) AS latest_sample_count,
             {MEAN_SCORE} AS avg_sentiment, {pearson("price_usd", "sentiment_score")} AS correlation
-        FROM {HISTORY}
+        FROM {history}
         GROUP BY coin_key, coin_display
-    )
+    )"""
+
+
+HEADLINE_FIGURES = f"""
+    SELECT *, coalesce(format('{{:,.2f}}', latest_price), 'Unavailable') AS price_text,
+        coalesce(format('{{:.2f}}', correlation), 'Insufficient data') AS correlation_text
+    FROM {_figures(HISTORY)}
 """
 
 UPSERTED_STORE = f"""
@@ -36,7 +42,7 @@ SELECTED_RANGE = f"""
     SELECT row_number() OVER (ORDER BY {SNAPSHOT_ORDER}) AS position, coin, current_ts, ts,
         {_MEASURES}
     FROM {HISTORY}
-    WHERE coin_key = 'bitcoin' AND ts BETWEEN '2025-12-15 06:00:00' AND '2025-12-22 06:00:00'
+    WHERE coin_key = 'bitcoin' AND {_IN_CHOSEN_WEEK}
 """
 
 COIN_MENU = f"""
@@ -49,6 +55,13 @@ COIN_MENU = f"""
     LEFT JOIN coins ON coin = coin_key
 """
 
+MENU_WITH_FIGURES_OF_RANGE = f"""
+    SELECT menu.*, coalesce(snapshot_count, 0) AS snapshot_count, latest_ts, latest_price,
+        latest_sample_count, avg_sentiment, correlation
+    FROM ({COIN_MENU}) menu
+    LEFT JOIN {_figures(f"{HISTORY} WHERE {_IN_CHOSEN_WEEK}")} USING (coin_key)
+"""
+
 LABEL_DISTRIBUTION = f"""
     SELECT coin_key, sentiment_label, {_LABEL_TEXT} AS label_display, count(*) AS snapshot_count
     FROM {HISTORY}

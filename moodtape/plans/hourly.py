@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.defaults import POLLED_POST_SOURCE, PRICE_FEED
 from moodtape.functions.hours import distinct_hours
 from moodtape.functions.numbers import as_number
 from moodtape.functions.text import full_text
 from moodtape.jobs import late_hours, triggers
-from moodtape.jobs.end_to_end import run_polls
+from moodtape.jobs.end_to_end import cut_into_loads, land_notify_refresh, run_polls
 from moodtape.jobs.hourly import fact_table, publish, run_hours, run_objects, snapshot_store
 from moodtape.jobs.ingest import land_archive
 from moodtape.operators import hourly
 from moodtape.operators.scoring import lexicon_scorer
 from moodtape.plans.inputs import Inputs
-from moodtape.sources.landing import new_load
+from moodtape.sources.landing import landing_folder, new_load
 from moodtape.workspace import new_folder, run_together
 
 
@@ -140,3 +141,20 @@ def poll_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
         **data.rules(),
     )
     return figures.drop("latest_sample_count")
+
+
+def land_notify_refresh_job(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Land, announce and recompute load after load, and return the facts with their folders."""
+    data = Inputs(spark, data_dir)
+    landing, output = new_folder(spark, "landing"), new_folder(spark, "hourly")
+    rules, polls = data.rules(), (data.table("submissions"), data.spread("quote_payloads"))
+    for load in cut_into_loads(*polls, loads):
+        land_notify_refresh(*load, landing, output, new_load(), **rules)
+    price_source = F.concat(F.lit(f"{PRICE_FEED}/"), "coin")
+    return fact_table(spark, output).read().select(
+        "coin",
+        "ingest_hour",
+        landing_folder(F.lit(POLLED_POST_SOURCE), "ingest_hour").alias("input_path"),
+        landing_folder(price_source, "ingest_hour").alias("price_path"),
+        *schemas.MEASURES.names,
+    )

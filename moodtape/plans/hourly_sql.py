@@ -42,7 +42,7 @@ def _prices(ticks: str) -> str:
     """
 
 
-def _facts(posts: str, ticks: str) -> str:
+def facts_of(posts: str, ticks: str) -> str:
     return f"""
         SELECT coin, ingest_hour, ts_hour, price_usd, price_sample_count, sentiment_label,
             sentiment_score
@@ -81,7 +81,7 @@ WHOLE_POST_SENTIMENT = f"""
 
 HOURLY_PRICES = _prices(TICKS)
 
-FACTS = _facts(OBSERVATIONS, TICKS)
+FACTS = facts_of(OBSERVATIONS, TICKS)
 
 PARTITIONED_FACTS = f"""
     SELECT *, strftime(ingest_hour, '%Y') AS year, strftime(ingest_hour, '%m') AS month,
@@ -93,7 +93,7 @@ FACTS_OF_NOTIFIED_HOURS = f"""
     SELECT * FROM ({FACTS}) WHERE ingest_hour IN (SELECT ingest_hour FROM ({RECOMPUTE_REQUESTS}))
 """
 
-FACTS_OF_RAW_FILES = _facts(
+FACTS_OF_RAW_FILES = facts_of(
     f"(FROM ({POST_FILE_RECORDS}) WHERE starts_with(object_key, 'raw/reddit/cryptocurrency/'))",
     f"(FROM ({PRICE_FILE_RECORDS}) WHERE starts_with(object_key, 'raw/coingecko/'))",
 )
@@ -152,7 +152,7 @@ PUBLISHED_STORE = f"""
 
 _CUT_OFF = "TIMESTAMP '2026-01-01 00:30:00'"
 
-_FACTS_AT_CUT_OFF = _facts(
+_FACTS_AT_CUT_OFF = facts_of(
     f"(FROM {OBSERVATIONS} WHERE arrived_at < {_CUT_OFF})",
     f"(FROM {TICKS} WHERE arrived_at < {_CUT_OFF})",
 )
@@ -165,7 +165,7 @@ RESTATED_FACTS = f"""
     LEFT JOIN ({_FACTS_AT_CUT_OFF}) old USING (coin, ingest_hour, ts_hour)
 """
 
-_FACTS_OF_POLLS = _facts(
+_FACTS_OF_POLLS = facts_of(
     f"(SELECT *, date_trunc('hour', polled_at) AS ingest_hour FROM ({POST_RECORDS}))",
     f"(SELECT *, date_trunc('hour', polled_at) AS ingest_hour FROM ({TICK_RECORDS}))",
 )
@@ -178,3 +178,11 @@ FIGURES_OF_POLLS = f"""
     FROM ({_FACTS_OF_POLLS})
     GROUP BY coin
 """
+
+FACTS_OF_POLLS_WITH_FOLDERS = f"""
+    SELECT coin, ingest_hour,
+        strftime(ingest_hour, 'raw/reddit/cryptocurrency/%Y/%m/%d/%H') AS input_path,
+        'raw/coingecko/' || coin || strftime(ingest_hour, '/%Y/%m/%d/%H') AS price_path,
+        price_usd, price_sample_count, sentiment_label, sentiment_score
+    FROM ({_FACTS_OF_POLLS})
+"""

@@ -4,13 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.functions.hours import distinct_hours
 from moodtape.jobs.compaction import compact_objects
+from moodtape.jobs.history import rebuild_history
+from moodtape.jobs.hourly import fact_table
 from moodtape.jobs.post_table import current_posts, merge_arrivals
+from moodtape.jobs.purge import corrections, purge_removed_posts
 from moodtape.jobs.retention import RetainedFeed
 from moodtape.jobs.summaries import write_feed_quality, write_hourly_history
 from moodtape.operators import quality
+from moodtape.operators.hourly import hourly_facts
 from moodtape.plans.inputs import Inputs
-from moodtape.workspace import new_folder, run_together
+from moodtape.sources.working_copy import WorkingCopy
+from moodtape.workspace import materialize, new_folder, run_together
 
 
 def merge_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +45,28 @@ def expire_raw_data(
     return of_posts.unionByName(of_ticks)
 
 
+def purge_removed_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase removed posts from a working copy of the feed, and show how each fact was corrected."""
+    data, root = Inputs(spark, data_dir), new_folder(spark, "purge")
+    rules, ticks, facts = data.rules(), data.table("ticks"), fact_table(spark, root)
+
+    def store_facts() -> None:
+        rows = materialize(hourly_facts(data.spread("posts"), ticks, **rules))
+        facts.replace_hours(rows, distinct_hours(rows))
+
+    feed = data.table("posts")
+    posts, _ = run_together(spark, lambda: WorkingCopy("posts", feed, root), store_facts)
+    purge = purge_removed_posts(posts, ticks, facts, **rules)
+    return corrections(posts.read(), facts.read(), purge, rules["tagger"])
+
+
+def rebuild_snapshot_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each triggered run would have published from the rows that had arrived by then."""
+    data = Inputs(spark, data_dir)
+    tables = data.spread("notifications"), data.spread("posts"), data.table("ticks")
+    return rebuild_history(*tables, new_folder(spark, "history"), **data.rules())
+
+
 def compact_snapshots_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot history stored as one row per coin and hour, so reruns no longer weigh more."""
     snapshots = Inputs(spark, data_dir).as_stored("snapshots")

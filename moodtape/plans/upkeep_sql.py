@@ -1,6 +1,19 @@
 """DuckDB SQL that states what the queries of ``upkeep`` return."""
 
-from moodtape.plans.inputs_sql import HOURLY_HISTORY, LATEST_POSTS, OBSERVATIONS, TICKS, blank
+from moodtape.plans.hourly_sql import FACTS, facts_of
+from moodtape.plans.ingest_sql import RECOMPUTE_REQUESTS
+from moodtape.plans.inputs_sql import (
+    HOURLY_HISTORY,
+    LATEST_POSTS,
+    MEAN_SCORE,
+    OBSERVATIONS,
+    TICKS,
+    blank,
+    clock,
+    mood,
+    scored,
+    tagged,
+)
 
 CURRENT_POSTS = f"""
     SELECT id, title, text, subreddit, upvotes, num_comments, first_seen, last_seen,
@@ -27,6 +40,46 @@ EXPIRY_REPORT = f"""
     GROUP BY feed, ingest_hour
 """
 
+_IS_ERASED = f"(id IN (SELECT id FROM {LATEST_POSTS} WHERE text = '[removed]')) IS TRUE"
+
+FACTS_CORRECTED_FOR_REMOVALS = f"""
+    SELECT coin, ingest_hour, ts_hour, erased_count, kept_count,
+        old.sentiment_score AS old_sentiment_score, new.sentiment_score, new.sentiment_label
+    FROM ({FACTS}) old
+    JOIN (
+        SELECT coin, ingest_hour, count(*) FILTER ({_IS_ERASED}) AS erased_count,
+            count(*) FILTER (NOT {_IS_ERASED}) AS kept_count
+        FROM {tagged(OBSERVATIONS)}
+        GROUP BY coin, ingest_hour
+    ) USING (coin, ingest_hour)
+    LEFT JOIN ({facts_of(f"(FROM {OBSERVATIONS} WHERE NOT {_IS_ERASED})", TICKS)}) new
+        USING (coin, ingest_hour, ts_hour)
+"""
+
+HISTORY_OF_RUNS = f"""
+    WITH runs AS (
+        SELECT DISTINCT ingest_hour,
+            time_bucket(INTERVAL 5 MINUTES, {clock("received_at")}) + INTERVAL 5 MINUTES AS run_ts
+        FROM ({RECOMPUTE_REQUESTS}) JOIN notifications USING (batch_id)
+    ), sentiment AS (
+        SELECT coin, ingest_hour, run_ts, count(*) AS observation_count,
+            {MEAN_SCORE} AS sentiment_score, {mood(MEAN_SCORE)} AS sentiment_label
+        FROM {scored(tagged(OBSERVATIONS))} JOIN runs USING (ingest_hour)
+        WHERE arrived_at < run_ts
+        GROUP BY coin, ingest_hour, run_ts
+    ), prices AS (
+        SELECT coin, ingest_hour, run_ts, date_trunc('hour', ts) AS ts_hour,
+            avg(price_usd) FILTER (isfinite(price_usd)) AS price_usd, count(*) AS price_sample_count
+        FROM {TICKS} JOIN runs USING (ingest_hour)
+        WHERE arrived_at < run_ts AND ts IS NOT NULL
+        GROUP BY ALL
+    )
+    SELECT coin, ingest_hour, run_ts, observation_count, price_usd, price_sample_count,
+        sentiment_label, sentiment_score
+    FROM sentiment JOIN prices USING (coin, ingest_hour, run_ts)
+    QUALIFY row_number() OVER (PARTITION BY coin, ingest_hour, run_ts ORDER BY ts_hour DESC) = 1
+"""
+
 HOURLY_SNAPSHOTS = f"SELECT * FROM {HOURLY_HISTORY}"
 
 FEED_QUALITY = f"""

@@ -37,6 +37,7 @@ STATED = {
     hourly.publish_snapshots_job: hourly_sql.PUBLISHED_STORE,
     hourly.rerun_late_hours: hourly_sql.RESTATED_FACTS,
     hourly.poll_to_dashboard_job: hourly_sql.FIGURES_OF_POLLS,
+    hourly.land_notify_refresh_job: hourly_sql.FACTS_OF_POLLS_WITH_FOLDERS,
     ingest.normalize_posts: ingest_sql.POST_RECORDS,
     ingest.explode_quotes: ingest_sql.TICK_RECORDS,
     ingest.ingest_landing_job: ingest_sql.LANDED_RECORDS,
@@ -74,6 +75,7 @@ STATED = {
     upvotes.upvote_summary: upvotes_sql.UPVOTE_SUMMARY,
     upvotes.upvote_stats_by_subreddit: upvotes_sql.SUBREDDIT_FIGURES,
     dashboard.dashboard_refresh_job: dashboard_sql.HEADLINE_FIGURES,
+    dashboard.filtered_dashboard_job: dashboard_sql.MENU_WITH_FIGURES_OF_RANGE,
     dashboard.normalize_snapshots: dashboard_sql.NORMALIZED_SNAPSHOTS,
     dashboard.upsert_snapshots: dashboard_sql.UPSERTED_STORE,
     dashboard.select_coin_range: dashboard_sql.SELECTED_RANGE,
@@ -103,6 +105,8 @@ STATED = {
     timeseries.sentiment_beyond_momentum: timeseries_sql.PARTIAL_CORRELATION,
     upkeep.merge_latest_posts: upkeep_sql.CURRENT_POSTS,
     upkeep.expire_raw_data: upkeep_sql.EXPIRY_REPORT,
+    upkeep.purge_removed_posts_job: upkeep_sql.FACTS_CORRECTED_FOR_REMOVALS,
+    upkeep.rebuild_snapshot_history_job: upkeep_sql.HISTORY_OF_RUNS,
     upkeep.compact_snapshots_hourly: upkeep_sql.HOURLY_SNAPSHOTS,
     upkeep.feed_quality_report: upkeep_sql.FEED_QUALITY,
     upkeep.arrival_delays: upkeep_sql.ARRIVAL_DELAYS,

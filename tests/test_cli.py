@@ -47,6 +47,11 @@ def test_batch_stream_and_single_run_agree_from_polls_to_dashboard(spark, run, t
     assert spark.read.parquet(f"{tmp_path}/panels/recent").count() == len(facts) > 0
 
 
+def test_lost_history_is_rebuilt(run, assert_exported):
+    run(f"rebuild-history @notifications @posts @ticks ~/out {RULES}")
+    assert_exported("history", upkeep_sql.HISTORY_OF_RUNS)
+
+
 def test_a_trained_model_scores_the_feed(spark, run, tmp_path):
     run("train @labeled_posts ~/trained 2025-12-01")
     run("catch-up @posts @ticks ~/out --model ~/trained/model --whole-text")

@@ -29,7 +29,8 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> dict[tuple
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_a_query_returns_what_its_sql_states(comparisons, query, tables):
-    if query is dashboard.dashboard_refresh_job and tables == "empty":
+    refreshes = dashboard.dashboard_refresh_job, dashboard.filtered_dashboard_job
+    if query in refreshes and tables == "empty":
         with pytest.raises(ValueError, match="is empty"):
             comparisons[query, tables].result()
     else:

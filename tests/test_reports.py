@@ -55,10 +55,23 @@ def test_a_refresh_writes_every_panel_and_replaces_the_last(spark, store, tmp_pa
 
     refresh_dashboard(spark, source, output, at("18:00"), at("19:00"))
     sizes = {name: spark.read.parquet(f"{output}/{name}").count() for name in panels}
-    assert list(sizes.values()) == [1, 1, 1, 4, 2, 4, 2]
+    assert list(sizes.values()) == [1, 2, 1, 4, 2, 4, 2]
     assert rows_of(spark.read.parquet(f"{output}/time_range")) == [(at("18:00"), at("22:00"))]
 
 
+@pytest.mark.parametrize(("start", "end", "count"), [("19:00", "18:00", 2), ("01:00", "02:00", 0)])
+def test_a_narrowed_dashboard_still_offers_every_coin(spark, store, tmp_path, start, end, count):
+    store.write.parquet(f"{tmp_path}/store")
+    panels = refresh_dashboard(spark, f"{tmp_path}/store", f"{tmp_path}/out", at(start), at(end))
+    shown = dashboard.menu_with_figures(panels["menu"], panels["figures"])
+    bounds = at("18:00"), at("22:00")
+    assert rows_of(shown, "menu_position", "range_start", "range_end", "snapshot_count") == [
+        (1, *bounds, count),
+        (2, *bounds, 0),
+    ]
+    assert rows_of(shown.where("coin_key = 'a_coin'"), "latest_ts", "correlation") == [(None, None)]
+
+
 def test_a_refresh_refuses_an_unusable_store(spark, store, tmp_path):
     with pytest.raises(ValueError, match="blank"):
         refresh_dashboard(spark, " ", str(tmp_path))
