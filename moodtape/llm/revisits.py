@@ -34,12 +34,16 @@ TRACKING_PARAMETERS = "utm_[a-z_]+|fbclid|gclid"
 
 _ORIGIN = r"^\s*<?([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#>\s]+)"
 
+# The escape of a letter, a digit or one of "-._~".
+_NEEDLESS_ESCAPE = r"(?i)^%([46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)"
+
 
 def canonical_url(url: ColumnLike) -> Column:
     """One spelling for all ways to write an address, or null if it has no scheme and host.
 
     Scheme and host go to lower case. Angle brackets, user names, default ports, fragments and
     tracking parameters are dropped, the other parameters are sorted, and an empty path becomes "/".
+    Percent escapes and the segments "." and ".." are normalised as in RFC 3986.
     """
 
     def part(pattern: str) -> Column:
@@ -51,14 +55,40 @@ def canonical_url(url: ColumnLike) -> Column:
         "$1$2$3$4",
     )
     parameters = F.filter(
-        F.split(part(r"^[^?#]*\?([^#>]*)"), "&"),
+        F.split(using(part(r"^[^?#]*\?([^#>]*)"), _with_plain_escapes), "&"),
         lambda one: ~one.rlike(f"(?i)^(?:$|(?:{TRACKING_PARAMETERS})(?:=|$))"),
     )
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
-    address = F.concat(origin, F.lit("/"), part(r"^[^/?#]*//[^/?#]*/([^?#>]*)"), query)
+    path = using(part(r"^[^/?#]*//[^/?#]*/([^?#>]*)"), _with_plain_escapes)
+    address = F.concat(origin, F.lit("/"), using(path, _without_dot_segments), query)
     return F.when(F.regexp_like(url, F.lit(_ORIGIN)), address)
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Characters that need no escape as themselves, and the other escapes in upper case."""
+
+    def spelled(piece: Column) -> Column:
+        plain = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.url_decode(piece))
+        return plain.when(piece.startswith("%"), F.upper(piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit("%[0-9a-fA-F]{2}|%|[^%]+"), 0)
+    respelled = F.array_join(F.transform(pieces, spelled), "")
+    return F.when(text.contains("%"), respelled).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """A path below the root as it is reached, where ".." at the root stays there."""
+
+    def walk(reached: Column, segment: Column) -> Column:
+        above = F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0)))
+        moved = F.when(segment == ".", reached).when(segment == "..", above)
+        return moved.otherwise(F.array_append(reached, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(^|/)\.\.?\z", "$0/"), "/")
+    walked = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+    return F.when(path.rlike(r"(^|/)\.\.?(/|\z)"), walked).otherwise(path)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified revisit among the rows of ``warc.parse_warc``.
 

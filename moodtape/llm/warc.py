@@ -1,11 +1,8 @@
 """Reading web archives in the WARC format (ISO 28500), plain or gzipped."""
 
-import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +36,14 @@ _RECORD = pa.schema(
     }
 )
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_PADDING = re.compile(rb"\0*")
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*")
+_NEXT_RECORD = re.compile(rb"WARC/\d+\.\d+\r?\n")
+_END_OF_RECORD = re.compile(rb"(\r?\n){2}|\s*(?=WARC/|\Z)")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*")
 _END_OF_HEAD = re.compile(rb"\n\r?\n|\Z")
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE, _ZIPPED_BYTES_AT_ONCE, _LOOKAHEAD = 2**22, 2**13, 16
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -62,9 +62,11 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     ``FIELDS``. If its block is an HTTP response, it has its ``status`` and ``headers``, and
     ``payload`` is the body as it was sent; otherwise ``payload`` is the whole block.
 
-    Damage becomes a row with a ``problem``, and reading goes on at the next record. An unreadable
-    date is null. Null or empty content has no records, a repeated archive is read again, records of
-    any length are read whole, and other columns are ignored.
+    Damage becomes a row with a ``problem``, and reading goes on at the next record: also one that
+    a wrong length reaches into, and one in a gzip member after a damaged member. Offsets do not
+    count the bytes that were lost. An unreadable date is null. Null or empty content has no
+    records, a repeated archive is read again, records of any length are read whole, and other
+    columns are ignored.
     """
     stored = archives.select(F.col("path").cast("string"), F.col("content").cast("binary"))
     records = map_batches(stored, _parse_batches, from_arrow_schema(_RECORD))
@@ -88,40 +90,106 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD)))
 
 
+def _unzipped(content: bytes) -> Iterator[bytes | None]:
+    """A gzip file's bytes in pieces, with None for each gap that a damaged member leaves.
+
+    A member's last few megabytes, which mostly is all of it, wait for its checksum.
+    """
+    start = 0
+    while 0 <= start < len(content):
+        member, held, end = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), start
+        try:
+            while not member.eof and (zipped := content[end : end + _ZIPPED_BYTES_AT_ONCE]):
+                if len(held) >= _BYTES_AT_ONCE:
+                    yield held
+                    held = bytearray()
+                held += member.decompress(zipped)
+                end += len(zipped)
+        except zlib.error:
+            held.clear()
+        yield held
+        if member.eof:
+            start = _PADDING.match(content, end - len(member.unused_data)).end()
+        else:
+            yield None
+            start = content.find(_GZIP_MAGIC, start + 1)
+
+
+class _Unread:
+    """What is left of an archive, unzipped only as far as it is looked at, and not past a gap."""
+
+    def __init__(self, content: bytes):
+        self._pieces = _unzipped(content) if content.startswith(_GZIP_MAGIC) else iter([content])
+        self._ends_in_gap = False
+        self.data, self.offset = bytearray(), 0
+
+    def fill(self, size: int) -> bool:
+        """Make ``data`` at least so long, and tell whether there was enough."""
+        while len(self.data) < size and not self._ends_in_gap:
+            try:
+                piece = next(self._pieces)
+            except StopIteration:
+                break
+            self._ends_in_gap = piece is None
+            self.data += piece or b""
+        return len(self.data) >= size
+
+    def take(self, size: int) -> bytes:
+        taken = bytes(self.data[:size])
+        del self.data[:size]
+        self.offset += len(taken)
+        return taken
+
+    def line(self) -> bytes:
+        searched = 0
+        while (end := self.data.find(b"\n", searched)) < 0:
+            searched = len(self.data)
+            if searched >= _BYTES_AT_ONCE or not self.fill(searched + 1):
+                return self.take(searched)
+        return self.take(end + 1)
+
+    def pass_gap(self) -> bool:
+        """Step over a gap if one comes next, and tell whether it did."""
+        is_next = not self.fill(1) and self._ends_in_gap
+        self._ends_in_gap &= not is_next
+        return is_next
+
+
 def _records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes, str | None]]:
     """The offset, header fields, block and problem of each record."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    offset, is_lost = 0, False
-    try:
-        while line := stream.readline(_BYTES_AT_ONCE):
-            if _VERSION_LINE.fullmatch(line):
-                fields, block, problem = _record(stream)
-                is_lost = problem is not None
-                yield offset, fields, block, problem
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield offset, {}, b"", "not_a_record"
-            offset = stream.tell()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield offset, {}, b"", "damaged_gzip"
-
-
-def _record(stream: BinaryIO) -> tuple[dict[str, str], bytes, str | None]:
+    unread, is_lost = _Unread(content), False
+    while True:
+        offset, line = unread.offset, unread.line()
+        if line.isspace():
+            continue
+        is_record = _VERSION_LINE.fullmatch(line)
+        fields, block, problem = _record(unread) if is_record else ({}, b"", "not_a_record")
+        if problem and unread.pass_gap():
+            problem = "damaged_gzip"
+        elif not line:
+            return
+        if is_record or not is_lost:
+            yield offset, fields, block, problem
+        is_lost = problem is not None
+
+
+def _record(unread: _Unread) -> tuple[dict[str, str], bytes, str | None]:
+    """A length is believed only if a record ends there. Otherwise the next one ends the block."""
     head = []
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+    while (line := unread.line()) not in (b"\r\n", b"\n", b""):
         head.append(line)
     fields = {name.lower(): value for name, value in _fields(b"".join(head), "utf-8")}
-    length = fields.get("content-length", "")
-    if not (length.isascii() and length.isdigit() and len(length) < 19):
+    stated = fields.get("content-length", "")
+    if not (stated.isascii() and stated.isdigit() and len(stated) < 19):
         return fields, b"", "no_length"
-    # A damaged length must not be trusted with one large allocation.
-    parts, missing = [], int(length)
-    while missing and (part := stream.read(min(missing, _BYTES_AT_ONCE))):
-        parts.append(part)
-        missing -= len(part)
-    return fields, b"".join(parts), "cut_off" if missing else None
+    length = int(stated)
+    unread.fill(length + _LOOKAHEAD)
+    is_long_enough = len(unread.data) >= length
+    if is_long_enough and _END_OF_RECORD.match(unread.data, length):
+        return fields, unread.take(length), None
+    if following := _NEXT_RECORD.search(unread.data):
+        return fields, unread.take(following.start()), "wrong_length"
+    return fields, unread.take(length), "wrong_length" if is_long_enough else "cut_off"
 
 
 def _http(block: bytes) -> tuple[int | None, list | None, bytes]:

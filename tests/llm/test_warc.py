@@ -81,6 +81,37 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     assert bag(found, "problem") == bag((problem,) for problem in problems)
 
 
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark):
+    first, middle, last = (gzip.compress(response(name, 1), 0) for name in ("a", "middle", "z"))
+    damaged = [
+        middle.replace(b"\r\nmiddle", b"\r\nmuddle"),
+        middle[:40],
+        middle[:-3],
+        b"\xff" + middle[1:],
+    ]
+    found = parsed(spark, *(first + member + last + bytes(9) for member in damaged))
+    assert bag(found.where("problem IS NULL"), "payload") == bag([(b"a",), (b"z",)] * 4)
+    assert bag(found.dropna(subset="problem"), "problem") == bag([("damaged_gzip",)] * 4)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_wrong_length_swallows_no_later_record(spark, pack):
+    wrong = [
+        record("resource", "w", 1, b"0123456789").replace(b"Length: 10", b"Length: %d" % length)
+        for length in (3, 17, 60, 10**15)
+    ]
+    found = parsed(spark, *(pack(one + response("a", 2) + response("z", 3)) for one in wrong))
+    expected = [("w", "wrong_length"), ("a", None), ("z", None)]
+    assert bag(found, "record_id", "problem") == bag(expected * 4)
+
+
+def test_a_file_zipped_as_a_whole_gives_the_records_before_its_cut(spark):
+    whole = gzip.compress(response("a", 1) + response("b", 2) + response("c", 3), 0)
+    found = parsed(spark, whole[:-20])
+    expected = [("a", None), ("b", None), ("c", "damaged_gzip")]
+    assert bag(found, "record_id", "problem") == bag(expected)
+
+
 def test_canonical_urls(spark):
     expected = {
         "HTTP://User@Example.COM:80": "http://example.com/",
@@ -88,6 +119,9 @@ def test_canonical_urls(spark):
         "https://example.com:80?fbclid=1": "https://example.com:80/",
         "http://example.com:8080/a#b?c": "http://example.com:8080/a",
         "FTP://Example.com/a?gclidx=1": "ftp://example.com/a?gclidx=1",
+        "http://example.com/%7e%41/%c3%a9%2f%?%62=%3d": "http://example.com/~A/%C3%A9%2F%?b=%3D",
+        "http://example.com/a/./b/../c//d/..": "http://example.com/a/c//",
+        "http://example.com/../%2e%2E/.a/...?b=../c": "http://example.com/.a/...?b=../c",
         "no address": None,
         "": None,
         None: None,
