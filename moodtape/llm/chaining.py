@@ -13,6 +13,8 @@ from typing import NamedTuple
 # An alignment stops growing once it has fallen this many edits behind its best score.
 _GIVE_UP_EDITS = 3
 
+_ROUNDING = 1e-9
+
 
 class Match(NamedTuple):
     """``length`` words from ``own`` in one text that go with those from ``other`` in the other."""
@@ -163,46 +165,57 @@ def _bridge(own: list, other: list, start: tuple[int, int], stop: tuple[int, int
 
 
 def _extension(own: list, other: list, i: int, j: int, min_identity: float) -> list[Match]:
-    """The runs of equal words from two places on, for as long as they pay for their edits."""
-    best, best_trail = 0.0, None
+    """The runs of equal words from two places on, until they fall too far behind their edits.
+
+    Runs that do not pay for their own edits are kept too, since the rest of a passage may. But
+    none of them is a lone word at the end, which would mostly agree by chance.
+    """
+    best, reached = 0.0, None
     for edits, wave in enumerate(_waves(own, other, (i, j), (len(own), len(other)))):
         a, b, trail = max(wave, key=lambda front: front[0] + front[1])
         score = (1 - min_identity) * (a - i + b - j) / 2 - edits
-        if score >= best:
-            best, best_trail = score, trail
-        elif score < best - _GIVE_UP_EDITS:
+        if score < best - _GIVE_UP_EDITS:
             break
-    return _unwound(best_trail)
+        if score >= best or (trail and trail[0].length > 1):
+            best, reached = max(best, score), trail
+    return _unwound(reached)
 
 
 def _best_stretches(equal: list[Match], min_words: int, min_identity: float) -> list[Passage]:
-    """The best-scoring stretch of an alignment, and so on for what lies on either side of it.
-
-    Words and edits are weighed so that a stretch breaks even at exactly ``min_identity``.
-    """
+    """The best stretch of an alignment, and so on for what lies on either side of it."""
     passages, pending = [], [equal]
     while pending:
         part = pending.pop()
-        if not part or part[-1].own + part[-1].length - part[0].own < min_words:
-            continue
-        best, score, begin = (-1.0, 0, 0, 0), 0.0, 0
-        for at, match in enumerate(part):
-            score -= min_identity * _gap(part[at - 1], match) if at else 0
-            if score < 0:
-                score, begin = 0.0, at
-            score += (1 - min_identity) * match.length
-            best = max(best, (score, at - begin, begin, at + 1))
-        _, _, begin, end = best
-        pending += [part[:begin], part[end:]]
-        first, last = part[begin], part[end - 1]
-        if last.own + last.length - first.own >= min_words:
-            same = sum(match.length for match in part[begin:end])
-            edits = sum(_gap(*pair) for pair in pairwise(part[begin:end]))
+        if chosen := best_stretch(part, min_words, min_identity):
+            pending += [part[: chosen.start], part[chosen.stop :]]
+            first, last = part[chosen.start], part[chosen.stop - 1]
+            same = sum(match.length for match in part[chosen])
+            edits = sum(_gap(*pair) for pair in pairwise(part[chosen]))
             places = first.own, last.own + last.length, first.other, last.other + last.length
             passages.append(Passage(*places, same / (same + edits)))
     return passages
 
 
+def best_stretch(equal: list[Match], min_words: int, min_identity: float) -> slice | None:
+    """The best-scoring runs of equal words among those that span ``min_words`` and break even.
+
+    Words and edits are weighed so that a stretch breaks even at exactly ``min_identity``. Its score
+    is a difference of two running scores, so each end takes the lowest start far enough back.
+    """
+    best, lowest = (-_ROUNDING, 0, 0), (math.inf, 0)
+    score, scores_before, far_enough = 0.0, [], 0
+    for at, match in enumerate(equal):
+        score -= min_identity * _gap(equal[at - 1], match) if at else 0
+        scores_before.append(score)
+        score += (1 - min_identity) * match.length
+        while far_enough <= at and equal[far_enough].own + min_words <= match.own + match.length:
+            lowest = min(lowest, (scores_before[far_enough], far_enough))
+            far_enough += 1
+        best = max(best, (score - lowest[0], at + 1 - lowest[1], lowest[1]))
+    _, count, start = best
+    return slice(start, start + count) if count else None
+
+
 def _verbatim(
     own: list, other: list, start: int, end: int, shift: int, min_words: int
 ) -> list[Passage]:

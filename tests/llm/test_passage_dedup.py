@@ -1,10 +1,10 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from moodtape.llm import queries
-from moodtape.llm.chaining import Match, collinear_chains
+from moodtape.llm.chaining import Match, best_stretch, collinear_chains
 from moodtape.llm.passage_dedup import PassageRules, remove_repeated_passages
 from tests.llm.corpora import (
     ascii_lower,
@@ -76,6 +76,43 @@ def test_the_first_chain_is_as_good_as_the_quadratic_programme(seed):
     assert sorted(match for chain in chains for match in chain) == matches
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_best_stretch_is_the_best_of_all_that_are_long_and_close_enough(seed):
+    dice, equal, place = random.Random(seed), [], 0
+    for _ in range(14):
+        equal.append(Match(place, place, dice.randint(1, 12)))
+        place += equal[-1].length + dice.randint(1, 3)
+
+    def span(part: list[Match]) -> int:
+        return part[-1].own + part[-1].length - part[0].own
+
+    def merit(part: list[Match]) -> int:
+        return 5 * sum(match.length for match in part) - 4 * span(part)
+
+    parts = (equal[start:end] for start, end in combinations(range(len(equal) + 1), 2))
+    good = [part for part in parts if span(part) >= 50 and merit(part) >= 0]
+    chosen = best_stretch(equal, 50, 0.8)
+    assert bool(chosen) == bool(good)
+    if chosen:
+        assert equal[chosen] in good and merit(equal[chosen]) == max(map(merit, good))
+
+
+def test_edits_near_its_ends_hide_no_passage_and_a_lone_word_makes_none(spark):
+    source = prose(1, 56).split()
+
+    def changed(*places: int) -> str:
+        return " ".join(f"x{places[0]}" if at in places else one for at, one in enumerate(source))
+
+    rows = [
+        (1, " ".join(source)),
+        (2, changed(3, 4, 7, 48, 51, 52)),
+        (3, changed(48, 49, 51, 52, 53, 54, 55)),
+    ]
+    found = by_id(spark, rows)
+    check_against_brute_force(list(found.values()), rows)
+    assert found[2].n_removed_words >= 50 and found[3].n_removed_words == 0
+
+
 def test_the_query_agrees_with_brute_force(spark, data_root):
     found = queries.repeated_passages(spark, f"{data_root}/sf0.001").collect()
     check_against_brute_force(found, sample(data_root, "documents", "doc_id", "text"))
