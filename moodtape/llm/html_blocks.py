@@ -1,7 +1,8 @@
 """Cutting a page into its leaf blocks, and describing each block by ancestor and text features.
 
-A leaf block is a run of text that no block-level tag interrupts. The reader takes any input, closes
-what a browser would close, and needs time in proportion to the page.
+A leaf block is a run of text that no block-level tag interrupts. Inline elements that are hidden or
+adverts count as block-level, and so do custom elements named like a part of the page. The reader
+takes any input, closes what a browser would close, and needs time in proportion to the page.
 """
 
 import html
@@ -13,16 +14,18 @@ from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
-# HTML's block-level elements, those whose content is not page text, and the end tags that a start
-# tag implies.
+# HTML's block-level elements, those whose content is not page text, those that have no content, and
+# the end tags that a start tag implies.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu
     nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
 OPAQUE_TAGS = frozenset(
-    "iframe noembed noframes noscript script style svg template textarea title".split()
+    """audio canvas datalist iframe noembed noframes noscript script style svg template textarea
+    title video""".split()
 )
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -151,6 +154,12 @@ def _read(page: str) -> tuple[str, list[_Element], list[_Leaf]]:
         pieces.clear()
         linked = 0
 
+    def begin(tag: str, attributes: str) -> None:
+        nonlocal top
+        top = _Element(tag, top, _parts_named(tag, attributes), top.depth + 1, len(leaves))
+        elements.append(top)
+        open_tags[tag] += 1
+
     def close() -> str:
         nonlocal top, link_holder
         closed, top = top, top.parent
@@ -174,11 +183,15 @@ def _read(page: str) -> tuple[str, list[_Element], list[_Leaf]]:
                 while open_tags[tag] and close() != tag:
                     pass
             elif tag != "hr":
-                while top.tag == "p" or top.tag in CLOSED_BY.get(tag, ()):
+                while open_tags["p"] or top.tag in CLOSED_BY.get(tag, ()):
                     close()
-                top = _Element(tag, top, _parts_named(tag, attributes), top.depth + 1, len(leaves))
-                elements.append(top)
-                open_tags[tag] += 1
+                begin(tag, attributes)
+        elif open_tags[tag] or (not is_end and _stands_apart(tag, attributes)):
+            end_leaf()
+            if not is_end:
+                begin(tag, attributes)
+            while is_end and close() != tag:
+                pass
         elif tag == "a":
             link_holder = top if not is_end and "href" in attributes.lower() else None
         elif tag == "br":
@@ -208,7 +221,7 @@ def _parts_named(tag: str, attributes: str) -> frozenset[str]:
     """The parts of a page that an element's tag and attributes call it."""
     if tag == "body":
         return frozenset()
-    names, parts = [tag], set()
+    names, parts = tag.split("-"), set()
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role"):
             names += map(str.lower, _NAME_WORD.findall(value))
@@ -217,6 +230,15 @@ def _parts_named(tag: str, attributes: str) -> frozenset[str]:
     return frozenset(parts.union(_PART_OF_NAME[name] for name in names if name in _PART_OF_NAME))
 
 
+@lru_cache(maxsize=4096)
+def _stands_apart(tag: str, attributes: str) -> bool:
+    """Whether an element that is not block-level gets blocks of its own, for the model to judge."""
+    if tag in VOID_TAGS or tag in OPAQUE_TAGS or attributes.endswith("/"):
+        return False
+    parts = _parts_named(tag, attributes)
+    return bool(parts if "-" in tag else parts & {"advert", "hidden"})
+
+
 def _headline(leaves: list[_Leaf], title: str) -> int | None:
     """The place of the block that says most of the page's title, or else of its first ``h1``."""
 

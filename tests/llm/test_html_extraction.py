@@ -147,3 +147,22 @@ def test_empty_tables(spark, model):
     assert extracted(spark, [], model).collect() == []
     with pytest.raises(ValueError, match="no labelled page"):
         train_extractor(spark.createDataFrame([], LABELLED))
+
+
+def test_hidden_inline_elements_adverts_and_custom_parts_are_blocks_of_their_own():
+    page = """<p>One <span hidden>un<span>seen</span> still</span> two <span class=comment>3</span>
+        <img class=ad>four<video>No player.</video></p><site-footer>Legal</site-footer>
+        <p>Five <ins class=adsbygoogle>Buy<p>Six"""
+    found = [
+        (block.text, *(name for name in block.features if name.startswith("within=")))
+        for block in leaf_blocks(page)
+    ]
+    assert found == [
+        ("One",),
+        *((text, "within=hidden") for text in ("un", "seen", "still")),
+        ("two 3 four",),
+        ("Legal", "within=footer"),
+        ("Five",),
+        ("Buy", "within=advert"),
+        ("Six",),
+    ]
