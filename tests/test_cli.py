@@ -40,7 +40,9 @@ def test_batch_stream_and_single_run_agree_from_polls_to_dashboard(spark, run, t
     run(f"hourly ~/zone ~/batch 2026-01-01T00 2026-01-02T23 {RULES}")
     run(f"follow ~/zone ~/stream --drain {RULES}")
     run(f"run @submissions @quote_payloads ~/other ~/single first {RULES}")
+    run(f"land-and-refresh @submissions @quote_payloads ~/third ~/notified first {RULES}")
     facts = rows_of(stored_facts(spark, tmp_path / "batch"))
+    assert_rows(stored_facts(spark, tmp_path / "notified"), facts)
     assert_rows(stored_facts(spark, tmp_path / "stream"), facts)
     assert_rows(stored_facts(spark, tmp_path / "single"), facts)
     run("dashboard ~/batch/snapshots ~/panels --start 2026-01-01T00")
@@ -52,6 +54,15 @@ def test_lost_history_is_rebuilt(run, assert_exported):
     assert_exported("history", upkeep_sql.HISTORY_OF_RUNS)
 
 
+def test_a_purge_corrects_published_facts(spark, run, data_root, tmp_path):
+    run(f"publish @posts @ticks ~/out {RULES}")
+    run(f"purge @posts @ticks ~/out {RULES}")
+    shown = "coin, ingest_hour, ts_hour, sentiment_score"
+    sql = f"SELECT {shown} FROM ({upkeep_sql.FACTS_CORRECTED_FOR_REMOVALS}) WHERE kept_count > 0"
+    facts = stored_facts(spark, tmp_path / "out").select(shown.split(", "))
+    assert_matches_sql(facts, sql, f"{data_root}/sf0.001")
+
+
 def test_a_trained_model_scores_the_feed(spark, run, tmp_path):
     run("train @labeled_posts ~/trained 2025-12-01")
     run("catch-up @posts @ticks ~/out --model ~/trained/model --whole-text")
