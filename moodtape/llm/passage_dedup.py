@@ -6,14 +6,20 @@
    whole passage's worth of seeds is *stale*, which is to say not first, every full-length window is
    joined as a seed too. No verbatim repeat escapes both joins.
 3. The matches between two documents are chained, and the chains aligned with the source's words.
+4. That settles most copies cheaply, but can miss edited ones. So every k-mer that is still *open*,
+   which is to say not removed, is then joined to all its earlier occurrences whose surroundings
+   are similar enough for a passage. The documents that meet are chained on all their k-mers, and
+   every chain with open words is aligned, however short.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +28,37 @@ from moodtape.llm.arrays import (
     begins_run,
     distinct,
     merged_spans,
+    offsets_of,
+    portions,
+    ranges,
     runs,
     scrambled,
     sliding_minimum,
     whole_windows,
     window_hashes,
 )
-from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks
-from moodtape.llm.chaining import Match, aligned_passages, collinear_chains, split_at_gaps
+from moodtape.llm.blocks import BLOCK_BYTES, Block, Blocks, by_address
+from moodtape.llm.chaining import Match, Passage, aligned_passages, collinear_chains, split_at_gaps
 from moodtape.llm.corpus import settle
 from moodtape.llm.parcels import Letters, Message
+from moodtape.llm.surroundings import similar_documents
+from moodtape.llm.texts import Texts
 from moodtape.operators.joins import SaltedRows
 
 # A document is named by its block's number in the upper half and its row in the lower one.
 _ROW_BITS = 32
 _WORD_CODE = np.dtype("<u4")
+_HITS_AT_ONCE = 2**20
 
 _SEED_FIELDS = {"seed": "u8", "id": "i8", "document": "i8", "place": "u4"}
 _SOURCE_FIELDS = {"row": "u4", "place": "u4", "id": "i8", "source": "i8", "source_place": "u4"}
 _SEEDS = {kind: Message(kind, **_SEED_FIELDS) for kind in ("short", "long")}
 _SOURCES = {kind: Message(kind, **_SOURCE_FIELDS) for kind in ("short", "long")}
 
+# A k-mer is named by its bucket and 32 bits. Names that collide only add to what is compared.
+_KMERS = Message("kmers", name="u4", id="i8", block="u4", is_open="?")
+_REPEATS = Message("repeats", seed="i8", is_wanted="?")
+
 # A seed with its first occurrence. A *decisive* one may be all that points to a verbatim repeat.
 _HIT_NUMBERS = ("place", "row", "length", "id", "source", "source_place")
 _HIT = np.dtype([*((name, "i8") for name in _HIT_NUMBERS), ("is_decisive", "?")], align=True)
@@ -61,6 +77,8 @@ _PASSAGE = pa.struct(
         "source_doc_id": pa.int64(),
     }
 )
+_FOUND = pa.schema([("address", pa.int64()), ("row", pa.int64()), *_PASSAGE])
+_COUPLES = pa.schema(dict.fromkeys(["address", "row", "source", "source_id"], pa.int64()))
 _RESULT = pa.schema(
     {
         **dict.fromkeys(["doc_id", "n_words", "n_removed_words", "n_passages"], pa.int64()),
@@ -74,9 +92,10 @@ _RESULT = pa.schema(
 class PassageRules:
     """A passage has ``min_words`` or more, and agrees with its source by ``min_identity`` or more.
 
-    Of every ``seed_window`` consecutive k-mers of ``seed_words``, one is a seed. Longer seeds suit
-    larger corpora, where more short ones meet by chance. ``gap_cost`` is what a chain pays for
-    skipping a word, in matched words.
+    Of every ``seed_window`` consecutive k-mers of ``seed_words``, the first search takes one.
+    Longer seeds suit larger corpora, where more short ones meet by chance. The second search takes
+    every k-mer of ``sure_words``. ``gap_cost`` is what a chain pays for skipping a word, in matched
+    words.
     """
 
     min_words: int = 50
@@ -96,6 +115,19 @@ class PassageRules:
         """Any two equal runs of this many words share a seed."""
         return self.seed_words + self.seed_window - 1
 
+    @property
+    def sure_words(self) -> int:
+        """The length of the k-mers of the second search."""
+        return self.seed_words
+
+    @property
+    def sure_pairs(self) -> int:
+        """Every passage keeps this many word pairs within ``min_words`` of one such run."""
+        return max(math.floor((2 * self.min_identity - 1) * self.min_words) - 2, 0)
+
+    def most_edits(self, length: int) -> int:
+        return math.floor((1 - self.min_identity) * length + 1e-9)
+
 
 def remove_repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), block_bytes: int = BLOCK_BYTES
@@ -105,8 +137,8 @@ def remove_repeated_passages(
     Each row of ``docs`` gives ``doc_id``, ``n_words``, ``n_removed_words``, ``n_passages``, the
     ``passages`` (word places from 0, ends excluded, with their identity and source) and the
     remaining ``text``. Words are compared by hash, in ASCII lower case. Every verbatim repeat is
-    found, and an edited one as long as some of its seeds are intact. Of passages that tie, the one
-    from the earliest source is reported.
+    found, and what is left is aligned with every earlier document that could hold an edited one.
+    Of the passages found that tie, the one from the earliest source is reported.
 
     A null text is empty. A null id comes after all others. Rows with the same id, repeated rows
     included, take nothing from each other, nor does a text from itself. Texts of any length are
@@ -124,12 +156,68 @@ def remove_repeated_passages(
     sources = [short, blocks.answer(_first_occurrences, rest)]
     chains = settle(blocks.derive(lambda *given: reading(*given).chains(), sources, _CHAINS))
 
-    wanted = chains.select(F.shiftright("source", _ROW_BITS).alias("address"), "source").distinct()
-    words = blocks.derive(lambda *given: reading(*given).source_words(), [wanted], _SOURCE_WORDS)
     begin, end = (F.col(name) * _WORD_CODE.itemsize for name in ("begin", "end"))
-    supplied = SaltedRows(chains, ["source"]).join(words)
+    supplied = _with_source_words(chains, blocks)
     supplied = supplied.withColumn("words", F.substring("words", begin + 1, end - begin))
-    return blocks.conclude(lambda *given: reading(*given).cut(), [supplied], _RESULT)
+    found = settle(blocks.derive(lambda *given: reading(*given).aligned(), [supplied], _FOUND))
+
+    kmers = blocks.ask(lambda *given: reading(*given).kmers(), [found])
+    repeats = settle(blocks.answer(_repeats, kmers))
+    told = found.unionByName(repeats, allowMissingColumns=True)
+    around = blocks.ask(lambda *given: reading(*given).surroundings(), [told])
+    couples = by_address(lambda parcels: _couples(parcels, rules), [around], _COUPLES)
+    asking = F.collect_set("row").alias("rows")
+    couples = couples.groupBy("address", "source", "source_id").agg(asking)
+    supplied = _with_source_words(settle(couples), blocks)
+    told = found.unionByName(supplied, allowMissingColumns=True)
+    return blocks.conclude(lambda *given: reading(*given).cut(), [told], _RESULT)
+
+
+def _with_source_words(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    wanted = rows.select(F.shiftright("source", _ROW_BITS).alias("address"), "source").distinct()
+    return SaltedRows(rows, ["source"]).join(blocks.derive(_source_words, [wanted], _SOURCE_WORDS))
+
+
+def _source_words(block: Block, mail: pa.Table) -> pa.Table:
+    if not len(mail):
+        return _SOURCE_WORDS.empty_table()
+    texts = Texts.of(block.rows["text"].take(mail["source"].to_numpy() % 2**_ROW_BITS))
+    words = texts.words()
+    codes = texts.lower().hashes(words.starts, words.ends).astype(_WORD_CODE)
+    listed = [one.tobytes() for one in np.split(codes, words.offsets[1:-1])]
+    return pa.table([mail["source"], listed], schema=_SOURCE_WORDS)
+
+
+def _repeats(parcels: pa.Table) -> Letters:
+    """Tell each block which of its k-mers other documents hold, and if a later one is open."""
+    kmers = _KMERS.unpack(parcels)
+    keyed = np.sort(kmers["name"].astype(np.int64) << 32 | np.arange(len(kmers)))
+    _, counts = runs(keyed >> 32)
+    kmers = kmers[keyed[(counts > 1).repeat(counts)] & 0xFFFFFFFF]
+    starts, counts = runs(kmers["name"])
+    is_later = kmers["id"] > np.minimum.reduceat(kmers["id"], starts).repeat(counts)
+    is_shared = np.maximum.reduceat(is_later, starts).repeat(counts)
+    is_wanted = np.maximum.reduceat(is_later & kmers["is_open"], starts).repeat(counts)
+    seeds = parcels["address"][0].as_py() << 32 | kmers["name"].astype(np.int64)
+    blocks = kmers["block"][is_shared]
+    return _REPEATS.to(blocks, seed=seeds[is_shared], is_wanted=is_wanted[is_shared])
+
+
+def _surroundings(rules: PassageRules) -> Message:
+    around = ("u1", 3 * rules.min_words + rules.sure_words)
+    return Message("around", seed="i8", id="i8", document="i8", is_open="?", around=around)
+
+
+def _couples(parcels: pa.Table, rules: PassageRules) -> pa.Table:
+    """Each document with the earlier ones that may hold a passage around one of its open k-mers."""
+    found = _surroundings(rules).unpack(parcels)
+    found = found[np.lexsort([found["document"], found["id"], found["seed"]])]
+    tables = [_COUPLES.empty_table()]
+    for own, other in similar_documents(found, rules.sure_pairs):
+        asking = np.divmod(found["document"][own], 2**_ROW_BITS)
+        columns = [*asking, found["document"][other], found["id"][other]]
+        tables.append(pa.table(columns, schema=_COUPLES))
+    return pa.concat_tables(tables).combine_chunks()
 
 
 def _first_occurrences(parcels: pa.Table) -> Letters:
@@ -185,16 +273,50 @@ class _Reading:
                         rows.append((self._block.number, row, source, source_id, *needed, flat))
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
 
-    def source_words(self) -> pa.Table:
-        codes, sources = self._hashes.astype(_WORD_CODE), self._mail["source"]
-        rows = sources.to_numpy() % 2**_ROW_BITS
-        words = [codes[self._offsets[row] : self._offsets[row + 1]].tobytes() for row in rows]
-        return pa.table([sources, words], schema=_SOURCE_WORDS)
+    def aligned(self) -> pa.Table:
+        rows = [(self._block.number, row, *found, id_) for row, found, id_ in self._passages()]
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND)))
+
+    def kmers(self) -> Letters:
+        """The block's first, last and last open occurrence of each of its k-mers."""
+        places, seeds, is_open = self._all_kmers()
+        firsts, numbers = distinct(seeds)
+        is_sent = np.zeros(len(seeds), bool)
+        is_sent[firsts] = True
+        for among in (np.arange(len(seeds)), is_open.nonzero()[0]):
+            lasts = firsts.copy()
+            np.maximum.at(lasts, numbers[among], among)
+            is_sent[lasts] = True
+        seeds, ids = seeds[is_sent], self._block.ids[self._rows[places[is_sent]]]
+        return _KMERS.to(
+            seeds >> 32, name=seeds, id=ids, block=self._block.number, is_open=is_open[is_sent]
+        )
+
+    def surroundings(self) -> Letters:
+        """The words around each wanted k-mer. Its copies within one stretch travel as one."""
+        margin, length = self._rules.min_words, self._rules.sure_words
+        places, seeds, is_open = self._wanted_kmers()
+        rows = self._rows[places]
+        firsts, counts = runs(seeds, rows, (places - self._offsets[rows]) // margin)
+        rows, lasts = rows[firsts], firsts + counts - 1
+        starts = np.maximum(places[firsts] - margin, self._offsets[rows])
+        ends = np.minimum(places[lasts] + length + margin, self._offsets[rows + 1])
+
+        message = _surroundings(self._rules)
+        (width,) = message.dtype["around"].shape
+        codes = np.pad((self._hashes % 255 + 1).astype(np.uint8), (0, width))
+        around = np.lib.stride_tricks.sliding_window_view(codes, width)[starts]
+        around *= np.arange(width) < (ends - starts)[:, None]
+        ids, documents, _ = self._located(places[firsts])
+        seeds, is_open = seeds[firsts], np.maximum.reduceat(is_open, firsts)
+        return message.to(
+            seeds >> 32, seed=seeds, id=ids, document=documents, is_open=is_open, around=around
+        )
 
     def cut(self) -> pa.Table:
         passages = [[] for _ in self._block.ids]
         removed, spans = np.zeros(len(passages), np.int64), []
-        for row, found, source_id in sorted(self._passages(), key=_reporting_order):
+        for row, found, source_id in sorted(self._all_passages(), key=_reporting_order):
             covered = passages[row][-1][1] if passages[row] else 0
             if found.end > covered:
                 passages[row].append((*found, source_id))
@@ -222,6 +344,61 @@ class _Reading:
                 places = (np.array(found[:4]) + [start, start, begin, begin]).tolist()
                 yield row, found._make([*places, found.identity]), int(source_id)
 
+    def _mail_with(self, column: str) -> pa.Table:
+        return self._mail.filter(self._mail[column].is_valid())
+
+    def _open_words(self) -> np.ndarray:
+        """Whether each word lies outside the passages of the first search."""
+        found, is_open = self._mail_with("identity"), np.ones(len(self._hashes), bool)
+        for row, start, end in zip(*(found[name].to_pylist() for name in ("row", "start", "end"))):
+            is_open[self._offsets[row] + start : self._offsets[row] + end] = False
+        return is_open
+
+    def _all_kmers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place and the name of every k-mer of ``sure_words``, and whether it is open."""
+        length = self._rules.sure_words
+        places = whole_windows(self._offsets, length).nonzero()[0]
+        seeds = scrambled(window_hashes(self._hashes, length)[places]) % (self._buckets << 32)
+        return places, seeds.view(np.int64), sliding_minimum(self._open_words(), length)[places]
+
+    def _wanted_kmers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The wanted k-mers, by name, that have as many shared ones nearby as a passage needs."""
+        rules, told = self._rules, _REPEATS.unpack(self._mail_with("kind"))
+        places, seeds, is_open = self._all_kmers()
+        slots = pc.index_in(seeds, value_set=pa.array(told["seed"].copy())).fill_null(-1).to_numpy()
+        shared = (slots >= 0).nonzero()[0]
+        at, is_crowded = places[shared], np.zeros(len(shared), bool)
+        longest = {
+            max(length + 1 - rules.sure_words * (rules.most_edits(length) + 1), 1): length
+            for length in range(rules.min_words, 2 * rules.min_words)
+        }
+        for needed, length in longest.items():
+            lasts = at[needed - 1 :]
+            firsts = (lasts - at[: len(lasts)] <= length - rules.sure_words).nonzero()[0]
+            unions, ends = merged_spans(firsts, firsts + needed)
+            is_crowded[ranges(firsts[unions], ends - firsts[unions])] = True
+        wanted = shared[is_crowded & told["is_wanted"][slots[shared]]]
+        wanted = wanted[np.argsort(seeds[wanted], kind="stable")]
+        return places[wanted], seeds[wanted], is_open[wanted]
+
+    def _all_passages(self) -> Iterator[tuple]:
+        """The passages of the first search, and those that each further source adds to them."""
+        known = self._mail_with("identity")
+        for row, *found, source_id in zip(*(known[name].to_pylist() for name in _FOUND.names[1:])):
+            yield row, Passage(*found), source_id
+        codes, is_open = self._hashes.astype(_WORD_CODE), self._open_words()
+        sources = self._mail_with("words")
+        sources = sources.sort_by([("source_id", "ascending"), ("words", "ascending")])
+        names, settled = ("source_id", "words", "rows"), set()
+        for source_id, words, rows in zip(*(sources[name] for name in names)):
+            other = np.frombuffer(words.as_py(), _WORD_CODE)
+            for row in set(rows.as_py()) - settled:
+                own = slice(*self._offsets[row : row + 2])
+                for found in _further_passages(codes[own], other, is_open[own], self._rules):
+                    yield row, found, source_id.as_py()
+                if not sliding_minimum(is_open[own], self._rules.sure_words).any():
+                    settled.add(row)
+
     @cached_property
     def _kmers(self) -> np.ndarray:
         return scrambled(window_hashes(self._hashes, self._rules.seed_words))
@@ -348,6 +525,85 @@ class _Reading:
         return (3 * reach >= self._rules.min_words) | has_decisive_seed
 
 
+def _further_passages(
+    own: np.ndarray, other: np.ndarray, is_open: np.ndarray, rules: PassageRules
+) -> Iterator[Passage]:
+    """The passages of two texts that take open words, which are then no longer open."""
+    margin = 2 * rules.min_words
+    limits = rules.min_words, rules.min_identity
+    may_copy, may_give = _possible_words(own, other, rules)
+    if not (may_copy & is_open).any():
+        return
+    matches = _equal_runs(own, other, may_copy & is_open, may_give, rules.sure_words)
+    chains = collinear_chains(matches, rules.gap_cost)
+    parts = [part for chain in chains for part in split_at_gaps(chain, rules.min_words)]
+    # A chain may lead away from a passage, so the matches that it leaves open are tried alone.
+    for chain in parts + [[match] for part in parts if len(part) > 1 for match in part]:
+        if not any(is_open[match.own : match.own + match.length].any() for match in chain):
+            continue
+        first, last = chain[0], chain[-1]
+        start, begin = max(first.own - margin, 0), max(first.other - margin, 0)
+        ours = own[start : last.own + last.length + margin].tolist()
+        theirs = other[begin : last.other + last.length + margin].tolist()
+        moved = [Match(i - start, j - begin, length) for i, j, length in chain]
+        for found in aligned_passages(ours, theirs, moved, *limits):
+            places = (np.array(found[:4]) + [start, start, begin, begin]).tolist()
+            if is_open[places[0] : places[1]].any():
+                is_open[places[0] : places[1]] = False
+                yield Passage(*places, found.identity)
+
+
+def _possible_words(
+    own: np.ndarray, other: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of two texts could lie in a passage, as one that the other lacks is an edit."""
+    firsts, numbers = distinct(np.concatenate([own, other]))
+    texts = np.split(numbers, [len(own)])
+    possible = [np.ones(len(text), bool) for text in texts]
+    shortest = rules.min_words, rules.min_words - rules.most_edits(rules.min_words)
+    while before := sum(map(np.count_nonzero, possible)):
+        for side in (0, 1):
+            is_held = np.zeros(len(firsts), bool)
+            is_held[texts[1 - side][possible[1 - side]]] = True
+            possible[side] &= _in_stretch(is_held[texts[side]], shortest[side], rules.min_identity)
+        if before == sum(map(np.count_nonzero, possible)):
+            break
+    return possible[0], possible[1]
+
+
+def _in_stretch(is_held: np.ndarray, shortest: int, share: float) -> np.ndarray:
+    """Whether each word is in a stretch of ``shortest`` or more, of which ``share`` is held."""
+    places = np.arange(len(is_held) + 1)
+    scores = offsets_of(is_held) - share * places
+    best_ahead = np.maximum.accumulate(scores[::-1])
+    ends = len(is_held) - best_ahead.searchsorted(scores - 1e-6)
+    return (np.maximum.accumulate(ends * (ends - places >= shortest)) > places)[:-1]
+
+
+def _equal_runs(
+    own: np.ndarray, other: np.ndarray, is_open: np.ndarray, may_give: np.ndarray, length: int
+) -> list[Match]:
+    """All runs of equal k-mers in two texts, of those k-mers that have an open word."""
+    places = (~sliding_minimum(~is_open, length)).nonzero()[0]
+    ours, theirs = (window_hashes(one.astype(np.uint64), length) for one in (own, other))
+    order = np.argsort(theirs)
+    order = order[may_give[order]]
+    ours, theirs = ours[places], theirs[order]
+    firsts = theirs.searchsorted(ours)
+    counts = theirs.searchsorted(ours, "right") - firsts
+    pieces = [np.empty((2, 0), np.int64)]
+    for part in portions(counts, _HITS_AT_ONCE):
+        at = places[part].repeat(counts[part])
+        hits = np.sort(order[ranges(firsts[part], counts[part])] - at << 32 | at)
+        starts, ends = merged_spans(hits, hits + 1)
+        pieces.append(np.stack([hits[starts], ends]))
+    starts, ends = np.sort(np.concatenate(pieces, axis=1))
+    unions, ends = merged_spans(starts, ends)
+    diagonals, at = np.divmod(starts[unions], 2**32)
+    matches = np.column_stack([at, at + diagonals, ends - starts[unions] + length - 1])
+    return list(map(Match._make, matches.tolist()))
+
+
 def _reporting_order(located: tuple) -> tuple:
     row, found, source_id = located
     return row, found.start, -found.end, source_id, found.source_start

@@ -139,6 +139,22 @@ def test_fifty_words_go_but_not_forty_nine_even_behind_decoys(spark):
     assert found[5].text == rows[4][1]
 
 
+def test_an_edited_copy_is_found_behind_documents_that_hold_parts_of_its_source(spark):
+    # The passages and their edits are made up for the test.
+    rows = []
+    for case, (size, part) in enumerate([(60, 40), (60, 45), (70, 40), (90, 48)]):
+        source = prose(case, size).split()
+        copy = [*source[: size // 2], "changed", *source[size // 2 + 1 :]]
+        texts = map(" ".join, [source[:part], source[-part:], source, copy])
+        rows += enumerate(texts, 4 * case)
+    found = by_id(spark, rows)
+    check_against_brute_force(list(found.values()), rows)
+    for doc_id, text in rows[3::4]:
+        close = [n for n, one in rows[:doc_id] if edit_distance(words(text), words(one)) <= 10]
+        assert [one.source_doc_id for one in found[doc_id].passages] == close
+        assert found[doc_id].text == ""
+
+
 def test_edited_and_rearranged_passages_are_found_but_not_new_text_between_them(spark):
     first, second = prose(1, 203), prose(2, 200)
     rows = [
