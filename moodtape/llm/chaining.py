@@ -102,7 +102,12 @@ def split_at_gaps(chain: list[Match], max_gap: int) -> list[list[Match]]:
 
 
 def aligned_passages(
-    own: list, other: list, chain: list[Match], min_words: int, min_identity: float
+    own: list,
+    other: list,
+    chain: list[Match],
+    min_words: int,
+    min_identity: float,
+    patience: int = _GIVE_UP_EDITS,
 ) -> list[Passage]:
     """Align two lists of words along a chain and beyond its ends, and return the good stretches.
 
@@ -111,11 +116,12 @@ def aligned_passages(
     """
     first, last = chain[0], chain[-1]
     stops = [match[:2] for match in chain] + [(last.own + last.length, last.other + last.length)]
-    backwards = _extension(own[: first.own][::-1], other[: first.other][::-1], 0, 0, min_identity)
+    before = own[: first.own][::-1], other[: first.other][::-1]
+    backwards = _extension(*before, 0, 0, min_identity, patience)
     equal = [Match(first.own - i - n, first.other - j - n, n) for i, j, n in reversed(backwards)]
     for start, stop in pairwise(stops):
         equal += _bridge(own, other, start, stop)
-    equal += _extension(own, other, *stops[-1], min_identity)
+    equal += _extension(own, other, *stops[-1], min_identity, patience)
     passages = _best_stretches(equal, min_words, min_identity)
 
     if len({match.own - match.other for match in chain}) > 1:
@@ -164,7 +170,9 @@ def _bridge(own: list, other: list, start: tuple[int, int], stop: tuple[int, int
     return _unwound(next(front[2] for front in fronts if front[:2] == stop))
 
 
-def _extension(own: list, other: list, i: int, j: int, min_identity: float) -> list[Match]:
+def _extension(
+    own: list, other: list, i: int, j: int, min_identity: float, patience: int
+) -> list[Match]:
     """The runs of equal words from two places on, until they fall too far behind their edits.
 
     Runs that do not pay for their own edits are kept too, since the rest of a passage may. But
@@ -174,7 +182,7 @@ def _extension(own: list, other: list, i: int, j: int, min_identity: float) -> l
     for edits, wave in enumerate(_waves(own, other, (i, j), (len(own), len(other)))):
         a, b, trail = max(wave, key=lambda front: front[0] + front[1])
         score = (1 - min_identity) * (a - i + b - j) / 2 - edits
-        if score < best - _GIVE_UP_EDITS:
+        if score < best - patience:
             break
         if score >= best or (trail and trail[0].length > 1):
             best, reached = max(best, score), trail

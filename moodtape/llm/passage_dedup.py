@@ -117,8 +117,9 @@ class PassageRules:
 
     @property
     def sure_words(self) -> int:
-        """The length of the k-mers of the second search."""
-        return self.seed_words
+        """Every passage has an unedited run of this many words, however its edits are spread."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(self.seed_words, *(n // (self.most_edits(n) + 1) for n in lengths))
 
     @property
     def sure_pairs(self) -> int:
@@ -529,8 +530,8 @@ def _further_passages(
     own: np.ndarray, other: np.ndarray, is_open: np.ndarray, rules: PassageRules
 ) -> Iterator[Passage]:
     """The passages of two texts that take open words, which are then no longer open."""
-    margin = 2 * rules.min_words
-    limits = rules.min_words, rules.min_identity
+    margin, patience = 2 * rules.min_words, rules.most_edits(rules.min_words)
+    limits = rules.min_words, rules.min_identity, patience
     may_copy, may_give = _possible_words(own, other, rules)
     if not (may_copy & is_open).any():
         return

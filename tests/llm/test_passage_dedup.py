@@ -171,6 +171,21 @@ def test_edited_and_rearranged_passages_are_found_but_not_new_text_between_them(
     assert [found[n].text.strip() for n in (3, 4, 5)] == [prose(5, 10), prose(6, 60), rows[4][1]]
 
 
+def test_heavily_edited_copies_are_all_found(spark):
+    # The passages and their edits are made up for the test.
+    dice, rows = random.Random(0), []
+    spreads = [range(2, 58, every) for every in (5, 6, 7, 10)] * 5
+    spreads += [dice.sample(range(2, 58), count) for count in (6, 9, 12) for _ in range(40)]
+    for case, places in enumerate(spreads):
+        source = prose(case, 60).split()
+        copy = [f"x{case}" if at in places else word for at, word in enumerate(source)]
+        assert edit_distance(copy, source) <= 12
+        rows += [(2 * case, " ".join(source)), (2 * case + 1, " ".join(copy))]
+    found = by_id(spark, rows)
+    check_against_brute_force(list(found.values()), rows)
+    assert sum(found[doc_id].n_removed_words >= 50 for doc_id, _ in rows[1::2]) == len(spreads)
+
+
 def test_a_passage_in_every_document_costs_each_of_them_about_two_chains(spark, stored_steps):
     rows = [(n, f"{prose(n, 10)} {prose(0, 80)}") for n in range(1, 400)]
     found = by_id(spark, rows)
