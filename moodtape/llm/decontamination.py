@@ -37,7 +37,7 @@ _MATCH_FIELDS = ("item_id", "item_start", "end", "edits")
 class LeakRules:
     """What counts as a leak, in characters of normalised text.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half; a shorter item is one
+    Any ``passage_chars`` consecutive characters of an item are a passage; a shorter item is one
     passage, and one below ``min_chars`` is too ordinary to prove anything. A passage may occur with
     ``error_rate`` edits per character, but never so many that the lemma would promise no q-gram.
     ``shard_chars`` bounds the benchmark text that is broadcast at once; no result depends on it.
@@ -63,10 +63,10 @@ def find_contamination(
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and ``matches``.
 
     Texts are compared in lower case, with each run of characters other than letters, marks and
-    digits as one space. ``matches`` holds the best occurrence of each passage that is within its
-    edit budget: the ``item_id``, where the passage starts in the item, where it ``end``s in the
-    document (both in code points of the original texts), and its ``edits``. Ties go to the
-    earliest.
+    digits as one space. Every passage is searched for. Of those that start in the same half a
+    passage's length of an item, ``matches`` holds the best occurrence within the edit budget: the
+    ``item_id``, where the passage starts in the item, where it ``end``s in the document (both in
+    code points of the original texts), and its ``edits``. Ties go to the earliest.
 
     Null and empty texts match nothing, on either side. Null ids are reported as null, but left out
     of ``item_ids``. Repeated documents get the same answer and repeated items count once. Texts of
@@ -158,7 +158,11 @@ def _normalised(texts: Sequence[str]) -> _Normalised:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each hashed q-gram stands in them."""
+    """The passages of some benchmark items, and where each hashed q-gram stands in them.
+
+    A listed passage stands for its ``shifts``: itself and those that start before the next listed
+    one. Their q-grams are posted together, which can only add to the count of each.
+    """
 
     def __init__(self, texts: Sequence[str], rules: LeakRules):
         items = _normalised(texts)
@@ -168,15 +172,16 @@ class PassageIndex:
         self.item = np.repeat(np.arange(len(sizes)), counts)
         inside = np.minimum(ranges(0, counts) * stride, spare[self.item])
         self.codes, self.start = items.codes, items.offsets[self.item] + inside
-        self.origin = items.origins[self.start]
+        self.origins = items.origins.astype(np.int32)
+        self.shifts = np.clip(spare[self.item] - inside, 1, stride)
         self.length = np.minimum(sizes[self.item], rules.passage_chars)
         self.budget = rules.edit_budgets(self.length)
         self.threshold = self.length + 1 - rules.q * (self.budget + 1)
         # Bands are twice this wide and overlap by half, so one of them holds a match's diagonals.
         self.half_band = int(self.budget.max(initial=0)) + 1
-        self.reach, self.q = rules.passage_chars + 2 * self.half_band, rules.q
+        self.reach, self.q = rules.passage_chars + stride + 2 * self.half_band, rules.q
 
-        grams = self.length - rules.q + 1
+        grams = self.length + self.shifts - rules.q
         self.hash_bits = min(int(grams.sum()).bit_length() + 4, 24)
         slots = self._slots(items.codes)[ranges(self.start, grams)]
         order = np.argsort(slots, kind="stable")
@@ -188,16 +193,31 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """The best match of each passage in each text: text, item, item start, end and edits."""
         docs = _normalised(texts)
-        regions = self._regions(docs)
-        found = [np.empty((4, 0), np.int64)]
-        for at in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-            row, passage, diagonal = regions[:, at : at + _REGIONS_AT_ONCE]
-            edits, end = self._align(docs, row, passage, diagonal)
-            found.append(np.stack([row, passage, edits, end])[:, edits <= self.budget[passage]])
+        regions = self._with_common_part(docs, self._regions(docs))
+        found = [np.empty((5, 0), np.int64)]
+        for part in portions(self.shifts[regions[1]], _REGIONS_AT_ONCE):
+            counts = self.shifts[regions[1, part]]
+            (row, passage, diagonal), shift = regions[:, part].repeat(counts, 1), ranges(0, counts)
+            start = self.start[passage] + shift
+            edits, end = self._align(docs, row, start, self.length[passage], diagonal + shift)
+            fits = edits <= self.budget[passage]
+            found.append(np.stack([row, passage, edits, start, end])[:, fits])
         matches = np.concatenate(found, axis=1)
         matches = matches[:, np.lexsort(matches[::-1])]
-        row, passage, edits, end = matches[:, runs(matches[0], matches[1])[0]]
-        return row, self.item[passage], self.origin[passage], docs.origins[end - 1] + 1, edits
+        row, passage, edits, start, end = matches[:, runs(matches[0], matches[1])[0]]
+        origins = self.origins[start].astype(np.int64)
+        return row, self.item[passage], origins, docs.origins[end - 1] + 1, edits
+
+    def _with_common_part(self, docs: _Normalised, regions: np.ndarray) -> np.ndarray:
+        """The regions that hold, within the budget, the characters that all shifts have."""
+        fits = np.empty(regions.shape[1], bool)
+        for at in range(0, len(fits), _REGIONS_AT_ONCE):
+            row, passage, diagonal = regions[:, at : at + _REGIONS_AT_ONCE]
+            last = self.shifts[passage] - 1
+            start, lengths = self.start[passage] + last, self.length[passage] - last
+            edits, _ = self._align(docs, row, start, lengths, diagonal + last)
+            fits[at : at + _REGIONS_AT_ONCE] = edits <= self.budget[passage]
+        return regions[:, fits]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return (window_hashes(codes, self.q) * np.uint32(GOLDEN >> 32)) >> (32 - self.hash_bits)
@@ -219,7 +239,8 @@ class PassageIndex:
         bands = np.unique(np.concatenate(passing))
         passage, diagonal = bands >> 32, (bands & 0xFFFFFFFF) * self.half_band - self.reach
 
-        ends = np.minimum(diagonal + self.length[passage] + 2 * self.half_band, len(docs.codes))
+        spans = self.length[passage] + self.shifts[passage] - 1
+        ends = np.minimum(diagonal + spans + 2 * self.half_band, len(docs.codes))
         first_row = np.searchsorted(docs.offsets, np.maximum(diagonal, 0), "right") - 1
         rows = np.searchsorted(docs.offsets, ends) - first_row
         return np.stack([ranges(first_row, rows), passage.repeat(rows), diagonal.repeat(rows)])
@@ -238,14 +259,19 @@ class PassageIndex:
         return np.concatenate([full_from_below, halves[shared >= needed]])
 
     def _align(
-        self, docs: _Normalised, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self,
+        docs: _Normalised,
+        row: np.ndarray,
+        start: np.ndarray,
+        lengths: np.ndarray,
+        diagonal: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that fit each passage into its band of a text, and where it ends."""
-        width, lengths = 2 * self.half_band, self.length[passage]
+        """The fewest edits that fit each part of an item into its band of a text, and its end."""
+        width = 2 * self.half_band
         places = diagonal + np.arange(lengths.max() + width)[:, None]
         is_inside = (places >= docs.offsets[row]) & (places < docs.offsets[row + 1])
         text = docs.codes.take(places, mode="clip") * is_inside
-        wanted = self.codes.take(places - diagonal + self.start[passage], mode="clip")
+        wanted = self.codes.take(places - diagonal + start, mode="clip")
 
         ramp = np.arange(width, dtype=np.int16)[:, None]
         costs, final = np.zeros((2, width, len(row)), np.int16)

@@ -90,6 +90,19 @@ def test_a_part_of_a_long_item_is_found_through_case_punctuation_and_typing_erro
     assert bag(found, "doc_id", "contaminated") == bag([(1, True), (2, False)])
 
 
+@pytest.mark.parametrize("edits", [0, 8, 11])
+def test_a_quote_is_found_wherever_it_starts_in_its_item(edits, monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    # The item and the typing errors in its quotes are made up for the test.
+    dice, item = random.Random(edits), prose(60, 22)
+    passages = [item[at : at + 80] for at in range(len(item) - 79)]
+    texts = [normalised(mutated(passage, edits, dice)) for passage in passages]
+    fewest = [min(fewest_edits(passage, text) for passage in passages) for text in texts]
+    rows, _, _, _, found = PassageIndex([item], LeakRules()).search(texts)
+    expected = {row: count for row, count in enumerate(fewest) if count <= 8}
+    assert expected and {row: found[rows == row].min() for row in rows} == expected
+
+
 def test_a_match_says_where_it_is(spark):
     items = benchmark(spark, [(7, "-- What is the capital of France?")])
     docs = documents(spark, [(1, "é... WHAT is  the capitol of France! Paris.")])
