@@ -1,11 +1,13 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from moodtape.llm import queries
-from moodtape.llm.chaining import Match, best_stretch, collinear_chains
+from moodtape.llm import passage_dedup, queries
+from moodtape.llm.chaining import Match, aligned_passages, best_stretch, collinear_chains
 from moodtape.llm.passage_dedup import PassageRules, remove_repeated_passages
+from moodtape.llm.surroundings import may_align
 from tests.llm.corpora import (
     ascii_lower,
     bag,
@@ -200,6 +202,60 @@ def test_text_that_repeats_itself_costs_few_chains(spark, stored_steps):
     assert stored_steps[0].count() < 5000 / 20
 
 
+def couples(stored_steps: list) -> int:
+    (asked,) = (step for step in stored_steps if "rows" in step.columns)
+    return sum(len(one.rows) for one in asked.collect())
+
+
+def test_a_long_common_line_does_not_pair_all_its_holders_nor_hide_a_source(spark, stored_steps):
+    # The line and the edited copy are made up for the test.
+    line, tail = prose(0, 36), prose(999, 18)
+    rows = [(n, f"{prose(n, 30)} {line} {tail * (n == 450)}") for n in range(1, 500)]
+    changed = ["other", *tail.split()[1:16]]
+    rows.append((500, " ".join([line, *changed])))
+    found = by_id(spark, rows)
+    assert [n for n, row in found.items() if row.passages] == [500]
+    assert bag(found[500].passages) == bag([(0, 52, 30, 82, 51 / 52, 450)])
+    assert couples(stored_steps) < 20 * len(rows)
+
+
+def test_near_copies_meet_few_sources_and_lose_what_any_would_take(spark, stored_steps):
+    # The copies and their edits are made up for the test. The cut-off one needs their first words.
+    source = prose(0, 120).split()
+    copies = [[*source[:4], f"x{n}", f"y{n}", *source[6:]] for n in range(400)]
+    copies[200] = copies[200][:52]
+    rows = list(enumerate(map(" ".join, copies)))
+    found = by_id(spark, rows)
+    assert all(found[n].text == "" for n in range(200, 400))
+    assert couples(stored_steps) < 20 * len(rows)
+
+
+def test_chance_matches_between_long_tables_are_not_aligned():
+    dice, tried = np.random.default_rng(0), []
+    own, other = 2 * dice.integers(1, 40, (2, 4000), np.uint32)
+    own[::2] = other[::2] = 100
+    own[1000:1060] = other[3000:3060]
+
+    def align(*given):
+        tried.append(given)
+        return aligned_passages(*given)
+
+    is_open = np.ones(len(own), bool)
+    assert list(passage_dedup._further_passages(own, other, is_open, PassageRules(), align))
+    assert not is_open[1000:1060].any() and len(tried) < 50
+
+
+def test_local_scores_agree_with_the_plain_programme():
+    ours, theirs = np.random.default_rng(0).integers(1, 3, (2, 60, 25))
+    scores = np.zeros((60, 26, 26), int)
+    for i, j in np.ndindex(25, 25):
+        paired = scores[:, i, j] + np.where(ours[:, i] == theirs[:, j], 1, -2)
+        skipped = np.maximum(scores[:, i, j + 1], scores[:, i + 1, j]) - 2
+        scores[:, i + 1, j + 1] = np.maximum(paired, skipped).clip(0)
+    for least in range(4, 14):
+        assert (may_align(ours, theirs, least) == (scores.max((1, 2)) >= least)).all()
+
+
 def test_odd_rows(spark, salting):
     rows = odd_documents()
     found = remove_repeated_passages(documents(spark, rows))
