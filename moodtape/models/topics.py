@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.columns import null
 from moodtape.functions.stats import mean_score
 from moodtape.functions.text import NOT_SPACE, full_text, words
+from moodtape.models.batched_lda import fit_in_batches
 from moodtape.models.features import bucket_counter, bucket_of
 from moodtape.operators.discussion import ingest_day
 from moodtape.operators.observations import latest_observations
@@ -25,6 +26,9 @@ TOPIC_COUNT = 20
 _MAX_POST_SHARE = 0.1
 _PASSES = 20
 
+# Beyond this many posts, learning from them one by one takes too long.
+MAX_POSTS_ONE_BY_ONE = 50_000
+
 
 def discussion_topics(
     posts: DataFrame,
@@ -70,7 +74,8 @@ def _with_topics(
     vectors = counter.transform(hashed).drop("terms")
     # Every pass learns from every post, so its estimate need hardly be damped by the earlier ones.
     whole_passes = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
-    model = LDA(k=topic_count, maxIter=_PASSES, seed=seed, **whole_passes).fit(vectors)
+    lda = LDA(k=topic_count, maxIter=_PASSES, seed=seed, **whole_passes)
+    model = fit_in_batches(lda, vectors) if post_count > MAX_POSTS_ONE_BY_ONE else lda.fit(vectors)
     PipelineModel([counter, model]).save(model_path)
 
     described = sorted(model.describeTopics(top_words).collect())

@@ -6,9 +6,11 @@ import statistics
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from moodtape.models import sentiment, topics
+from moodtape.models import batched_lda, sentiment, topics
 from moodtape.models.coin_guess import suggest_coins
 from moodtape.models.price_direction import predict_direction
 from moodtape.models.text_classifier import TextClassifier
@@ -220,6 +222,50 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert PipelineModel.load(f"{tmp_path}/model").stages[1].getSubsamplingRate() == 1
 
 
+def test_many_posts_are_all_learned_from_in_batches(spark, tmp_path, monkeypatch):
+    # The posts are made up for the test.
+    themes = {"Bitcoin": "miner rig halving", "ethereum": "gas rollup fee"}
+    rows = [
+        post("21:00", f"{name}{n}", words, subreddit=name)
+        for name, words in themes.items()
+        for n in range(60)
+    ]
+    passes, fit = [], LDA.fit
+
+    def recording(lda, vectors):
+        passes.append(lda.getMaxIter())
+        return fit(lda, vectors)
+
+    monkeypatch.setattr(LDA, "fit", recording)
+    monkeypatch.setattr(topics, "MAX_POSTS_ONE_BY_ONE", 100)
+    posts, lexicon = table(spark, "posts", rows), table(spark, "lexicon", LEXICON)
+    found = topics.discussion_topics(
+        posts, default_coins(spark), lexicon, f"{tmp_path}/model", topic_count=2, top_words=3
+    ).collect()
+    assert sum(passes) == 0
+    assert {(row.coin, frozenset(row.top_words.split()), row.post_count) for row in found} == {
+        (name.lower(), frozenset(words.split()), 60) for name, words in themes.items()
+    }
+    saved = PipelineModel.load(f"{tmp_path}/model").stages[1]
+    assert saved.getMaxIter() == 20
+    assert saved.topicsMatrix().toArray().sum(1) == pytest.approx([60 + 1] * 6, rel=1e-4)
+
+
+def test_batches_infer_the_same_topic_shares_as_spark(spark):
+    draw = random.Random(0)
+    counts = [{word: draw.randint(1, 4) for word in draw.sample(range(30), 6)} for _ in range(40)]
+    vectors = spark.createDataFrame([(SparseVector(30, one),) for one in counts], ["features"])
+    lda = LDA(k=3, maxIter=3, seed=0, docConcentration=[1.0], learningOffset=1.0)
+    model = batched_lda.fit_in_batches(lda, vectors)
+    rows, learned = model.transform(vectors).collect(), model.topicsMatrix().toArray()
+    logs = batched_lda._digamma(learned) - batched_lda._digamma(learned.sum(0))
+    for vector, expected in rows:
+        weights = batched_lda._weights(logs)[None, vector.indices]
+        prior = model.estimatedDocConcentration().toArray()
+        (mix,) = batched_lda._mixes(weights, vector.values[None], prior)
+        assert mix / mix.sum() == pytest.approx(expected.toArray(), abs=2e-3)
+
+
 def test_the_themes_of_the_sample_posts_are_kept_apart(spark, data_root):
     themes = [
         {"joke", "meme", "parade", "song"},
