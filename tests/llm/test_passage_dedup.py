@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -230,6 +230,67 @@ def test_near_copies_meet_few_sources_and_lose_what_any_would_take(spark, stored
     assert couples(stored_steps) < 20 * len(rows)
 
 
+@pytest.fixture
+def pairings(monkeypatch) -> list:
+    """The pairs of documents that a test's seeds name, before equal ones are merged."""
+    named, by_address = [], passage_dedup.by_address
+
+    def recording(*given):
+        named.append(by_address(*given))
+        return named[-1]
+
+    monkeypatch.setattr(passage_dedup, "by_address", recording)
+    return named
+
+
+def test_holders_of_a_line_that_makes_no_passage_are_not_paired(spark, pairings):
+    # The line and the edited copy are made up for the test.
+    line = prose(0, 45)
+
+    def own(doc_id: int) -> str:
+        return " ".join(f"w{doc_id}x{at}" for at in range(12))
+
+    rows = [(n, f"{own(n)} {line} {own(n)}") for n in range(60)]
+    rows.append((60, f"{line} other {own(41)}"))
+    found = by_id(spark, rows)
+    assert [n for n, row in found.items() if row.passages] == [60]
+    assert bag(found[60].passages) == bag([(0, 58, 12, 69, 57 / 58, 41)])
+    # A few different words share a two-byte code, which pairs their documents too.
+    assert pairings[0].count() < 10
+
+
+def test_a_long_run_of_equal_words_pairs_its_texts_only_at_its_ends():
+    ours = np.pad(np.arange(1, 201), (50, 104)).astype(np.uint16)
+    rows = np.lib.stride_tricks.sliding_window_view(ours, 154)[60:140]
+    is_open_beside = np.ones((len(rows), 2), bool)
+    is_open_beside[0, 0] = is_open_beside[-1, 1] = False
+    is_reported = PassageRules().extension.reports(rows, rows, is_open_beside)
+    assert is_reported.nonzero()[0].tolist() == [0, len(rows) - 1]
+
+
+def test_a_seed_is_reported_if_any_two_stretches_through_it_make_a_passage():
+    dice, extension = random.Random(0), PassageRules(10, seed_words=3, seed_window=2).extension
+
+    def ends(own: list, other: list) -> list[tuple[int, int]]:
+        scores, found = -4 * np.add.outer(range(len(own) + 1), range(len(other) + 1)), [(0, 0)]
+        for i, j in np.ndindex(len(own), len(other)):
+            scores[i + 1, j + 1] = max(scores[i, j], scores[i, j + 1], scores[i + 1, j]) - 4
+            if own[i] == other[j]:
+                found.append((i + 1, scores[i, j] + 1))
+                scores[i + 1, j + 1] = max(scores[i + 1, j + 1], scores[i, j] + 1)
+        return found
+
+    rows, expected = np.zeros((2, 2000, 33), np.uint16), []
+    for case in range(rows.shape[1]):
+        sides = [dice.choices([1, 2], [5, 1], k=dice.randint(2, 5)) for _ in range(4)]
+        for row, before, after in zip(rows[:, case], sides[:2], sides[2:]):
+            row[10 - len(before) : 13 + len(after)] = [*before[::-1], 7, 8, 9, *after]
+        both = product(ends(*sides[:2]), ends(*sides[2:]))
+        expected.append(any(i + 3 + j >= 10 and a + 3 + b >= 0 for (i, a), (j, b) in both))
+    assert 200 < sum(expected) < 1800
+    assert extension.reports(*rows, np.zeros((len(expected), 2), bool)).tolist() == expected
+
+
 def test_chance_matches_between_long_tables_are_not_aligned():
     dice, tried = np.random.default_rng(0), []
     own, other = 2 * dice.integers(1, 40, (2, 4000), np.uint32)
@@ -245,6 +306,20 @@ def test_chance_matches_between_long_tables_are_not_aligned():
     assert not is_open[1000:1060].any() and len(tried) < 50
 
 
+def test_texts_that_repeat_a_line_align_its_matches_once_not_for_each_two_repeats():
+    line, tried = np.arange(2, 74, 2, np.uint32), []
+    changed = np.where(np.arange(36) % 12 < 3, line[::-1], line)
+    own, other = np.tile(changed, 30), np.tile(line, 30)
+
+    def align(*given):
+        tried.append(given)
+        return aligned_passages(*given)
+
+    is_open = np.ones(len(own), bool)
+    assert not list(passage_dedup._further_passages(own, other, is_open, PassageRules(), align))
+    assert 0 < len(tried) < 30 * 30
+
+
 def test_local_scores_agree_with_the_plain_programme():
     ours, theirs = np.random.default_rng(0).integers(1, 3, (2, 60, 25))
     scores = np.zeros((60, 26, 26), int)
